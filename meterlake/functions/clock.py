@@ -35,7 +35,7 @@ def elapsed(start: Column | str, end: Column | str) -> Column:
 
 
 def floor_div(number: Column, divisor: int) -> Column:
-    """Exact integer division that rounds down, also below zero."""
+    """The exact floor of an integer division, also below zero."""
     size = F.lit(divisor)
     return F.call_function("div", number - F.pmod(number, size), size)
 

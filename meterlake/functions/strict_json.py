@@ -4,25 +4,15 @@ Spark's JSON readers are lenient: they stop after the first value and ignore wha
 numbers into strings on request. Two measures undo that. The text is parsed as the first of two array
 elements, the second being its checksum, which the parser reaches only if the text is exactly one value.
 And leaves are read as variants, which remember their JSON type.
+
+An object that repeats a member name has no one meaning, and counts as invalid.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    IntegralType,
-    LongType,
-    NumericType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
-
-_CHECKSUM = "_checksum"
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from pyspark.sql.types import BooleanType, DataType, IntegralType, NumericType, StringType, StructType
 
 
 def message_text(value: Column) -> Column:
@@ -30,32 +20,40 @@ def message_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def _with_variant_leaves(declared: DataType) -> DataType:
+def _with_variant_leaves(declared: DataType) -> str:
     if not isinstance(declared, StructType):
-        return VariantType()
-    return StructType([StructField(field.name, _with_variant_leaves(field.dataType)) for field in declared])
+        return "variant"
+    members = ", ".join(f"`{member.name}`: {_with_variant_leaves(member.dataType)}" for member in declared)
+    return f"struct<{members}>"
 
 
-def parse_object(value: Column, declared: StructType) -> Column:
-    """Parse bytes into the shape of ``declared``; null unless they are exactly one UTF-8 JSON object.
-
-    The leaves come back as variants, for :func:`typed` to unwrap.
-    """
+def _parse_whole(value: Column, extract: Callable[[Column], Column]) -> Column:
     checksum = F.crc32(value)
-    framed = F.concat(F.lit("["), message_text(value), F.lit(f',{{"{_CHECKSUM}":'), checksum, F.lit("}]"))
-    pair = F.from_json(framed, ArrayType(_with_variant_leaves(declared).add(_CHECKSUM, LongType())), _STANDARD_JSON)
+    pair = F.try_parse_json(F.concat(F.lit("["), message_text(value), F.lit(","), checksum, F.lit("]")))
 
-    def first_if_complete(parsed: Column) -> Column:
-        complete = (F.size(parsed) == 2) & (F.get(parsed, 1)[_CHECKSUM] == checksum)
-        return F.when(complete, F.get(parsed, 0))
+    def if_complete(parsed: Column) -> Column:
+        return F.when(F.try_variant_get(parsed, "$[1]", "bigint") == checksum, extract(parsed))
 
     # The lambda binds the parsed pair, so the text is parsed once however Catalyst rearranges the plan.
-    return F.get(F.transform(F.array(pair), first_if_complete), 0)
+    return F.get(F.transform(F.array(pair), if_complete), 0)
+
+
+def parse_object(value: Column, declared: StructType) -> Column:
+    """Parse bytes into the shape of ``declared``; null unless they are exactly one UTF-8 JSON object.
+
+    The leaves come back as variants, for :func:`typed` to unwrap. A declared object that is none becomes null.
+    """
+    return _parse_whole(value, lambda pair: F.try_variant_get(pair, "$[0]", _with_variant_leaves(declared)))
 
 
 def parse_document(value: Column) -> Column:
     """Parse bytes of unknown shape into a variant; null unless they are exactly one UTF-8 JSON object."""
-    return F.when(parse_object(value, StructType()).isNotNull(), F.try_parse_json(value.cast("string")))
+
+    def if_object(pair: Column) -> Column:
+        is_object = F.try_variant_get(pair, "$[0]", "struct<>").isNotNull()
+        return F.when(is_object, F.try_variant_get(pair, "$[0]", "variant"))
+
+    return _parse_whole(value, if_object)
 
 
 def json_type(leaf: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Checks on plain values."""
+"""Small expressions on plain values."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,3 +13,8 @@ def finite(value: Column | str) -> Column:
 def or_zero(count: Column | str) -> Column:
     """A count that an outer join left null, as 0."""
     return F.coalesce(count, F.lit(0))
+
+
+def computed_once(costly: Column) -> Column:
+    """The same value as a one-row generator. Filters cannot be pushed through it, so none gets its own copy."""
+    return F.explode(F.array(costly))

@@ -51,7 +51,7 @@ def scored_points(series: SeriesSet, then: Callable[[DataFrame], DataFrame] = la
     def finish(points: DataFrame) -> DataFrame:
         return then(points.withColumn("diff", F.col("y") - F.col("baseline")))
 
-    if series.largest > HOURS_PER_WEEK * series.task_rows:
+    if series.largest > HOURS_PER_WEEK * series.hot_rows:
         baselines = Lookup.of(weekly_baselines(series).select(*SLOT, "baseline"))
         return finish(series.attach(slotted(series.readings), baselines, ["week_hour"], "left"))
 
@@ -103,11 +103,11 @@ def robust_baselines(series: SeriesSet, reach: float = 3.0, steps: int = 20) ->
     def tally(readings: DataFrame) -> DataFrame:
         return _slotted_training(readings).groupBy(*SLOT, "y").agg(F.count("*").alias("n"))
 
-    if series.largest <= series.task_rows:
+    if series.largest <= series.hot_rows:
         return series.apply(lambda readings: _settle_within_rows(tally(readings), reach, steps))
 
     tallies = materialize(series.apply(tally), "slot-values")
-    crowded = Lookup.of(tallies.groupBy(SLOT).count().where(F.col("count") > series.task_rows))
+    crowded = Lookup.of(tallies.groupBy(SLOT).count().where(F.col("count") > series.hot_rows))
     if crowded.table.isEmpty():
         return _settle_within_rows(tallies, reach, steps)
     marked = crowded.join_to(tallies, SLOT, "left")

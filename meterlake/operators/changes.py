@@ -12,6 +12,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 
 from meterlake import schemas
 from meterlake.functions.strict_json import message_text, parse_object, typed
+from meterlake.functions.values import computed_once
 
 DELETE = "d"
 MESSAGE_KEY = ["partition", "offset"]
@@ -67,9 +68,8 @@ def decode_messages(messages: DataFrame, table: CapturedTable = CapturedTable())
     return (
         parsed.withColumns({"at": typed(payload["ts_ms"], LongType()), "op": typed(payload["op"], StringType())})
         .withColumn("row", row)
-        # Filters cannot be pushed through a generator, so they do not get their own copies of the parse.
-        .select(*position, "value", F.inline(F.array(outcome)))
-        .withColumn("value", F.when(F.isnotnull("reason"), F.col("value")))
+        .select(*position, "value", computed_once(outcome).alias("outcome"))
+        .select(*position, "outcome.*", F.when(F.isnotnull("outcome.reason"), F.col("value")).alias("value"))
     )
 
 

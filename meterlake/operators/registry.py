@@ -117,7 +117,7 @@ def backfill_report(daily: DataFrame, sensors_per_tenant: DataFrame) -> DataFram
 
 def audit_stored_values(daily: DataFrame, values: DataFrame) -> DataFrame:
     """Compare each day's true total with what is stored for its KPI: ok, wrong, missing or no_kpi."""
-    # Only a count's plain digits survive the round trip through a number, so "07" and "7.0" are wrong.
+    # Only plain digits come back unchanged from a cast to a number, so "07" and "7.0" are wrong.
     number = F.col("value").try_cast("long")
     plain_count = F.when(number.cast("string") == F.col("value"), number).otherwise(-1)
     stored = values.groupBy("kpi_id", "date").agg(

@@ -16,6 +16,9 @@ from meterlake.operators.skew import Lookup, hot_key_rows
 
 TRAINING_SPAN = 28 * DAY
 CARRIED = ("first_ds", "slice")
+# The shuffle by series gets one task per this many readings, so that its sorts stay in memory.
+TASK_ROWS = 250_000
+MAX_TASKS = 200_000
 
 
 def to_readings(
@@ -50,18 +53,19 @@ class SeriesSet:
 
     def __init__(self, readings: DataFrame, keys: Sequence[str] = ("sensor_id",)):
         self.keys = list(keys)
-        self.task_rows = hot_key_rows(readings.sparkSession)
+        self.hot_rows = hot_key_rows(readings.sparkSession)
 
-        even_width = (elapsed("first_ds", "last_ds") / F.col("count") * self.task_rows).cast("long") + 1
-        slice_width = F.when(F.col("count") > self.task_rows, F.least(even_width, F.lit(micros(DAY))))
+        even_width = (elapsed("first_ds", "last_ds") / F.col("count") * self.hot_rows).cast("long") + 1
+        slice_width = F.when(F.col("count") > self.hot_rows, F.least(even_width, F.lit(micros(DAY))))
         extremes = Observation()
         self._census = Lookup.of(
             readings.groupBy(self.keys)
             .agg(F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds"), F.count("*").alias("count"))
             .withColumns({"series": F.monotonically_increasing_id(), "slice_width": slice_width})
-            .observe(extremes, F.max("count").alias("largest"))
+            .observe(extremes, F.max("count").alias("largest"), F.sum("count").alias("total"))
         )
-        self.largest = extremes.get.get("largest") or 0
+        self.largest, total = (extremes.get.get(name) or 0 for name in ("largest", "total"))
+        self._tasks = max(readings.sparkSession.sparkContext.defaultParallelism, min(total // TASK_ROWS, MAX_TASKS))
 
         numbered = self._census.join_to(readings, self.keys, sizes=self._census.table.select(*self.keys, "count"))
         position = F.expr("coalesce((unix_micros(ds) - unix_micros(first_ds)) div slice_width, 0)")
@@ -79,8 +83,8 @@ class SeriesSet:
         partitioning. Hot series are left to its own shuffles, whose finer keys spread them over the cluster.
         """
         is_hot, columns = F.isnotnull("slice_width"), [*self._columns, *carried]
-        ordinary = transform(self._numbered.where(~is_hot).select(columns).repartition("series"))
-        if self.largest <= self.task_rows:
+        ordinary = transform(self._numbered.where(~is_hot).select(columns).repartition(self._tasks, "series"))
+        if self.largest <= self.hot_rows:
             return ordinary
         return ordinary.unionByName(transform(self._numbered.where(is_hot).select(columns)))
 

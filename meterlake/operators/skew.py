@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from meterlake.sources.workspace import materialize
 
@@ -38,6 +38,8 @@ def _row_bytes(schema: StructType) -> Column:
             terms.append(f"coalesce(octet_length(`{column.name}`), 0)")
         elif isinstance(column.dataType, ArrayType):
             terms.append(f"coalesce(array_size(`{column.name}`) * 8 + 16, 0)")
+        elif isinstance(column.dataType, MapType):
+            terms.append(f"coalesce(cardinality(`{column.name}`) * 16 + 40, 0)")
         elif isinstance(column.dataType, StructType):
             terms.append(str(8 * (len(column.dataType) + 1)))
     return F.expr(" + ".join(terms))
@@ -105,7 +107,8 @@ def salted_join(
     lanes = F.coalesce("_lanes", F.lit(1))
     # Rows with a null key match nothing, but a left join would still send them all to one task.
     row_lanes = F.when(F.array_contains(F.array(*map(F.isnull, keys)), True), MAX_LANES).otherwise(lanes)
-    dealt = rows.join(hot, sized_keys, "left").withColumn("_lane", F.pmod(F.xxhash64(*rows.columns), row_lanes))
+    content = F.xxhash64(*[column.name for column in rows.schema if not isinstance(column.dataType, MapType)])
+    dealt = rows.join(hot, sized_keys, "left").withColumn("_lane", F.pmod(content, row_lanes))
     repeated = lookup.join(hot, sized_keys, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return _join(dealt.drop("_lanes"), repeated.drop("_lanes"), [*keys, "_lane"], how, condition).drop("_lane")
 

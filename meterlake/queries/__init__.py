@@ -4,3 +4,22 @@ Each is a function of ``(spark, data_dir)`` that returns a DataFrame. Whatever i
 folder, so the tables in ``data_dir`` are never altered. The ``*_sql`` modules restate the results as plain
 DuckDB SQL, against which the tests check them.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from meterlake.queries import anomalies, catalog, changes, events, facts, forecasts, kpis, streams
+
+FAMILIES = (catalog, facts, kpis, events, changes, forecasts, anomalies, streams)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions of the family modules."""
+    return {
+        name: function
+        for family in FAMILIES
+        for name, function in vars(family).items()
+        if inspect.isfunction(function) and function.__module__ == family.__name__ and not name.startswith("_")
+    }

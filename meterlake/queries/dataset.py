@@ -33,14 +33,14 @@ class Dataset:
     def read(self, table: str) -> DataFrame:
         return self.source.read(table)
 
-    def read_for_parsing(self, table: str, *by: str) -> DataFrame:
-        """A table of text to parse. If its scan is too small to occupy all cores, it is spread ``by`` some columns."""
+    def read_spread(self, table: str, *by: str) -> DataFrame:
+        """A table for costly per-row work. If its scan is too small to occupy all cores, it is spread ``by`` columns."""
         cores = self.spark.sparkContext.defaultParallelism
         rows = self.read(table)
         return rows.repartition(cores, *by) if self._size(table) < cores * MIN_SCAN_BYTES else rows
 
     def messages(self) -> DataFrame:
-        return self.read_for_parsing("change_messages", *MESSAGE_KEY)
+        return self.read_spread("change_messages", *MESSAGE_KEY)
 
     def series(self) -> SeriesSet:
         """The measurements as one series per sensor."""

@@ -15,9 +15,9 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from meterlake.sources.files import Folder
 from meterlake.sources.workspace import cached
@@ -87,7 +87,7 @@ class LakeTable:
         manifests = Folder(spark, f"{location.rstrip('/')}/manifests")
         if not manifests.names():
             definition = {"schema": schema.jsonValue(), "keys": list(keys), "layout": asdict(layout)}
-            empty = {"version": 0, "partitions": {}, "batches": {}}
+            empty = {"version": 0, "partitions": {}, "written": {}, "batches": {}}
             manifests.publish_text(_manifest_name(0), json.dumps(definition | empty))
         table = cls(spark, location)
         if table.schema.simpleString() != schema.simpleString() or table.keys != list(keys):
@@ -98,12 +98,11 @@ class LakeTable:
         """The rows as of now, of all partitions or the named ones. Later writes do not alter the result."""
         stored = self._current()["partitions"]
         wanted = stored if partitions is None else stored.keys() & set(partitions)
-        folders = [self._folder(write, partition) for partition in sorted(wanted) for write in stored[partition]]
-        if not folders:
-            blanks = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-            return self.spark.range(0).select(blanks).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.location}/data")
-        return reader.parquet(*folders).select(self.schema.names)
+        return self._scan([self._folder(write, partition) for partition in sorted(wanted) for write in stored[partition]])
+
+    def last_written(self) -> DataFrame:
+        """The rows that the latest write stored: after an append, just the appended ones."""
+        return self._scan([self._folder(write, partition) for partition, write in self._current()["written"].items()])
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions to which the rows belong."""
@@ -164,6 +163,13 @@ class LakeTable:
             if write not in stored.get(partition, ())
         ]
 
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            blanks = [f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in self.schema]
+            return self.spark.range(0).selectExpr(*blanks).limit(0)
+        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.location}/data")
+        return reader.parquet(*folders).select(self.schema.names)
+
     def _replace_by_key(self, stored: DataFrame, new: DataFrame) -> DataFrame:
         return without_keys(stored, new, self.keys).unionByName(new.select(self.schema.names))
 
@@ -182,23 +188,14 @@ class LakeTable:
     def _written_partitions(self, write: str) -> list[str]:
         return [name.partition("=")[2] for name in Folder(self.spark, self._folder(write)).names()]
 
-    def _checked_column(self, name: str) -> Column:
-        declared = self.schema[name]
-        value = F.col(name).cast(declared.dataType)
-        if not declared.nullable:
-            value = F.coalesce(value, F.raise_error(f"Column {name} of {self.location} must not be null"))
-        return value.alias(name)
-
     def _stage(self, rows: DataFrame) -> dict[str, str]:
         """Write the rows where no reader looks yet, and return the write's id for each of its partitions."""
         write = f"w{uuid.uuid4().hex}"
-        (
-            rows.select([self._checked_column(name) for name in self.schema.names])
-            .withColumn(self.layout.name, F.expr(self.layout.expression))
-            .hint("rebalance", self.layout.name)
-            .write.partitionBy(self.layout.name)
-            .parquet(self._folder(write))
-        )
+        placed = rows.selectExpr(*map(_checked, self.schema)).withColumn(self.layout.name, F.expr(self.layout.expression))
+        if self.layout != Layout():
+            # Gathers each small partition in one file, and splits a large one over many tasks.
+            placed = placed.hint("rebalance", self.layout.name)
+        placed.write.partitionBy(self.layout.name).parquet(self._folder(write))
         return dict.fromkeys(self._written_partitions(write), write)
 
     def _publish(self, staged: dict[str, str], replaced: Iterable[str], batch: Batch | None = None) -> None:
@@ -207,11 +204,20 @@ class LakeTable:
         for name, write in staged.items():
             partitions[name] = [*partitions.get(name, ()), write]
         batches = before["batches"] | ({batch.stream: batch.number} if batch else {})
-        after = before | {"version": before["version"] + 1, "partitions": partitions, "batches": batches}
+        changed = {"version": before["version"] + 1, "partitions": partitions, "written": staged, "batches": batches}
+        after = before | changed
         self._manifests.publish_text(_manifest_name(after["version"]), json.dumps(after))
         self._manifest = after
 
 
+def _checked(column: StructField) -> str:
+    """The column in its declared type. Parquet does not enforce NOT NULL, so a null fails the write here."""
+    value = f"CAST(`{column.name}` AS {column.dataType.simpleString()})"
+    if not column.nullable:
+        value = f"coalesce({value}, raise_error('Column {column.name} must not be null'))"
+    return f"{value} AS `{column.name}`"
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:012d}.json"
 

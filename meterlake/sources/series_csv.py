@@ -74,4 +74,6 @@ def write_hourly_csv(series: DataFrame, location: str) -> None:
 
 
 def read_hourly_csv(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.schema(HOURLY_SERIES).options(**_CSV_OPTIONS, multiLine=True).csv(location)
+    """The rows behind :func:`write_hourly_csv`. CSV reads an empty id as null, which no id is."""
+    series = spark.read.schema(HOURLY_SERIES).options(**_CSV_OPTIONS, multiLine=True).csv(location)
+    return series.fillna({"sensor_id": ""})

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType
 
 from meterlake.schemas import TABLES
+from meterlake.sources.lake import LakeTable
 
 # For each declared type, the other stored types that convert to it without loss.
 _NARROWER_TYPES = {"string": {"char", "varchar"}, "double": {"float"}}
@@ -84,6 +85,17 @@ class FileSource(Source):
         return self.spark.read.format(self.format).schema(TABLES[table]).load(self.location(table))
 
 
+@dataclass(frozen=True)
+class LakeSource(Source):
+    """Lake tables at ``<root>/<table>``, such as the facts that the load and ingest jobs store by day."""
+
+    spark: SparkSession
+    root: str
+
+    def load(self, table: str) -> DataFrame:
+        return LakeTable(self.spark, f"{self.root}/{table}").read()
+
+
 @dataclass(frozen=True)
 class ConnectorSource(Source):
     """Tables behind any Spark connector, such as facts in Cassandra.

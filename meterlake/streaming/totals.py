@@ -11,17 +11,19 @@ from meterlake.operators.catalog import Catalog, tenant_names
 from meterlake.operators.counts import EVENT_ADDRESS, MEASUREMENT_ADDRESS, event_counter, measurement_counter
 from meterlake.operators.registry import KpiSettings, measured_tenants
 from meterlake.plans.event_totals import GOLD_SCHEMA, as_gold_rows
-from meterlake.sources.lake import LakeTable, Layout
+from meterlake.sources.lake import LakeTable
 from meterlake.streaming.job import LiveTable, StreamJob
 
 KPI_COUNTS = "kpi_name STRING, date DATE, timestamp BIGINT, value BIGINT"
+COUNTED_MEASUREMENT = (*MEASUREMENT_ADDRESS, "date")
+COUNTED_EVENT = (*EVENT_ADDRESS, "date")
 
 
 def _running_totals(facts: DataFrame, count: Callable[[DataFrame], DataFrame], schema: str, location: str) -> LiveTable:
     """Add each batch's counts to the stored ones. The last column of ``schema`` is the count."""
     columns = StructType.fromDDL(schema)
     *keys, total = columns.names
-    table = LakeTable.create(facts.sparkSession, location, columns, keys, Layout.by_month())
+    table = LakeTable.create(facts.sparkSession, location, columns, keys)
 
     def add(stored: DataFrame, new: DataFrame) -> DataFrame:
         return stored.unionByName(new).groupBy(keys).agg(F.sum(total).alias(total))
@@ -39,7 +41,7 @@ def live_kpi_counts(measurements: DataFrame, catalog: Catalog, settings: KpiSett
         midnight = local_midnight_ms("date", settings.zone)
         return totals.select("kpi_name", "date", midnight.alias("timestamp"), F.col("total").alias("value"))
 
-    return _running_totals(measurements.select(*MEASUREMENT_ADDRESS, "date"), count, KPI_COUNTS, location)
+    return _running_totals(measurements.select(*COUNTED_MEASUREMENT), count, KPI_COUNTS, location)
 
 
 def live_event_totals(events: DataFrame, catalog: Catalog, location: str) -> LiveTable:
@@ -49,4 +51,4 @@ def live_event_totals(events: DataFrame, catalog: Catalog, location: str) -> Liv
     def count(rows: DataFrame) -> DataFrame:
         return as_gold_rows(counter.totals(rows).join(tenants, "tenant_key"))
 
-    return _running_totals(events.select(*EVENT_ADDRESS, "date"), count, GOLD_SCHEMA, location)
+    return _running_totals(events.select(*COUNTED_EVENT), count, GOLD_SCHEMA, location)
