@@ -13,6 +13,7 @@ from meterlake.operators.estimates import quantile_summary
 from meterlake.operators.intervals import group_overlapping, join_covering
 from meterlake.operators.runs import AnomalyRule, find_runs
 from meterlake.operators.series import SeriesSet, in_training
+from meterlake.operators.skew import Lookup
 from meterlake.sources.workspace import materialize
 
 
@@ -138,8 +139,8 @@ def top_sensors(anomalies: DataFrame, catalog: Catalog, places: int = 10) -> Dat
     )
     place = F.row_number().over(Window.partitionBy("tenant_key").orderBy(F.desc("total"), "id"))
     return (
-        with_owners(catalog, catalog.sensors)
-        .join(totals, "measurement_uuid")
+        Lookup.of(totals)
+        .join_to(with_owners(catalog, catalog.sensors), ["measurement_uuid"])
         .withColumns({"place": place, "total_hours": F.col("total") / micros(HOUR)})
         .where(F.col("place") <= places)
         .select(F.col("tenant_name").alias("tenant"), "place", "id", "anomalies", "total_hours")

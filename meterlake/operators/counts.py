@@ -66,7 +66,7 @@ def event_counter(catalog: Catalog) -> FactCounter:
 def sensor_event_counts(catalog: Catalog, events: DataFrame, period: Period) -> DataFrame:
     """Every watched sensor's events in the period, quiet sensors included, beside its tenant's total."""
     counts = events.where(period.contains()).groupBy(*EVENT_ADDRESS).agg(F.count("*").alias("event_count"))
-    matched = addressed_as(triggered_sensors(catalog), EVENT_ADDRESS).join(counts, list(EVENT_ADDRESS), "left")
+    matched = Lookup.of(counts).join_to(addressed_as(triggered_sensors(catalog), EVENT_ADDRESS), EVENT_ADDRESS, "left")
     per_sensor = materialize(
         matched.select("id", F.col("tenant_name").alias("tenant"), or_zero("event_count").alias("event_count")),
         "sensor-events",

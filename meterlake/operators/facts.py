@@ -6,7 +6,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.clock import DAY, HOUR, PLATFORM_ZONE, elapsed, local_date, local_midnight, micros, slice_number
+from meterlake.functions.clock import (
+    DAY,
+    HOUR,
+    PLATFORM_ZONE,
+    elapsed,
+    local_date,
+    local_midnight,
+    micros,
+    slice_number,
+)
 from meterlake.functions.values import finite
 from meterlake.operators.catalog import Catalog, with_owners
 from meterlake.operators.counts import MEASUREMENT_ADDRESS, addressed_as

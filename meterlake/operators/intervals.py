@@ -10,6 +10,11 @@ from meterlake.functions.clock import DAY, slice_number
 from meterlake.operators.skew import Lookup
 
 
+def each_cell(cell: timedelta) -> Column:
+    """A generator that repeats an interval for the number of every time cell it touches."""
+    return F.explode(F.sequence(slice_number("start_ts", cell), slice_number("end_ts", cell)))
+
+
 def join_covering(
     rows: DataFrame,
     intervals: DataFrame,
@@ -23,10 +28,10 @@ def join_covering(
     An interval is listed under every time cell it touches, which makes this an equi-join in which a row meets
     only the few intervals of its own cell, not all of its key.
     """
-    cells = F.explode(F.sequence(slice_number("start_ts", cell), slice_number("end_ts", cell)))
     covers = F.expr("ds BETWEEN start_ts AND end_ts") if covers is None else covers
-    listed = Lookup.of(intervals.withColumn("_cell", cells))
-    return listed.join_to(rows.withColumn("_cell", slice_number("ds", cell)), [*keys, "_cell"], how, covers).drop("_cell")
+    listed = Lookup.of(intervals.withColumn("_cell", each_cell(cell)))
+    placed = rows.withColumn("_cell", slice_number("ds", cell))
+    return listed.join_to(placed, [*keys, "_cell"], how, covers).drop("_cell")
 
 
 def _start_of_overlap(intervals: DataFrame, keys: Sequence[str], start: str, end: str, name: str) -> DataFrame:

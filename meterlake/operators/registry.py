@@ -117,9 +117,8 @@ def backfill_report(daily: DataFrame, sensors_per_tenant: DataFrame) -> DataFram
 
 def audit_stored_values(daily: DataFrame, values: DataFrame) -> DataFrame:
     """Compare each day's true total with what is stored for its KPI: ok, wrong, missing or no_kpi."""
-    # Only plain digits come back unchanged from a cast to a number, so "07" and "7.0" are wrong.
-    number = F.col("value").try_cast("long")
-    plain_count = F.when(number.cast("string") == F.col("value"), number).otherwise(-1)
+    # Only a count's plain digits are right, so "07" and "7.0" are not.
+    plain_count = F.when(F.col("value").rlike(r"\A(0|[1-9][0-9]{0,17})\z"), F.col("value").cast("long")).otherwise(-1)
     stored = values.groupBy("kpi_id", "date").agg(
         F.count("*").alias("stored_rows"), F.min(plain_count).alias("least"), F.max(plain_count).alias("greatest")
     )

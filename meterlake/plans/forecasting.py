@@ -58,8 +58,8 @@ class Forecaster:
 
     def forecast_from(self, models: DataFrame) -> DataFrame:
         """Forecasts from stored models, at the training times and at each hourly step after them (``is_future``)."""
-        numbered = Lookup.of(self.series.numbered(models.select(*self.series.keys, "train_end", *forecast.COEFFICIENTS)))
-        times = self.series.apply(lambda readings: readings.where(self._in_training()).select("series", "ds").distinct())
+        numbered = Lookup.of(self.series.numbered(models).select("series", "train_end", *forecast.COEFFICIENTS))
+        times = self.series.apply(lambda readings: self._training(readings).select("series", "ds").distinct())
         history = self.series.attach(times, numbered).withColumn("is_future", F.lit(False))
         # Each model becomes hundreds of rows, so even a small model table is work for all cores.
         cores = models.sparkSession.sparkContext.defaultParallelism
@@ -72,7 +72,8 @@ class Forecaster:
         """Score the training times and the hourly steps after them. Other rows get no forecast, and so end runs."""
         rows = self.series.apply(self._points).drop("first_ds")
         scorable = (F.col("ds") <= F.col("train_end")) | forecast.on_future_grid(self.horizon_hours)
-        predicted = forecast.predict(self.series.attach(rows, Lookup.of(self._fit()), how="left"), self.settings, scorable)
+        with_models = self.series.attach(rows, Lookup.of(self._fit()), how="left")
+        predicted = forecast.predict(with_models, self.settings, scorable)
         scored = materialize(predicted.select(*rows.columns, "yhat"), "scored")
         scored = scored.withColumn("diff", F.col("y") - F.col("yhat"))
         anomalies = materialize(sustained_anomalies(scored, rule, self.tie_break), "anomalies")

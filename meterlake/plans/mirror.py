@@ -4,14 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from meterlake.operators.changes import (
-    DELETE,
-    MESSAGE_KEY,
-    CapturedTable,
-    accepted,
-    decode_messages,
-    rejected,
-)
+from meterlake.operators.changes import DELETE, MESSAGE_KEY, CapturedTable, accepted, decode_messages, rejected
 from meterlake.operators.skew import keep_greatest
 from meterlake.sources.lake import Batch, LakeTable, Layout
 from meterlake.sources.workspace import cached
@@ -35,8 +28,9 @@ class Mirror:
     def __init__(self, spark: SparkSession, location: str, table: CapturedTable = CapturedTable(), buckets: int = 1):
         self.captured = table
         schema = StructType(table.mirror_schema.fields + StructType.fromDDL(BOOKKEEPING).fields)
-        self._rows = LakeTable.create(spark, f"{location}/rows", schema, [table.key], Layout.by_hash(table.key, buckets))
-        self._quarantine = LakeTable.create(spark, f"{location}/quarantine", StructType.fromDDL(QUARANTINE))
+        layout = Layout.by_hash(table.key, buckets)
+        self._rows = LakeTable.create(spark, f"{location}/rows", schema, [table.key], layout)
+        self._quarantine = LakeTable.create(spark, f"{location}/quarantine", QUARANTINE)
 
     def read(self) -> DataFrame:
         """The rows that exist now, each with the time ``at`` and the ``op`` of its last change."""
@@ -48,8 +42,7 @@ class Mirror:
 
     def seed(self, rows: DataFrame) -> None:
         """Take over rows that predate the log, such as those an earlier consumer left. Any change overrides them."""
-        unplaced = {"_offset": F.lit(None).cast("long"), "_partition": F.lit(None).cast("int"), "_deleted": F.lit(False)}
-        self._keep_latest(rows.withColumns(unplaced))
+        self._keep_latest(rows.selectExpr("*", "NULL AS _offset", "NULL AS _partition", "false AS _deleted"))
 
     def merge(self, changes: DataFrame, batch: Batch | None = None) -> None:
         """Apply inserts, updates and deletes in one commit."""

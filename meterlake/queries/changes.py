@@ -25,7 +25,8 @@ def _changes(data: Dataset) -> DataFrame:
 def cdc_flatten_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change messages, decoded and stored as a flat, typed table."""
     data = Dataset(spark, data_dir)
-    return save_table(distinct_changes(data.messages()).drop("published_at"), data.output("changes"), MESSAGE_KEY).read()
+    changes = distinct_changes(data.messages()).drop("published_at")
+    return save_table(changes, data.output("changes"), MESSAGE_KEY).read()
 
 
 def cdc_quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:

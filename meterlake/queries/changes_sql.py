@@ -48,8 +48,8 @@ met AS (
     WINDOW in_order AS (PARTITION BY c.id ORDER BY "offset", "partition")
 )
 SELECT "partition", "offset", id, op,
-       CASE WHEN op = 'd' THEN if(stored_at IS NULL, 'none', 'delete') ELSE if(stored_at IS NULL, 'insert', 'update') END
-           AS effect,
+       CASE WHEN op = 'd' THEN if(stored_at IS NULL, 'none', 'delete')
+            ELSE if(stored_at IS NULL, 'insert', 'update') END AS effect,
        coalesce(stored_at > "at", false) AS stale
 FROM met"""
 

@@ -19,7 +19,7 @@ KPI_SETTINGS = KpiSettings(owner="PLATFORM_OWNER", excluded=("DEMO_SANDBOX", "TR
 REPORT_YEAR = Period(date(2023, 1, 1), date(2023, 12, 31))
 EVENT_DAY = Period.parse("2023-02-01")
 
-MIN_SCAN_BYTES = 16 * 2**20
+SMALL_TABLE_BYTES = 128 * 2**20
 
 
 class Dataset:
@@ -34,10 +34,10 @@ class Dataset:
         return self.source.read(table)
 
     def read_spread(self, table: str, *by: str) -> DataFrame:
-        """A table for costly per-row work. If its scan is too small to occupy all cores, it is spread ``by`` columns."""
+        """A table for costly per-row work; one too small to occupy all cores is spread ``by`` some columns."""
         cores = self.spark.sparkContext.defaultParallelism
         rows = self.read(table)
-        return rows.repartition(cores, *by) if self._size(table) < cores * MIN_SCAN_BYTES else rows
+        return rows.repartition(cores, *by) if self._size(table) < SMALL_TABLE_BYTES else rows
 
     def messages(self) -> DataFrame:
         return self.read_spread("change_messages", *MESSAGE_KEY)

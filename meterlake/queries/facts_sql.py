@@ -14,7 +14,9 @@ FROM measurements GROUP BY ALL"""
 
 FACT_DATE_AUDIT = """
 WITH placed AS (SELECT tenant_id, date, timezone('Europe/Madrid', timestamp)::DATE AS local_day FROM measurements),
-filed AS (SELECT tenant_id, date, count(*) AS n, count(*) FILTER (local_day <> date) AS misfiled FROM placed GROUP BY ALL),
+filed AS (
+    SELECT tenant_id, date, count(*) AS n, count(*) FILTER (local_day <> date) AS misfiled FROM placed GROUP BY ALL
+),
 taken AS (SELECT tenant_id, local_day AS date, count(*) AS n FROM placed GROUP BY 1, 2)
 SELECT tenant_id, date, coalesce(filed.n, 0) AS stored_rows, coalesce(taken.n, 0) AS local_rows,
        coalesce(misfiled, 0) AS misfiled_rows,
@@ -52,5 +54,6 @@ SELECT sensor_id, start_ts, end_ts, (epoch_us(end_ts) - epoch_us(start_ts)) / 36
 FROM gaps WHERE hours >= 24"""
 
 APPROX_HEAVY_SENSORS = """
-SELECT tenant_id, sensor_id, count(*) AS sensor_rows, (sum(count(*)) OVER (PARTITION BY tenant_id))::BIGINT AS tenant_rows
+SELECT tenant_id, sensor_id, count(*) AS sensor_rows,
+       (sum(count(*)) OVER (PARTITION BY tenant_id))::BIGINT AS tenant_rows
 FROM measurements GROUP BY tenant_id, sensor_id QUALIFY sensor_rows * 50 >= tenant_rows"""

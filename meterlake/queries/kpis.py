@@ -12,6 +12,7 @@ from meterlake.periods import Period
 from meterlake.plans.kpi_backfill import KpiBackfill, advance_registry, registry_table, values_table
 from meterlake.plans.late_counts import PublishedCounts
 from meterlake.queries.dataset import KPI_SETTINGS, REPORT_YEAR, Dataset
+from meterlake.sources.lake import save_table
 
 FIRST_HALF_YEAR = Period(REPORT_YEAR.start, date(2023, 6, 30))
 
@@ -31,8 +32,11 @@ def _backfill_on_copies(data: Dataset, copy_values: bool) -> KpiBackfill:
 
 
 def kpi_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole backfill, and return the value it wrote for each tenant and day."""
-    return _backfill_on_copies(Dataset(spark, data_dir), copy_values=True).run(REPORT_YEAR).values
+    """Run the whole backfill, store its report, and return the value it wrote for each tenant and day."""
+    data = Dataset(spark, data_dir)
+    values, report = _backfill_on_copies(data, copy_values=True).run(REPORT_YEAR)
+    save_table(report, data.output("report"), ["tenant"])
+    return values
 
 
 def kpi_backfill_registry(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,8 @@ year_values AS (
     FROM tenant_kpis JOIN days ON true LEFT JOIN daily_counts USING (tenant_key, date)
 )"""
 
-KPI_DAILY_BACKFILL = f"WITH {YEAR_OF_VALUES} SELECT kpi_name, tenant_id, kpi_id, date, timestamp, value FROM year_values"
+KPI_DAILY_BACKFILL = f"""
+WITH {YEAR_OF_VALUES} SELECT kpi_name, tenant_id, kpi_id, date, timestamp, value FROM year_values"""
 
 KPI_BACKFILL_REGISTRY = f"""
 WITH {YEAR_OF_VALUES},

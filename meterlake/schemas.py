@@ -73,6 +73,8 @@ EXPORT_LINE = (
     .add("line", StringType(), nullable=False)
 )
 
+EXPORT_COLUMNS = StructType().add("timestamp", TimestampNTZType(), nullable=False).add("value", DoubleType())
+
 HOURLY_SERIES = (
     StructType()
     .add("sensor_id", StringType(), nullable=False)

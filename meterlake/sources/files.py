@@ -63,9 +63,15 @@ class Folder:
             self._fs.setTimes(self._child(name), second * 1000, -1)
         return len(names)
 
-    def new_temporary_folder(self, prefix: str) -> str:
-        """Create a uniquely named subfolder that is removed when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._child(name))
-        self._fs.deleteOnExit(self._child(name))
-        return f"{self.location}/{name}"
+
+class TemporaryFolder(Folder):
+    """A newly made folder with a unique name. It is removed on request, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self.create()
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

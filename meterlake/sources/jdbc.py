@@ -81,9 +81,9 @@ class JdbcTable:
         staging = f"staging_{uuid.uuid4().hex[:20]}"
 
         writer = rows.select(declared.names).toDF(*columns).write
-        text_keys = [key for key in self.keys if declared[key].dataType == StringType()]
+        text_keys = [spelling[key] for key in self.keys if declared[key].dataType == StringType()]
         if text_keys:
-            writer.option("createTableColumnTypes", ", ".join(f"{spelling[key]} {STAGED_KEY_TYPE}" for key in text_keys))
+            writer.option("createTableColumnTypes", ", ".join(f"{key} {STAGED_KEY_TYPE}" for key in text_keys))
         writer.jdbc(self.source.url, staging, properties=dict(self.source.properties))
         try:
             with self.source.transaction() as connection:

@@ -1,8 +1,8 @@
 """Parquet tables that jobs can update safely.
 
 Plain Parquet has no merge, and overwriting files that the same plan reads loses data if the job stops midway.
-So each write goes to a new folder, and a small manifest, published last, says which folders hold each
-partition. Readers see a write entirely or not at all, and a merge rewrites only the partitions it touches.
+So each write is an ordinary Spark write to a new folder, and a small manifest, published last, says which folders
+hold each partition. Readers see a write entirely or not at all, and a merge rewrites only the partitions it touches.
 
 A table has one writer at a time. Nothing is ever deleted: see :meth:`LakeTable.superseded_folders`.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
@@ -24,14 +25,16 @@ from meterlake.sources.workspace import cached
 
 BUCKET_BYTES = 256 * 2**20
 MAX_BUCKETS = 4096
+# A partition that has been appended to this often is rewritten as one folder, to keep its files few and large.
+MAX_APPENDS = 64
 
 
 @dataclass(frozen=True)
 class Layout:
     """How rows are divided among partition folders: a folder name and a non-null date or integer expression."""
 
-    name: str = "part"
-    expression: str = "0"
+    name: str
+    expression: str
 
     @classmethod
     def by_day(cls, column: str = "date") -> Layout:
@@ -43,12 +46,10 @@ class Layout:
 
     @classmethod
     def by_hash(cls, column: str, buckets: int) -> Layout:
-        return cls("bucket", f"pmod(xxhash64(`{column}`), {buckets})") if buckets > 1 else cls()
+        return cls("bucket", f"pmod(xxhash64(`{column}`), {buckets})") if buckets > 1 else UNDIVIDED
 
 
-def buckets_for(table_bytes: int) -> int:
-    """A fitting number of hash buckets for a table of this size. It limits rewrites, not parallelism."""
-    return min(table_bytes // BUCKET_BYTES + 1, MAX_BUCKETS)
+UNDIVIDED = Layout("part", "0")
 
 
 class Batch(NamedTuple):
@@ -58,6 +59,11 @@ class Batch(NamedTuple):
     number: int
 
 
+def buckets_for(table_bytes: int) -> int:
+    """A fitting number of hash buckets for a table of this size. It limits rewrites, not parallelism."""
+    return min(table_bytes // BUCKET_BYTES + 1, MAX_BUCKETS)
+
+
 def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``unwanted``; nulls equal each other."""
     same_key = [F.col(f"kept.`{key}`").eqNullSafe(F.col(f"unwanted.`{key}`")) for key in keys]
@@ -71,21 +77,26 @@ class LakeTable:
         self.spark = spark
         self.location = location.rstrip("/")
         self._manifests = Folder(spark, f"{self.location}/manifests")
-        published = self._manifests.names()
-        if not published:
+        self._manifest = {"version": -1}
+        if self._refresh()["version"] < 0:
             raise FileNotFoundError(f"No lake table at {location}")
-        self._manifest = json.loads(self._manifests.read_text(published[-1]))
         self.schema = StructType.fromJson(self._manifest["schema"])
         self.keys = self._manifest["keys"]
         self.layout = Layout(**self._manifest["layout"])
 
     @classmethod
     def create(
-        cls, spark: SparkSession, location: str, schema: StructType, keys: Sequence[str] = (), layout: Layout = Layout()
+        cls,
+        spark: SparkSession,
+        location: str,
+        schema: StructType | str,
+        keys: Sequence[str] = (),
+        layout: Layout = UNDIVIDED,
     ) -> LakeTable:
         """Open the table, creating it empty if it is absent. An existing table keeps its rows and layout."""
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         manifests = Folder(spark, f"{location.rstrip('/')}/manifests")
-        if not manifests.names():
+        if not manifests.has(_manifest_name(0)):
             definition = {"schema": schema.jsonValue(), "keys": list(keys), "layout": asdict(layout)}
             empty = {"version": 0, "partitions": {}, "written": {}, "batches": {}}
             manifests.publish_text(_manifest_name(0), json.dumps(definition | empty))
@@ -96,36 +107,38 @@ class LakeTable:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows as of now, of all partitions or the named ones. Later writes do not alter the result."""
-        stored = self._current()["partitions"]
-        wanted = stored if partitions is None else stored.keys() & set(partitions)
-        return self._scan([self._folder(write, partition) for partition in sorted(wanted) for write in stored[partition]])
+        stored = self._refresh()["partitions"]
+        return self._scan(stored, stored if partitions is None else partitions)
 
     def last_written(self) -> DataFrame:
         """The rows that the latest write stored: after an append, just the appended ones."""
-        return self._scan([self._folder(write, partition) for partition, write in self._current()["written"].items()])
+        written = self._refresh()["written"]
+        return self._scan(written, written)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions to which the rows belong."""
-        if self.layout == Layout():
-            return [self.layout.expression]
+        """The partitions to which the rows belong; there are as many as days, months or buckets at most."""
+        if self.layout == UNDIVIDED:
+            return [UNDIVIDED.expression]
         names = rows.select(F.expr(self.layout.expression).cast("string")).distinct()
         return [name for (name,) in names.collect()]
 
-    def has_applied(self, batch: Batch | None) -> bool:
-        applied = self._current()["batches"]
-        return batch is not None and batch.number <= applied.get(batch.stream, -1)
-
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        if not self.has_applied(batch):
-            self._publish(self._stage(rows), replaced=(), batch=batch)
+        """Add the rows, whatever their keys."""
+        if self._has_applied(batch):
+            return
+        stored = self._manifest["partitions"]
+        if crowded := [partition for partition, writes in stored.items() if len(writes) >= MAX_APPENDS]:
+            self._publish(self._stage(self._scan(stored, crowded)), replaced=crowded)
+        self._publish(self._stage(rows), replaced=(), batch=batch)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows."""
-        self._publish(self._stage(rows), replaced=self._current()["partitions"])
+        stored = self._refresh()["partitions"]
+        self._publish(self._stage(rows), replaced=stored)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions for which there are new rows, and keep the others."""
-        self._current()
+        self._refresh()
         staged = self._stage(rows)
         self._publish(staged, replaced=staged)
 
@@ -133,79 +146,89 @@ class LakeTable:
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: Batch | None = None
     ) -> None:
         """Replace the partitions that ``rows`` touch with ``combine(their stored rows, rows)``."""
-        if self.has_applied(batch):
-            return
-        if not self._current()["partitions"] or self.layout == Layout():
-            self._publish(self._stage(combine(self.read(), rows)), self._manifest["partitions"], batch)
+        if self._has_applied(batch):
             return
-        with cached(rows):
-            touched = self.partitions_of(rows)
-            self._publish(self._stage(combine(self.read(touched), rows)), touched, batch)
+        stored = self._manifest["partitions"]
+
+        def rewrite(touched: Iterable[str]) -> None:
+            self._publish(self._stage(combine(self._scan(stored, touched), rows)), touched, batch)
+
+        if not stored or self.layout == UNDIVIDED:
+            rewrite(stored)
+        else:
+            with cached(rows):
+                rewrite(self.partitions_of(rows))
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add the rows in place of all stored rows with the same keys."""
         if not self.keys:
             raise ValueError(f"{self.location} has no key to upsert by")
-        if not self._current()["partitions"]:
+        if self._refresh()["partitions"]:
+            with cached(rows.select(self.schema.names)) as new:
+                self.merge(new, lambda stored, _: without_keys(stored, new, self.keys).unionByName(new), batch)
+        else:
             self.append(rows, batch)
-            return
-        with cached(rows):
-            self.merge(rows, self._replace_by_key, batch)
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the table no longer uses, for a retention policy to remove while no job runs."""
-        stored = self._current()["partitions"]
-        writes = [name.partition("=")[2] for name in Folder(self.spark, f"{self.location}/data").names()]
+        stored = self._refresh()["partitions"]
         return [
             self._folder(write, partition)
-            for write in writes
-            for partition in self._written_partitions(write)
+            for write in _folder_values(Folder(self.spark, f"{self.location}/data"))
+            for partition in _folder_values(Folder(self.spark, self._folder(write)))
             if write not in stored.get(partition, ())
         ]
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            blanks = [f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in self.schema]
-            return self.spark.range(0).selectExpr(*blanks).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.location}/data")
-        return reader.parquet(*folders).select(self.schema.names)
+    def _refresh(self) -> dict:
+        """Load the newest manifest. Versions have no gaps, so it is found by bisection rather than by listing."""
+        known, ahead = self._manifest["version"], 1
 
-    def _replace_by_key(self, stored: DataFrame, new: DataFrame) -> DataFrame:
-        return without_keys(stored, new, self.keys).unionByName(new.select(self.schema.names))
+        def is_unpublished(steps: int) -> bool:
+            return not self._manifests.has(_manifest_name(known + steps))
 
-    def _current(self) -> dict:
-        version = self._manifest["version"]
-        while self._manifests.has(_manifest_name(version + 1)):
-            version += 1
-        if version != self._manifest["version"]:
-            self._manifest = json.loads(self._manifests.read_text(_manifest_name(version)))
+        while not is_unpublished(ahead):
+            ahead *= 2
+        if ahead > 1:
+            newest = known + bisect_left(range(ahead), True, lo=ahead // 2, key=is_unpublished) - 1
+            self._manifest = json.loads(self._manifests.read_text(_manifest_name(newest)))
         return self._manifest
 
+    def _has_applied(self, batch: Batch | None) -> bool:
+        applied = self._refresh()["batches"]
+        return batch is not None and batch.number <= applied.get(batch.stream, -1)
+
     def _folder(self, write: str, partition: str | None = None) -> str:
         folder = f"{self.location}/data/write={write}"
         return folder if partition is None else f"{folder}/{self.layout.name}={partition}"
 
-    def _written_partitions(self, write: str) -> list[str]:
-        return [name.partition("=")[2] for name in Folder(self.spark, self._folder(write)).names()]
+    def _scan(self, writes: dict[str, list[str]], partitions: Iterable[str]) -> DataFrame:
+        folders = [self._folder(write, name) for name in sorted(partitions) for write in writes.get(name, ())]
+        if not folders:
+            blanks = [f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in self.schema]
+            return self.spark.range(0).selectExpr(*blanks).limit(0)
+        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.location}/data")
+        return reader.parquet(*folders).select(self.schema.names)
 
-    def _stage(self, rows: DataFrame) -> dict[str, str]:
-        """Write the rows where no reader looks yet, and return the write's id for each of its partitions."""
+    def _stage(self, rows: DataFrame) -> dict[str, list[str]]:
+        """Write the rows where no reader looks yet, and return the write's id under each of its partitions."""
         write = f"w{uuid.uuid4().hex}"
-        placed = rows.selectExpr(*map(_checked, self.schema)).withColumn(self.layout.name, F.expr(self.layout.expression))
-        if self.layout != Layout():
+        checked = rows.selectExpr(*map(_checked, self.schema))
+        placed = checked.withColumn(self.layout.name, F.expr(self.layout.expression))
+        if self.layout != UNDIVIDED:
             # Gathers each small partition in one file, and splits a large one over many tasks.
             placed = placed.hint("rebalance", self.layout.name)
         placed.write.partitionBy(self.layout.name).parquet(self._folder(write))
-        return dict.fromkeys(self._written_partitions(write), write)
+        return {partition: [write] for partition in _folder_values(Folder(self.spark, self._folder(write)))}
 
-    def _publish(self, staged: dict[str, str], replaced: Iterable[str], batch: Batch | None = None) -> None:
+    def _publish(self, staged: dict[str, list[str]], replaced: Iterable[str], batch: Batch | None = None) -> None:
         before, replaced = self._manifest, set(replaced)
-        partitions = {name: writes for name, writes in before["partitions"].items() if name not in replaced}
-        for name, write in staged.items():
-            partitions[name] = [*partitions.get(name, ()), write]
-        batches = before["batches"] | ({batch.stream: batch.number} if batch else {})
-        changed = {"version": before["version"] + 1, "partitions": partitions, "written": staged, "batches": batches}
-        after = before | changed
+        kept = {name: writes for name, writes in before["partitions"].items() if name not in replaced}
+        after = before | {
+            "version": before["version"] + 1,
+            "partitions": kept | {name: kept.get(name, []) + writes for name, writes in staged.items()},
+            "written": staged,
+            "batches": before["batches"] | ({batch.stream: batch.number} if batch else {}),
+        }
         self._manifests.publish_text(_manifest_name(after["version"]), json.dumps(after))
         self._manifest = after
 
@@ -218,11 +241,15 @@ def _checked(column: StructField) -> str:
     return f"{value} AS `{column.name}`"
 
 
+def _folder_values(parent: Folder) -> list[str]:
+    return [name.partition("=")[2] for name in parent.names()]
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:012d}.json"
 
 
-def save_table(rows: DataFrame, location: str, keys: Sequence[str] = (), layout: Layout = Layout()) -> LakeTable:
+def save_table(rows: DataFrame, location: str, keys: Sequence[str] = (), layout: Layout = UNDIVIDED) -> LakeTable:
     """Store the rows as the whole content of the table at ``location``, replacing an earlier result."""
     table = LakeTable.create(rows.sparkSession, location, rows.schema.toNullable(), keys, layout)
     table.overwrite(rows)

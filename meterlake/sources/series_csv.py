@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlake.operators.skew import Lookup
-from meterlake.schemas import HOURLY_SERIES
+from meterlake.schemas import EXPORT_COLUMNS, HOURLY_SERIES
 from meterlake.sources.workspace import materialize
 
-HEADER = "timestamp,value"
+HEADER = ",".join(EXPORT_COLUMNS.names)
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 _TIME_FIELD = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9],"
@@ -47,13 +47,13 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _parse(lines: DataFrame) -> DataFrame:
-    """Type the two CSV columns. Spark's CSV reader would take ``12,5`` for 12, and accept other time formats."""
+    """Read the two declared columns. Spark's CSV reader would take ``12,5`` for 12, and accept other formats."""
     line = F.col("line")
     time, value = F.substring(line, 1, len(TIME_FORMAT)), F.substr(line, F.lit(len(TIME_FORMAT) + 2))
     return lines.withColumns(
         {
-            "ds": F.when(line.rlike(_TIME_FIELD), time.try_cast("timestamp_ntz")),
-            "y": F.when(value.rlike(_PLAIN_DECIMAL), value.try_cast("double")),
+            "ds": F.when(line.rlike(_TIME_FIELD), time.try_cast(EXPORT_COLUMNS["timestamp"].dataType)),
+            "y": F.when(value.rlike(_PLAIN_DECIMAL), value.try_cast(EXPORT_COLUMNS["value"].dataType)),
         }
     )
 

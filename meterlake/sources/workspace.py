@@ -3,13 +3,16 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.sources.files import Folder
+from meterlake.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scoped_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back to a temporary one."""
@@ -24,8 +27,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder that lasts until the application ends."""
-    return Folder(spark, shared_folder(spark)).new_temporary_folder(f"meterlake-{label}")
+    """A new, empty folder that lasts until the enclosing :func:`scratch_scope`, or else the application, ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark), f"meterlake-{label}")
+    _scoped_folders.get([]).append(folder)
+    return folder.location
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back the scratch folders made within the block, so that a stream does not pile them up."""
+    folders: list[TemporaryFolder] = []
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

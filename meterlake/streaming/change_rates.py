@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from meterlake.functions.clock import DAY, floor_div, micros
 from meterlake.operators.changes import MESSAGE_KEY, CapturedTable, accepted, decode_messages
+from meterlake.operators.skew import Lookup
 from meterlake.sources.lake import Batch, LakeTable, Layout
-from meterlake.sources.workspace import cached
 from meterlake.streaming.job import LiveTable, StreamJob
 
 RATES = "day DATE, op STRING, changes BIGINT, ids BIGINT, max_lag_ms BIGINT"
@@ -34,17 +33,15 @@ def live_change_rates(messages: DataFrame, location: str, table: CapturedTable =
     spark, entries = messages.sparkSession, _ledger_entries(messages, table)
     by_month = Layout.by_month("day")
     ledger = LakeTable.create(spark, f"{location}/ledger", entries.schema.toNullable(), layout=by_month)
-    rates = LakeTable.create(spark, f"{location}/rates", StructType.fromDDL(RATES), RATE_KEY)
+    rates = LakeTable.create(spark, f"{location}/rates", RATES, RATE_KEY)
 
     def apply(new: DataFrame, batch: Batch) -> None:
-        with cached(new):
-            ledger.append(new, batch)
-            touched = ledger.read(ledger.partitions_of(new)).join(new.select(RATE_KEY).distinct(), RATE_KEY, "left_semi")
-            figures = touched.distinct().groupBy(RATE_KEY).agg(
-                F.count("*").alias("changes"),
-                F.count_distinct("row_key").alias("ids"),
-                F.max("lag_ms").alias("max_lag_ms"),
-            )
-            rates.upsert(figures, batch)
+        ledger.append(new, batch)
+        touched = Lookup.of(ledger.last_written().select(RATE_KEY).distinct())
+        changes = touched.join_to(ledger.read(ledger.partitions_of(touched.table)), RATE_KEY).distinct()
+        figures = changes.groupBy(RATE_KEY).agg(
+            F.count("*").alias("changes"), F.count_distinct("row_key").alias("ids"), F.max("lag_ms").alias("max_lag_ms")
+        )
+        rates.upsert(figures, batch)
 
     return LiveTable(StreamJob(entries, apply, f"{location}/checkpoint"), rates)

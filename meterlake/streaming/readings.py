@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from meterlake import schemas
 from meterlake.functions.values import finite
@@ -48,8 +47,8 @@ def last_values(measurements: DataFrame) -> DataFrame:
 
 def live_last_values(measurements: DataFrame, location: str, buckets: int = 1) -> LiveTable:
     """:func:`last_values` of a stream. A late reading never replaces a newer one."""
-    schema, layout = StructType.fromDDL(LAST_VALUES), Layout.by_hash("sensor_id", buckets)
-    table = LakeTable.create(measurements.sparkSession, location, schema, ["sensor_id"], layout)
+    layout = Layout.by_hash("sensor_id", buckets)
+    table = LakeTable.create(measurements.sparkSession, location, LAST_VALUES, ["sensor_id"], layout)
     job = StreamJob(
         measurements.select("sensor_id", "timestamp", "value"),
         lambda rows, batch: table.merge(last_values(rows), lambda stored, new: _newest(stored.unionByName(new)), batch),

@@ -64,8 +64,9 @@ TRIGGERS = [
     (9, 106, hour(0)),
     (10, 107, None),
 ]
-# Where facts are filed: tenant, device and sensor. The last three are misfiled or unknown to the catalog.
-ADDRESSES = [(3, 10, 100), (3, 10, 102), (2, 11, 103), (4, 12, 104), (4, 12, 105), (4, 10, 100), (3, 13, 106), (3, 10, 7)]
+# Where facts are filed: tenant, device and sensor.
+MISFILED = [(4, 10, 100), (3, 13, 106), (3, 10, 7)]
+ADDRESSES = [(3, 10, 100), (3, 10, 102), (2, 11, 103), (4, 12, 104), (4, 12, 105), *MISFILED]
 
 UNUSABLE_VALUES = [
     b"",
@@ -136,7 +137,8 @@ def _series(index: int, rng: random.Random) -> list[tuple[datetime, float | None
     if index == 5:
         return [(hour(705), 0.0), (hour(2000.5), 7.0)]
     if index == 6:
-        return [(datetime(1969, 12, 30, 23, 59, 59, 999_999, tzinfo=UTC) + timedelta(hours=13 * n), n) for n in range(5)]
+        before_epoch = datetime(1969, 12, 30, 23, 59, 59, 999_999, tzinfo=UTC)
+        return [(before_epoch + timedelta(hours=13 * n), n) for n in range(5)]
     return [(hour(3), 1.0)]
 
 

@@ -73,7 +73,8 @@ def test_anomalies_are_found_in_csv_files(spark, tmp_path):
     run("detect-anomalies", "--include-open", exports=tmp_path / "*.csv", output=output, threshold=1, min_hours=2)
 
     bounds = [hour(h).replace(tzinfo=None) for h in (797, 799)]
-    assert rows_of(LakeTable(spark, f"{output}/anomalies").read(), "sensor_id", "start_ts", "end_ts") == [("home", *bounds)]
+    anomalies = LakeTable(spark, f"{output}/anomalies").read()
+    assert rows_of(anomalies, "sensor_id", "start_ts", "end_ts") == [("home", *bounds)]
     assert rows_of(LakeTable(spark, f"{output}/quarantine").read()) == [("home", 2, "cut li")]
     assert LakeTable(spark, f"{output}/forecasts").read().count() == 800
 

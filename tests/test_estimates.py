@@ -29,6 +29,11 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+def exact_answer(sql, data_dir):
+    with open_tables(data_dir) as db:
+        return db.sql(sql).fetchall()
+
+
 def check_quantiles(summaries, values_by_key):
     assert [row[0] for row in summaries] == sorted(values_by_key)
     for key, count, *estimates, worst in summaries:
@@ -39,9 +44,12 @@ def check_quantiles(summaries, values_by_key):
             assert min(abs(rank - fraction * count) for rank in ranks) <= 0.002 * count + 1
 
 
-@pytest.mark.parametrize(("query", "exact"), [(approx_arrival_delays, DELAYS), (approx_residual_quantiles, RESIDUALS)], ids=["delays", "residuals"])
-def test_quantiles_have_nearly_the_right_rank(spark, data_dir, query, exact):
-    check_quantiles(rows_of(query(spark, data_dir)), dict(open_tables(data_dir).execute(exact).fetchall()))
+def test_arrival_delays_have_nearly_the_right_rank(spark, data_dir):
+    check_quantiles(rows_of(approx_arrival_delays(spark, data_dir)), dict(exact_answer(DELAYS, data_dir)))
+
+
+def test_residuals_have_nearly_the_right_rank(spark, data_dir):
+    check_quantiles(rows_of(approx_residual_quantiles(spark, data_dir)), dict(exact_answer(RESIDUALS, data_dir)))
 
 
 def test_quantiles_merged_from_many_tasks(spark):
@@ -50,14 +58,16 @@ def test_quantiles_merged_from_many_tasks(spark):
 
 
 def test_active_sensors_by_day_month_and_overall(spark, data_dir):
-    found, exact = rows_of(approx_active_sensors(spark, data_dir)), open_tables(data_dir).execute(ACTIVE_SENSORS).fetchall()
+    found, exact = rows_of(approx_active_sensors(spark, data_dir)), exact_answer(ACTIVE_SENSORS, data_dir)
     assert [row[:3] for row in found] == [row[:3] for row in exact]
     assert [row[3] for row in found] == pytest.approx([row[3] for row in exact], rel=0.03)
 
 
 def test_active_sensors_of_a_large_fleet(spark):
     facts = spark.range(600_000).selectExpr(
-        "'t' AS tenant_id", "string(id % 200000) AS sensor_id", "date_add(DATE '2023-01-30', int(id div 150000)) AS date"
+        "'t' AS tenant_id",
+        "string(id % 200000) AS sensor_id",
+        "date_add(DATE '2023-01-30', int(id div 150000)) AS date",
     )
     exact = [200_000, 150_000, 150_000, 200_000, 150_000, 150_000, 200_000]
     assert [row[3] for row in rows_of(active_sensors(facts))] == pytest.approx(exact, rel=0.03)

@@ -64,7 +64,8 @@ def check_detection(rows_by_sensor, marks_of):
         series = [(row["ds"], row["y"]) for row in rows]
         (times, values), end, steps = training(series), train_end(series), future_steps(series)
         has_model = len(set(times)) >= 2
-        assert [row["yhat"] is not None for row in rows] == [has_model and (ds <= end or ds in steps) for ds, _ in series]
+        on_grid = [has_model and (ds <= end or ds in steps) for ds, _ in series]
+        assert [row["yhat"] is not None for row in rows] == on_grid
 
         diffs = [None if None in (row["y"], row["yhat"]) else row["y"] - row["yhat"] for row in rows]
         bounds = [(None, None)] * len(rows)
@@ -120,8 +121,11 @@ def test_stored_models_fit_and_yield_the_forecasts_backtests_and_changepoints(sp
         np.testing.assert_allclose(yhat, evaluate(model, [ds for ds, _ in grid]), rtol=1e-6, atol=1e-4)
 
         at, actual = valued([point for point in series if point[0] in steps], steps[0], steps[-1])
-        errors = [[len(at), *(abs(actual - guess).mean() for guess in (evaluate(model, at), values.mean()))]] if len(at) else []
-        assert [list(row.values())[1:] for row in backtests.get(name, [])] == [pytest.approx(row, abs=1e-5) for row in errors]
+        assert len(backtests.get(name, [])) == min(len(at), 1)
+        for row in backtests.get(name, []):
+            assert row["n_test"] == len(at)
+            assert row["model_mae"] == pytest.approx(abs(actual - evaluate(model, at)).mean(), abs=1e-5)
+            assert row["flat_mae"] == pytest.approx(abs(actual - values.mean()).mean(), abs=1e-5)
 
         slopes = np.diff(model["knot_values"]) / np.diff(knots) * 24 * HOUR
         assert [row["ds"] for row in bends.get(name, [])] == knots[1:-1]
@@ -203,7 +207,8 @@ def test_refitted_models_have_nothing_new_to_drop_and_forecast_better(spark, med
             history = [point for point in series if point[0] <= times[-1]]
             at = [ds for ds, _ in history]
             diffs = [None if y is None else y - yhat for (_, y), yhat in zip(history, evaluate(model, at))]
-            assert model["settled"] and sum(b - a + 1 for a, b in brute_force.anomalies(at, diffs)) <= model["n_dropped"]
+            still_anomalous = sum(last - first + 1 for first, last in brute_force.anomalies(at, diffs))
+            assert model["settled"] and still_anomalous <= model["n_dropped"]
             at, actual = valued(series, steps[0], steps[-1])
             accuracy.add(times, values, zip(at, actual, evaluate(model, at)))
     assert np.median(accuracy.model) < np.median(accuracy.straight)

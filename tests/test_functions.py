@@ -41,7 +41,8 @@ def test_wall_clock_times_survive_skipped_and_doubled_hours(spark, zone):
 
 
 def test_utc_days_and_hours_of_the_week_also_before_the_epoch(spark):
-    instants = [datetime(*fields, tzinfo=UTC) for fields in [(2023, 3, 6), (2023, 3, 12, 23, 59), (1969, 12, 31, 23, 1)]]
+    times = [datetime(2023, 3, 6), datetime(2023, 3, 12, 23, 59), datetime(1969, 12, 31, 23, 1)]
+    instants = [time.replace(tzinfo=UTC) for time in times]
     assert evaluate(spark, clock.hour_of_week("x"), instants, "TIMESTAMP") == [0, 167, 71]
     assert evaluate(spark, clock.utc_date("x"), instants, "TIMESTAMP") == [instant.date() for instant in instants]
 
@@ -100,7 +101,8 @@ def test_json_is_accepted_exactly_when_python_accepts_it(spark):
 def test_json_leaves_are_not_coerced(spark, declared, expected):
     values = [f'{{"v": {leaf}}}'.encode() for leaf in ("7", "7.0", '"7"', "true", "null", 10**30)]
     schema = StructType.fromDDL(f"v {declared}")
-    assert evaluate(spark, typed(parse_object(F.col("x"), schema)["v"], schema[0].dataType), values, "BINARY") == expected
+    leaf = typed(parse_object(F.col("x"), schema)["v"], schema["v"].dataType)
+    assert evaluate(spark, leaf, values, "BINARY") == expected
 
 
 @pytest.mark.parametrize("text", ["2023-02-30", "01/02/2023", "", "2023-02-01 10:00"])

@@ -53,7 +53,8 @@ def source(spark):
 def backfill(spark, source, folder, kpis=()):
     registry = registry_table(spark, f"{folder}/kpi")
     if kpis:
-        registry.upsert(frame(spark, [(id, name, 9, None, None, None, at, "old") for id, name, at in kpis], schemas.KPI))
+        rows = [(uuid, name, 9, None, None, None, reported_at, "old") for uuid, name, reported_at in kpis]
+        registry.upsert(frame(spark, rows, schemas.KPI))
     return KpiBackfill(Catalog(source), source, registry, values_table(spark, f"{folder}/values"), SETTINGS)
 
 

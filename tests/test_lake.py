@@ -3,19 +3,19 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql.types import StructType
 
-from meterlake.sources.lake import Batch, LakeTable, Layout, save_table
-from meterlake.sources.workspace import materialize, shared_folder
+from meterlake.sources import lake
+from meterlake.sources.lake import UNDIVIDED, Batch, LakeTable, Layout, save_table
+from meterlake.sources.workspace import materialize, scratch_folder, scratch_scope, shared_folder
 from tests.helpers import frame, rows_of
 
 COLUMNS = "id BIGINT, date DATE NOT NULL, text STRING NOT NULL"
 MAY, JUNE = date(2023, 5, 1), date(2023, 6, 1)
-LAYOUTS = [Layout(), Layout.by_day(), Layout.by_month(), Layout.by_hash("id", 4)]
+LAYOUTS = [UNDIVIDED, Layout.by_day(), Layout.by_month(), Layout.by_hash("id", 4)]
 
 
 def table_with(spark, location, rows, layout=Layout.by_day()):
-    table = LakeTable.create(spark, str(location), StructType.fromDDL(COLUMNS), ["id", "date"], layout)
+    table = LakeTable.create(spark, str(location), COLUMNS, ["id", "date"], layout)
     table.append(frame(spark, rows, COLUMNS))
     return table
 
@@ -54,6 +54,15 @@ def test_each_batch_of_each_stream_applies_once(spark, tmp_path):
     assert rows_of(table.last_written(), "text") == [("c",)]
 
 
+def test_many_appends_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lake, "MAX_APPENDS", 3)
+    table = table_with(spark, tmp_path, [])
+    for number in range(7):
+        LakeTable(spark, str(tmp_path)).append(frame(spark, [(number, MAY, "")], COLUMNS))
+        assert rows_of(table.last_written(), "id") == [(number,)]
+    assert rows_of(table.read(), "id") == [(number,) for number in range(7)] and len(table.read().inputFiles()) <= 3
+
+
 def test_a_second_writer_is_noticed_rather_than_overwritten(spark, tmp_path):
     table = table_with(spark, tmp_path, [(1, MAY, "first")])
 
@@ -84,11 +93,20 @@ def test_opening_checks_the_location(spark, tmp_path):
         LakeTable(spark, str(tmp_path))
     table_with(spark, tmp_path, [])
     with pytest.raises(ValueError, match="holds struct<id"):
-        LakeTable.create(spark, str(tmp_path), StructType.fromDDL("other INT"))
+        LakeTable.create(spark, str(tmp_path), "other INT")
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
-    assert all(shared_folder(spark).removeprefix("file:") in file for file in materialize(spark.range(3), "x").inputFiles())
+    files = materialize(spark.range(3), "numbers").inputFiles()
+    assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
+
+
+def test_a_scope_gives_back_only_its_own_scratch_folders(spark):
+    outside = Path(scratch_folder(spark, "outside").removeprefix("file:"))
+    with scratch_scope():
+        inside = Path(scratch_folder(spark, "inside").removeprefix("file:"))
+        assert inside.is_dir()
+    assert outside.is_dir() and not inside.exists()
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

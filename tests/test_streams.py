@@ -82,7 +82,8 @@ def test_nothing_is_lost_or_doubled_by_failures(spark, awkward_data, tmp_path, c
 
 
 def alerts_in_hours(alerts):
-    return [(*map(hours_of, times), closed) for *times, closed in rows_of(alerts, "start_ts", "alert_ts", "end_ts", "closed")]
+    rows = rows_of(alerts, "start_ts", "alert_ts", "end_ts", "closed")
+    return [(*map(hours_of, times), closed) for *times, closed in rows]
 
 
 def test_alerts_are_raised_closed_corrected_and_withdrawn(spark, tmp_path, catch_up_despite_failures):
@@ -121,9 +122,8 @@ def weekly_forecast_alerts(series):
 
 
 def test_streamed_forecast_alerts_equal_those_computed_in_one_go(spark, small_data):
-    expected = [
-        (name, *alert) for name, series in brute_force.points(small_data).items() for alert in weekly_forecast_alerts(series)
-    ]
+    points = brute_force.points(small_data)
+    expected = [(name, *alert) for name, series in points.items() for alert in weekly_forecast_alerts(series)]
     found = records(streams.stream_forecast_alerts(spark, small_data).toArrow())
     assert expected and sorted(tuple(row.values()) for row in found) == sorted(expected)
 
