@@ -18,7 +18,7 @@ from meterlake.periods import Period
 from meterlake.plans import lake_load
 from meterlake.plans.event_totals import append_event_totals
 from meterlake.plans.kpi_backfill import KpiBackfill, registry_table, values_table
-from meterlake.plans.mirror import Mirror
+from meterlake.plans.mirror import CatalogMirror, Mirror
 from meterlake.plans.series_exports import detect_export_anomalies
 from meterlake.queries import all_queries
 from meterlake.session import build_session
@@ -105,7 +105,10 @@ def load_facts(spark: SparkSession, args: Namespace) -> None:
 def mirror(spark: SparkSession, args: Namespace) -> None:
     """Keep a lake table equal to a source table by applying its change messages."""
     table = CapturedTable(StructType.fromDDL(args.columns) if args.columns else schemas.TASK, args.key)
-    target = Mirror(spark, args.output, table, args.buckets)
+    if args.catalog_table:
+        target = CatalogMirror(spark, args.output, args.catalog_table, args.format, table)
+    else:
+        target = Mirror(spark, args.output, table, args.buckets)
     _follow(mirror_changes(open_topic(spark, args.topic).subscribe(), target, f"{args.output}/checkpoint"), args)
 
 
@@ -184,6 +187,8 @@ def build_parser() -> ArgumentParser:
     mirroring = command(mirror, "topic", "output")
     mirroring.add_argument("--columns", help="the source table's columns as DDL; by default the task table's")
     mirroring.add_argument("--key", default="id")
+    mirroring.add_argument("--catalog-table", help="keep the rows in this table, whose format has MERGE INTO")
+    mirroring.add_argument("--format", default="delta", help="the format of --catalog-table")
     for bucketed in (mirroring, alerting):
         bucketed.add_argument("--buckets", type=int, default=1, help="hash buckets of new tables, one per 256 MB")
     for streaming in (mirroring, alerting, command(ingest, "topic", "output")):

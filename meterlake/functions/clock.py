@@ -13,10 +13,11 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
+HOURS_PER_WEEK = WEEK // HOUR
+EPOCH_TO_MONDAY = 4 * DAY
 
 PLATFORM_ZONE = "Europe/Madrid"
 
-_EPOCH_TO_MONDAY = 4 * DAY
 _WALL_CLOCK_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -47,10 +48,15 @@ def slice_number(instant: Column | str, width: timedelta) -> Column:
 
 def hour_of_week(instant: Column | str) -> Column:
     """0 for the first UTC hour of Monday, up to 167."""
-    since_monday = F.pmod(F.unix_micros(instant) - micros(_EPOCH_TO_MONDAY), F.lit(micros(WEEK)))
+    since_monday = F.pmod(F.unix_micros(instant) - micros(EPOCH_TO_MONDAY), F.lit(micros(WEEK)))
     return F.call_function("div", since_monday, F.lit(micros(HOUR))).cast("int")
 
 
+def weekday_and_hour(week_hour: Column) -> list[Column]:
+    """An hour of the week as the columns ``weekday``, which is 1 for Monday, and ``hour``."""
+    return [(floor_div(week_hour, 24) + 1).cast("int").alias("weekday"), (week_hour % 24).alias("hour")]
+
+
 def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(slice_number(instant, DAY).cast("int"))
 

@@ -1,16 +1,13 @@
 """Weekly baselines: a series' usual level in each UTC hour of the week, as a plain and explainable forecast."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.clock import hour_of_week
-from meterlake.operators.series import SeriesSet, in_training, to_points, training_points
+from meterlake.functions.clock import HOURS_PER_WEEK, hour_of_week, weekday_and_hour
+from meterlake.operators.series import SeriesSet, Transform, in_training, to_points, training_points
 from meterlake.operators.skew import Lookup
 from meterlake.sources.workspace import materialize
 
-HOURS_PER_WEEK = 168
 SLOT = ["series", "week_hour"]
 
 
@@ -18,31 +15,27 @@ def _slotted_training(readings: DataFrame) -> DataFrame:
     return training_points(readings.where("y IS NOT NULL")).withColumn("week_hour", hour_of_week("ds"))
 
 
+def _profiles(readings: DataFrame) -> DataFrame:
+    figures = {"points": F.count, "baseline": F.avg, "low": F.min, "high": F.max}
+    return _slotted_training(readings).groupBy(SLOT).agg(*[of("y").alias(name) for name, of in figures.items()])
+
+
 def weekly_baselines(series: SeriesSet) -> DataFrame:
     """The number, mean (``baseline``) and range of the training points per ``series`` and ``week_hour``."""
-    return series.apply(
-        lambda readings: _slotted_training(readings)
-        .groupBy(SLOT)
-        .agg(
-            F.count("*").alias("points"),
-            F.avg("y").alias("baseline"),
-            F.min("y").alias("low"),
-            F.max("y").alias("high"),
-        )
-    )
+    return series.apply(_profiles)
 
 
 def by_weekday_and_hour(slots: DataFrame) -> DataFrame:
     """Spell ``week_hour`` out as ``weekday`` (1 for Monday) and ``hour``."""
     rest = [name for name in slots.columns if name not in SLOT]
-    return slots.selectExpr("series", "int(week_hour div 24 + 1) AS weekday", "week_hour % 24 AS hour", *rest)
+    return slots.select("series", *weekday_and_hour(F.col("week_hour")), *rest)
 
 
-def scored_points(series: SeriesSet, then: Callable[[DataFrame], DataFrame] = lambda points: points) -> DataFrame:
+def scored_points(series: SeriesSet, then: Transform = lambda points: points) -> DataFrame:
     """Every point with its ``baseline`` and ``diff``, passed on to a transformation that treats each series alone.
 
     A window per hour of the week yields the baselines in the same pass, and divides a series by 168. If that
-    leaves too much of some series to one task, the baselines are aggregated first and joined back.
+    leaves too much of some series to one task, the hot series' baselines are aggregated first and joined back.
     """
 
     def slotted(readings: DataFrame) -> DataFrame:
@@ -51,14 +44,16 @@ def scored_points(series: SeriesSet, then: Callable[[DataFrame], DataFrame] = la
     def finish(points: DataFrame) -> DataFrame:
         return then(points.withColumn("diff", F.col("y") - F.col("baseline")))
 
-    if series.largest > HOURS_PER_WEEK * series.hot_rows:
-        baselines = Lookup.of(weekly_baselines(series).select(*SLOT, "baseline"))
-        return finish(series.attach(slotted(series.readings), baselines, ["week_hour"], "left"))
+    def by_window(readings: DataFrame) -> DataFrame:
+        # Leading with one number per slot lets the sort settle almost every comparison on its eight-byte prefix.
+        slot = Window.partitionBy(F.col("series") * HOURS_PER_WEEK + F.col("week_hour"), "series")
+        return finish(slotted(readings).withColumn("baseline", F.avg(F.when(in_training(), F.col("y"))).over(slot)))
+
+    def by_join(readings: DataFrame) -> DataFrame:
+        baselines = Lookup.of(_profiles(readings).select(*SLOT, "baseline"))
+        return finish(series.attach(slotted(readings), baselines, ["week_hour"], "left"))
 
-    # Leading with one number per slot lets the sort settle almost every comparison on its eight-byte prefix.
-    slot = Window.partitionBy(F.col("series") * HOURS_PER_WEEK + F.col("week_hour"), "series")
-    baseline = F.avg(F.when(in_training(), F.col("y"))).over(slot)
-    return series.apply(lambda readings: finish(slotted(readings).withColumn("baseline", baseline)))
+    return series.apply(by_window, for_hot=by_join if series.largest > HOURS_PER_WEEK * series.hot_rows else None)
 
 
 def _limited(value: Column, level: Column, reach: float) -> Column:
@@ -103,14 +98,14 @@ def robust_baselines(series: SeriesSet, reach: float = 3.0, steps: int = 20) ->
     def tally(readings: DataFrame) -> DataFrame:
         return _slotted_training(readings).groupBy(*SLOT, "y").agg(F.count("*").alias("n"))
 
-    if series.largest <= series.hot_rows:
-        return series.apply(lambda readings: _settle_within_rows(tally(readings), reach, steps))
-
-    tallies = materialize(series.apply(tally), "slot-values")
-    crowded = Lookup.of(tallies.groupBy(SLOT).count().where(F.col("count") > series.hot_rows))
-    if crowded.table.isEmpty():
-        return _settle_within_rows(tallies, reach, steps)
-    marked = crowded.join_to(tallies, SLOT, "left")
-    ordinary = _settle_within_rows(marked.where("count IS NULL"), reach, steps)
-    large = materialize(marked.where("count IS NOT NULL").drop("count"), "crowded-slots")
-    return ordinary.unionByName(_settle_by_joins(large, reach, steps))
+    def settle_hot(readings: DataFrame) -> DataFrame:
+        tallies = materialize(tally(readings), "slot-values")
+        crowded = Lookup.of(tallies.groupBy(SLOT).count().where(F.col("count") > series.hot_rows))
+        if crowded.table.isEmpty():
+            return _settle_within_rows(tallies, reach, steps)
+        marked = crowded.join_to(tallies, SLOT, "left")
+        small = _settle_within_rows(marked.where("count IS NULL"), reach, steps)
+        large = materialize(marked.where("count IS NOT NULL").drop("count"), "crowded-slots")
+        return small.unionByName(_settle_by_joins(large, reach, steps))
+
+    return series.apply(lambda readings: _settle_within_rows(tally(readings), reach, steps), for_hot=settle_hot)

@@ -85,15 +85,15 @@ def uncounted_measurements(catalog: Catalog, measurements: DataFrame, excluded:
     )
 
 
-def silences(measurements: DataFrame, at_least: timedelta = DAY) -> DataFrame:
-    """The stretches of ``at_least`` in which a sensor sent nothing, also those that last to the table's end.
+def silences(measurements: DataFrame, at_least: timedelta = DAY, sender: str = "sensor_id") -> DataFrame:
+    """The stretches of ``at_least`` in which a ``sender`` sent nothing, also those that last to the table's end.
 
     No silence fits inside a time slice of that length, so only each slice's first and last time are sorted.
     """
-    slices = measurements.groupBy("sensor_id", slice_number("timestamp", at_least)).agg(
+    slices = measurements.groupBy(sender, slice_number("timestamp", at_least)).agg(
         F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("start_ts")
     )
-    resumed = F.lead("first_ts").over(Window.partitionBy("sensor_id").orderBy("first_ts"))
+    resumed = F.lead("first_ts").over(Window.partitionBy(sender).orderBy("first_ts"))
     table_end = measurements.select(F.max("timestamp")).scalar()
     length = elapsed("start_ts", "end_ts")
     return (
@@ -101,7 +101,7 @@ def silences(measurements: DataFrame, at_least: timedelta = DAY) -> DataFrame:
         .withColumn("end_ts", F.coalesce("resumed", table_end))
         .where(length >= micros(at_least))
         .select(
-            "sensor_id",
+            sender,
             "start_ts",
             "end_ts",
             (length / micros(HOUR)).alias("hours"),

@@ -115,6 +115,28 @@ def backfill_report(daily: DataFrame, sensors_per_tenant: DataFrame) -> DataFram
     )
 
 
+def audit_definitions(catalog: Catalog, registry: DataFrame, settings: KpiSettings) -> DataFrame:
+    """Per tenant: the ``definitions`` of its KPI name, those under another owner, and names that only look like it.
+
+    A backfill uses one definition and ignores look-alikes, which differ in case or white space.
+    """
+
+    def loosely(name: str) -> Column:
+        return F.lower(F.regexp_replace(name, r"\s", "")).alias("loose_name")
+
+    owned = F.coalesce(F.col("tenant_id") == _of_owner(catalog, settings, "id"), F.lit(False))
+    names = registry.withColumn("owned", owned).groupBy("name", "owned").count().select("*", loosely("name"))
+    exact = F.col("name") == F.col("kpi_name")
+    counted = {"definitions": exact, "other_owner": exact & ~F.col("owned"), "look_alikes": ~exact}
+    return (
+        measured_tenants(catalog, settings)
+        .select("*", loosely("kpi_name"))
+        .join(names, "loose_name", "left")
+        .groupBy("tenant", "kpi_name")
+        .agg(*[or_zero(F.sum(F.when(test, F.col("count")))).alias(name) for name, test in counted.items()])
+    )
+
+
 def audit_stored_values(daily: DataFrame, values: DataFrame) -> DataFrame:
     """Compare each day's true total with what is stored for its KPI: ok, wrong, missing or no_kpi."""
     # Only a count's plain digits are right, so "07" and "7.0" are not.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.clock import DAY, HOUR, elapsed, micros, slice_number, utc_wall_clock
 from meterlake.functions.values import finite
-from meterlake.operators.skew import Lookup, hot_key_rows
+from meterlake.operators.skew import OVERSPLIT, Lookup, hot_key_rows
 
 TRAINING_SPAN = 28 * DAY
 CARRIED = ("first_ds", "slice")
@@ -20,6 +20,8 @@ CARRIED = ("first_ds", "slice")
 TASK_ROWS = 250_000
 MAX_TASKS = 200_000
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def to_readings(
     rows: DataFrame, keys: Sequence[str] = ("sensor_id",), time: str = "timestamp", value: str = "value"
@@ -47,7 +49,7 @@ class SeriesSet:
     - ``series``: that number;
     - ``first_ds``: the series' earliest time;
     - ``slice``: which stretch of the series it is sorted with. An ordinary series is one slice. A hot one, with
-      more than ``meterlake.hotKeyRows`` readings, is cut into slices of about that size and at most a day;
+      more than ``meterlake.hotKeyRows`` readings, is cut into smaller slices of equal length, a day at most;
     - on request, ``last_ds``: the series' latest time.
     """
 
@@ -55,7 +57,7 @@ class SeriesSet:
         self.keys = list(keys)
         self.hot_rows = hot_key_rows(readings.sparkSession)
 
-        even_width = (elapsed("first_ds", "last_ds") / F.col("count") * self.hot_rows).cast("long") + 1
+        even_width = (elapsed("first_ds", "last_ds") / F.col("count") * self.hot_rows / OVERSPLIT).cast("long") + 1
         slice_width = F.when(F.col("count") > self.hot_rows, F.least(even_width, F.lit(micros(DAY))))
         extremes = Observation()
         self._census = Lookup.of(
@@ -74,19 +76,23 @@ class SeriesSet:
 
     @property
     def readings(self) -> DataFrame:
+        """The numbered readings as they lie, for aggregations that each task can reduce before any shuffle."""
         return self._numbered.select(*self._columns, *CARRIED)
 
-    def apply(self, transform: Callable[[DataFrame], DataFrame], carried: Sequence[str] = CARRIED) -> DataFrame:
+    def apply(
+        self, transform: Transform, carried: Sequence[str] = CARRIED, for_hot: Transform | None = None
+    ) -> DataFrame:
         """Apply a transformation that treats each series on its own to the readings.
 
         Ordinary series are shuffled once, by series, and all groupings and windows of ``transform`` reuse that
-        partitioning. Hot series are left to its own shuffles, whose finer keys spread them over the cluster.
+        partitioning. Hot series are left to its own shuffles, or those of ``for_hot``, whose finer keys spread
+        them over the cluster.
         """
         is_hot, columns = F.isnotnull("slice_width"), [*self._columns, *carried]
         ordinary = transform(self._numbered.where(~is_hot).select(columns).repartition(self._tasks, "series"))
         if self.largest <= self.hot_rows:
             return ordinary
-        return ordinary.unionByName(transform(self._numbered.where(is_hot).select(columns)))
+        return ordinary.unionByName((for_hot or transform)(self._numbered.where(is_hot).select(columns)))
 
     def attach(self, rows: DataFrame, figures: Lookup, on: Sequence[str] = (), how: str = "inner") -> DataFrame:
         """Join rows of these series to ``figures``, which has one row per ``series`` and value of ``on``."""

@@ -23,7 +23,16 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 
 # Bounds the broadcast list of hot keys. Any other key holds under 1/MAX_HOT_KEYS of the rows and joins unsalted.
 MAX_HOT_KEYS = 50_000
-MAX_LANES = 50_000
+MAX_LANES = 8_192
+# A hot key is cut this much finer than it must be, as a hash puts several of its parts into the same task.
+OVERSPLIT = 8
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The most bytes, uncompressed, that a lookup may have to be broadcast; none if the session forbids broadcasts."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return -1
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -64,8 +73,7 @@ class Lookup:
     def of(cls, table: DataFrame) -> Lookup:
         measured = Observation()
         stored = materialize(table.observe(measured, F.sum(_row_bytes(table.schema)).alias("bytes")), "lookup")
-        limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        return cls(stored, (measured.get.get("bytes") or 0) <= limit)
+        return cls(stored, (measured.get.get("bytes") or 0) <= broadcast_bytes(table.sparkSession))
 
     def select(self, *columns: str) -> Lookup:
         return Lookup(self.table.select(*columns), self.is_small)
@@ -94,14 +102,14 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left shuffle join that deals each hot key's rows out over lanes, by a hash of their content.
 
-    A key gets one lane per ``meterlake.hotKeyRows`` rows, and only hot keys' lookup rows are repeated. If the
+    Only keys with more than ``meterlake.hotKeyRows`` rows get lanes, and have their lookup rows repeated. If the
     rows have been counted before, ``sizes`` (some of the keys, and ``count``) saves a pass over them.
     """
     sizes = rows.groupBy(*keys).count() if sizes is None else sizes
     sized_keys = [name for name in sizes.columns if name != "count"]
     limit = hot_key_rows(rows.sparkSession)
     largest = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    needed = F.least(F.ceil(F.col("count") / limit), F.lit(MAX_LANES))
+    needed = F.least(F.ceil(F.col("count") / limit * OVERSPLIT), F.lit(MAX_LANES))
     hot = F.broadcast(materialize(largest.select(*sized_keys, needed.alias("_lanes")), "hot-keys"))
 
     lanes = F.coalesce("_lanes", F.lit(1))

@@ -7,9 +7,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 from meterlake.operators.changes import DELETE, MESSAGE_KEY, CapturedTable, accepted, decode_messages, rejected
 from meterlake.operators.skew import keep_greatest
 from meterlake.sources.lake import Batch, LakeTable, Layout
+from meterlake.sources.merge_table import MergeTable
 from meterlake.sources.workspace import cached
 
 BOOKKEEPING = "_offset BIGINT, _partition INT, _deleted BOOLEAN NOT NULL"
+POSITION = ["_offset", "_partition"]
+IS_LATER = "stored._offset IS NULL OR (offered._offset, offered._partition) > (stored._offset, stored._partition)"
 QUARANTINE = "partition INT NOT NULL, offset BIGINT NOT NULL, reason STRING NOT NULL, value BINARY NOT NULL"
 
 
@@ -28,8 +31,7 @@ class Mirror:
     def __init__(self, spark: SparkSession, location: str, table: CapturedTable = CapturedTable(), buckets: int = 1):
         self.captured = table
         schema = StructType(table.mirror_schema.fields + StructType.fromDDL(BOOKKEEPING).fields)
-        layout = Layout.by_hash(table.key, buckets)
-        self._rows = LakeTable.create(spark, f"{location}/rows", schema, [table.key], layout)
+        self._rows = self._open_rows(spark, f"{location}/rows", schema, buckets)
         self._quarantine = LakeTable.create(spark, f"{location}/quarantine", QUARANTINE)
 
     def read(self) -> DataFrame:
@@ -42,7 +44,8 @@ class Mirror:
 
     def seed(self, rows: DataFrame) -> None:
         """Take over rows that predate the log, such as those an earlier consumer left. Any change overrides them."""
-        self._keep_latest(rows.selectExpr("*", "NULL AS _offset", "NULL AS _partition", "false AS _deleted"))
+        unplaced = ["bigint(NULL) AS _offset", "int(NULL) AS _partition", "false AS _deleted"]
+        self._keep_latest(rows.selectExpr("*", *unplaced))
 
     def merge(self, changes: DataFrame, batch: Batch | None = None) -> None:
         """Apply inserts, updates and deletes in one commit."""
@@ -61,9 +64,34 @@ class Mirror:
             self._quarantine.append(rejected(decoded), batch)
             self.merge(accepted(decoded), batch)
 
+    def _open_rows(self, spark: SparkSession, location: str, schema: StructType, buckets: int):
+        key = self.captured.key
+        return LakeTable.create(spark, location, schema, [key], Layout.by_hash(key, buckets))
+
     def _keep_latest(self, rows: DataFrame, batch: Batch | None = None) -> None:
         self._rows.merge(
             rows.select(self._rows.schema.names),
-            lambda stored, new: keep_greatest(stored.unionByName(new), self._rows.keys, ["_offset", "_partition"]),
+            lambda stored, new: keep_greatest(stored.unionByName(new), self._rows.keys, POSITION),
             batch,
         )
+
+
+class CatalogMirror(Mirror):
+    """A mirror whose rows are the catalog table ``name``, merged by that table's own format."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        name: str,
+        format: str = "delta",
+        table: CapturedTable = CapturedTable(),
+    ):
+        self._name, self._format = name, format
+        super().__init__(spark, location, table)
+
+    def _open_rows(self, spark: SparkSession, location: str, schema: StructType, buckets: int):
+        return MergeTable.create(spark, self._name, schema, [self.captured.key], location, self._format)
+
+    def _keep_latest(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        self._rows.upsert(keep_greatest(rows.select(self._rows.schema.names), self._rows.keys, POSITION), IS_LATER)

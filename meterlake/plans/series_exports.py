@@ -20,9 +20,14 @@ class AnomalyTables(NamedTuple):
     anomalies: LakeTable
 
 
+def quarantine_lines(lines: DataFrame, output: str) -> LakeTable:
+    """Store the unreadable lines in ``<output>/quarantine``."""
+    return save_table(series_csv.unreadable_lines(lines), f"{output}/quarantine", LINE_KEY)
+
+
 def load_exports(lines: DataFrame, output: str) -> LakeTable:
-    """Store the readings in ``<output>/series``, and the unreadable lines in ``<output>/quarantine``."""
-    save_table(series_csv.unreadable_lines(lines), f"{output}/quarantine", LINE_KEY)
+    """Store the readings in ``<output>/series``, and quarantine the unreadable lines."""
+    quarantine_lines(lines, output)
     return save_table(series_csv.readings(lines), f"{output}/series", LINE_KEY)
 
 

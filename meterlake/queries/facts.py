@@ -40,6 +40,11 @@ def sensor_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.silences(Dataset(spark, data_dir).read("measurements"))
 
 
+def tenant_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods of a day or more in which a whole tenant sent nothing, and a silent home is no cause for alarm."""
+    return facts.silences(Dataset(spark, data_dir).read("measurements"), sender="tenant_id")
+
+
 def approx_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct sensors per tenant by day, by month and overall."""
     return estimates.active_sensors(Dataset(spark, data_dir).read("measurements"))

@@ -53,6 +53,8 @@ SELECT sensor_id, start_ts, end_ts, (epoch_us(end_ts) - epoch_us(start_ts)) / 36
        resumed IS NULL AS ongoing
 FROM gaps WHERE hours >= 24"""
 
+TENANT_OUTAGES = SENSOR_SILENCES.replace("sensor_id", "tenant_id")
+
 APPROX_HEAVY_SENSORS = """
 SELECT tenant_id, sensor_id, count(*) AS sensor_rows,
        (sum(count(*)) OVER (PARTITION BY tenant_id))::BIGINT AS tenant_rows

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.operators.forecast import COEFFICIENTS, trend_changepoints
+from meterlake.operators.forecast import COEFFICIENTS, trend_changepoints, weekly_habits
 from meterlake.operators.series import hourly_means, training_points
 from meterlake.plans.forecasting import Forecaster
-from meterlake.plans.series_exports import detect_export_anomalies, load_exports
+from meterlake.plans.series_exports import detect_export_anomalies, load_exports, quarantine_lines
 from meterlake.queries.dataset import Dataset
 from meterlake.sources.lake import save_table
 from meterlake.sources.series_csv import read_hourly_csv, write_hourly_csv
@@ -17,6 +17,12 @@ def series_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_exports(data.read("series_export"), data.output("exports")).read()
 
 
+def series_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export lines that are neither a reading nor a header, by file and line number."""
+    data = Dataset(spark, data_dir)
+    return quarantine_lines(data.read("series_export"), data.output("exports")).read()
+
+
 def series_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's hourly means, written as CSV and read back."""
     data = Dataset(spark, data_dir)
@@ -30,6 +36,12 @@ def forecast_anomalies_from_csv(spark: SparkSession, data_dir: str) -> DataFrame
     return detect_export_anomalies(data.read("series_export"), data.output("exports")).forecasts.read()
 
 
+def forecast_anomaly_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which an export stays far from its forecast, one row each, with their readings and peak."""
+    data = Dataset(spark, data_dir)
+    return detect_export_anomalies(data.read("series_export"), data.output("exports")).anomalies.read()
+
+
 def forecast_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of each sensor's first 28 days, on which its model trains."""
     series = Dataset(spark, data_dir).series()
@@ -78,6 +90,11 @@ def forecast_trend_changepoints(spark: SparkSession, data_dir: str) -> DataFrame
     return trend_changepoints(Forecaster(Dataset(spark, data_dir).series()).models(), ["sensor_id"])
 
 
+def forecast_weekly_habits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The habits that each sensor's model has learnt: what it adds to the trend in every hour of the week."""
+    return weekly_habits(Forecaster(Dataset(spark, data_dir).series()).models(), ["sensor_id"])
+
+
 def forecast_refit_without_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sensor's stored model after refitting without its training anomalies, and what that changed."""
     data = Dataset(spark, data_dir)

@@ -8,6 +8,9 @@ SELECT sensor_id, line_no, try_strptime(line[:19], '%Y-%m-%d %H:%M:%S') AS ds,
 FROM series_export
 WHERE strftime(ds, '%Y-%m-%d %H:%M:%S,') = line[:20] AND year(ds) > 0"""
 
+SERIES_CSV_QUARANTINE = f"""
+SELECT * FROM series_export ANTI JOIN ({SERIES_CSV_LOAD}) USING (sensor_id, line_no) WHERE line <> 'timestamp,value'"""
+
 SERIES_CSV_EXPORT = f"""
 WITH {POINTS}
 SELECT sensor_id, date_trunc('hour', make_timestamp(epoch_us(ds))) AS timestamp, avg(y) AS value

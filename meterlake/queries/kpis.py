@@ -97,6 +97,12 @@ def kpi_late_data_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.refresh(measurements)
 
 
+def kpi_definition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each tenant's KPI is registered once, under the owner, and without look-alike names."""
+    data = Dataset(spark, data_dir)
+    return kpi.audit_definitions(data.catalog, data.read("kpi"), KPI_SETTINGS)
+
+
 def kpi_stored_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tenant day's true count and whether the stored value agrees, to show where a backfill is due."""
     data = Dataset(spark, data_dir)

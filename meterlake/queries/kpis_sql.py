@@ -81,6 +81,16 @@ SELECT tenant, date,
        count(*) AS new_count
 FROM counted JOIN measured USING (tenant_key) GROUP BY tenant, date HAVING old_count < new_count"""
 
+KPI_DEFINITION_AUDIT = rf"""
+WITH {DAILY_COUNTS}
+SELECT tenant, kpi_name, count(*) FILTER (k.name = kpi_name) AS definitions,
+       count(*) FILTER (k.name = kpi_name AND holder.name IS DISTINCT FROM 'PLATFORM_OWNER') AS other_owner,
+       count(*) FILTER (k.name <> kpi_name) AS look_alikes
+FROM measured
+LEFT JOIN kpi k ON lower(regexp_replace(k.name, '\s', '', 'g')) = lower(regexp_replace(kpi_name, '\s', '', 'g'))
+LEFT JOIN tenant holder ON holder.id = k.tenant_id
+GROUP BY ALL"""
+
 KPI_STORED_VALUE_AUDIT = f"""
 WITH {YEAR_OF_VALUES}
 SELECT y.tenant, y.date, y.total AS expected, count(v.kpi_id) AS stored_rows,

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterlake.operators.skew import Lookup
 from meterlake.schemas import EXPORT_COLUMNS, HOURLY_SERIES
 from meterlake.sources.workspace import materialize
 
@@ -38,8 +37,8 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     )
     splits = lines.groupBy(split).agg(F.max("position").alias("last"), F.count("*").alias("lines"))
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
-    shifts = Lookup.of(splits.select(*split, (lines_so_far - F.col("last")).alias("shift")))
-    return shifts.join_to(lines, split).select(
+    shifts = splits.select(*split, (lines_so_far - F.col("last")).alias("shift"))
+    return lines.join(shifts, split).select(
         F.regexp_replace("file_name", r"\.csv(\.\w+)?\z", "").alias("sensor_id"),
         (F.col("position") + F.col("shift")).alias("line_no"),
         "line",

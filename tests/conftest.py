@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from meterlake.operators.skew import BROADCAST_SETTING, HOT_KEY_SETTING
+from meterlake.operators.skew import HOT_KEY_SETTING
 from meterlake.session import build_session
 from tests import awkward_tables
 from tests.helpers import session_settings
@@ -50,6 +50,6 @@ def awkward_data(tmp_path_factory) -> str:
 @pytest.fixture
 def as_if_huge(spark):
     """Make small inputs take the paths of huge ones: nothing fits a broadcast, and a few rows make a key hot."""
-    limits = {BROADCAST_SETTING: "-1", HOT_KEY_SETTING: "40", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    limits = {HOT_KEY_SETTING: "40", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, limits):
         yield

@@ -1,6 +1,8 @@
 """The forecast queries, against a brute-force reading of their rules and a plain least-squares fit."""
 
 import math
+from collections import Counter
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -97,15 +99,19 @@ def test_every_exported_reading_is_scored_and_marked(spark, data_dir):
     assert sorted(tuple(row.values())[:4] for row in found) == sorted(tuple(row.values()) for row in readings)
     check_detection(by_sensor(found, "ds", "line_no"), lambda diff, start, end: {"start_ts": start, "end_ts": end})
 
+    periods = records(forecasts.forecast_anomaly_periods(spark, data_dir).toArrow())
+    bounds = itemgetter("sensor_id", "start_ts", "end_ts")
+    assert {bounds(row): row["points"] for row in periods} == Counter(bounds(row) for row in found if row["start_ts"])
 
-def test_stored_models_fit_and_yield_the_forecasts_backtests_and_changepoints(spark, data_dir):
+
+def test_stored_models_fit_and_yield_the_forecasts_backtests_habits_and_changepoints(spark, data_dir):
     def run(query, *order):
         return by_sensor(records(query(spark, data_dir).toArrow()), *order)
 
     models, predictions = run(forecasts.forecast_fit_models), run(forecasts.forecast_two_weeks, "ds")
     backtests, bends = run(forecasts.forecast_backtest), run(forecasts.forecast_trend_changepoints, "ds")
-    expected = trainable(data_dir)
-    assert models.keys() == predictions.keys() == expected.keys() >= backtests.keys() | bends.keys()
+    habits, expected = run(forecasts.forecast_weekly_habits, "weekday", "hour"), trainable(data_dir)
+    assert models.keys() == predictions.keys() == habits.keys() == expected.keys() >= backtests.keys() | bends.keys()
 
     for name, series in expected.items():
         (model,), (times, values), steps = models[name], training(series), future_steps(series)
@@ -127,6 +133,10 @@ def test_stored_models_fit_and_yield_the_forecasts_backtests_and_changepoints(sp
             assert row["model_mae"] == pytest.approx(abs(actual - evaluate(model, at)).mean(), abs=1e-5)
             assert row["flat_mae"] == pytest.approx(abs(actual - values.mean()).mean(), abs=1e-5)
 
+        week = (96 + np.arange(168)) * HOUR
+        seasonal = brute_force.waves(week) @ (model["weekly"] + model["daily"])
+        np.testing.assert_allclose([row["seasonal"] for row in habits[name]], seasonal, atol=1e-6)
+
         slopes = np.diff(model["knot_values"]) / np.diff(knots) * 24 * HOUR
         assert [row["ds"] for row in bends.get(name, [])] == knots[1:-1]
         assert [row["slope_before"] for row in bends.get(name, [])] == pytest.approx(slopes[:-1], abs=1e-6)

@@ -2,6 +2,7 @@
 
 import json
 
+import duckdb
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,8 +11,9 @@ from pyspark.sql.types import StructType
 from meterlake import schemas
 from meterlake.operators.changes import CapturedTable
 from meterlake.operators.messages import inferred_table
-from meterlake.plans.mirror import Mirror
+from meterlake.plans.mirror import CatalogMirror, Mirror
 from meterlake.queries.changes import cdc_inferred_message_table
+from meterlake.sources.merge_table import MergeTable
 from meterlake.streaming.topics import mirror_changes
 from tests.helpers import Feed, envelope, frame, message, rows_of, task
 
@@ -79,6 +81,30 @@ def test_seeded_rows_stay_until_changed_and_nulls_are_refused(spark, tmp_path):
         assert tasks(mirror) == [*FINAL, (8, "c", 999, "seed")]
 
 
+def test_spark_resolves_the_merge_of_a_catalog_mirror_but_parquet_refuses_it(spark, tmp_path):
+    mirror = CatalogMirror(spark, str(tmp_path), "mirror_without_merge", format="parquet")
+    assert mirror.read().columns == schemas.TABLES["task_mirror"].names
+    with pytest.raises(Exception, match="MERGE INTO TABLE"):
+        mirror.apply_messages(frame(spark, LOG, schemas.MESSAGE))
+
+
+def test_the_merge_statement_of_a_catalog_mirror_keeps_the_latest_change(spark, tmp_path, monkeypatch):
+    """Spark ships no format with MERGE INTO, so DuckDB runs the statement."""
+    db = duckdb.connect()
+
+    def upsert_in_duckdb(table, rows, replaces):
+        db.register("batch", rows.toArrow())
+        db.sql(f"CREATE TABLE IF NOT EXISTS {table.name} AS FROM batch LIMIT 0")
+        db.sql(table.merge_statement(replaces).format(offered="batch").replace("`", '"'))
+
+    monkeypatch.setattr(MergeTable, "upsert", upsert_in_duckdb)
+    mirror = CatalogMirror(spark, str(tmp_path), "merged", format="parquet")
+    mirror.seed(frame(spark, [(999, "c", 1, "u", "seed", "t")], schemas.TABLES["task_mirror"]))
+    for messages in (LOG[:6], LOG[6:], LOG[:4]):
+        mirror.apply_messages(frame(spark, messages, schemas.MESSAGE))
+    assert db.sql('SELECT id, op, "at", task_name FROM merged WHERE NOT _deleted ORDER BY id').fetchall() == FINAL
+
+
 def test_another_table_can_be_mirrored(spark, tmp_path):
     table = CapturedTable(StructType.fromDDL("code STRING NOT NULL, value DOUBLE, active BOOLEAN NOT NULL"), "code")
     images = [{"code": "a", "active": True}, {"code": "b", "value": 2, "active": False}, {"code": "c", "active": 1}]
