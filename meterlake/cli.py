@@ -27,9 +27,11 @@ from meterlake.sources.jdbc import JdbcSource, JdbcTable
 from meterlake.sources.series_csv import read_export_files
 from meterlake.sources.tables import ConnectorSource, ConnectorTable, KeyedTable
 from meterlake.streaming.alerts import live_forecast_alerts
+from meterlake.streaming.change_rates import live_change_rates
 from meterlake.streaming.job import StreamJob
-from meterlake.streaming.readings import live_measurements
+from meterlake.streaming.readings import live_last_values, live_measurements
 from meterlake.streaming.topics import mirror_changes
+from meterlake.streaming.totals import live_event_totals, live_kpi_counts
 
 SHOWN_ROWS = 100
 FACT_TABLES = ("measurements", "sensor_events")
@@ -52,13 +54,17 @@ def _target(spark: SparkSession, spec: str, table: str, keys: Sequence[str], in_
     return in_lake(spark, f"{source.root}/{table}")
 
 
+def _captured_table(args: Namespace) -> CapturedTable:
+    return CapturedTable(StructType.fromDDL(args.columns) if args.columns else schemas.TASK, args.key)
+
+
 def _rule(args: Namespace) -> AnomalyRule:
     return AnomalyRule(args.threshold, args.min_hours * HOUR, getattr(args, "include_open", False))
 
 
-def _measurement_stream(spark: SparkSession, args: Namespace) -> DataFrame:
+def _fact_stream(spark: SparkSession, args: Namespace, schema: StructType = schemas.MEASUREMENT) -> DataFrame:
     messages = open_topic(spark, args.topic).subscribe().where("value IS NOT NULL")
-    return from_messages(messages, schemas.MEASUREMENT).drop("message_key")
+    return from_messages(messages, schema).drop("message_key")
 
 
 def _follow(job: StreamJob, args: Namespace) -> None:
@@ -104,9 +110,9 @@ def load_facts(spark: SparkSession, args: Namespace) -> None:
 
 def mirror(spark: SparkSession, args: Namespace) -> None:
     """Keep a lake table equal to a source table by applying its change messages."""
-    table = CapturedTable(StructType.fromDDL(args.columns) if args.columns else schemas.TASK, args.key)
+    table = _captured_table(args)
     if args.catalog_table:
-        target = CatalogMirror(spark, args.output, args.catalog_table, args.format, table)
+        target = CatalogMirror(spark, args.output, args.catalog_table, args.catalog_format, table)
     else:
         target = Mirror(spark, args.output, table, args.buckets)
     _follow(mirror_changes(open_topic(spark, args.topic).subscribe(), target, f"{args.output}/checkpoint"), args)
@@ -125,12 +131,33 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Consume a topic of measurements into a lake table, in which a reading sent again replaces its copy."""
-    _follow(live_measurements(_measurement_stream(spark, args), args.output).job, args)
+    _follow(live_measurements(_fact_stream(spark, args), args.output).job, args)
+
+
+def follow_kpis(spark: SparkSession, args: Namespace) -> None:
+    """Keep the tenants' daily measurement counts current from a topic of measurements."""
+    settings = KpiSettings(excluded=tuple(args.exclude), zone=args.zone)
+    _follow(live_kpi_counts(_fact_stream(spark, args), _catalog(spark, args), settings, args.output).job, args)
+
+
+def follow_events(spark: SparkSession, args: Namespace) -> None:
+    """Keep the tenants' daily event totals current from a topic of events."""
+    _follow(live_event_totals(_fact_stream(spark, args, schemas.EVENT), _catalog(spark, args), args.output).job, args)
+
+
+def follow_last_values(spark: SparkSession, args: Namespace) -> None:
+    """Keep each sensor's last reported time and value current from a topic of measurements."""
+    _follow(live_last_values(_fact_stream(spark, args), args.output, args.buckets).job, args)
+
+
+def follow_change_rates(spark: SparkSession, args: Namespace) -> None:
+    """Keep the changes, rows touched and worst lag per day and operation current from a topic of changes."""
+    _follow(live_change_rates(open_topic(spark, args.topic).subscribe(), args.output, _captured_table(args)).job, args)
 
 
 def alert(spark: SparkSession, args: Namespace) -> None:
     """Score a topic of measurements against forecasts refitted weekly, and publish the alerts to another topic."""
-    measurements, alerts = _measurement_stream(spark, args), open_topic(spark, args.alerts)
+    measurements, alerts = _fact_stream(spark, args), open_topic(spark, args.alerts)
     _follow(live_forecast_alerts(measurements, args.output, _rule(args), alerts, buckets=args.buckets).job, args)
 
 
@@ -150,54 +177,68 @@ def _day(text: str) -> date:
         raise ArgumentTypeError(f"{text!r} is not a real date written yyyy-MM-dd") from None
 
 
+OPTIONS = {
+    "catalog": {"help": "source of the tenants, devices, sensors and triggers"},
+    "facts": {"help": "source of the measurements and events"},
+    "registry": {"help": "lake folder, database or connector that holds the table kpi"},
+    "values": {"help": "lake folder, database or connector that holds the table kpi_values"},
+    "gold": {"help": "location of the gold table"},
+    "exports": {"help": "CSV files, each named after its sensor"},
+    "topic": {"help": "a topic's folder, or a JSON file that describes the topic"},
+    "alerts": {"help": "the topic for the alerts"},
+    "output": {"help": "location of the results"},
+    "table": {"choices": FACT_TABLES, "default": FACT_TABLES[0]},
+    "start": {"type": _day, "help": "the first day"},
+    "end": {"type": _day, "help": "the last day"},
+    "day": {"type": _day},
+    "through": {"type": _day, "help": "the last day, if more than one"},
+    "owner": {"help": "name of the tenant that owns the KPIs"},
+    "exclude": {"nargs": "*", "default": [], "metavar": "TENANT", "help": "tenants that get no KPI"},
+    "zone": {"default": PLATFORM_ZONE, "help": "zone whose midnight stamps a day"},
+    "format": {"default": "parquet", "help": "format of the gold table"},
+    "threshold": {"type": float, "default": AnomalyRule.threshold, "help": "distance from the forecast"},
+    "min-hours": {"type": float, "default": AnomalyRule.min_duration / HOUR, "help": "how long a run must last"},
+    "include-open": {"action": "store_true", "help": "also report runs that have not ended"},
+    "columns": {"help": "the source table's columns as DDL; by default the task table's"},
+    "key": {"default": "id", "help": "the source table's key column"},
+    "catalog-table": {"help": "keep the rows in this catalog table, whose format has MERGE INTO"},
+    "catalog-format": {"default": "delta", "help": "format of that catalog table"},
+    "buckets": {"type": int, "default": 1, "help": "hash buckets of new tables, about one per 256 MB"},
+    "every": {"help": "keep running with a batch per interval, such as '1 minute'"},
+}
+
+# Each command with its required and its optional options.
+COMMANDS = {
+    list_tenants: ("catalog", ""),
+    snapshot_catalog: ("catalog output", ""),
+    load_facts: ("facts output", "table day through"),
+    backfill_kpis: ("catalog facts registry values start end owner", "exclude zone"),
+    event_totals: ("catalog facts day gold", "through format"),
+    detect_anomalies: ("exports output", "threshold min-hours include-open"),
+    publish: ("facts topic", "table"),
+    mirror: ("topic output", "columns key catalog-table catalog-format buckets every"),
+    ingest: ("topic output", "every"),
+    alert: ("topic alerts output", "threshold min-hours buckets every"),
+    follow_kpis: ("topic catalog output", "exclude zone every"),
+    follow_events: ("topic catalog output", "every"),
+    follow_last_values: ("topic output", "buckets every"),
+    follow_change_rates: ("topic output", "columns key every"),
+    query: ("", "output"),
+}
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="meterlake", description="Spark jobs for a multi-tenant IoT data lake.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def command(run: Callable[[SparkSession, Namespace], None], *required: str) -> ArgumentParser:
-        arguments = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
-        arguments.set_defaults(run=run)
-        for name in required:
-            arguments.add_argument(f"--{name}", required=True)
-        return arguments
-
-    command(list_tenants, "catalog")
-    command(snapshot_catalog, "catalog", "output")
-
-    backfill = command(backfill_kpis, "catalog", "facts", "registry", "values", "owner")
-    backfill.add_argument("--start", type=_day, required=True)
-    backfill.add_argument("--end", type=_day, required=True)
-    backfill.add_argument("--exclude", nargs="*", default=[], metavar="TENANT")
-    backfill.add_argument("--zone", default=PLATFORM_ZONE)
-
-    totals, loading = command(event_totals, "catalog", "facts", "gold"), command(load_facts, "facts", "output")
-    totals.add_argument("--format", default="parquet")
-    for by_day in (totals, loading):
-        by_day.add_argument("--day", type=_day, required=by_day is totals)
-        by_day.add_argument("--through", type=_day, help="the last day, if more than one")
-    for of_facts in (loading, command(publish, "facts", "topic")):
-        of_facts.add_argument("--table", choices=FACT_TABLES, default=FACT_TABLES[0])
-
-    detection, alerting = command(detect_anomalies, "exports", "output"), command(alert, "topic", "alerts", "output")
-    detection.add_argument("--include-open", action="store_true", help="also report runs that have not ended")
-    for with_rule in (detection, alerting):
-        with_rule.add_argument("--threshold", type=float, default=AnomalyRule.threshold)
-        with_rule.add_argument("--min-hours", type=float, default=AnomalyRule.min_duration / HOUR)
-
-    mirroring = command(mirror, "topic", "output")
-    mirroring.add_argument("--columns", help="the source table's columns as DDL; by default the task table's")
-    mirroring.add_argument("--key", default="id")
-    mirroring.add_argument("--catalog-table", help="keep the rows in this table, whose format has MERGE INTO")
-    mirroring.add_argument("--format", default="delta", help="the format of --catalog-table")
-    for bucketed in (mirroring, alerting):
-        bucketed.add_argument("--buckets", type=int, default=1, help="hash buckets of new tables, one per 256 MB")
-    for streaming in (mirroring, alerting, command(ingest, "topic", "output")):
-        streaming.add_argument("--every", help="keep running with a batch per interval, such as '1 minute'")
-
-    ready_made = command(query)
-    ready_made.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
-    ready_made.add_argument("data_dir")
-    ready_made.add_argument("--output", help="a new folder for the result as Parquet")
+    for run, (required, optional) in COMMANDS.items():
+        command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for name in required.split():
+            command.add_argument(f"--{name}", required=True, **OPTIONS[name])
+        for name in optional.split():
+            command.add_argument(f"--{name}", **OPTIONS[name])
+    commands.choices["query"].add_argument("name", choices=sorted(all_queries()), metavar="NAME")
+    commands.choices["query"].add_argument("data_dir", metavar="DATA_DIR")
     return parser
 
 

@@ -45,13 +45,13 @@ def scored_points(series: SeriesSet, then: Transform = lambda points: points) ->
         return then(points.withColumn("diff", F.col("y") - F.col("baseline")))
 
     def by_window(readings: DataFrame) -> DataFrame:
-        # Leading with one number per slot lets the sort settle almost every comparison on its eight-byte prefix.
-        slot = Window.partitionBy(F.col("series") * HOURS_PER_WEEK + F.col("week_hour"), "series")
+        # Leading with a hash of the slot lets the sort settle almost every comparison on its eight-byte prefix.
+        slot = Window.partitionBy(F.xxhash64(*SLOT), *SLOT)
         return finish(slotted(readings).withColumn("baseline", F.avg(F.when(in_training(), F.col("y"))).over(slot)))
 
     def by_join(readings: DataFrame) -> DataFrame:
         baselines = Lookup.of(_profiles(readings).select(*SLOT, "baseline"))
-        return finish(series.attach(slotted(readings), baselines, ["week_hour"], "left"))
+        return finish(baselines.join_to(slotted(readings), SLOT, "left"))
 
     return series.apply(by_window, for_hot=by_join if series.largest > HOURS_PER_WEEK * series.hot_rows else None)
 

@@ -51,12 +51,8 @@ def with_owners(catalog: Catalog, sensors: DataFrame, how: str = "inner") -> Dat
     """Sensors with their tenant and the three lower-case UUIDs under which their facts are stored."""
     devices = catalog.devices.selectExpr("id AS device_id", "lower(uuid) AS device_uuid", "tenant_id AS tenant_key")
     tenants = catalog.tenants.selectExpr("id AS tenant_key", "lower(uuid) AS tenant_uuid", "name AS tenant_name")
-    return (
-        sensors.withColumn("measurement_uuid", F.lower("uuid"))
-        .join(devices, "device_id", how)
-        .join(tenants, "tenant_key", how)
-        .drop("uuid", "device_id")
-    )
+    owned = sensors.join(devices.join(tenants, "tenant_key", how), "device_id", how)
+    return owned.withColumn("measurement_uuid", F.lower("uuid")).drop("uuid", "device_id")
 
 
 def reporting_sensors(catalog: Catalog) -> DataFrame:

@@ -11,7 +11,7 @@ from meterlake.operators.changes import DELETE, LOG_ORDER, MESSAGE_KEY, Captured
 from meterlake.operators.skew import keep_greatest
 from meterlake.sources.workspace import materialize
 
-OFFSETS_PER_BLOCK = 10_000
+OFFSETS_PER_BLOCK = 1_000
 
 
 def latest_changes(changes: DataFrame, key: str = "id") -> DataFrame:

@@ -22,9 +22,9 @@ OPERATION = "COUNT"
 
 @dataclass(frozen=True)
 class KpiSettings:
-    """``owner`` names the tenant that owns the KPIs, ``excluded`` the tenants that get none."""
+    """``owner`` names the tenant under which KPIs are stored, ``excluded`` the tenants that get none."""
 
-    owner: str
+    owner: str | None = None
     excluded: tuple[str, ...] = ()
     prefix: str = NAME_PREFIX
     zone: str = PLATFORM_ZONE

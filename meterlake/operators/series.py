@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.clock import DAY, HOUR, elapsed, micros, slice_number, utc_wall_clock
 from meterlake.functions.values import finite
-from meterlake.operators.skew import OVERSPLIT, Lookup, hot_key_rows
+from meterlake.operators.skew import MAX_HOT_KEYS, OVERSPLIT, Lookup, hot_key_rows
 
 TRAINING_SPAN = 28 * DAY
 CARRIED = ("first_ds", "slice")
@@ -23,11 +23,9 @@ MAX_TASKS = 200_000
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def to_readings(
-    rows: DataFrame, keys: Sequence[str] = ("sensor_id",), time: str = "timestamp", value: str = "value"
-) -> DataFrame:
-    """The keys, ``ds`` and ``y``; NaN and infinite values become null."""
-    return rows.select(*keys, F.col(time).alias("ds"), finite(value).alias("y"))
+def to_readings(rows: DataFrame, key: str = "sensor_id", time: str = "timestamp", value: str = "value") -> DataFrame:
+    """The key, ``ds`` and ``y``; NaN and infinite values become null."""
+    return rows.select(key, F.col(time).alias("ds"), finite(value).alias("y"))
 
 
 def to_points(readings: DataFrame) -> DataFrame:
@@ -40,75 +38,94 @@ def in_training(span: timedelta = TRAINING_SPAN) -> Column:
     return elapsed("first_ds", "ds") <= micros(span)
 
 
+def _take_census(readings: DataFrame, key: str, hot_rows: int) -> tuple[Lookup, dict[str, int]]:
+    """One row per series, in which only hot ones have a ``slice_width``; and totals over all series."""
+    even_width = (elapsed("first_ds", "last_ds") / F.col("count") * hot_rows / OVERSPLIT).cast("long") + 1
+    slice_width = F.when(F.col("count") > hot_rows, F.least(even_width, F.lit(micros(DAY))))
+    totals = {"readings": F.sum("count"), "largest": F.max("count"), "hot": F.count("slice_width")}
+    observed = Observation()
+    census = Lookup.of(
+        readings.groupBy(key)
+        .agg(F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds"), F.count("*").alias("count"))
+        .withColumns({"series": F.monotonically_increasing_id(), "slice_width": slice_width})
+        .observe(observed, *[total.alias(name) for name, total in totals.items()])
+    )
+    return census, {name: observed.get.get(name) or 0 for name in totals}
+
+
 class SeriesSet:
     """Readings with a census of their series, which decides how they are spread over tasks.
 
-    The census gives each series a number. Shuffles and sorts then move and compare eight bytes instead of the
-    key columns, which :meth:`named` puts back at the end. In place of its non-null keys, each reading carries:
+    Ordinary series are shuffled once, each into one task. Hot ones, which have more than ``meterlake.hotKeyRows``
+    readings, stay where they lie. In place of its non-null key, each reading carries:
 
-    - ``series``: that number;
-    - ``first_ds``: the series' earliest time;
-    - ``slice``: which stretch of the series it is sorted with. An ordinary series is one slice. A hot one, with
-      more than ``meterlake.hotKeyRows`` readings, is cut into smaller slices of equal length, a day at most;
-    - on request, ``last_ds``: the series' latest time.
+    - ``series``: a stand-in for the key, which :meth:`named` turns back. It is a number, which is cheap to sort,
+      or else the key itself, where that saves a shuffle;
+    - ``first_ds``, and on request ``last_ds``: the series' earliest and latest time;
+    - ``slice``: which stretch of the series it is sorted with. An ordinary series is one slice. A hot one is cut
+      into slices of equal length, a day at most.
     """
 
-    def __init__(self, readings: DataFrame, keys: Sequence[str] = ("sensor_id",)):
-        self.keys = list(keys)
-        self.hot_rows = hot_key_rows(readings.sparkSession)
-
-        even_width = (elapsed("first_ds", "last_ds") / F.col("count") * self.hot_rows / OVERSPLIT).cast("long") + 1
-        slice_width = F.when(F.col("count") > self.hot_rows, F.least(even_width, F.lit(micros(DAY))))
-        extremes = Observation()
-        self._census = Lookup.of(
-            readings.groupBy(self.keys)
-            .agg(F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds"), F.count("*").alias("count"))
-            .withColumns({"series": F.monotonically_increasing_id(), "slice_width": slice_width})
-            .observe(extremes, F.max("count").alias("largest"), F.sum("count").alias("total"))
-        )
-        self.largest, total = (extremes.get.get(name) or 0 for name in ("largest", "total"))
-        self._tasks = max(readings.sparkSession.sparkContext.defaultParallelism, min(total // TASK_ROWS, MAX_TASKS))
-
-        numbered = self._census.join_to(readings, self.keys, sizes=self._census.table.select(*self.keys, "count"))
-        position = F.expr("coalesce((unix_micros(ds) - unix_micros(first_ds)) div slice_width, 0)")
-        self._numbered = numbered.withColumn("slice", position)
-        self._columns = ["series", *[name for name in readings.columns if name not in self.keys]]
-
-    @property
-    def readings(self) -> DataFrame:
-        """The numbered readings as they lie, for aggregations that each task can reduce before any shuffle."""
-        return self._numbered.select(*self._columns, *CARRIED)
+    def __init__(self, readings: DataFrame, key: str = "sensor_id"):
+        spark = readings.sparkSession
+        self.key, self.hot_rows = key, hot_key_rows(spark)
+        self._columns = ["series", *[name for name in readings.columns if name != key]]
+        self._census, totals = _take_census(readings, key, self.hot_rows)
+        self.largest = totals["largest"]
+
+        tasks = max(spark.sparkContext.defaultParallelism, min(totals["readings"] // TASK_ROWS, MAX_TASKS))
+        is_hot = F.isnotnull("slice_width")
+        self._is_numbered = self._census.is_small or totals["hot"] > MAX_HOT_KEYS
+        if self._is_numbered:
+            census = self._census.table
+            numbered = self._census.join_to(readings, [key], sizes=census.select(key, "count"))
+            self._hot = numbered.where(is_hot)
+            self._ordinary = numbered.where(~is_hot).repartition(tasks, "series")
+        else:
+            census, keyed = self.unnamed(self._census.table.drop("series")), readings.withColumnRenamed(key, "series")
+            few_hot = F.broadcast(census.where(is_hot))
+            self._hot = keyed.join(few_hot, "series")
+            ordinary = keyed.join(few_hot, "series", "left_anti")
+            self._ordinary = ordinary.repartition(tasks, "series").join(census, "series")
+        self._sizes = census.select("series", "count")
 
     def apply(
         self, transform: Transform, carried: Sequence[str] = CARRIED, for_hot: Transform | None = None
     ) -> DataFrame:
         """Apply a transformation that treats each series on its own to the readings.
 
-        Ordinary series are shuffled once, by series, and all groupings and windows of ``transform`` reuse that
-        partitioning. Hot series are left to its own shuffles, or those of ``for_hot``, whose finer keys spread
-        them over the cluster.
+        For ordinary series, all its groupings and windows reuse their one partitioning. Hot series are left to its
+        own shuffles, or those of ``for_hot``, whose finer keys spread them over the cluster.
         """
-        is_hot, columns = F.isnotnull("slice_width"), [*self._columns, *carried]
-        ordinary = transform(self._numbered.where(~is_hot).select(columns).repartition(self._tasks, "series"))
+        columns = [*self._columns, *carried]
+        ordinary = transform(self._ordinary.withColumn("slice", F.lit(0).cast("long")).select(columns))
         if self.largest <= self.hot_rows:
             return ordinary
-        return ordinary.unionByName((for_hot or transform)(self._numbered.where(is_hot).select(columns)))
-
-    def attach(self, rows: DataFrame, figures: Lookup, on: Sequence[str] = (), how: str = "inner") -> DataFrame:
-        """Join rows of these series to ``figures``, which has one row per ``series`` and value of ``on``."""
-        return figures.join_to(rows, ["series", *on], how, sizes=self._sizes())
+        hot = self._hot.withColumn("slice", F.expr("(unix_micros(ds) - unix_micros(first_ds)) div slice_width"))
+        return ordinary.unionByName((for_hot or transform)(hot.select(columns)))
+
+    def joined(self, transform: Transform, figures: Lookup, on: Sequence[str] = (), how: str = "inner") -> DataFrame:
+        """Apply a transformation, and join its rows to ``figures``: one row per ``series`` and value of ``on``."""
+        keys = ["series", *on]
+        table = F.broadcast(figures.table) if figures.is_small else figures.table
+        return self.apply(
+            lambda readings: transform(readings).join(table, keys, how),
+            for_hot=lambda readings: figures.join_to(transform(readings), keys, how, sizes=self._sizes),
+        )
 
     def named(self, rows: DataFrame) -> DataFrame:
-        """Put the key columns back in place of ``series``."""
-        joined = self._census.select("series", *self.keys).join_to(rows, ["series"], sizes=self._sizes())
-        return joined.select(*self.keys, *[name for name in rows.columns if name != "series"])
-
-    def numbered(self, figures: DataFrame) -> DataFrame:
+        """Put the key back in place of ``series``."""
+        rest = [name for name in rows.columns if name != "series"]
+        if not self._is_numbered:
+            return rows.select(F.col("series").alias(self.key), *rest)
+        names = self._census.select("series", self.key)
+        return names.join_to(rows, ["series"], sizes=self._sizes).select(self.key, *rest)
+
+    def unnamed(self, figures: DataFrame) -> DataFrame:
         """The reverse of :meth:`named`, for a table with one row per series."""
-        return figures.join(self._census.table.select("series", *self.keys), self.keys).drop(*self.keys)
-
-    def _sizes(self) -> DataFrame:
-        return self._census.table.select("series", "count")
+        if not self._is_numbered:
+            return figures.withColumnRenamed(self.key, "series")
+        return figures.join(self._census.table.select("series", self.key), self.key).drop(self.key)
 
 
 def training_points(readings: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DatetimeType, IntegralType, MapType, StringType, StructType
 
 from meterlake.sources.workspace import materialize
 
@@ -41,6 +41,7 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 
 def _row_bytes(schema: StructType) -> Column:
+    """A row's size in memory, for rows whose arrays, maps and structs hold only numbers and times."""
     terms = [f"{8 * (len(schema) + 1)}L"]
     for column in schema:
         if isinstance(column.dataType, (StringType, BinaryType)):
@@ -92,6 +93,17 @@ class Lookup:
         return salted_join(rows, self.table, keys, how, condition, sizes)
 
 
+def _salt(schema: StructType) -> Column:
+    """A hash of the row and of its partition, which also parts copies of one row.
+
+    A row must get the same salt when a lost task is redone. So its place within the partition is left out, and
+    so are floating-point columns, whose sums depend on the order of the rows.
+    """
+    exact_types = (IntegralType, StringType, BinaryType, DatetimeType)
+    exact = [column.name for column in schema if isinstance(column.dataType, exact_types)]
+    return F.xxhash64(F.spark_partition_id(), *exact)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -100,7 +112,7 @@ def salted_join(
     condition: Column | None = None,
     sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left shuffle join that deals each hot key's rows out over lanes, by a hash of their content.
+    """An inner or left shuffle join that deals each hot key's rows out over lanes.
 
     Only keys with more than ``meterlake.hotKeyRows`` rows get lanes, and have their lookup rows repeated. If the
     rows have been counted before, ``sizes`` (some of the keys, and ``count``) saves a pass over them.
@@ -115,8 +127,7 @@ def salted_join(
     lanes = F.coalesce("_lanes", F.lit(1))
     # Rows with a null key match nothing, but a left join would still send them all to one task.
     row_lanes = F.when(F.array_contains(F.array(*map(F.isnull, keys)), True), MAX_LANES).otherwise(lanes)
-    content = F.xxhash64(*[column.name for column in rows.schema if not isinstance(column.dataType, MapType)])
-    dealt = rows.join(hot, sized_keys, "left").withColumn("_lane", F.pmod(content, row_lanes))
+    dealt = rows.join(hot, sized_keys, "left").withColumn("_lane", F.pmod(_salt(rows.schema), row_lanes))
     repeated = lookup.join(hot, sized_keys, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return _join(dealt.drop("_lanes"), repeated.drop("_lanes"), [*keys, "_lane"], how, condition).drop("_lane")
 

@@ -6,7 +6,7 @@ from datetime import timedelta
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import DAY, HOUR, elapsed, floor_div, micros
@@ -48,7 +48,7 @@ class Forecaster:
     def models_with_error(self) -> DataFrame:
         """The models with their ``train_rmse``, measured on every training point."""
         models = Lookup.of(self._fit())
-        scored = forecast.predict(self.series.attach(self.series.apply(self._training), models), self.settings)
+        scored = forecast.predict(self.series.joined(self._training, models), self.settings)
         errors = scored.groupBy("series").agg(F.sqrt(F.avg((F.col("y") - F.col("yhat")) ** 2)).alias("train_rmse"))
         return self.series.named(models.table.join(errors, "series"))
 
@@ -58,23 +58,22 @@ class Forecaster:
 
     def forecast_from(self, models: DataFrame) -> DataFrame:
         """Forecasts from stored models, at the training times and at each hourly step after them (``is_future``)."""
-        numbered = Lookup.of(self.series.numbered(models).select("series", "train_end", *forecast.COEFFICIENTS))
-        times = self.series.apply(lambda readings: self._training(readings).select("series", "ds").distinct())
-        history = self.series.attach(times, numbered).withColumn("is_future", F.lit(False))
+        stored = Lookup.of(self.series.unnamed(models).select("series", "train_end", *forecast.COEFFICIENTS))
+        times = self.series.joined(lambda readings: self._training(readings).select("series", "ds").distinct(), stored)
+        history = times.withColumn("is_future", F.lit(False))
         # Each model becomes hundreds of rows, so even a small model table is work for all cores.
         cores = models.sparkSession.sparkContext.defaultParallelism
-        spread = numbered.table.repartition(cores, "series") if numbered.is_small else numbered.table
+        spread = stored.table.repartition(cores, "series") if stored.is_small else stored.table
         future = forecast.future_grid(spread, self.horizon_hours).withColumn("is_future", F.lit(True))
         predicted = forecast.predict(history.unionByName(future), self.settings)
         return self.series.named(predicted.select("series", "ds", "is_future", "yhat"))
 
     def detect(self, rule: AnomalyRule = AnomalyRule()) -> Detection:
         """Score the training times and the hourly steps after them. Other rows get no forecast, and so end runs."""
-        rows = self.series.apply(self._points).drop("first_ds")
         scorable = (F.col("ds") <= F.col("train_end")) | forecast.on_future_grid(self.horizon_hours)
-        with_models = self.series.attach(rows, Lookup.of(self._fit()), how="left")
+        with_models = self.series.joined(self._points, Lookup.of(self._fit()), how="left")
         predicted = forecast.predict(with_models, self.settings, scorable)
-        scored = materialize(predicted.select(*rows.columns, "yhat"), "scored")
+        scored = materialize(predicted.drop("first_ds", "n_train", "train_end", "train_mean"), "scored")
         scored = scored.withColumn("diff", F.col("y") - F.col("yhat"))
         anomalies = materialize(sustained_anomalies(scored, rule, self.tie_break), "anomalies")
         return Detection(
@@ -86,8 +85,8 @@ class Forecaster:
         """Each model's mean absolute error on the hourly steps after training, beside that of the training mean."""
         near = elapsed("first_ds", "ds") <= micros(self.training_span + self.horizon_hours * HOUR)
         held_out = near & ~self._in_training() & F.isnotnull("y")
-        later = self.series.apply(lambda readings: self._points(readings.where(held_out)))
-        tested = self.series.attach(later, Lookup.of(self._fit())).where(forecast.on_future_grid(self.horizon_hours))
+        later = self.series.joined(lambda readings: self._points(readings.where(held_out)), Lookup.of(self._fit()))
+        tested = later.where(forecast.on_future_grid(self.horizon_hours))
         errors = forecast.predict(tested, self.settings).groupBy("series").agg(
             F.count("*").alias("n_test"),
             F.avg(F.abs(F.col("y") - F.col("yhat"))).alias("model_mae"),
@@ -97,13 +96,11 @@ class Forecaster:
 
     def coverage(self) -> DataFrame:
         """Per series, how many points train the model, and how many later ones are on, off or beyond its grid."""
-        ends = self.series.readings.where(self._in_training()).groupBy("series").agg(F.max("ds").alias("train_end"))
-        ends = Lookup.of(ends)
         training, on_grid = self._in_training(), forecast.on_future_grid(self.horizon_hours)
         beyond = elapsed("train_end", "ds") > self.horizon_hours * micros(HOUR)
+        train_end = F.max(F.when(training, F.col("ds")))
 
-        def classify(readings: DataFrame) -> DataFrame:
-            points = self.series.attach(self._points(readings), ends)
+        def classify(points: DataFrame) -> DataFrame:
             return points.groupBy("series", F.col("first_ds").alias("train_start"), "train_end").agg(
                 F.count_if(training).alias("training"),
                 (F.count_if(training & F.isnotnull("y")) >= 2).alias("trainable"),
@@ -112,7 +109,15 @@ class Forecaster:
                 F.count_if(beyond).alias("beyond"),
             )
 
-        return self.series.named(self.series.apply(classify))
+        def by_window(readings: DataFrame) -> DataFrame:
+            points = self._points(readings)
+            return classify(points.withColumn("train_end", train_end.over(Window.partitionBy("series"))))
+
+        def by_join(readings: DataFrame) -> DataFrame:
+            ends = Lookup.of(readings.groupBy("series").agg(train_end.alias("train_end")))
+            return classify(ends.join_to(self._points(readings), ["series"]))
+
+        return self.series.named(self.series.apply(by_window, for_hot=by_join))
 
     def rolling(self, every: timedelta = 14 * DAY) -> DataFrame:
         """Forecast all points after the training weeks, each from a model refitted at the last ``cutoff`` before it.
@@ -130,9 +135,11 @@ class Forecaster:
             training = self._points(readings.where("y IS NOT NULL")).withColumn("window", F.explode(windows))
             return forecast.fit_models(training.where(cutoff < F.col("last_ds")), ["series", "window"], self.settings)
 
-        later = self.series.apply(lambda readings: self._points(readings.where(~self._in_training())))
+        def later(readings: DataFrame) -> DataFrame:
+            return self._points(readings.where(~self._in_training())).withColumn("window", last_cutoff_before)
+
         models = Lookup.of(self.series.apply(refit, carried=["first_ds", "last_ds"]))
-        rows = self.series.attach(later.withColumn("window", last_cutoff_before), models, ["window"], "left")
+        rows = self.series.joined(later, models, ["window"], "left")
         return self.series.named(
             forecast.predict(rows, self.settings).select(
                 "series", "ds", "y", cutoff.alias("cutoff"), or_zero("n_train").alias("n_train"), "yhat"

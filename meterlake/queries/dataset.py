@@ -6,7 +6,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators.catalog import Catalog
-from meterlake.operators.changes import MESSAGE_KEY
 from meterlake.operators.registry import KpiSettings
 from meterlake.operators.series import SeriesSet, to_readings
 from meterlake.periods import Period
@@ -33,14 +32,15 @@ class Dataset:
     def read(self, table: str) -> DataFrame:
         return self.source.read(table)
 
-    def read_spread(self, table: str, *by: str) -> DataFrame:
-        """A table for costly per-row work; one too small to occupy all cores is spread ``by`` some columns."""
+    def read_spread(self, table: str) -> DataFrame:
+        """A table for costly per-row work; one too small to occupy all cores is dealt out over them."""
         cores = self.spark.sparkContext.defaultParallelism
         rows = self.read(table)
-        return rows.repartition(cores, *by) if self._size(table) < SMALL_TABLE_BYTES else rows
+        return rows.repartition(cores) if self._size(table) < SMALL_TABLE_BYTES else rows
 
     def messages(self) -> DataFrame:
-        return self.read_spread("change_messages", *MESSAGE_KEY)
+        """The change messages, ready for parsing."""
+        return self.read_spread("change_messages")
 
     def series(self) -> SeriesSet:
         """The measurements as one series per sensor."""

@@ -28,10 +28,12 @@ MAX_BUCKETS = 4096
 # A partition that has been appended to this often is rewritten as one folder, to keep its files few and large.
 MAX_APPENDS = 64
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Layout:
-    """How rows are divided among partition folders: a folder name and a non-null date or integer expression."""
+    """How rows are divided among partition folders: a folder name and a date or integer expression."""
 
     name: str
     expression: str
@@ -120,7 +122,7 @@ class LakeTable:
         if self.layout == UNDIVIDED:
             return [UNDIVIDED.expression]
         names = rows.select(F.expr(self.layout.expression).cast("string")).distinct()
-        return [name for (name,) in names.collect()]
+        return [_NULL_PARTITION if name is None else name for (name,) in names.collect()]
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add the rows, whatever their keys."""

@@ -1,8 +1,9 @@
 """CSV exports of sensor readings: one file per sensor, with the header ``timestamp,value`` and local times."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterlake.functions.values import computed_once
 from meterlake.schemas import EXPORT_COLUMNS, HOURLY_SERIES
 from meterlake.sources.workspace import materialize
 
@@ -45,26 +46,28 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _parse(lines: DataFrame) -> DataFrame:
-    """Read the two declared columns. Spark's CSV reader would take ``12,5`` for 12, and accept other formats."""
-    line = F.col("line")
-    time, value = F.substring(line, 1, len(TIME_FORMAT)), F.substr(line, F.lit(len(TIME_FORMAT) + 2))
-    return lines.withColumns(
-        {
-            "ds": F.when(line.rlike(_TIME_FIELD), time.try_cast(EXPORT_COLUMNS["timestamp"].dataType)),
-            "y": F.when(value.rlike(_PLAIN_DECIMAL), value.try_cast(EXPORT_COLUMNS["value"].dataType)),
-        }
-    )
+def _time() -> Column:
+    text = F.substring("line", 1, len(TIME_FORMAT))
+    return F.when(F.col("line").rlike(_TIME_FIELD), text.try_cast(EXPORT_COLUMNS["timestamp"].dataType))
+
+
+def _value() -> Column:
+    text = F.substr("line", F.lit(len(TIME_FORMAT) + 2))
+    return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast(EXPORT_COLUMNS["value"].dataType))
 
 
 def readings(lines: DataFrame) -> DataFrame:
-    """The lines that start with a real time ``ds`` and a comma. ``y`` is null unless the rest is a plain decimal."""
-    return _parse(lines).where("ds IS NOT NULL").select("sensor_id", "line_no", "ds", "y")
+    """The lines that start with a real time ``ds`` and a comma. ``y`` is null unless the rest is a plain decimal.
+
+    The two declared columns are read by pattern, as Spark's CSV reader would take ``12,5`` for 12.
+    """
+    timed = lines.withColumn("ds", computed_once(_time())).where("ds IS NOT NULL")
+    return timed.select("sensor_id", "line_no", "ds", _value().alias("y"))
 
 
 def unreadable_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither a reading nor a header."""
-    return _parse(lines).where(F.isnull("ds") & (F.col("line") != HEADER)).select("sensor_id", "line_no", "line")
+    return lines.where(_time().isNull() & (F.col("line") != HEADER)).select("sensor_id", "line_no", "line")
 
 
 def write_hourly_csv(series: DataFrame, location: str) -> None:

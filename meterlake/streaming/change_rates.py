@@ -36,7 +36,7 @@ def live_change_rates(messages: DataFrame, location: str, table: CapturedTable =
     rates = LakeTable.create(spark, f"{location}/rates", RATES, RATE_KEY)
 
     def apply(new: DataFrame, batch: Batch) -> None:
-        ledger.append(new, batch)
+        ledger.append(new.distinct(), batch)
         touched = Lookup.of(ledger.last_written().select(RATE_KEY).distinct())
         changes = touched.join_to(ledger.read(ledger.partitions_of(touched.table)), RATE_KEY).distinct()
         figures = changes.groupBy(RATE_KEY).agg(

@@ -1,12 +1,13 @@
 import json
 import math
+from pathlib import Path
 
 import pytest
 
 from meterlake import schemas
 from meterlake.cli import main
 from meterlake.plans.mirror import Mirror
-from meterlake.queries import catalog_sql, events_sql, streams_sql
+from meterlake.queries import all_queries, catalog_sql, events_sql, streams_sql
 from meterlake.sources.lake import LakeTable
 from meterlake.sources.topics import FolderTopic
 from meterlake.streaming.alerts import standing_alerts
@@ -66,6 +67,25 @@ def test_published_measurements_are_ingested_and_raise_alerts(spark, awkward_dat
     assert (hour(700), hour(708)) in rows_of(alerts, "start_ts", "end_ts")
 
 
+def test_live_tables_follow_topics(spark, awkward_data, tmp_path):
+    readings, events, changes = (tmp_path / name for name in ("readings", "events", "changes"))
+    run("publish", facts=awkward_data, topic=readings)
+    run("publish", facts=awkward_data, table="sensor_events", topic=events)
+    spark.read.parquet(f"{awkward_data}/change_messages.parquet").write.parquet(str(changes))
+
+    run("follow-kpis", topic=readings, catalog=awkward_data, exclude="DEMO_SANDBOX", output=tmp_path / "kpis")
+    run("follow-events", topic=events, catalog=awkward_data, output=tmp_path / "totals")
+    run("follow-last-values", topic=readings, output=tmp_path / "last")
+    run("follow-change-rates", topic=changes, output=tmp_path / "monitor")
+    for table, sql in {
+        "kpis": streams_sql.STREAM_KPI_DAILY_COUNTS,
+        "totals": streams_sql.STREAM_EVENT_TOTALS,
+        "last": streams_sql.STREAM_SENSOR_LAST_VALUE,
+        "monitor/rates": streams_sql.STREAM_CHANGE_RATES,
+    }.items():
+        assert_matches_sql(LakeTable(spark, f"{tmp_path}/{table}").read(), sql, awkward_data)
+
+
 def test_anomalies_are_found_in_csv_files(spark, tmp_path):
     lines = [f"{hour(h):%Y-%m-%d %H:%M:%S},{5 * math.sin(math.tau * h / 24) + 2 * (h >= 797):.3f}" for h in range(800)]
     (tmp_path / "home.csv").write_text("\n".join(["timestamp,value", "cut li", *lines]))
@@ -82,3 +102,9 @@ def test_anomalies_are_found_in_csv_files(spark, tmp_path):
 def test_a_ready_made_query_is_stored(spark, awkward_data, tmp_path):
     run("query", "tenant_fleet_counts", awkward_data, output=tmp_path / "out")
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), catalog_sql.TENANT_FLEET_COUNTS, awkward_data)
+
+
+def test_the_documented_queries_are_the_real_ones():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text().splitlines()
+    documented = [line for line in listing if line.startswith("| `")]
+    assert documented == [f"| `{name}` | {query.__doc__} |" for name, query in all_queries().items()]

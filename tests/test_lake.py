@@ -28,6 +28,14 @@ def test_upsert_replaces_by_key_even_a_null_one(spark, tmp_path, layout):
     assert rows_of(reopened.read()) == [(None, MAY, "new"), (1, MAY, "new"), (1, JUNE, "kept"), (2, MAY, "added")]
 
 
+def test_rows_without_a_partition_value_are_kept_and_merged(spark, tmp_path):
+    columns = "id BIGINT, date DATE, text STRING"
+    table = LakeTable.create(spark, str(tmp_path), columns, ["id", "date"], Layout.by_month())
+    for text in ("old", "new"):
+        table.upsert(frame(spark, [(1, None, text), (1, MAY, text)], columns))
+    assert rows_of(table.read()) == [(1, None, "new"), (1, MAY, "new")]
+
+
 def test_only_touched_partitions_are_rewritten_and_earlier_readers_keep_their_rows(spark, tmp_path):
     table = table_with(spark, tmp_path, [(1, MAY, "old"), (1, JUNE, "kept")])
     before = table.read()
