@@ -3,6 +3,7 @@
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -63,6 +64,7 @@ def _rule(args: Namespace) -> AnomalyRule:
 
 
 def _fact_stream(spark: SparkSession, args: Namespace, schema: StructType = schemas.MEASUREMENT) -> DataFrame:
+    """Facts as ``publish`` encodes them. Another message gives a row of nulls, which tables of readings refuse."""
     messages = open_topic(spark, args.topic).subscribe().where("value IS NOT NULL")
     return from_messages(messages, schema).drop("message_key")
 
@@ -84,8 +86,8 @@ def backfill_kpis(spark: SparkSession, args: Namespace) -> None:
     job = KpiBackfill(
         _catalog(spark, args),
         open_source(spark, args.facts),
-        _target(spark, args.registry, "kpi", KPI_KEY, registry_table),
-        _target(spark, args.values, "kpi_values", VALUE_KEY, values_table),
+        _target(spark, args.registry, "kpi", KPI_KEY, partial(registry_table, buckets=args.buckets)),
+        _target(spark, args.values, "kpi_values", VALUE_KEY, partial(values_table, buckets=args.buckets)),
         KpiSettings(args.owner, tuple(args.exclude), zone=args.zone),
     )
     _show(job.run(Period(args.start, args.end)).report.orderBy("tenant"))
@@ -212,7 +214,7 @@ COMMANDS = {
     list_tenants: ("catalog", ""),
     snapshot_catalog: ("catalog output", ""),
     load_facts: ("facts output", "table day through"),
-    backfill_kpis: ("catalog facts registry values start end owner", "exclude zone"),
+    backfill_kpis: ("catalog facts registry values start end owner", "exclude zone buckets"),
     event_totals: ("catalog facts day gold", "through format"),
     detect_anomalies: ("exports output", "threshold min-hours include-open"),
     publish: ("facts topic", "table"),
@@ -228,6 +230,7 @@ COMMANDS = {
 
 
 def build_parser() -> ArgumentParser:
+    """One subcommand per entry of ``COMMANDS``, described by its function's docstring."""
     parser = ArgumentParser(prog="meterlake", description="Spark jobs for a multi-tenant IoT data lake.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for run, (required, optional) in COMMANDS.items():
@@ -243,5 +246,6 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, in the active Spark session if there is one."""
     args = build_parser().parse_args(argv)
     args.run(SparkSession.getActiveSession() or build_session(), args)

@@ -16,12 +16,14 @@ WEEK = timedelta(weeks=1)
 HOURS_PER_WEEK = WEEK // HOUR
 EPOCH_TO_MONDAY = 4 * DAY
 
+# The zone whose calendar days the KPIs count.
 PLATFORM_ZONE = "Europe/Madrid"
 
 _WALL_CLOCK_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def micros(span: timedelta) -> int:
+    """The span in whole microseconds."""
     return span // timedelta(microseconds=1)
 
 
@@ -58,6 +60,7 @@ def weekday_and_hour(week_hour: Column) -> list[Column]:
 
 
 def utc_date(instant: Column | str) -> Column:
+    """The calendar day on which the instant falls in UTC."""
     return F.date_from_unix_date(slice_number(instant, DAY).cast("int"))
 
 

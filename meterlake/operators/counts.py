@@ -56,10 +56,12 @@ class FactCounter:
 
 
 def measurement_counter(catalog: Catalog) -> FactCounter:
+    """Counts the measurements of the sensors that have ever reported."""
     return FactCounter(reporting_sensors(catalog), MEASUREMENT_ADDRESS)
 
 
 def event_counter(catalog: Catalog) -> FactCounter:
+    """Counts the events of the sensors that have an evaluated trigger."""
     return FactCounter(triggered_sensors(catalog), EVENT_ADDRESS)
 
 

@@ -9,7 +9,7 @@ from meterlake.functions.clock import PLATFORM_ZONE, local_midnight_ms
 from meterlake.functions.identifiers import derived_uuid
 from meterlake.functions.values import or_zero
 from meterlake.operators.catalog import Catalog, tenant_names
-from meterlake.operators.skew import keep_greatest
+from meterlake.operators.skew import Lookup, keep_greatest
 
 KPI_KEY = ("uuid",)
 VALUE_KEY = ("tenant_id", "kpi_id", "date", "timestamp")
@@ -37,8 +37,8 @@ def measured_tenants(catalog: Catalog, settings: KpiSettings) -> DataFrame:
 
 def registered_kpis(tenants: DataFrame, registry: DataFrame) -> DataFrame:
     """Add each tenant's ``kpi_id``: the smallest UUID registered under its KPI name, or null."""
-    first = registry.groupBy(F.col("name").alias("kpi_name")).agg(F.min("uuid").alias("kpi_id"))
-    return tenants.join(first, "kpi_name", "left")
+    named = registry.selectExpr("name AS kpi_name", "uuid").join(tenants, "kpi_name", "left_semi")
+    return tenants.join(named.groupBy("kpi_name").agg(F.min("uuid").alias("kpi_id")), "kpi_name", "left")
 
 
 def assigned_kpis(tenants: DataFrame, registry: DataFrame) -> DataFrame:
@@ -137,6 +137,11 @@ def audit_definitions(catalog: Catalog, registry: DataFrame, settings: KpiSettin
     )
 
 
+def values_of(kpis: DataFrame, values: DataFrame) -> DataFrame:
+    """The stored values of these KPIs, picked out during the scan from those of all the others."""
+    return Lookup.of(kpis.select("kpi_id").distinct()).join_to(values, ["kpi_id"])
+
+
 def audit_stored_values(daily: DataFrame, values: DataFrame) -> DataFrame:
     """Compare each day's true total with what is stored for its KPI: ok, wrong, missing or no_kpi."""
     # Only a count's plain digits are right, so "07" and "7.0" are not.

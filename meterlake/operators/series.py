@@ -82,6 +82,7 @@ class SeriesSet:
             self._hot = numbered.where(is_hot)
             self._ordinary = numbered.where(~is_hot).repartition(tasks, "series")
         else:
+            # Only the census of the hot series, MAX_HOT_KEYS rows at most, is broadcast. The rest follows the shuffle.
             census, keyed = self.unnamed(self._census.table.drop("series")), readings.withColumnRenamed(key, "series")
             few_hot = F.broadcast(census.where(is_hot))
             self._hot = keyed.join(few_hot, "series")

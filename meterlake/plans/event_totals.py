@@ -13,6 +13,7 @@ GOLD_SCHEMA = "tenant STRING, date STRING, total_events BIGINT"
 
 
 def as_gold_rows(totals: DataFrame) -> DataFrame:
+    """Daily totals under the gold table's columns, in which the day is text."""
     return totals.select("tenant", date_key(F.col("date")).alias("date"), F.col("total").alias("total_events"))
 
 

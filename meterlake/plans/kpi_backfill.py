@@ -21,9 +21,9 @@ def registry_table(spark: SparkSession, location: str, buckets: int = 1) -> Lake
     return LakeTable.create(spark, location, schemas.KPI, kpi.KPI_KEY, Layout.by_hash("uuid", buckets))
 
 
-def values_table(spark: SparkSession, location: str) -> LakeTable:
-    """The KPI values as a lake table, created if absent."""
-    return LakeTable.create(spark, location, schemas.KPI_VALUE, kpi.VALUE_KEY, Layout.by_month())
+def values_table(spark: SparkSession, location: str, buckets: int = 1) -> LakeTable:
+    """The KPI values as a lake table, created if absent. A backfill rewrites only the buckets of its own KPIs."""
+    return LakeTable.create(spark, location, schemas.KPI_VALUE, kpi.VALUE_KEY, Layout.by_hash("kpi_id", buckets))
 
 
 def advance_registry(registry: KeyedTable, values: DataFrame) -> DataFrame:
@@ -34,6 +34,8 @@ def advance_registry(registry: KeyedTable, values: DataFrame) -> DataFrame:
 
 
 class BackfillResult(NamedTuple):
+    """The values that a run wrote, and one ``report`` row per tenant."""
+
     values: DataFrame
     report: DataFrame
 

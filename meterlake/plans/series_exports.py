@@ -16,6 +16,8 @@ LINE_KEY = ["sensor_id", "line_no"]
 
 
 class AnomalyTables(NamedTuple):
+    """The readings with their forecasts, and the anomalies with one row each."""
+
     forecasts: LakeTable
     anomalies: LakeTable
 

@@ -19,7 +19,7 @@ FIRST_HALF_YEAR = Period(REPORT_YEAR.start, date(2023, 6, 30))
 
 def _open_backfill(data: Dataset) -> KpiBackfill:
     registry = registry_table(data.spark, data.output("kpi"), data.buckets("kpi"))
-    values = values_table(data.spark, data.output("kpi_values"))
+    values = values_table(data.spark, data.output("kpi_values"), data.buckets("kpi_values"))
     return KpiBackfill(data.catalog, data.source, registry, values, KPI_SETTINGS)
 
 
@@ -108,7 +108,7 @@ def kpi_stored_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     kpis = kpi.registered_kpis(kpi.measured_tenants(data.catalog, KPI_SETTINGS), data.read("kpi"))
     daily = measurement_counter(data.catalog).daily_totals(data.read("measurements"), kpis, REPORT_YEAR)
-    return kpi.audit_stored_values(daily, data.read("kpi_values").where(REPORT_YEAR.contains()))
+    return kpi.audit_stored_values(daily, kpi.values_of(kpis, data.read("kpi_values").where(REPORT_YEAR.contains())))
 
 
 def kpi_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

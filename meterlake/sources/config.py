@@ -30,12 +30,14 @@ def _from_file(spark: SparkSession, path: str, kinds: dict[str, type]):
 
 
 def open_source(spark: SparkSession, spec: str) -> Source:
+    """The source that a folder, a JDBC URL or a JSON file names."""
     if spec.startswith("jdbc:"):
         return JdbcSource(spark, spec)
     return _from_file(spark, spec, SOURCE_KINDS) if spec.endswith(".json") else FileSource(spark, spec)
 
 
 def open_topic(spark: SparkSession, spec: str) -> Topic:
+    """The topic that a folder or a JSON file names."""
     if spec.endswith(".json"):
         return _from_file(spark, spec, TOPIC_KINDS)
     root, _, name = spec.rstrip("/").rpartition("/")

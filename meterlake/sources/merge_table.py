@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 @dataclass(frozen=True)
 class MergeTable:
+    """The catalog table ``name``, which jobs update by its ``keys``."""
+
     spark: SparkSession
     name: str
     schema: StructType

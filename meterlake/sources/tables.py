@@ -52,6 +52,8 @@ class KeyedTable(Protocol):
 
 
 class Source(ABC):
+    """A place that holds some of the tables of :data:`meterlake.schemas.TABLES`."""
+
     @abstractmethod
     def load(self, table: str) -> DataFrame:
         """The table as it is stored."""
