@@ -109,10 +109,11 @@ def residual_quantiles(series: SeriesSet) -> DataFrame:
 def event_overlap(anomalies: DataFrame, events: DataFrame) -> DataFrame:
     """For each anomaly, how many of the platform's own events its sensor raised during it, and when the first."""
     anomalies = materialize(anomalies.select("sensor_id", "start_ts", "end_ts"), "anomalies")
+    raised = events.groupBy("sensor_id", F.col("timestamp").alias("ds")).count()
     noticed = (
-        join_covering(events.selectExpr("sensor_id", "timestamp AS ds"), anomalies, ["sensor_id"])
+        join_covering(raised, anomalies, ["sensor_id"])
         .groupBy(anomalies.columns)
-        .agg(F.count("*").alias("event_count"), F.min("ds").alias("first_event_ts"))
+        .agg(F.sum("count").alias("event_count"), F.min("ds").alias("first_event_ts"))
     )
     return anomalies.join(noticed, anomalies.columns, "left").withColumn("event_count", or_zero("event_count"))
 
