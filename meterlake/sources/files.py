@@ -31,6 +31,11 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not taken yet; raises FileExistsError otherwise."""
+        if self.has(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(f"{self.location}/{new_name} was written by someone else")
+
     def size_bytes(self) -> int:
         return self._fs.getContentSummary(self._path).getLength()
 
@@ -46,14 +51,13 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all; raises FileExistsError if the name is taken."""
-        draft = self._child(f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._fs.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.location}/{name} was written by someone else")
+        self.rename(draft, name)
 
     def date_in_name_order(self) -> int:
         """Give the files rising modification times, by which a file stream orders them; returns their number."""
