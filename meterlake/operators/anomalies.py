@@ -1,6 +1,7 @@
 """Sustained deviations from the weekly baseline, and the reports that are built on them."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,9 +14,12 @@ from meterlake.operators.estimates import quantile_summary
 from meterlake.operators.intervals import group_overlapping, join_covering
 from meterlake.operators.runs import AnomalyRule, find_runs
 from meterlake.operators.series import SeriesSet, in_training
-from meterlake.operators.skew import Lookup
+from meterlake.operators.skew import Lookup, lower_medians
 from meterlake.sources.workspace import materialize
 
+# A distance must exceed a series' own threshold by this much, so that rounding does not decide ties.
+THRESHOLD_MARGIN = 1e-6
+
 
 def sustained_anomalies(scored: DataFrame, rule: AnomalyRule, tie_break: str | None = None) -> DataFrame:
     """The anomalies among rows with a ``diff``: ``series``, ``start_ts``, ``end_ts``, ``points`` and ``peak``.
@@ -43,6 +47,32 @@ def baseline_anomalies(series: SeriesSet, rule: AnomalyRule = AnomalyRule()) ->
     return series.named(scored_points(series, lambda scored: sustained_anomalies(scored, rule)))
 
 
+def own_threshold_anomalies(
+    series: SeriesSet, factor: float = 5.0, min_duration: timedelta = AnomalyRule.min_duration
+) -> DataFrame:
+    """Anomalies under each series' own ``threshold``: ``factor`` times its exact median distance after training.
+
+    A series that has no distance from its baseline after training has no threshold, and so no anomalies.
+    """
+    later_distance = F.when(~in_training(), F.abs("diff"))
+
+    def detect(scored: DataFrame) -> DataFrame:
+        rows = scored.withColumns({"peak": F.abs("diff"), "threshold": factor * F.col("median")})
+        flagged = F.coalesce(F.col("peak") > F.col("threshold") + THRESHOLD_MARGIN, F.lit(False))
+        runs = find_runs(rows.withColumn("flagged", flagged), ["series"], measures={"peak": F.max, "threshold": F.max})
+        return runs.where(AnomalyRule(min_duration=min_duration).reports()).drop("closed")
+
+    def by_window(scored: DataFrame) -> DataFrame:
+        median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY distance) OVER (PARTITION BY series)")
+        return detect(scored.withColumn("distance", later_distance).withColumn("median", median))
+
+    def by_join(scored: DataFrame) -> DataFrame:
+        scored = materialize(scored.select("series", "slice", "ds", "diff", later_distance.alias("distance")), "scored")
+        return detect(Lookup.of(lower_medians(scored, "series", "distance")).join_to(scored, ["series"]))
+
+    return series.named(scored_points(series, by_window, by_join))
+
+
 def labelled_points(series: SeriesSet, rule: AnomalyRule = AnomalyRule()) -> DataFrame:
     """Every point with its baseline, residual and anomaly mark: the data for a chart of actual against expected."""
     scored = materialize(scored_points(series).select("series", "slice", "ds", "y", "baseline"), "scored")

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.clock import HOURS_PER_WEEK, hour_of_week, weekday_and_hour
+from meterlake.functions.clock import hour_of_week, weekday_and_hour
 from meterlake.operators.series import SeriesSet, Transform, in_training, to_points, training_points
-from meterlake.operators.skew import Lookup
+from meterlake.operators.skew import Lookup, split_hot
 from meterlake.sources.workspace import materialize
 
 SLOT = ["series", "week_hour"]
@@ -31,29 +31,32 @@ def by_weekday_and_hour(slots: DataFrame) -> DataFrame:
     return slots.select("series", *weekday_and_hour(F.col("week_hour")), *rest)
 
 
-def scored_points(series: SeriesSet, then: Transform = lambda points: points) -> DataFrame:
+def scored_points(
+    series: SeriesSet, then: Transform = lambda points: points, then_for_hot: Transform | None = None
+) -> DataFrame:
     """Every point with its ``baseline`` and ``diff``, passed on to a transformation that treats each series alone.
 
-    A window per hour of the week yields the baselines in the same pass, and divides a series by 168. If that
-    leaves too much of some series to one task, the hot series' baselines are aggregated first and joined back.
+    For ordinary series, a window per hour of the week yields the baselines in the same pass. Those of hot series are
+    aggregated first and joined back, as a burst may put all their points in one hour.
     """
 
     def slotted(readings: DataFrame) -> DataFrame:
         return to_points(readings).withColumn("week_hour", hour_of_week("ds"))
 
-    def finish(points: DataFrame) -> DataFrame:
-        return then(points.withColumn("diff", F.col("y") - F.col("baseline")))
+    def with_diff(points: DataFrame) -> DataFrame:
+        return points.withColumn("diff", F.col("y") - F.col("baseline"))
 
     def by_window(readings: DataFrame) -> DataFrame:
         # Leading with a hash of the slot lets the sort settle almost every comparison on its eight-byte prefix.
         slot = Window.partitionBy(F.xxhash64(*SLOT), *SLOT)
-        return finish(slotted(readings).withColumn("baseline", F.avg(F.when(in_training(), F.col("y"))).over(slot)))
+        baseline = F.avg(F.when(in_training(), F.col("y"))).over(slot)
+        return then(with_diff(slotted(readings).withColumn("baseline", baseline)))
 
     def by_join(readings: DataFrame) -> DataFrame:
         baselines = Lookup.of(_profiles(readings).select(*SLOT, "baseline"))
-        return finish(baselines.join_to(slotted(readings), SLOT, "left"))
+        return (then_for_hot or then)(with_diff(baselines.join_to(slotted(readings), SLOT, "left")))
 
-    return series.apply(by_window, for_hot=by_join if series.largest > HOURS_PER_WEEK * series.hot_rows else None)
+    return series.apply(by_window, for_hot=by_join)
 
 
 def _limited(value: Column, level: Column, reach: float) -> Column:
@@ -99,13 +102,10 @@ def robust_baselines(series: SeriesSet, reach: float = 3.0, steps: int = 20) ->
         return _slotted_training(readings).groupBy(*SLOT, "y").agg(F.count("*").alias("n"))
 
     def settle_hot(readings: DataFrame) -> DataFrame:
-        tallies = materialize(tally(readings), "slot-values")
-        crowded = Lookup.of(tallies.groupBy(SLOT).count().where(F.col("count") > series.hot_rows))
-        if crowded.table.isEmpty():
-            return _settle_within_rows(tallies, reach, steps)
-        marked = crowded.join_to(tallies, SLOT, "left")
-        small = _settle_within_rows(marked.where("count IS NULL"), reach, steps)
-        large = materialize(marked.where("count IS NOT NULL").drop("count"), "crowded-slots")
-        return small.unionByName(_settle_by_joins(large, reach, steps))
+        small, crowded = split_hot(materialize(tally(readings), "slot-values"), SLOT)
+        levels = _settle_within_rows(small, reach, steps)
+        if crowded is None:
+            return levels
+        return levels.unionByName(_settle_by_joins(materialize(crowded, "crowded-slots"), reach, steps))
 
     return series.apply(lambda readings: _settle_within_rows(tally(readings), reach, steps), for_hot=settle_hot)

@@ -19,6 +19,7 @@ from meterlake.functions.clock import (
 from meterlake.functions.values import finite
 from meterlake.operators.catalog import Catalog, with_owners
 from meterlake.operators.counts import MEASUREMENT_ADDRESS, addressed_as
+from meterlake.sources.workspace import materialize
 
 
 def control_totals(facts: DataFrame) -> DataFrame:
@@ -89,12 +90,14 @@ def silences(measurements: DataFrame, at_least: timedelta = DAY, sender: str = "
     """The stretches of ``at_least`` in which a ``sender`` sent nothing, also those that last to the table's end.
 
     No silence fits inside a time slice of that length, so only each slice's first and last time are sorted.
+    The slices are stored, as the table's end is taken from them too.
     """
     slices = measurements.groupBy(sender, slice_number("timestamp", at_least)).agg(
         F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("start_ts")
     )
+    slices = materialize(slices, "slices")
     resumed = F.lead("first_ts").over(Window.partitionBy(sender).orderBy("first_ts"))
-    table_end = measurements.select(F.max("timestamp")).scalar()
+    table_end = slices.select(F.max("start_ts")).scalar()
     length = elapsed("start_ts", "end_ts")
     return (
         slices.withColumn("resumed", resumed)

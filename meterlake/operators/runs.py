@@ -49,6 +49,7 @@ def run_pieces(
     """Reduce each ``slice`` to its pieces. The rows need ``ds``, ``flagged`` and a ``slice`` that rises with time.
 
     ``calm_rows`` counts the calm rows of the slice before the piece; ``at_end`` marks the slice's last piece.
+    ``first_ts`` is the time of a piece's first row, which for an empty piece is its calm row.
     """
     flagged = F.col("flagged")
     in_order = Window.partitionBy(*keys, "slice").orderBy(*order)
@@ -62,6 +63,7 @@ def run_pieces(
         .groupBy(*keys, "slice", "calm_rows")
         .agg(
             F.bool_or("at_end").alias("at_end"),
+            F.min("ds").alias("first_ts"),
             F.expr("min(ds) FILTER (WHERE flagged) AS start_ts"),
             F.expr("max(ds) FILTER (WHERE flagged) AS end_ts"),
             F.count_if(flagged).alias("points"),

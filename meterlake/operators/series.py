@@ -6,13 +6,15 @@ greatest finite ``y`` read at that time.
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import DAY, HOUR, elapsed, micros, slice_number, utc_wall_clock
 from meterlake.functions.values import finite
-from meterlake.operators.skew import MAX_HOT_KEYS, OVERSPLIT, Lookup, hot_key_rows
+from meterlake.operators.skew import MAX_HOT_KEYS, Lookup, hot_key_rows, in_slices
+from meterlake.sources.workspace import materialize
 
 TRAINING_SPAN = 28 * DAY
 CARRIED = ("first_ds", "slice")
@@ -39,15 +41,17 @@ def in_training(span: timedelta = TRAINING_SPAN) -> Column:
 
 
 def _take_census(readings: DataFrame, key: str, hot_rows: int) -> tuple[Lookup, dict[str, int]]:
-    """One row per series, in which only hot ones have a ``slice_width``; and totals over all series."""
-    even_width = (elapsed("first_ds", "last_ds") / F.col("count") * hot_rows / OVERSPLIT).cast("long") + 1
-    slice_width = F.when(F.col("count") > hot_rows, F.least(even_width, F.lit(micros(DAY))))
-    totals = {"readings": F.sum("count"), "largest": F.max("count"), "hot": F.count("slice_width")}
+    """One row per series, which tells whether it is ``hot``; and totals over all series."""
+    totals = {
+        "readings": F.sum("count"),
+        "hot_readings": F.sum(F.when(F.col("hot"), F.col("count"))),
+        "hot_series": F.count_if("hot"),
+    }
     observed = Observation()
     census = Lookup.of(
         readings.groupBy(key)
         .agg(F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds"), F.count("*").alias("count"))
-        .withColumns({"series": F.monotonically_increasing_id(), "slice_width": slice_width})
+        .withColumns({"series": F.monotonically_increasing_id(), "hot": F.col("count") > hot_rows})
         .observe(observed, *[total.alias(name) for name, total in totals.items()])
     )
     return census, {name: observed.get.get(name) or 0 for name in totals}
@@ -57,38 +61,57 @@ class SeriesSet:
     """Readings with a census of their series, which decides how they are spread over tasks.
 
     Ordinary series are shuffled once, each into one task. Hot ones, which have more than ``meterlake.hotKeyRows``
-    readings, stay where they lie. In place of its non-null key, each reading carries:
+    readings, are merged into points and sorted over all tasks. In place of its non-null key, each reading carries:
 
     - ``series``: a stand-in for the key, which :meth:`named` turns back. It is a number, which is cheap to sort,
       or else the key itself, where that saves a shuffle;
     - ``first_ds``, and on request ``last_ds``: the series' earliest and latest time;
     - ``slice``: which stretch of the series it is sorted with. An ordinary series is one slice. A hot one is cut
-      into slices of equal length, a day at most.
+      into slices of equally many points.
+
+    A job that needs only the first ``span`` of each series can say so, and later readings may then be left out.
     """
 
-    def __init__(self, readings: DataFrame, key: str = "sensor_id"):
-        spark = readings.sparkSession
-        self.key, self.hot_rows = key, hot_key_rows(spark)
+    def __init__(self, readings: DataFrame, key: str = "sensor_id", span: timedelta | None = None):
+        self.key, self.hot_rows = key, hot_key_rows(readings.sparkSession)
         self._columns = ["series", *[name for name in readings.columns if name != key]]
-        self._census, totals = _take_census(readings, key, self.hot_rows)
-        self.largest = totals["largest"]
-
-        tasks = max(spark.sparkContext.defaultParallelism, min(totals["readings"] // TASK_ROWS, MAX_TASKS))
-        is_hot = F.isnotnull("slice_width")
-        self._is_numbered = self._census.is_small or totals["hot"] > MAX_HOT_KEYS
+        self._census, self._totals = _take_census(readings, key, self.hot_rows)
+        self._is_numbered = self._census.is_small or self._totals["hot_series"] > MAX_HOT_KEYS
         if self._is_numbered:
-            census = self._census.table
-            numbered = self._census.join_to(readings, [key], sizes=census.select(key, "count"))
-            self._hot = numbered.where(is_hot)
-            self._ordinary = numbered.where(~is_hot).repartition(tasks, "series")
+            self._by_series = self._census.table
+            placed = self._census.join_to(readings, [key], sizes=self._by_series.select(key, "count"))
         else:
             # Only the census of the hot series, MAX_HOT_KEYS rows at most, is broadcast. The rest follows the shuffle.
-            census, keyed = self.unnamed(self._census.table.drop("series")), readings.withColumnRenamed(key, "series")
-            few_hot = F.broadcast(census.where(is_hot))
-            self._hot = keyed.join(few_hot, "series")
-            ordinary = keyed.join(few_hot, "series", "left_anti")
-            self._ordinary = ordinary.repartition(tasks, "series").join(census, "series")
-        self._sizes = census.select("series", "count")
+            self._by_series = self.unnamed(self._census.table.drop("series"))
+            few_hot = F.broadcast(self._by_series.where("hot"))
+            placed = readings.withColumnRenamed(key, "series").join(few_hot, "series", "left").fillna({"hot": False})
+        if span is not None:
+            placed = placed.where(F.isnull("first_ds") | in_training(span))
+        self._placed, self._is_stored = placed.select(*self._columns, "first_ds", "last_ds", "hot"), False
+        self._sizes = self._by_series.select("series", "count")
+        if self._totals["hot_series"]:
+            self.store()
+
+    def store(self) -> None:
+        """Keep the narrow readings in scratch space, so that several passes do not each go back to their source."""
+        if not self._is_stored:
+            self._placed, self._is_stored = materialize(self._placed, "readings", folder_per="hot"), True
+
+    def _tasks(self, readings: int) -> int:
+        return max(self._placed.sparkSession.sparkContext.defaultParallelism, min(readings // TASK_ROWS, MAX_TASKS))
+
+    def _ordinary(self) -> DataFrame:
+        tasks = self._tasks(self._totals["readings"] - self._totals["hot_readings"])
+        readings = self._placed.where("NOT hot")
+        if self._is_numbered:
+            return readings.repartition(tasks, "series")
+        return readings.select(self._columns).repartition(tasks, "series").join(self._by_series, "series")
+
+    @cached_property
+    def _hot(self) -> DataFrame:
+        order = ["series", "ds", *[name for name in self._columns if name not in ("series", "ds", "y")]]
+        points = to_points(self._placed.where("hot").drop("hot"))
+        return in_slices(points, order, self._tasks(self._totals["hot_readings"]))
 
     def apply(
         self, transform: Transform, carried: Sequence[str] = CARRIED, for_hot: Transform | None = None
@@ -99,18 +122,16 @@ class SeriesSet:
         own shuffles, or those of ``for_hot``, whose finer keys spread them over the cluster.
         """
         columns = [*self._columns, *carried]
-        ordinary = transform(self._ordinary.withColumn("slice", F.lit(0).cast("long")).select(columns))
-        if self.largest <= self.hot_rows:
+        ordinary = transform(self._ordinary().withColumn("slice", F.lit(0).cast("long")).select(columns))
+        if not self._totals["hot_series"]:
             return ordinary
-        hot = self._hot.withColumn("slice", F.expr("(unix_micros(ds) - unix_micros(first_ds)) div slice_width"))
-        return ordinary.unionByName((for_hot or transform)(hot.select(columns)))
+        return ordinary.unionByName((for_hot or transform)(self._hot.select(columns)))
 
     def joined(self, transform: Transform, figures: Lookup, on: Sequence[str] = (), how: str = "inner") -> DataFrame:
         """Apply a transformation, and join its rows to ``figures``: one row per ``series`` and value of ``on``."""
         keys = ["series", *on]
-        table = F.broadcast(figures.table) if figures.is_small else figures.table
         return self.apply(
-            lambda readings: transform(readings).join(table, keys, how),
+            lambda readings: transform(readings).join(figures.hinted, keys, how),
             for_hot=lambda readings: figures.join_to(transform(readings), keys, how, sizes=self._sizes),
         )
 

@@ -79,6 +79,11 @@ class Lookup:
     def select(self, *columns: str) -> Lookup:
         return Lookup(self.table.select(*columns), self.is_small)
 
+    @property
+    def hinted(self) -> DataFrame:
+        """The table for a join that has no hot keys: marked for broadcast if it is small."""
+        return F.broadcast(self.table) if self.is_small else self.table
+
     def join_to(
         self,
         rows: DataFrame,
@@ -132,6 +137,39 @@ def salted_join(
     return _join(dealt.drop("_lanes"), repeated.drop("_lanes"), [*keys, "_lane"], how, condition).drop("_lane")
 
 
+def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of the keys with more than ``meterlake.hotKeyRows`` rows, if any."""
+    hot = Lookup.of(rows.groupBy(*keys).count().where(F.col("count") > hot_key_rows(rows.sparkSession)))
+    if hot.table.isEmpty():
+        return rows, None
+    marked = hot.join_to(rows, keys, "left", sizes=hot.table)
+    return marked.where("count IS NULL").drop("count"), marked.where("count IS NOT NULL").drop("count")
+
+
+def in_slices(rows: DataFrame, order: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Store the rows with a ``slice`` that rises with ``order``, and holds a share of ``meterlake.hotKeyRows`` at most.
+
+    The rows are sorted over all tasks and cut by count, so slices stay small however the values cluster. No two rows
+    may be equal in ``order``.
+    """
+    slice_rows = max(hot_key_rows(rows.sparkSession) // OVERSPLIT, 1)
+    ranges = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+    number = F.expr(f"monotonically_increasing_id() div {slice_rows}")
+    return materialize(ranges.sortWithinPartitions(*order).withColumn("slice", number), "sliced")
+
+
+def lower_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Each key's exact ``median``, the non-null value of rank ceil(n / 2), without sorting a key in one task."""
+    tallies = in_slices(rows.where(F.isnotnull(value)).groupBy(key, value).count(), [key, value])
+    of_key = Window.partitionBy(key)
+    before = F.sum("held").over(of_key.orderBy("slice")) - F.col("held")
+    rank_in_slice = F.ceil(F.sum("held").over(of_key) / 2) - before
+    slices = tallies.groupBy(key, "slice").agg(F.sum("count").alias("held")).withColumn("rank", rank_in_slice)
+    middle = tallies.join(slices.where("rank BETWEEN 1 AND held"), [key, "slice"])
+    reached = middle.withColumn("reached", F.sum("count").over(of_key.orderBy(value))).where("reached >= rank")
+    return reached.groupBy(key).agg(F.min(value).alias("median"))
+
+
 def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the greatest by ``order``, null being least. Each task reduces its rows before the shuffle."""
     rest = [name for name in rows.columns if name not in (*keys, *order)]

@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.clock import DAY, HOUR, elapsed, floor_div, micros
 from meterlake.functions.values import finite, or_zero
-from meterlake.operators import forecast
+from meterlake.operators import drill, forecast
 from meterlake.operators.anomalies import label_rows, sustained_anomalies
 from meterlake.operators.regression import ModelSettings
 from meterlake.operators.runs import AnomalyRule
-from meterlake.operators.series import TRAINING_SPAN, SeriesSet, in_training, to_points
+from meterlake.operators.series import TRAINING_SPAN, SeriesSet, Transform, in_training, to_points
 from meterlake.operators.skew import Lookup
+from meterlake.operators.training import fit_models, fit_without_anomalies
 from meterlake.sources.workspace import materialize
 
+# From a series' first reading to the latest end of its forecast, with the default settings.
+FORECAST_SPAN = TRAINING_SPAN + forecast.HORIZON_HOURS * HOUR
+
 
 class Detection(NamedTuple):
     """``rows`` are the points or readings with their forecasts and anomaly marks; ``anomalies`` the intervals."""
@@ -45,16 +49,9 @@ class Forecaster:
         """One model per series that has values at two training times."""
         return self.series.named(self._fit())
 
-    def models_with_error(self) -> DataFrame:
-        """The models with their ``train_rmse``, measured on every training point."""
-        models = Lookup.of(self._fit())
-        scored = forecast.predict(self.series.joined(self._training, models), self.settings)
-        errors = scored.groupBy("series").agg(F.sqrt(F.avg((F.col("y") - F.col("yhat")) ** 2)).alias("train_rmse"))
-        return self.series.named(models.table.join(errors, "series"))
-
     def models_without_anomalies(self, rule: AnomalyRule = AnomalyRule()) -> DataFrame:
         """Models refitted without the anomalies of their training weeks."""
-        return self.series.named(self._fit(partial(forecast.fit_without_anomalies, rule=rule)))
+        return self.series.named(self._fit(partial(fit_without_anomalies, rule=rule)))
 
     def forecast_from(self, models: DataFrame) -> DataFrame:
         """Forecasts from stored models, at the training times and at each hourly step after them (``is_future``)."""
@@ -71,9 +68,9 @@ class Forecaster:
     def detect(self, rule: AnomalyRule = AnomalyRule()) -> Detection:
         """Score the training times and the hourly steps after them. Other rows get no forecast, and so end runs."""
         scorable = (F.col("ds") <= F.col("train_end")) | forecast.on_future_grid(self.horizon_hours)
-        with_models = self.series.joined(self._points, Lookup.of(self._fit()), how="left")
+        with_models = self._with_models(self._points, "train_end", how="left")
         predicted = forecast.predict(with_models, self.settings, scorable)
-        scored = materialize(predicted.drop("first_ds", "n_train", "train_end", "train_mean"), "scored")
+        scored = materialize(predicted.drop("first_ds", "train_end"), "scored")
         scored = scored.withColumn("diff", F.col("y") - F.col("yhat"))
         anomalies = materialize(sustained_anomalies(scored, rule, self.tie_break), "anomalies")
         return Detection(
@@ -83,10 +80,8 @@ class Forecaster:
 
     def backtest(self) -> DataFrame:
         """Each model's mean absolute error on the hourly steps after training, beside that of the training mean."""
-        near = elapsed("first_ds", "ds") <= micros(self.training_span + self.horizon_hours * HOUR)
-        held_out = near & ~self._in_training() & F.isnotnull("y")
-        later = self.series.joined(lambda readings: self._points(readings.where(held_out)), Lookup.of(self._fit()))
-        tested = later.where(forecast.on_future_grid(self.horizon_hours))
+        later = self._with_models(self._held_out, "train_end", "train_mean")
+        tested = later.where(forecast.on_future_grid(self.horizon_hours) & F.isnotnull("y"))
         errors = forecast.predict(tested, self.settings).groupBy("series").agg(
             F.count("*").alias("n_test"),
             F.avg(F.abs(F.col("y") - F.col("yhat"))).alias("model_mae"),
@@ -94,6 +89,13 @@ class Forecaster:
         )
         return self.series.named(errors)
 
+    def drill(self, rule: AnomalyRule = AnomalyRule(), faults: drill.Faults = drill.FAULTS) -> DataFrame:
+        """Plant each fault in each forecast day of each series, and tell at which hour the rule raises an alert."""
+        within_horizon = elapsed("train_end", "ds") <= self.horizon_hours * micros(HOUR)
+        later = self._with_models(self._held_out, "train_end").where(within_horizon)
+        tested = forecast.on_future_grid(self.horizon_hours) & F.isnotnull("y")
+        return self.series.named(drill.trials(forecast.predict(later, self.settings, tested), rule, faults))
+
     def coverage(self) -> DataFrame:
         """Per series, how many points train the model, and how many later ones are on, off or beyond its grid."""
         training, on_grid = self._in_training(), forecast.on_future_grid(self.horizon_hours)
@@ -129,16 +131,17 @@ class Forecaster:
         last_cutoff_before = floor_div(age - span - 1, step)
         cutoff = F.timestamp_micros(F.unix_micros("first_ds") + span + F.col("window") * step)
 
-        def refit(readings: DataFrame) -> DataFrame:
+        def refit(readings: DataFrame, hot: bool = False) -> DataFrame:
             first, last = F.greatest(last_cutoff_before + 1, F.lit(0)), floor_div(age, step)
             windows = F.when(first <= last, F.sequence(first, last))
             training = self._points(readings.where("y IS NOT NULL")).withColumn("window", F.explode(windows))
-            return forecast.fit_models(training.where(cutoff < F.col("last_ds")), ["series", "window"], self.settings)
+            return fit_models(training.where(cutoff < F.col("last_ds")), ["series", "window"], self.settings, hot)
 
         def later(readings: DataFrame) -> DataFrame:
             return self._points(readings.where(~self._in_training())).withColumn("window", last_cutoff_before)
 
-        models = Lookup.of(self.series.apply(refit, carried=["first_ds", "last_ds"]))
+        self.series.store()
+        models = Lookup.of(self.series.apply(refit, ["first_ds", "last_ds", "slice"], partial(refit, hot=True)))
         rows = self.series.joined(later, models, ["window"], "left")
         return self.series.named(
             forecast.predict(rows, self.settings).select(
@@ -153,8 +156,20 @@ class Forecaster:
         return readings if self.tie_break else to_points(readings)
 
     def _training(self, readings: DataFrame) -> DataFrame:
-        return self._points(readings.where(self._in_training()).select("series", "ds", finite("y").alias("y")))
+        return self._points(readings.where(self._in_training()).select("series", "slice", "ds", finite("y").alias("y")))
+
+    def _held_out(self, readings: DataFrame) -> DataFrame:
+        near = in_training(self.training_span + self.horizon_hours * HOUR)
+        return self._points(readings.where(near & ~self._in_training()))
+
+    def _fit(self, fit: Callable[..., DataFrame] = fit_models) -> DataFrame:
+        def train(readings: DataFrame, hot: bool = False) -> DataFrame:
+            return fit(self._training(readings), settings=self.settings, hot=hot)
+
+        return self.series.apply(train, for_hot=partial(train, hot=True)).where("knots IS NOT NULL")
 
-    def _fit(self, fit: Callable[..., DataFrame] = forecast.fit_models) -> DataFrame:
-        models = self.series.apply(lambda readings: fit(self._training(readings), settings=self.settings), ["first_ds"])
-        return models.where("knots IS NOT NULL")
+    def _with_models(self, rows: Transform, *figures: str, how: str = "inner") -> DataFrame:
+        """Fit the models, and join their coefficients and other ``figures`` to a second pass over the readings."""
+        self.series.store()
+        models = Lookup.of(self._fit().select("series", *figures, *forecast.COEFFICIENTS))
+        return self.series.joined(rows, models, how=how)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators import anomalies
 from meterlake.operators.baseline import by_weekday_and_hour, robust_baselines, weekly_baselines
+from meterlake.operators.series import TRAINING_SPAN
 from meterlake.queries.dataset import Dataset
 
 SWEEP_THRESHOLDS = (3, 5, 10, 20)
@@ -12,13 +13,13 @@ SWEEP_HOURS = (4, 24)
 
 def weekly_baseline_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's usual level and range for every hour of the week, from its first 28 days."""
-    series = Dataset(spark, data_dir).series()
+    series = Dataset(spark, data_dir).series(TRAINING_SPAN)
     return series.named(by_weekday_and_hour(weekly_baselines(series)))
 
 
 def robust_weekly_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly baselines refined step by step, so that leaks and absences during training do not pass for normal."""
-    series = Dataset(spark, data_dir).series()
+    series = Dataset(spark, data_dir).series(TRAINING_SPAN)
     return series.named(by_weekday_and_hour(robust_baselines(series)))
 
 
@@ -27,6 +28,11 @@ def anomaly_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.baseline_anomalies(Dataset(spark, data_dir).series())
 
 
+def anomaly_intervals_own_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every anomaly under its sensor's own threshold: five times its median distance from the baseline."""
+    return anomalies.own_threshold_anomalies(Dataset(spark, data_dir).series())
+
+
 def anomaly_ongoing_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensors that are still far from their baseline at their last reading."""
     return anomalies.ongoing_runs(Dataset(spark, data_dir).series())

@@ -21,6 +21,21 @@ SELECT sensor_id, weekday, hour, len(ys) AS points, plain_mean, level AS baselin
 
 ANOMALY_INTERVALS = f"WITH {ANOMALIES} SELECT sensor_id, start_ts, end_ts, points, peak FROM anomalies"
 
+ANOMALY_INTERVALS_OWN_THRESHOLD = f"""
+WITH {SCORED_POINTS},
+thresholds AS (
+    SELECT sensor_id, 5 * list_sort(list(abs(diff)))[(count(*) + 1) // 2] AS threshold
+    FROM scored WHERE NOT training AND diff IS NOT NULL GROUP BY sensor_id
+),
+numbered AS (
+    SELECT *, count(*) FILTER ((abs(diff) > threshold + 0.000001) IS NOT TRUE) OVER in_order AS run,
+           lead(ds) OVER in_order IS NOT NULL AS followed
+    FROM scored JOIN thresholds USING (sensor_id) WINDOW in_order AS (PARTITION BY sensor_id ORDER BY ds)
+)
+SELECT sensor_id, min(ds) AS start_ts, max(ds) AS end_ts, count(*) AS points, max(abs(diff)) AS peak, threshold
+FROM numbered WHERE abs(diff) > threshold + 0.000001 GROUP BY sensor_id, threshold, run
+HAVING bool_and(followed) AND epoch_us(max(ds)) - epoch_us(min(ds)) >= 4 * 3600000000"""
+
 ANOMALY_ONGOING_RUNS = f"""
 WITH {ANOMALIES}
 SELECT sensor_id, start_ts, end_ts AS last_ts, points, span >= 4 * 3600000000 AS sustained, last_diff

@@ -1,6 +1,6 @@
 """The data folder that the ready-made queries read, and the settings they run with."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,13 +42,14 @@ class Dataset:
         """The change messages, ready for parsing."""
         return self.read_spread("change_messages")
 
-    def series(self) -> SeriesSet:
-        """The measurements as one series per sensor."""
-        return SeriesSet(to_readings(self.read("measurements")))
+    def series(self, span: timedelta | None = None) -> SeriesSet:
+        """The measurements as one series per sensor, for a job that needs all of each or only its first ``span``."""
+        return SeriesSet(to_readings(self.read("measurements")), span=span)
 
     def buckets(self, table: str) -> int:
-        """Hash buckets for a lake table that is about as large as ``table``."""
-        return buckets_for(self._size(table))
+        """Hash buckets for a lake table that is about as large as ``table``; one if the folder lacks that."""
+        is_stored = Folder(self.spark, self.source.root).has(f"{table}.{self.source.format}")
+        return buckets_for(self._size(table) if is_stored else 0)
 
     def output(self, name: str) -> str:
         return f"{self._scratch}/{name}"

@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="meterlake-"))
     return context.getCheckpointDir()
@@ -46,11 +46,11 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, folder_per: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which cuts their lineage and tells Spark their true size."""
     spark = rows.sparkSession
     location = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(location)
+    rows.write.parquet(location, partitionBy=folder_per)
     return spark.read.schema(rows.schema).parquet(location)
 
 

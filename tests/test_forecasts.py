@@ -8,14 +8,16 @@ import numpy as np
 import pytest
 
 from meterlake import schemas
+from meterlake.operators import drill
 from meterlake.operators.forecast import trend_changepoints
 from meterlake.operators.series import SeriesSet, to_readings
+from meterlake.operators.skew import HOT_KEY_SETTING
 from meterlake.plans.forecasting import Forecaster
 from meterlake.queries import forecasts, forecasts_sql
 from tests import brute_force
 from tests.brute_force import HOUR, TRAINING, by_sensor, covers_500_hours, evaluate, records, rmse, straight_fit, valued
 from tests.comparison import open_tables
-from tests.helpers import frame, hour, hours_of, measurement, rows_of
+from tests.helpers import frame, hour, hours_of, measurement, rows_of, session_settings
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -175,12 +177,75 @@ def test_a_planted_leak_is_found_and_a_brief_one_is_not(spark):
     assert points.where("yhat IS NULL").count() == 71
 
 
-def test_a_dense_series_is_fitted_as_well_from_its_minute_means(spark):
+def test_a_dense_series_is_fitted_on_all_its_points(spark):
     hours = np.sort(np.random.default_rng(5).uniform(0, 672, 120_000))
-    ((count, error),) = rows_of(
-        forecaster_of(spark, dense=[(h, habit(h)) for h in hours]).models_with_error(), "n_train", "train_rmse"
-    )
-    assert count == len(hours) and error < 1e-4
+    models = forecaster_of(spark, dense=[(h, habit(h)) for h in hours]).models()
+    ((count, error, converged),) = rows_of(models, "n_train", "train_rmse", "converged")
+    assert count == len(hours) and error < 1e-4 and converged
+
+
+@pytest.mark.parametrize("fit", [Forecaster.models, Forecaster.models_without_anomalies])
+def test_a_series_gets_the_same_model_whether_one_task_fits_it_or_many(spark, monkeypatch, fit):
+    noise = np.random.default_rng(6).normal(0, 0.4, 673)
+    home = [(h, habit(h) + noise[h] + 0.02 * max(h - 400, 0) + 12 * (100 <= h < 110)) for h in range(673)]
+    gappy = [(h, y if h % 50 < 40 else None) for h, y in home]
+    series = {"home": home, "gappy": gappy, "blank": [(h, None if h else 1) for h in range(50)]}
+    series["wild"] = [(h, {0: 0, 168: 99, 336: 0}.get(h)) for h in (0, 168, 336, *range(400, 450))]
+    whole = by_sensor(records(fit(forecaster_of(spark, **series)).toArrow()))
+    monkeypatch.setattr("meterlake.operators.training.FAN_IN", 20)
+    with session_settings(spark, {HOT_KEY_SETTING: "40"}):
+        sliced = by_sensor(records(fit(forecaster_of(spark, **series)).toArrow()))
+    assert whole.keys() == sliced.keys() == {"home", "gappy", "wild"} and len(whole["home"][0]["knots"]) > 2
+    for name, (model,) in whole.items():
+        assert sliced[name] == [{key: pytest.approx(value, abs=1e-6) for key, value in model.items()}]
+
+
+def test_opposite_deviations_within_a_minute_are_dropped_too(spark):
+    def swing(step: int) -> float:
+        return (10 if step % 2 else -6) * (36_000 <= step <= 37_200)
+
+    points = [(step / 120, habit(step / 120) + swing(step)) for step in range(672 * 120)]
+    refitted = forecaster_of(spark, half_minutely=points).models_without_anomalies()
+    assert rows_of(refitted, "n_dropped", "settled") == [(1201, True)]
+
+
+def test_the_drill_finds_planted_faults_unless_other_points_interrupt_them(spark):
+    later = [(672 + h, 10.1) for h in (*range(1, 49), 50, 60, 336, 337) if h != 27] + [(699, None), (703.5, 99)]
+    trials = forecaster_of(spark, flat=[(h, 10) for h in range(673)] + later, untrained=[(0, 1), (700, 1)]).drill()
+    alert_hours = {1: (24, 5, 16), 2: (23, 12, 16), 3: (2, 12, None), 14: (1, None, None)}
+    assert rows_of(trials) == [
+        ("flat", day, kind, points, at)
+        for day, (points, sudden, slow) in alert_hours.items()
+        for kind, at in {"absence": sudden, "drift": slow, "leak": sudden, "none": None}.items()
+    ]
+    assert rows_of(drill.summary(trials))[1:] == [("drift", 4, 2, 16), ("leak", 4, 3, 29 / 3), ("none", 4, 0, None)]
+
+
+def test_the_drill_agrees_with_one_on_straight_trend_fits(spark, medium_data):
+    rows = records(forecasts.forecast_detection_drill(spark, medium_data).where("kind = 'drift'").toArrow())
+    found, agreeing = {(row["sensor_id"], row["day"]): row for row in rows}, []
+    for name, series in trainable(medium_data).items():
+        (times, values), steps = training(series), future_steps(series)
+        for day in range(1, 15):
+            hours = steps[24 * (day - 1) : 24 * day]
+            points = [(ds, y) for ds, y in series if hours[0] <= ds <= hours[-1]]
+            tested = {ds: y + 0.25 * (hours.index(ds) + 1) for ds, y in points if ds in hours and y is not None}
+            row = found.pop((name, day), {"points": 0})
+            assert row["points"] == len(tested)
+            if tested and covers_500_hours(times):
+                at = np.array([ds for ds, _ in points])
+                diffs = np.array([tested.get(ds, math.nan) for ds in at]) - straight_fit(times, values)(at)
+                due = [ds for a, b in brute_force.runs(diffs) for ds in at[a : b + 1] if ds >= at[a] + 4 * HOUR]
+                agreeing.append(abs((hours.index(int(due[0])) + 1 if due else 99) - (row["alert_hour"] or 99)) <= 3)
+    assert not found and np.mean(agreeing) > 0.9
+
+
+def test_hourly_means_are_exported_read_by_header_and_scored(spark, data_dir):
+    found = records(forecasts.forecast_anomalies_from_hourly_export(spark, data_dir).toArrow())
+    with open_tables(data_dir) as db:
+        means = records(db.sql(forecasts_sql.SERIES_CSV_EXPORT).to_arrow_table())
+    assert sorted(tuple(row.values())[:3] for row in found) == sorted(tuple(row.values()) for row in means)
+    check_detection(by_sensor(found, "ds"), lambda diff, start, end: {"in_anomaly": start is not None})
 
 
 def test_a_slow_change_of_habit_shows_as_a_changepoint(spark):
