@@ -17,29 +17,33 @@ from meterlake.operators.registry import KPI_KEY, VALUE_KEY, KpiSettings
 from meterlake.operators.runs import AnomalyRule
 from meterlake.periods import Period
 from meterlake.plans import lake_load
+from meterlake.plans.daily_report import store_daily_report
 from meterlake.plans.event_totals import append_event_totals
 from meterlake.plans.kpi_backfill import KpiBackfill, registry_table, values_table
 from meterlake.plans.mirror import CatalogMirror, Mirror
-from meterlake.plans.series_exports import detect_export_anomalies
+from meterlake.plans.series_exports import detect_csv_anomalies, detect_export_anomalies
 from meterlake.queries import all_queries
 from meterlake.session import build_session
 from meterlake.sources.config import open_source, open_topic
 from meterlake.sources.jdbc import JdbcSource, JdbcTable
+from meterlake.sources.parquet import save_table
 from meterlake.sources.series_csv import read_export_files
 from meterlake.sources.tables import ConnectorSource, ConnectorTable, KeyedTable
 from meterlake.streaming.alerts import live_forecast_alerts
 from meterlake.streaming.change_rates import live_change_rates
-from meterlake.streaming.job import StreamJob
+from meterlake.streaming.job import LiveTable, StreamJob
 from meterlake.streaming.readings import live_last_values, live_measurements
-from meterlake.streaming.topics import mirror_changes
+from meterlake.streaming.topics import mirror_changes, quarantine_messages
 from meterlake.streaming.totals import live_event_totals, live_kpi_counts
 
 SHOWN_ROWS = 100
 FACT_TABLES = ("measurements", "sensor_events")
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=False)
+def _report(rows: DataFrame, output: str | None, *order: str) -> None:
+    """Store all rows if there is an ``output``, and print the first ones."""
+    rows = save_table(rows, output) if output else rows
+    (rows.orderBy(*order) if order else rows).show(SHOWN_ROWS, truncate=False)
 
 
 def _catalog(spark: SparkSession, args: Namespace) -> catalog.Catalog:
@@ -63,12 +67,6 @@ def _rule(args: Namespace) -> AnomalyRule:
     return AnomalyRule(args.threshold, args.min_hours * HOUR, getattr(args, "include_open", False))
 
 
-def _fact_stream(spark: SparkSession, args: Namespace, schema: StructType = schemas.MEASUREMENT) -> DataFrame:
-    """Facts as ``publish`` encodes them. Another message gives a row of nulls, which tables of readings refuse."""
-    messages = open_topic(spark, args.topic).subscribe().where("value IS NOT NULL")
-    return from_messages(messages, schema).drop("message_key")
-
-
 def _follow(job: StreamJob, args: Namespace) -> None:
     if args.every:
         job.start(args.every).awaitTermination()
@@ -76,9 +74,21 @@ def _follow(job: StreamJob, args: Namespace) -> None:
         job.catch_up()
 
 
+def _follow_facts(spark: SparkSession, args: Namespace, table: str, keep: Callable[[DataFrame], LiveTable]) -> None:
+    """Run a job on facts as ``publish`` encodes them. Other messages go to ``<output>/quarantine``."""
+    messages, schema = open_topic(spark, args.topic).subscribe(), schemas.TABLES[table]
+    writer = quarantine_messages(messages, schema, f"{args.output}/quarantine", f"{args.output}/quarantine-checkpoint")
+    quarantine = writer.trigger(**({"processingTime": args.every} if args.every else {"availableNow": True})).start()
+    try:
+        _follow(keep(from_messages(messages, schema).drop("message_key")).job, args)
+        quarantine.awaitTermination()
+    finally:
+        quarantine.stop()
+
+
 def list_tenants(spark: SparkSession, args: Namespace) -> None:
     """List the tenants by name, with their number."""
-    _show(catalog.list_tenants(_catalog(spark, args)).orderBy("name"))
+    _report(catalog.list_tenants(_catalog(spark, args)), args.output, "name")
 
 
 def backfill_kpis(spark: SparkSession, args: Namespace) -> None:
@@ -90,7 +100,7 @@ def backfill_kpis(spark: SparkSession, args: Namespace) -> None:
         _target(spark, args.values, "kpi_values", VALUE_KEY, partial(values_table, buckets=args.buckets)),
         KpiSettings(args.owner, tuple(args.exclude), zone=args.zone),
     )
-    _show(job.run(Period(args.start, args.end)).report.orderBy("tenant"))
+    _report(job.run(Period(args.start, args.end)).report, args.output, "tenant")
 
 
 def event_totals(spark: SparkSession, args: Namespace) -> None:
@@ -99,6 +109,12 @@ def event_totals(spark: SparkSession, args: Namespace) -> None:
     append_event_totals(_catalog(spark, args), open_source(spark, args.facts), period, args.gold, args.format)
 
 
+def daily_report(spark: SparkSession, args: Namespace) -> None:
+    """Store every tenant's measurement count and event total for each day of a range."""
+    facts, period = open_source(spark, args.facts), Period(args.start, args.end)
+    store_daily_report(_catalog(spark, args), facts, period, args.output, args.exclude)
+
+
 def snapshot_catalog(spark: SparkSession, args: Namespace) -> None:
     """Store the catalog in the lake as one flat sensor table."""
     lake_load.snapshot_catalog(_catalog(spark, args), args.output)
@@ -114,16 +130,19 @@ def mirror(spark: SparkSession, args: Namespace) -> None:
     """Keep a lake table equal to a source table by applying its change messages."""
     table = _captured_table(args)
     if args.catalog_table:
-        target = CatalogMirror(spark, args.output, args.catalog_table, args.catalog_format, table)
+        target = CatalogMirror(spark, args.output, args.catalog_table, args.catalog_format, table, args.buckets)
     else:
-        target = Mirror(spark, args.output, table, args.buckets)
+        target = Mirror(spark, args.output, table, args.buckets, args.view)
     _follow(mirror_changes(open_topic(spark, args.topic).subscribe(), target, f"{args.output}/checkpoint"), args)
 
 
 def detect_anomalies(spark: SparkSession, args: Namespace) -> None:
-    """Forecast each CSV export from its first four weeks, and store the forecasts and the anomalies."""
-    tables = detect_export_anomalies(read_export_files(spark, args.exports), args.output, _rule(args))
-    _show(tables.anomalies.read().orderBy("sensor_id", "start_ts"))
+    """Forecast each sensor in CSV files from its first four weeks, and store the forecasts and the anomalies."""
+    if args.strict:
+        tables = detect_export_anomalies(read_export_files(spark, args.exports), args.output, _rule(args))
+    else:
+        tables = detect_csv_anomalies(spark, args.exports, args.output, _rule(args), args.multi_line)
+    _report(tables.anomalies, None, "sensor_id", "start_ts")
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -133,23 +152,25 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Consume a topic of measurements into a lake table, in which a reading sent again replaces its copy."""
-    _follow(live_measurements(_fact_stream(spark, args), args.output).job, args)
+    _follow_facts(spark, args, "measurements", partial(live_measurements, location=args.output))
 
 
 def follow_kpis(spark: SparkSession, args: Namespace) -> None:
     """Keep the tenants' daily measurement counts current from a topic of measurements."""
     settings = KpiSettings(excluded=tuple(args.exclude), zone=args.zone)
-    _follow(live_kpi_counts(_fact_stream(spark, args), _catalog(spark, args), settings, args.output).job, args)
+    counts = partial(live_kpi_counts, catalog=_catalog(spark, args), settings=settings, location=args.output)
+    _follow_facts(spark, args, "measurements", counts)
 
 
 def follow_events(spark: SparkSession, args: Namespace) -> None:
     """Keep the tenants' daily event totals current from a topic of events."""
-    _follow(live_event_totals(_fact_stream(spark, args, schemas.EVENT), _catalog(spark, args), args.output).job, args)
+    totals = partial(live_event_totals, catalog=_catalog(spark, args), location=args.output)
+    _follow_facts(spark, args, "sensor_events", totals)
 
 
 def follow_last_values(spark: SparkSession, args: Namespace) -> None:
     """Keep each sensor's last reported time and value current from a topic of measurements."""
-    _follow(live_last_values(_fact_stream(spark, args), args.output, args.buckets).job, args)
+    _follow_facts(spark, args, "measurements", partial(live_last_values, location=args.output, buckets=args.buckets))
 
 
 def follow_change_rates(spark: SparkSession, args: Namespace) -> None:
@@ -159,17 +180,13 @@ def follow_change_rates(spark: SparkSession, args: Namespace) -> None:
 
 def alert(spark: SparkSession, args: Namespace) -> None:
     """Score a topic of measurements against forecasts refitted weekly, and publish the alerts to another topic."""
-    measurements, alerts = _fact_stream(spark, args), open_topic(spark, args.alerts)
-    _follow(live_forecast_alerts(measurements, args.output, _rule(args), alerts, buckets=args.buckets).job, args)
+    settings = {"rule": _rule(args), "topic": open_topic(spark, args.alerts), "buckets": args.buckets}
+    _follow_facts(spark, args, "measurements", partial(live_forecast_alerts, location=args.output, **settings))
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables, and show or store its result."""
-    result = all_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _report(all_queries()[args.name](spark, args.data_dir), args.output)
 
 
 def _day(text: str) -> date:
@@ -185,7 +202,9 @@ OPTIONS = {
     "registry": {"help": "lake folder, database or connector that holds the table kpi"},
     "values": {"help": "lake folder, database or connector that holds the table kpi_values"},
     "gold": {"help": "location of the gold table"},
-    "exports": {"help": "CSV files, each named after its sensor"},
+    "exports": {"help": "CSV files with timestamp and value columns, and a sensor_id column or a sensor's name"},
+    "strict": {"action": "store_true", "help": "accept only lines of exactly 'yyyy-MM-dd HH:mm:ss,value'"},
+    "multi-line": {"action": "store_true", "help": "quoted fields may hold line breaks"},
     "topic": {"help": "a topic's folder, or a JSON file that describes the topic"},
     "alerts": {"help": "the topic for the alerts"},
     "output": {"help": "location of the results"},
@@ -203,22 +222,24 @@ OPTIONS = {
     "include-open": {"action": "store_true", "help": "also report runs that have not ended"},
     "columns": {"help": "the source table's columns as DDL; by default the task table's"},
     "key": {"default": "id", "help": "the source table's key column"},
+    "view": {"help": "keep a view of this name that shows the mirror to SQL"},
     "catalog-table": {"help": "keep the rows in this catalog table, whose format has MERGE INTO"},
     "catalog-format": {"default": "delta", "help": "format of that catalog table"},
-    "buckets": {"type": int, "default": 1, "help": "hash buckets of new tables, about one per 256 MB"},
+    "buckets": {"type": int, "default": 8, "help": "hash buckets of the tables kept by key, about one per 256 MB"},
     "every": {"help": "keep running with a batch per interval, such as '1 minute'"},
 }
 
 # Each command with its required and its optional options.
 COMMANDS = {
-    list_tenants: ("catalog", ""),
+    list_tenants: ("catalog", "output"),
     snapshot_catalog: ("catalog output", ""),
     load_facts: ("facts output", "table day through"),
-    backfill_kpis: ("catalog facts registry values start end owner", "exclude zone buckets"),
+    backfill_kpis: ("catalog facts registry values start end owner", "exclude zone buckets output"),
+    daily_report: ("catalog facts start end output", "exclude"),
     event_totals: ("catalog facts day gold", "through format"),
-    detect_anomalies: ("exports output", "threshold min-hours include-open"),
+    detect_anomalies: ("exports output", "threshold min-hours include-open strict multi-line"),
     publish: ("facts topic", "table"),
-    mirror: ("topic output", "columns key catalog-table catalog-format buckets every"),
+    mirror: ("topic output", "columns key view catalog-table catalog-format buckets every"),
     ingest: ("topic output", "every"),
     alert: ("topic alerts output", "threshold min-hours buckets every"),
     follow_kpis: ("topic catalog output", "exclude zone every"),

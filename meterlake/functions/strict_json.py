@@ -5,16 +5,21 @@ numbers into strings on request. Two measures undo that. The text is parsed as t
 elements, the second being its checksum, which the parser reaches only if the text is exactly one value.
 And leaves are read as variants, which remember their JSON type.
 
-An object that repeats a member name has no one meaning, and counts as invalid.
+Of an object's members with the same name the last counts, once :func:`accept_repeated_names` has been called.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, IntegralType, NumericType, StringType, StructType
 
 
+def accept_repeated_names(spark: SparkSession) -> None:
+    """Let the session parse objects that repeat a member name. Spark has only this session-wide switch for it."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def message_text(value: Column) -> Column:
     """Bytes as text; null if they are not valid UTF-8."""
     return F.try_validate_utf8(value.cast("string"))

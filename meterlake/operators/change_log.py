@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import floor_div
-from meterlake.operators.changes import DELETE, LOG_ORDER, MESSAGE_KEY, CapturedTable
+from meterlake.operators.changes import DELETE, LOG_ORDER, MESSAGE_KEY, UPDATE, CapturedTable
 from meterlake.operators.skew import keep_greatest
 from meterlake.sources.workspace import materialize
 
@@ -43,14 +43,28 @@ def mirror_as_of(mirror: DataFrame, changes: DataFrame, moments: Sequence[dateti
     return apply_changes(mirror.select(each_moment, "*"), published, [key, "as_of"])
 
 
-def in_log_order(changes: DataFrame, key: str = "id", block_size: int = OFFSETS_PER_BLOCK) -> DataFrame:
+def differences(old: DataFrame, new: DataFrame, key: str = "id") -> DataFrame:
+    """The keys whose row was ``added``, ``removed`` or ``changed``, with the new row or, if removed, the old one."""
+    rest = [name for name in new.columns if name != key]
+    before, after = (rows.select(key, F.struct(rest).alias(side)) for side, rows in (("old", old), ("new", new)))
+    outcome = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
+    differing = before.join(after, key, "full").where("old IS DISTINCT FROM new")
+    rows = differing.select(key, outcome.alias("outcome"), F.coalesce("new", "old").alias("row"))
+    return rows.select(key, "outcome", "row.*")
+
+
+def in_log_order(
+    changes: DataFrame, key: str = "id", block_size: int = OFFSETS_PER_BLOCK, carried: Sequence[str] = ()
+) -> DataFrame:
     """Give each distinct change the ``previous`` and ``next`` change of its row, and the row's ``version`` so far.
 
+    Those two have their position, ``op``, ``at`` and the ``carried`` columns.
+
     A row's changes are sorted within blocks of offsets, so that one that changes all the time spreads over many
     tasks. What lies before and after a block comes from a window over one summary per block.
     """
     changes = materialize(changes, "changes").withColumn("_block", floor_div(F.col("offset"), block_size))
-    stamp, stores = F.struct(*LOG_ORDER, "op", "at"), F.col("op") != DELETE
+    stamp, stores = F.struct(*LOG_ORDER, "op", "at", *carried), F.col("op") != DELETE
 
     blocks = changes.groupBy(key, "_block").agg(
         F.min(stamp).alias("_first"), F.max(stamp).alias("_last"), F.count_if(stores).alias("_versions")
@@ -92,21 +106,47 @@ def row_history(changes: DataFrame, table: CapturedTable = CapturedTable()) -> D
     )
 
 
+def _met_rows(mirror: DataFrame, changes: DataFrame, key: str, carried: Sequence[str] = ()) -> DataFrame:
+    """:func:`in_log_order` for distinct changes, of which a row's first has the mirror's row as ``previous``."""
+    # A mirror row enters the log as an entry that precedes all messages and stores the row.
+    before_all = [F.lit(-(2**62)).alias("offset"), F.lit("stored").alias("op")]
+    log = changes.unionByName(mirror.select(*before_all, key, "at", *carried), allowMissingColumns=True)
+    return in_log_order(log, key, carried=carried).where(F.isnotnull("partition"))
+
+
+def _meets_a_row() -> Column:
+    return F.coalesce(F.col("previous.op") != DELETE, F.lit(False))
+
+
 def merge_effects(mirror: DataFrame, changes: DataFrame, key: str = "id") -> DataFrame:
     """What each change does when applied in turn, and whether it is ``stale``: older than the row that it meets."""
-    stamps = changes.select(*MESSAGE_KEY, key, "op", "at").distinct()
-    # A mirror row enters the log as an entry that precedes all messages and stores the row.
-    before_all = [F.lit(-(2**62)).alias("offset"), F.lit(None).cast("int").alias("partition")]
-    stored = mirror.select(*before_all, key, F.lit("stored").alias("op"), "at")
-    present = F.coalesce(F.col("previous.op") != DELETE, F.lit(False))
+    present = _meets_a_row()
     effect = (
         F.when(F.col("op") == DELETE, F.when(present, "delete").otherwise("none"))
         .when(present, "update")
         .otherwise("insert")
     )
     stale = present & (F.col("previous.at") > F.col("at"))
-    return (
-        in_log_order(stamps.unionByName(stored), key)
-        .where(F.isnotnull("partition"))
-        .select(*MESSAGE_KEY, key, "op", effect.alias("effect"), stale.alias("stale"))
+    met = _met_rows(mirror, changes.select(*MESSAGE_KEY, key, "op", "at").distinct(), key)
+    return met.select(*MESSAGE_KEY, key, "op", effect.alias("effect"), stale.alias("stale"))
+
+
+def lost_changes(mirror: DataFrame, changes: DataFrame, table: CapturedTable = CapturedTable()) -> DataFrame:
+    """The distinct updates and deletes whose ``before`` image is not the row that they meet, so a message was lost.
+
+    The ``reason`` is ``missing_row``, or ``differs`` with the ``fields`` that do and the met row's time ``mirror_at``.
+    A field that the image lacks, or holds in another type, is not compared.
+    """
+    compared = [name for name in table.row_schema.names if name != table.key]
+    differing = [F.when(F.col("before")[name] != F.col("previous")[name], name) for name in compared]
+    present = _meets_a_row()
+    met = _met_rows(mirror, changes.drop("published_at"), table.key, compared)
+    audited = met.where(F.col("op").isin(UPDATE, DELETE) & F.isnotnull("before")).select(
+        *MESSAGE_KEY,
+        table.key,
+        "op",
+        F.when(present, "differs").otherwise("missing_row").alias("reason"),
+        F.when(present, F.concat_ws(",", *differing)).alias("fields"),
+        F.when(present, F.col("previous.at")).alias("mirror_at"),
     )
+    return audited.where("fields IS DISTINCT FROM ''")

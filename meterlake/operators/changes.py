@@ -6,15 +6,15 @@ row in ``before``; every other op stores the row in ``after``. A null value carr
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from meterlake import schemas
-from meterlake.functions.strict_json import message_text, parse_object, typed
+from meterlake.functions.strict_json import accept_repeated_names, message_text, parse_object, typed
 from meterlake.functions.values import computed_once
 
-DELETE = "d"
+UPDATE, DELETE = "u", "d"
 MESSAGE_KEY = ["partition", "offset"]
 # Changes apply in the order in which they arrived. Their own times are kept, but never compared.
 LOG_ORDER = ["offset", "partition"]
@@ -44,8 +44,16 @@ class CapturedTable:
         return StructType(schemas.CHANGE_STAMP.fields + self.row_schema.fields)
 
 
-def decode_messages(messages: DataFrame, table: CapturedTable = CapturedTable()) -> DataFrame:
-    """Parse each non-null value once, for :func:`accepted` and :func:`rejected` to divide. Works on streams too."""
+def decode_messages(messages: DataFrame, table: CapturedTable = CapturedTable(), before: bool = False) -> DataFrame:
+    """Parse each non-null value once, for :func:`accepted` and :func:`rejected` to divide. Works on streams too.
+
+    On request, ``before`` holds the row as the source says it was; it is null unless that image is an object.
+    """
+
+    def row_of(image: Column) -> Column:
+        return F.struct(*[typed(image[column.name], column.dataType).alias(column.name) for column in table.row_schema])
+
+    accept_repeated_names(messages.sparkSession)
     position = [*MESSAGE_KEY, "published_at"]
     parsed = messages.where("value IS NOT NULL").select(
         *MESSAGE_KEY,
@@ -55,7 +63,6 @@ def decode_messages(messages: DataFrame, table: CapturedTable = CapturedTable())
     )
     payload = F.col("envelope.payload")
     image = F.when(F.col("op") == DELETE, payload["before"]).otherwise(payload["after"])
-    row = F.struct(*[typed(image[column.name], column.dataType).alias(column.name) for column in table.row_schema])
     required = [F.col("row")[column.name].isNull() for column in table.row_schema if not column.nullable]
     reason = (
         F.when(F.isnull("envelope") & message_text(F.col("value")).isNull(), "bad_encoding")
@@ -64,10 +71,11 @@ def decode_messages(messages: DataFrame, table: CapturedTable = CapturedTable())
         .when(F.col("row")[table.key].isNull(), "bad_key")
         .when((F.col("op") != DELETE) & F.array_contains(F.array(F.lit(False), *required), True), "missing_field")
     )
-    outcome = F.struct("at", "op", "row", reason.alias("reason"))
+    old_row = F.when(payload["before"].isNotNull(), row_of(payload["before"])).alias("before")
+    outcome = F.struct("at", "op", "row", reason.alias("reason"), *([old_row] if before else []))
     return (
         parsed.withColumns({"at": typed(payload["ts_ms"], LongType()), "op": typed(payload["op"], StringType())})
-        .withColumn("row", row)
+        .withColumn("row", row_of(image))
         .select(*position, "value", computed_once(outcome).alias("outcome"))
         .select(*position, "outcome.*", F.when(F.isnotnull("outcome.reason"), F.col("value")).alias("value"))
     )
@@ -75,7 +83,8 @@ def decode_messages(messages: DataFrame, table: CapturedTable = CapturedTable())
 
 def accepted(decoded: DataFrame) -> DataFrame:
     """The changes, flat: the message's position and ``published_at``, then ``at``, ``op`` and the row's columns."""
-    return decoded.where("reason IS NULL").select(*MESSAGE_KEY, "published_at", "at", "op", "row.*")
+    images = ["row.*", "before"] if "before" in decoded.columns else ["row.*"]
+    return decoded.where("reason IS NULL").select(*MESSAGE_KEY, "published_at", "at", "op", *images)
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
@@ -83,6 +92,6 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where("reason IS NOT NULL").select(*MESSAGE_KEY, "reason", "value").distinct()
 
 
-def distinct_changes(messages: DataFrame, table: CapturedTable = CapturedTable()) -> DataFrame:
+def distinct_changes(messages: DataFrame, table: CapturedTable = CapturedTable(), before: bool = False) -> DataFrame:
     """The changes in the messages, counting a message that was delivered again once."""
-    return accepted(decode_messages(messages, table)).distinct()
+    return accepted(decode_messages(messages, table, before)).distinct()

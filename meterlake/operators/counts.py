@@ -18,6 +18,9 @@ from meterlake.sources.workspace import materialize
 CATALOG_ADDRESS = ("tenant_uuid", "device_uuid", "measurement_uuid")
 MEASUREMENT_ADDRESS = ("tenant_id", "device_id", "sensor_id")
 EVENT_ADDRESS = ("tenant_id", "entity_id", "sensor_id")
+# All that counting reads of a fact.
+COUNTED_MEASUREMENT = (*MEASUREMENT_ADDRESS, "date")
+COUNTED_EVENT = (*EVENT_ADDRESS, "date")
 
 
 def addressed_as(sensors: DataFrame, address: Sequence[str]) -> DataFrame:

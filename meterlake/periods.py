@@ -26,9 +26,10 @@ class Period:
     def days(self) -> int:
         return max((self.end - self.start).days + 1, 0)
 
-    def contains(self, column: str = "date") -> Column:
+    def contains(self, column: str = "date", as_text: bool = False) -> Column:
         """A filter that reaches the scan, and prunes folders where the table is stored by day."""
-        return F.col(column).between(F.lit(self.start), F.lit(self.end))
+        first, last = (F.lit(day.isoformat() if as_text else day) for day in (self.start, self.end))
+        return F.col(column).between(first, last)
 
     def each_day(self) -> Column:
         """A generator that repeats a row once for each day."""

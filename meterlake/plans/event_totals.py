@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.clock import date_key
 from meterlake.operators.catalog import Catalog, tenant_names
-from meterlake.operators.counts import event_counter
+from meterlake.operators.counts import COUNTED_EVENT, event_counter
 from meterlake.periods import Period
 from meterlake.sources.tables import Source
 
@@ -17,11 +17,16 @@ def as_gold_rows(totals: DataFrame) -> DataFrame:
     return totals.select("tenant", date_key(F.col("date")).alias("date"), F.col("total").alias("total_events"))
 
 
+def daily_event_totals(catalog: Catalog, facts: Source, period: Period) -> DataFrame:
+    """Every tenant's ``total`` for every ``date`` of the period."""
+    events = facts.read("sensor_events", COUNTED_EVENT, period)
+    return event_counter(catalog).daily_totals(events, tenant_names(catalog), period)
+
+
 def append_event_totals(catalog: Catalog, facts: Source, period: Period, gold: str, format: str = "parquet") -> None:
     """Append one row per tenant and day to the table at ``gold``, creating it if absent.
 
     The table is a log of runs: a repeated run appends its rows again. A reversed period writes nothing.
     """
     if period.days:
-        totals = event_counter(catalog).daily_totals(facts.read("sensor_events"), tenant_names(catalog), period)
-        as_gold_rows(totals).write.format(format).mode("append").save(gold)
+        as_gold_rows(daily_event_totals(catalog, facts, period)).write.format(format).mode("append").save(gold)

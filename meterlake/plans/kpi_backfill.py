@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake import schemas
 from meterlake.operators import registry as kpi
 from meterlake.operators.catalog import Catalog
-from meterlake.operators.counts import FactCounter, measurement_counter
+from meterlake.operators.counts import COUNTED_MEASUREMENT, FactCounter, measurement_counter
 from meterlake.periods import Period
 from meterlake.sources.lake import LakeTable, Layout
 from meterlake.sources.tables import KeyedTable, Source
@@ -18,12 +18,12 @@ from meterlake.sources.workspace import materialize
 
 def registry_table(spark: SparkSession, location: str, buckets: int = 1) -> LakeTable:
     """The KPI registry as a lake table, created if absent."""
-    return LakeTable.create(spark, location, schemas.KPI, kpi.KPI_KEY, Layout.by_hash("uuid", buckets))
+    return LakeTable(spark, location, schemas.KPI, kpi.KPI_KEY, Layout.by_hash("uuid", buckets))
 
 
 def values_table(spark: SparkSession, location: str, buckets: int = 1) -> LakeTable:
     """The KPI values as a lake table, created if absent. A backfill rewrites only the buckets of its own KPIs."""
-    return LakeTable.create(spark, location, schemas.KPI_VALUE, kpi.VALUE_KEY, Layout.by_hash("kpi_id", buckets))
+    return LakeTable(spark, location, schemas.KPI_VALUE, kpi.VALUE_KEY, Layout.by_hash("kpi_id", buckets))
 
 
 def advance_registry(registry: KeyedTable, values: DataFrame) -> DataFrame:
@@ -72,7 +72,8 @@ class KpiBackfill:
 
     def count(self, kpis: DataFrame, period: Period) -> DataFrame:
         """Count all tenants and days in one scan of the period's facts."""
-        return materialize(self._counter.daily_totals(self.facts.read("measurements"), kpis, period), "daily-counts")
+        measurements = self.facts.read("measurements", COUNTED_MEASUREMENT, period)
+        return materialize(self._counter.daily_totals(measurements, kpis, period), "daily-counts")
 
     def register(self, kpis: DataFrame) -> None:
         """Add the new KPIs to the registry, under the owner."""

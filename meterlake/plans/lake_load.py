@@ -1,26 +1,32 @@
 """Bring the catalog and the facts from their operational stores into the lake."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterlake.operators.catalog import Catalog, flat_sensors, refreshed_last_reported
 from meterlake.periods import Period
 from meterlake.schemas import TABLES
-from meterlake.sources.lake import LakeTable, Layout, save_table
+from meterlake.sources.parquet import Ledger, save_table
 from meterlake.sources.tables import KeyedTable, Source
 from meterlake.sources.workspace import materialize
 
 
-def snapshot_catalog(catalog: Catalog, location: str) -> LakeTable:
-    """Store the catalog as one flat sensor table, in place of an earlier snapshot."""
-    return save_table(flat_sensors(catalog), location, keys=["id"])
+def snapshot_catalog(catalog: Catalog, location: str) -> DataFrame:
+    """Store the catalog as one flat sensor table in a new folder, and return it as read back."""
+    return save_table(flat_sensors(catalog), location)
+
 
+def load_facts(source: Source, table: str, location: str, period: Period | None = None) -> DataFrame:
+    """Copy a fact table, or a period of it, unchanged into Parquet folders by day, and return all that they hold.
 
-def load_facts(source: Source, table: str, location: str, period: Period | None = None) -> LakeTable:
-    """Copy a fact table, or a period of it, unchanged into a table stored by day. Loading a day again replaces it."""
-    facts = source.read(table)
-    target = LakeTable.create(facts.sparkSession, location, TABLES[table], layout=Layout.by_day())
-    target.overwrite_partitions(facts if period is None else facts.where(period.contains()))
-    return target
+    Days that were loaded before are left as they are, so loading again doubles nothing.
+    """
+    facts = source.read(table, period=period)
+    target = Ledger(facts.sparkSession, location, TABLES[table], "date")
+    target.append(facts.where(~F.col("date").isin([date.fromisoformat(day) for day in target.values()])))
+    return target.read()
 
 
 def refresh_last_reported(sensors: KeyedTable, facts: Source) -> DataFrame:

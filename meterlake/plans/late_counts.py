@@ -22,7 +22,7 @@ class PublishedCounts:
         self._tenants = tenant_names(catalog, settings.excluded)
         self._counter = measurement_counter(catalog)
         self._zone = settings.zone
-        self.table = LakeTable.create(self._tenants.sparkSession, location, COUNTS, KEY)
+        self.table = LakeTable(self._tenants.sparkSession, location, COUNTS, KEY)
 
     def publish_on_time(self, measurements: DataFrame) -> None:
         """Store each day's count as it stood when the day ended. Rows without an arrival time were on time."""

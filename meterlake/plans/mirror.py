@@ -1,42 +1,60 @@
-"""A lake table that is kept equal to a source table by applying the source's changes."""
+"""A table that is kept equal to a source table by applying the source's changes."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-from meterlake.operators.changes import DELETE, MESSAGE_KEY, CapturedTable, accepted, decode_messages, rejected
-from meterlake.operators.skew import keep_greatest
+from pyspark.sql.types import StructType
+
+from meterlake.operators.changes import (
+    DELETE,
+    LOG_ORDER,
+    MESSAGE_KEY,
+    CapturedTable,
+    accepted,
+    decode_messages,
+    rejected,
+)
+from meterlake.operators.skew import Lookup, keep_greatest
+from meterlake.schemas import MESSAGE
+from meterlake.sources.files import Folder
 from meterlake.sources.lake import Batch, LakeTable, Layout
 from meterlake.sources.merge_table import MergeTable
+from meterlake.sources.parquet import Ledger
 from meterlake.sources.workspace import cached
 
-BOOKKEEPING = "_offset BIGINT, _partition INT, _deleted BOOLEAN NOT NULL"
-POSITION = ["_offset", "_partition"]
-IS_LATER = "stored._offset IS NULL OR (offered._offset, offered._partition) > (stored._offset, stored._partition)"
-QUARANTINE = "partition INT NOT NULL, offset BIGINT NOT NULL, reason STRING NOT NULL, value BINARY NOT NULL"
-
-
-def _blank(column: StructField) -> Column:
-    return F.lit("" if isinstance(column.dataType, StringType) else 0).cast(column.dataType)
+QUARANTINE = "partition INT, offset BIGINT, reason STRING, value BINARY"
+# The job's own files. Spark skips a folder of this name when it reads the table around it.
+STATE = "_state"
 
 
 class Mirror:
     """The mirror at a location, created if absent. Opening it never erases rows, and it refuses nulls.
 
-    Beside each row it keeps the log position of the change that wrote it, and for a deleted row a blanked marker.
-    A change takes effect only if its position is later. So changes may arrive in any order, in any batches and
-    any number of times, and a message delivered again cannot revive a deleted row.
+    It holds just the source's columns with ``at`` and ``op``, and a deleted row is gone. An ordinary Parquet table
+    that is found at the location is adopted: its rows are taken over, and its own files are left as they were. With a
+    ``name``, a view of that name shows the present rows to SQL.
+
+    A second table keeps the log position of each key's last change. A change takes effect only if none is later. So
+    changes may arrive in any order, in any batches and any number of times, and none can revive a deleted row.
     """
 
-    def __init__(self, spark: SparkSession, location: str, table: CapturedTable = CapturedTable(), buckets: int = 1):
-        self.captured = table
-        schema = StructType(table.mirror_schema.fields + StructType.fromDDL(BOOKKEEPING).fields)
-        self._rows = self._open_rows(spark, f"{location}/rows", schema, buckets)
-        self._quarantine = LakeTable.create(spark, f"{location}/quarantine", QUARANTINE)
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        table: CapturedTable = CapturedTable(),
+        buckets: int = 1,
+        name: str | None = None,
+    ):
+        self.spark, self.captured, self.name, self.state = spark, table, name, f"{location}/{STATE}"
+        layout = Layout.by_hash(table.key, buckets)
+        positions = StructType([table.row_schema[table.key], *(MESSAGE[column] for column in LOG_ORDER)])
+        self._positions = LakeTable(spark, f"{self.state}/positions", positions, [table.key], layout)
+        self._quarantine = Ledger(spark, f"{self.state}/quarantine", StructType.fromDDL(QUARANTINE), "reason")
+        self._open_rows(location, layout)
 
     def read(self) -> DataFrame:
         """The rows that exist now, each with the time ``at`` and the ``op`` of its last change."""
-        return self._rows.read().where("NOT _deleted").select(self.captured.mirror_schema.names)
+        return self._rows.read()
 
     def quarantined(self) -> DataFrame:
         """The messages that could not be applied, with the reason and the original bytes."""
@@ -44,40 +62,51 @@ class Mirror:
 
     def seed(self, rows: DataFrame) -> None:
         """Take over rows that predate the log, such as those an earlier consumer left. Any change overrides them."""
-        unplaced = ["bigint(NULL) AS _offset", "int(NULL) AS _partition", "false AS _deleted"]
-        self._keep_latest(rows.selectExpr("*", *unplaced))
+        self._rows.upsert(rows.join(self._positions.read(), self.captured.key, "left_anti"))
+        self._show_to_sql()
 
     def merge(self, changes: DataFrame, batch: Batch | None = None) -> None:
-        """Apply inserts, updates and deletes in one commit."""
-        deleted = F.col("op") == DELETE
-        erased = {
-            column.name: F.when(deleted, _blank(column)).otherwise(F.col(column.name))
-            for column in self.captured.row_schema
-            if column.name != self.captured.key
-        }
-        position = {"_offset": F.col("offset"), "_partition": F.col("partition"), "_deleted": deleted}
-        self._keep_latest(changes.withColumns(erased | position), batch)
+        """Apply inserts, updates and deletes, which readers see all at once.
+
+        The positions are stored first. If the job stops then, the same changes still take effect when offered again.
+        """
+        key = [self.captured.key]
+        latest = Lookup.of(keep_greatest(changes.select(*self._rows.schema.names, *LOG_ORDER), key, LOG_ORDER))
+        self._positions.merge(
+            latest.select(*key, *LOG_ORDER),
+            lambda stored, new: keep_greatest(stored.unionByName(new), key, LOG_ORDER),
+            batch,
+        )
+        due = self._positions.read(like=latest.table).join(latest.hinted, [*key, *LOG_ORDER])
+        self._apply(Lookup(due, latest.is_small), batch)
+        self._show_to_sql()
 
     def apply_messages(self, messages: DataFrame, batch: Batch | None = None) -> None:
         """Merge the changes in raw messages, skip null values, and quarantine whatever else is unusable."""
         with cached(decode_messages(messages, self.captured)) as decoded:
-            self._quarantine.append(rejected(decoded), batch)
+            self._quarantine.append(rejected(decoded))
             self.merge(accepted(decoded), batch)
 
-    def _open_rows(self, spark: SparkSession, location: str, schema: StructType, buckets: int):
-        key = self.captured.key
-        return LakeTable.create(spark, location, schema, [key], Layout.by_hash(key, buckets))
+    def _open_rows(self, location: str, layout: Layout) -> None:
+        self._rows = LakeTable(self.spark, location, self.captured.mirror_schema, [self.captured.key], layout)
+        if not self._rows.exists and Folder(self.spark, location).names():
+            self.seed(self.spark.read.parquet(location))
+        else:
+            self._show_to_sql()
 
-    def _keep_latest(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        self._rows.merge(
-            rows.select(self._rows.schema.names),
-            lambda stored, new: keep_greatest(stored.unionByName(new), self._rows.keys, POSITION),
-            batch,
-        )
+    def _apply(self, due: Lookup, batch: Batch | None) -> None:
+        self._rows.merge(due, lambda stored, new: new.where(F.col("op") != DELETE), batch)
+
+    def _show_to_sql(self) -> None:
+        if self.name:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {self._rows.as_sql()}")
 
 
 class CatalogMirror(Mirror):
-    """A mirror whose rows are the catalog table ``name``, merged by that table's own format."""
+    """A mirror whose rows are the catalog table ``name``, merged by that table's own format.
+
+    A table that exists under that name is adopted as it is.
+    """
 
     def __init__(
         self,
@@ -86,12 +115,14 @@ class CatalogMirror(Mirror):
         name: str,
         format: str = "delta",
         table: CapturedTable = CapturedTable(),
+        buckets: int = 1,
     ):
-        self._name, self._format = name, format
-        super().__init__(spark, location, table)
+        self._table_name, self._format = name, format
+        super().__init__(spark, location, table, buckets)
 
-    def _open_rows(self, spark: SparkSession, location: str, schema: StructType, buckets: int):
-        return MergeTable.create(spark, self._name, schema, [self.captured.key], location, self._format)
+    def _open_rows(self, location: str, layout: Layout) -> None:
+        schema, keys = self.captured.mirror_schema, [self.captured.key]
+        self._rows = MergeTable.create(self.spark, self._table_name, schema, keys, f"{location}/rows", self._format)
 
-    def _keep_latest(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        self._rows.upsert(keep_greatest(rows.select(self._rows.schema.names), self._rows.keys, POSITION), IS_LATER)
+    def _apply(self, due: Lookup, batch: Batch | None) -> None:
+        self._rows.upsert(due.table, deletes=f"offered.op = '{DELETE}'")

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import utc_wall_clock, wall_clock_as_utc
@@ -10,40 +10,53 @@ from meterlake.operators.runs import AnomalyRule
 from meterlake.operators.series import SeriesSet
 from meterlake.plans.forecasting import Forecaster
 from meterlake.sources import series_csv
-from meterlake.sources.lake import LakeTable, save_table
+from meterlake.sources.parquet import save_table
 
-LINE_KEY = ["sensor_id", "line_no"]
+READING = ["sensor_id", "line_no", "ds", "y"]
 
 
 class AnomalyTables(NamedTuple):
-    """The readings with their forecasts, and the anomalies with one row each."""
+    """The stored readings with their forecasts, and the stored anomalies with one row each."""
 
-    forecasts: LakeTable
-    anomalies: LakeTable
+    forecasts: DataFrame
+    anomalies: DataFrame
 
 
-def quarantine_lines(lines: DataFrame, output: str) -> LakeTable:
-    """Store the unreadable lines in ``<output>/quarantine``."""
-    return save_table(series_csv.unreadable_lines(lines), f"{output}/quarantine", LINE_KEY)
+def quarantine_lines(lines: DataFrame, output: str) -> DataFrame:
+    """Store the unreadable lines of two-column exports in ``<output>/quarantine``."""
+    return save_table(series_csv.unreadable_lines(lines), f"{output}/quarantine")
 
 
-def load_exports(lines: DataFrame, output: str) -> LakeTable:
-    """Store the readings in ``<output>/series``, and quarantine the unreadable lines."""
+def load_exports(lines: DataFrame, output: str) -> DataFrame:
+    """Store the readings of two-column exports in ``<output>/series``, and quarantine the unreadable lines."""
     quarantine_lines(lines, output)
-    return save_table(series_csv.readings(lines), f"{output}/series", LINE_KEY)
+    return save_table(series_csv.readings(lines), f"{output}/series")
 
 
 def detect_export_anomalies(lines: DataFrame, output: str, rule: AnomalyRule = AnomalyRule()) -> AnomalyTables:
-    """Load the exports, forecast each sensor, and store ``<output>/forecasts`` and ``<output>/anomalies``.
+    """Load two-column exports, forecast each sensor, and store ``<output>/forecasts`` and ``<output>/anomalies``."""
+    return _detect(load_exports(lines, output), output, rule)
 
-    Exports show local time, which is what habits follow. So it is modelled as it stands, with 24 hours to every
-    day, and readings at the same time stay apart, in the order of their lines.
+
+def detect_csv_anomalies(
+    spark: SparkSession, path: str, output: str, rule: AnomalyRule = AnomalyRule(), multi_line: bool = False
+) -> AnomalyTables:
+    """Like :func:`detect_export_anomalies`, for any CSV files that :func:`series_csv.read_by_header` can read."""
+    readings, unreadable = series_csv.read_by_header(spark, path, multi_line)
+    save_table(unreadable, f"{output}/quarantine")
+    return _detect(save_table(readings, f"{output}/series"), output, rule)
+
+
+def _detect(readings: DataFrame, output: str, rule: AnomalyRule) -> AnomalyTables:
+    """Exports show local time, which is what habits follow.
+
+    So it is modelled as it stands, with 24 hours to every day, and readings at the same time stay apart, in the order
+    of their lines.
     """
-    readings = load_exports(lines, output).read().withColumn("ds", wall_clock_as_utc(F.col("ds")))
-    rows, anomalies = Forecaster(SeriesSet(readings), tie_break="line_no").detect(rule)
+    series = SeriesSet(readings.withColumn("ds", wall_clock_as_utc(F.col("ds"))))
+    rows, anomalies = Forecaster(series, tie_break="line_no").detect(rule)
     bounds = {name: utc_wall_clock(name) for name in ("start_ts", "end_ts")}
-    forecasts = rows.withColumns({"ds": utc_wall_clock("ds"), **bounds}).select(*LINE_KEY, "ds", "y", "yhat", *bounds)
+    forecasts = rows.withColumns({"ds": utc_wall_clock("ds"), **bounds}).select(*READING, "yhat", *bounds)
     return AnomalyTables(
-        save_table(forecasts, f"{output}/forecasts", LINE_KEY),
-        save_table(anomalies.withColumns(bounds), f"{output}/anomalies"),
+        save_table(forecasts, f"{output}/forecasts"), save_table(anomalies.withColumns(bounds), f"{output}/anomalies")
     )

@@ -43,13 +43,13 @@ def catalog_broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_snapshot_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog, checked and stored as one flat sensor table."""
     data = Dataset(spark, data_dir, check=True)
-    return snapshot_catalog(data.catalog, data.output("sensors")).read()
+    return snapshot_catalog(data.catalog, data.output("sensors"))
 
 
 def sensor_last_reported_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's last-reported time after a repair from the facts, so that the KPIs stop skipping it."""
     data = Dataset(spark, data_dir)
     layout = Layout.by_hash("id", data.buckets("device_measurement"))
-    sensors = LakeTable.create(spark, data.output("device_measurement"), schemas.SENSOR, ["id"], layout)
-    sensors.append(data.catalog.sensors)
+    sensors = LakeTable(spark, data.output("device_measurement"), schemas.SENSOR, ["id"], layout)
+    sensors.upsert(data.catalog.sensors)
     return refresh_last_reported(sensors, data.source).select("id", "date_last_value_reported", "outcome")

@@ -5,10 +5,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators import change_log, messages
-from meterlake.operators.changes import MESSAGE_KEY, accepted, decode_messages, distinct_changes, rejected
+from meterlake.operators.changes import accepted, decode_messages, distinct_changes, rejected
 from meterlake.plans.mirror import Mirror
 from meterlake.queries.dataset import Dataset
-from meterlake.sources.lake import save_table
+from meterlake.sources.parquet import save_table
 
 QUARTER_ENDS = [
     datetime(2023, 4, 1, tzinfo=UTC),
@@ -26,13 +26,13 @@ def cdc_flatten_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change messages, decoded and stored as a flat, typed table."""
     data = Dataset(spark, data_dir)
     changes = distinct_changes(data.messages()).drop("published_at")
-    return save_table(changes, data.output("changes"), MESSAGE_KEY).read()
+    return save_table(changes, data.output("changes"))
 
 
 def cdc_quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that cannot be applied, stored with the reason and their original bytes."""
     data = Dataset(spark, data_dir)
-    return save_table(rejected(decode_messages(data.messages())), data.output("quarantine"), MESSAGE_KEY).read()
+    return save_table(rejected(decode_messages(data.messages())), data.output("quarantine"))
 
 
 def cdc_latest_change_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def cdc_latest_change_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_batch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored task mirror after the whole backlog of messages was merged into it at once."""
     data = Dataset(spark, data_dir)
-    mirror = Mirror(spark, data.output("mirror"), buckets=data.buckets("change_messages"))
+    mirror = Mirror(spark, data.output("mirror"), buckets=data.buckets("task_mirror"))
     mirror.seed(data.read("task_mirror"))
     mirror.merge(_changes(data))
     return mirror.read()
@@ -53,7 +53,7 @@ def cdc_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each row, stored with the stretch of the log in which it held."""
     data = Dataset(spark, data_dir)
     history = change_log.row_history(distinct_changes(data.messages()))
-    return save_table(history, data.output("history"), ["id", "version"]).read()
+    return save_table(history, data.output("history"))
 
 
 def cdc_mirror_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +68,12 @@ def cdc_merge_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_log.merge_effects(data.read("task_mirror"), _changes(data))
 
 
+def cdc_lost_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The updates and deletes whose before image is not the mirrored row, which shows that a message was lost."""
+    data = Dataset(spark, data_dir)
+    return change_log.lost_changes(data.read("task_mirror"), distinct_changes(data.messages(), before=True))
+
+
 def cdc_inferred_message_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's JSON objects as nested rows, under a schema inferred from all of them."""
     return messages.inferred_table(Dataset(spark, data_dir).messages())

@@ -53,6 +53,30 @@ SELECT "partition", "offset", id, op,
        coalesce(stored_at > "at", false) AS stale
 FROM met"""
 
+_DIFFERING_FIELDS = ", ".join(
+    f"""if(json_type(old, '$.{name}') = 'VARCHAR' AND (old ->> '$.{name}') <> met.{name}, '{name}', NULL)"""
+    for name in ("uuid", "task_name", "timestamp")
+)
+
+CDC_LOST_CHANGE_AUDIT = f"""
+WITH {CHANGES},
+meetings AS (
+    SELECT c."partition", c."offset", c.id, c.op,
+           CASE lag(c.op = 'd') OVER in_order
+           WHEN true THEN NULL
+           WHEN false THEN lag(struct_pack(c."at", c.uuid, c.task_name, c.timestamp)) OVER in_order
+           ELSE if(m.id IS NULL, NULL, struct_pack(m."at", m.uuid, m.task_name, m.timestamp)) END AS met
+    FROM changes c LEFT JOIN task_mirror m ON m.id = c.id
+    WINDOW in_order AS (PARTITION BY c.id ORDER BY "offset", "partition")
+),
+images AS (
+    SELECT "partition", "offset", doc -> '$.payload.before' AS old FROM checked
+    WHERE json_type(doc, '$.payload.before') = 'OBJECT'
+)
+SELECT "partition", "offset", id, op, if(met IS NULL, 'missing_row', 'differs') AS reason,
+       if(met IS NULL, NULL, concat_ws(',', {_DIFFERING_FIELDS})) AS fields, met."at" AS mirror_at
+FROM meetings JOIN images USING ("partition", "offset") WHERE op IN ('u', 'd') AND fields IS DISTINCT FROM ''"""
+
 CDC_FIELD_CENSUS = f"""
 WITH {CHANGES},
 images AS (

@@ -13,7 +13,7 @@ def facts_lake_load(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
 
     def load_and_total(table: str) -> DataFrame:
-        stored = load_facts(data.source, table, data.output(table)).read()
+        stored = load_facts(data.source, table, data.output(table))
         return facts.control_totals(stored.where(REPORT_YEAR.contains())).select(F.lit(table).alias("source"), "*")
 
     return load_and_total("measurements").unionByName(load_and_total("sensor_events"))

@@ -1,26 +1,28 @@
 """Series exports, forecast models, and the anomalies that the forecasts reveal."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from meterlake.operators import drill
 from meterlake.operators.forecast import COEFFICIENTS, trend_changepoints, weekly_habits
-from meterlake.operators.series import hourly_means, training_points
-from meterlake.plans.forecasting import Forecaster
-from meterlake.plans.series_exports import detect_export_anomalies, load_exports, quarantine_lines
+from meterlake.operators.series import TRAINING_SPAN, hourly_means, training_points
+from meterlake.plans.forecasting import FORECAST_SPAN, Forecaster
+from meterlake.plans.series_exports import detect_csv_anomalies, detect_export_anomalies, load_exports, quarantine_lines
 from meterlake.queries.dataset import Dataset
-from meterlake.sources.lake import save_table
+from meterlake.sources.parquet import save_table
 from meterlake.sources.series_csv import read_hourly_csv, write_hourly_csv
 
 
 def series_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of the CSV exports as one typed table; unreadable lines are set aside."""
     data = Dataset(spark, data_dir)
-    return load_exports(data.read("series_export"), data.output("exports")).read()
+    return load_exports(data.read("series_export"), data.output("exports"))
 
 
 def series_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export lines that are neither a reading nor a header, by file and line number."""
     data = Dataset(spark, data_dir)
-    return quarantine_lines(data.read("series_export"), data.output("exports")).read()
+    return quarantine_lines(data.read("series_export"), data.output("exports"))
 
 
 def series_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,18 +35,26 @@ def series_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_anomalies_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exported reading with its forecast and, if it is part of one, the bounds of its anomaly."""
     data = Dataset(spark, data_dir)
-    return detect_export_anomalies(data.read("series_export"), data.output("exports")).forecasts.read()
+    return detect_export_anomalies(data.read("series_export"), data.output("exports")).forecasts
 
 
 def forecast_anomaly_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which an export stays far from its forecast, one row each, with their readings and peak."""
     data = Dataset(spark, data_dir)
-    return detect_export_anomalies(data.read("series_export"), data.output("exports")).anomalies.read()
+    return detect_export_anomalies(data.read("series_export"), data.output("exports")).anomalies
+
+
+def forecast_anomalies_from_hourly_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sensor's hourly means, exported as CSV and read by header, with their forecast and anomaly mark."""
+    data = Dataset(spark, data_dir)
+    write_hourly_csv(hourly_means(data.read("measurements")), data.output("hourly"))
+    forecasts, _ = detect_csv_anomalies(spark, data.output("hourly"), data.output("detection"), multi_line=True)
+    return forecasts.select("sensor_id", "ds", "y", "yhat", F.isnotnull("start_ts").alias("in_anomaly"))
 
 
 def forecast_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of each sensor's first 28 days, on which its model trains."""
-    series = Dataset(spark, data_dir).series()
+    series = Dataset(spark, data_dir).series(TRAINING_SPAN)
     return series.named(series.apply(training_points, carried=["first_ds"]).select("series", "ds", "y", "first_ds"))
 
 
@@ -56,28 +66,36 @@ def forecast_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_fit_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sensor's stored trend and seasonality model, with its training error."""
     data = Dataset(spark, data_dir)
-    models = save_table(Forecaster(data.series()).models_with_error(), data.output("models"), ["sensor_id"])
-    return models.read().select("sensor_id", "n_train", *COEFFICIENTS, "train_rmse")
+    models = save_table(Forecaster(data.series(TRAINING_SPAN)).models(), data.output("models"))
+    return models.select("sensor_id", "n_train", *COEFFICIENTS, "train_rmse")
 
 
 def forecast_two_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sensor's forecast from its stored model, over its training history and the 336 hours after it."""
     data = Dataset(spark, data_dir)
-    forecaster = Forecaster(data.series())
-    return forecaster.forecast_from(save_table(forecaster.models(), data.output("models"), ["sensor_id"]).read())
+    forecaster = Forecaster(data.series(TRAINING_SPAN))
+    return forecaster.forecast_from(save_table(forecaster.models(), data.output("models")))
 
 
 def forecast_anomalies_all_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of every sensor with its forecast and anomaly mark; the intervals are stored."""
     data = Dataset(spark, data_dir)
     points, anomalies = Forecaster(data.series()).detect()
-    save_table(anomalies, data.output("anomalies"), ["sensor_id", "start_ts"])
+    save_table(anomalies, data.output("anomalies"))
     return points.select("sensor_id", "ds", "y", "yhat", "diff", "in_anomaly")
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's forecast error on the two weeks after training, beside that of its training mean."""
-    return Forecaster(Dataset(spark, data_dir).series()).backtest()
+    return Forecaster(Dataset(spark, data_dir).series(FORECAST_SPAN)).backtest()
+
+
+def forecast_detection_drill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon the detector finds a leak, a drift and an absence that are planted in each forecast day."""
+    data = Dataset(spark, data_dir)
+    trials = save_table(Forecaster(data.series(FORECAST_SPAN)).drill(), data.output("trials"))
+    save_table(drill.summary(trials), data.output("summary"))
+    return trials
 
 
 def forecast_rolling_refit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,15 +105,15 @@ def forecast_rolling_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_trend_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moments at which each sensor's trend bends, with the slopes per day before and after."""
-    return trend_changepoints(Forecaster(Dataset(spark, data_dir).series()).models(), ["sensor_id"])
+    return trend_changepoints(Forecaster(Dataset(spark, data_dir).series(TRAINING_SPAN)).models(), ["sensor_id"])
 
 
 def forecast_weekly_habits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The habits that each sensor's model has learnt: what it adds to the trend in every hour of the week."""
-    return weekly_habits(Forecaster(Dataset(spark, data_dir).series()).models(), ["sensor_id"])
+    return weekly_habits(Forecaster(Dataset(spark, data_dir).series(TRAINING_SPAN)).models(), ["sensor_id"])
 
 
 def forecast_refit_without_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sensor's stored model after refitting without its training anomalies, and what that changed."""
     data = Dataset(spark, data_dir)
-    return save_table(Forecaster(data.series()).models_without_anomalies(), data.output("models"), ["sensor_id"]).read()
+    return save_table(Forecaster(data.series(TRAINING_SPAN)).models_without_anomalies(), data.output("models"))

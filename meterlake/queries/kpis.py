@@ -12,7 +12,7 @@ from meterlake.periods import Period
 from meterlake.plans.kpi_backfill import KpiBackfill, advance_registry, registry_table, values_table
 from meterlake.plans.late_counts import PublishedCounts
 from meterlake.queries.dataset import KPI_SETTINGS, REPORT_YEAR, Dataset
-from meterlake.sources.lake import save_table
+from meterlake.sources.parquet import save_table
 
 FIRST_HALF_YEAR = Period(REPORT_YEAR.start, date(2023, 6, 30))
 
@@ -35,7 +35,7 @@ def kpi_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole backfill, store its report, and return the value it wrote for each tenant and day."""
     data = Dataset(spark, data_dir)
     values, report = _backfill_on_copies(data, copy_values=True).run(REPORT_YEAR)
-    save_table(report, data.output("report"), ["tenant"])
+    save_table(report, data.output("report"))
     return values
 
 
@@ -83,7 +83,7 @@ def kpi_advance_last_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every KPI's last value after it was brought up to its newest stored value."""
     data = Dataset(spark, data_dir)
     registry = registry_table(spark, data.output("kpi"), data.buckets("kpi"))
-    registry.append(data.read("kpi"))
+    registry.upsert(data.read("kpi"))
     outcome = advance_registry(registry, data.read("kpi_values"))
     return outcome.select("uuid", "date_last_value_reported", "last_value_reported", "advanced")
 

@@ -7,6 +7,12 @@ CDC_MIRROR_STREAM = f"WITH {CHANGES} SELECT {MIRROR_COLUMNS} FROM last_changes W
 
 CDC_MIRROR_RESTART = CDC_BATCH_MERGE
 
+CDC_MIRROR_ADOPT_TABLE = f"""
+WITH merged AS ({CDC_BATCH_MERGE})
+SELECT id, if(id IN (SELECT id FROM task_mirror), 'changed', 'added') AS outcome, * EXCLUDE (id)
+FROM (FROM merged EXCEPT SELECT {MIRROR_COLUMNS} FROM task_mirror)
+UNION ALL SELECT id, 'removed', "at", op, uuid, task_name, timestamp FROM task_mirror ANTI JOIN merged USING (id)"""
+
 TOPIC_PUBLISH_AND_CONSUME = """
 SELECT sensor_id AS message_key, tenant_id, device_id, sensor_id, date, timestamp,
        CASE WHEN isfinite(value) THEN value END AS value, received_at

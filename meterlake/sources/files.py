@@ -25,11 +25,19 @@ class Folder:
         return self._fs.exists(self._child(name))
 
     def names(self) -> list[str]:
-        """The entries that Spark would read, sorted; none if the folder is absent."""
-        if not self._fs.exists(self._path):
-            return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        """The entries that are not hidden by a leading dot or underscore, sorted; none if the folder is absent."""
+        return self._matching("[^._]*")
+
+    def partitions(self, subfolder: str) -> list[str]:
+        """The ``column=value`` folders of a partitioned write."""
+        return self._matching(f"{subfolder}/*=*")
+
+    def _matching(self, pattern: str) -> list[str]:
+        return sorted(status.getPath().getName() for status in self._fs.globStatus(self._child(pattern)) or ())
+
+    def discard(self, name: str) -> None:
+        """Remove an entry that the caller has itself made."""
+        self._fs.delete(self._child(name), True)
 
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is not taken yet; raises FileExistsError otherwise."""

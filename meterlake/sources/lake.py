@@ -1,39 +1,38 @@
-"""Parquet tables that jobs can update safely.
+"""A thin sink for Parquet tables that jobs update by key, for use where no format with ``MERGE INTO`` is at hand.
 
-Plain Parquet has no merge, and overwriting files that the same plan reads loses data if the job stops midway.
-So each write is an ordinary Spark write to a new folder, and a small manifest, published last, says which folders
-hold each partition. Readers see a write entirely or not at all, and a merge rewrites only the partitions it touches.
-
-A table has one writer at a time. Nothing is ever deleted: see :meth:`LakeTable.superseded_folders`.
+Overwriting files that the same plan reads loses data if the job stops midway. So a merge is an ordinary Spark write
+of the partitions it touches to a new snapshot folder. A small note, published last, names each partition's folder and
+the last batch taken. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from bisect import bisect_left
+from collections import deque
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from meterlake.operators.skew import Lookup
 from meterlake.sources.files import Folder
-from meterlake.sources.workspace import cached
+from meterlake.sources.parquet import folder_names, no_rows_sql
 
 BUCKET_BYTES = 256 * 2**20
 MAX_BUCKETS = 4096
-# A partition that has been appended to this often is rewritten as one folder, to keep its files few and large.
-MAX_APPENDS = 64
-
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A reader has until this many further merges to finish.
+KEPT_SNAPSHOTS = 4
+# Spark skips names that start with an underscore, so it never mistakes all snapshots together for the table.
+SNAPSHOTS = "_snapshots"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How rows are divided among partition folders: a folder name and a date or integer expression."""
+    """How rows are divided among partition folders: a folder name, and a date or integer that follows from the key."""
 
     name: str
     expression: str
@@ -44,14 +43,14 @@ class Layout:
 
     @classmethod
     def by_month(cls, column: str = "date") -> Layout:
-        return cls("month", f"trunc(`{column}`, 'month')")
+        return cls("_month", f"trunc(`{column}`, 'month')")
 
     @classmethod
     def by_hash(cls, column: str, buckets: int) -> Layout:
-        return cls("bucket", f"pmod(xxhash64(`{column}`), {buckets})") if buckets > 1 else UNDIVIDED
+        return cls(f"_bucket_of_{buckets}", f"pmod(xxhash64(`{column}`), {buckets})") if buckets > 1 else UNDIVIDED
 
 
-UNDIVIDED = Layout("part", "0")
+UNDIVIDED = Layout("_part", "0")
 
 
 class Batch(NamedTuple):
@@ -61,178 +60,134 @@ class Batch(NamedTuple):
     number: int
 
 
+class Snapshot(NamedTuple):
+    """The last batch of each stream, and the folder of each partition."""
+
+    number: int
+    batches: dict[str, int]
+    folders: dict[str, str]
+
+    @classmethod
+    def latest(cls, root: Folder) -> Snapshot:
+        notes = root.names()
+        return cls(**json.loads(root.read_text(notes[-1]))) if notes else cls(0, {}, {})
+
+
 def buckets_for(table_bytes: int) -> int:
     """A fitting number of hash buckets for a table of this size. It limits rewrites, not parallelism."""
     return min(table_bytes // BUCKET_BYTES + 1, MAX_BUCKETS)
 
 
-def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``unwanted``; nulls equal each other."""
-    same_key = [F.col(f"kept.`{key}`").eqNullSafe(F.col(f"unwanted.`{key}`")) for key in keys]
-    return rows.alias("kept").join(unwanted.alias("unwanted"), same_key, "left_anti")
+def open_table(spark: SparkSession, location: str) -> DataFrame:
+    """The present rows of any table that a job has stored, merged or not. An empty merged table has no columns."""
+    root = Folder(spark, f"{location}/{SNAPSHOTS}")
+    snapshot = Snapshot.latest(root)
+    if not snapshot.folders:
+        return spark.range(0).select() if snapshot.number else spark.read.parquet(location)
+    folders = (f"{root.location}/{folder}" for folder in snapshot.folders.values())
+    rows = spark.read.option("basePath", root.location).parquet(*folders)
+    return rows.drop(*(name for name in rows.columns if name.startswith("_")))
 
 
 class LakeTable:
-    """A table opened by its location."""
-
-    def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
-        self.location = location.rstrip("/")
-        self._manifests = Folder(spark, f"{self.location}/manifests")
-        self._manifest = {"version": -1}
-        if self._refresh()["version"] < 0:
-            raise FileNotFoundError(f"No lake table at {location}")
-        self.schema = StructType.fromJson(self._manifest["schema"])
-        self.keys = self._manifest["keys"]
-        self.layout = Layout(**self._manifest["layout"])
+    """The table at ``location``, which is empty until its first merge. Opening it never erases rows.
 
-    @classmethod
-    def create(
-        cls,
+    The object removes those of its own snapshots that have fallen out of use, and never those of an earlier run.
+    A table that was stored under another layout is laid out anew by the next merge.
+    """
+
+    def __init__(
+        self,
         spark: SparkSession,
         location: str,
         schema: StructType | str,
-        keys: Sequence[str] = (),
+        keys: Sequence[str],
         layout: Layout = UNDIVIDED,
-    ) -> LakeTable:
-        """Open the table, creating it empty if it is absent. An existing table keeps its rows and layout."""
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        manifests = Folder(spark, f"{location.rstrip('/')}/manifests")
-        if not manifests.has(_manifest_name(0)):
-            definition = {"schema": schema.jsonValue(), "keys": list(keys), "layout": asdict(layout)}
-            empty = {"version": 0, "partitions": {}, "written": {}, "batches": {}}
-            manifests.publish_text(_manifest_name(0), json.dumps(definition | empty))
-        table = cls(spark, location)
-        if table.schema.simpleString() != schema.simpleString() or table.keys != list(keys):
-            raise ValueError(f"{location} holds {table.schema.simpleString()} keyed by {table.keys}")
-        return table
-
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The rows as of now, of all partitions or the named ones. Later writes do not alter the result."""
-        stored = self._refresh()["partitions"]
-        return self._scan(stored, stored if partitions is None else partitions)
-
-    def last_written(self) -> DataFrame:
-        """The rows that the latest write stored: after an append, just the appended ones."""
-        written = self._refresh()["written"]
-        return self._scan(written, written)
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions to which the rows belong; there are as many as days, months or buckets at most."""
-        if self.layout == UNDIVIDED:
-            return [UNDIVIDED.expression]
-        names = rows.select(F.expr(self.layout.expression).cast("string")).distinct()
-        return [_NULL_PARTITION if name is None else name for (name,) in names.collect()]
-
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add the rows, whatever their keys."""
-        if self._has_applied(batch):
-            return
-        stored = self._manifest["partitions"]
-        if crowded := [partition for partition, writes in stored.items() if len(writes) >= MAX_APPENDS]:
-            self._publish(self._stage(self._scan(stored, crowded)), replaced=crowded)
-        self._publish(self._stage(rows), replaced=(), batch=batch)
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows."""
-        stored = self._refresh()["partitions"]
-        self._publish(self._stage(rows), replaced=stored)
-
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions for which there are new rows, and keep the others."""
-        self._refresh()
-        staged = self._stage(rows)
-        self._publish(staged, replaced=staged)
+    ):
+        self.spark, self.keys, self.layout = spark, list(keys), layout
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._root = Folder(spark, f"{location.rstrip('/')}/{SNAPSHOTS}")
+        self._made_here: set[str] = set()
+        self._in_use: deque[set[str]] = deque(maxlen=KEPT_SNAPSHOTS)
+
+    @property
+    def exists(self) -> bool:
+        return bool(self._root.names())
+
+    def read(self, like: DataFrame | None = None) -> DataFrame:
+        """The rows as of now: all, or at least those in the partitions that the rows ``like`` belong in."""
+        snapshot = Snapshot.latest(self._root)
+        return self._scan(snapshot, snapshot.folders if like is None else self._touched(snapshot, like))
+
+    def as_sql(self) -> str:
+        """A statement that selects the rows as of now, for a table that is not laid out by one of its columns."""
+        folders = Snapshot.latest(self._root).folders.values()
+        if not folders:
+            return no_rows_sql(self.schema)
+        columns = ", ".join(f"`{name}`" for name in self.schema.names)
+        return f"SELECT {columns} FROM parquet.`{self._root.location}/{{{','.join(folders)}}}`"
+
+    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add the rows in place of all stored rows with the same keys."""
+        self.merge(rows.select(self.schema.names), lambda stored, new: new, batch)
 
     def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: Batch | None = None
+        self, rows: DataFrame | Lookup, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: Batch | None = None
     ) -> None:
-        """Replace the partitions that ``rows`` touch with ``combine(their stored rows, rows)``."""
-        if self._has_applied(batch):
-            return
-        stored = self._manifest["partitions"]
-
-        def rewrite(touched: Iterable[str]) -> None:
-            self._publish(self._stage(combine(self._scan(stored, touched), rows)), touched, batch)
+        """Replace the stored rows that have the keys of ``rows`` with ``combine(those rows, rows)``.
 
-        if not stored or self.layout == UNDIVIDED:
-            rewrite(stored)
-        else:
-            with cached(rows):
-                rewrite(self.partitions_of(rows))
-
-    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add the rows in place of all stored rows with the same keys."""
-        if not self.keys:
-            raise ValueError(f"{self.location} has no key to upsert by")
-        if self._refresh()["partitions"]:
-            with cached(rows.select(self.schema.names)) as new:
-                self.merge(new, lambda stored, _: without_keys(stored, new, self.keys).unionByName(new), batch)
-        else:
-            self.append(rows, batch)
-
-    def superseded_folders(self) -> list[str]:
-        """Data folders that the table no longer uses, for a retention policy to remove while no job runs."""
-        stored = self._refresh()["partitions"]
-        return [
-            self._folder(write, partition)
-            for write in _folder_values(Folder(self.spark, f"{self.location}/data"))
-            for partition in _folder_values(Folder(self.spark, self._folder(write)))
-            if write not in stored.get(partition, ())
-        ]
-
-    def _refresh(self) -> dict:
-        """Load the newest manifest. Versions have no gaps, so it is found by bisection rather than by listing."""
-        known, ahead = self._manifest["version"], 1
-
-        def is_unpublished(steps: int) -> bool:
-            return not self._manifests.has(_manifest_name(known + steps))
-
-        while not is_unpublished(ahead):
-            ahead *= 2
-        if ahead > 1:
-            newest = known + bisect_left(range(ahead), True, lo=ahead // 2, key=is_unpublished) - 1
-            self._manifest = json.loads(self._manifests.read_text(_manifest_name(newest)))
-        return self._manifest
-
-    def _has_applied(self, batch: Batch | None) -> bool:
-        applied = self._refresh()["batches"]
-        return batch is not None and batch.number <= applied.get(batch.stream, -1)
-
-    def _folder(self, write: str, partition: str | None = None) -> str:
-        folder = f"{self.location}/data/write={write}"
-        return folder if partition is None else f"{folder}/{self.layout.name}={partition}"
-
-    def _scan(self, writes: dict[str, list[str]], partitions: Iterable[str]) -> DataFrame:
-        folders = [self._folder(write, name) for name in sorted(partitions) for write in writes.get(name, ())]
+        Nulls in keys equal each other. If ``rows`` are few enough to broadcast, no other stored row is shuffled.
+        """
+        before = Snapshot.latest(self._root)
+        if batch and batch.number <= before.batches.get(batch.stream, -1):
+            return
+        if not before.folders:
+            merged = combine(self._scan(before, ()), rows.table if isinstance(rows, Lookup) else rows)
+            self._publish(before, self._placed(merged), (), batch)
+            return
+        new = rows if isinstance(rows, Lookup) else Lookup.of(rows)
+        touched = self._touched(before, new.table)
+        stored, keys = self._scan(before, touched).alias("stored"), new.select(*self.keys).hinted.alias("new")
+        same_key = [F.col(f"stored.`{key}`").eqNullSafe(F.col(f"new.`{key}`")) for key in self.keys]
+        merged = self._placed(combine(stored.join(keys, same_key, "left_semi"), new.table))
+        lie_together = new.is_small and self._has_own_layout(before)
+        carried = self._placed(stored.join(keys, same_key, "left_anti"), lie_together)
+        self._publish(before, carried.unionByName(merged), touched, batch)
+
+    def _has_own_layout(self, snapshot: Snapshot) -> bool:
+        return all(name.startswith(f"{self.layout.name}=") for name in snapshot.folders)
+
+    def _touched(self, snapshot: Snapshot, rows: DataFrame) -> set[str]:
+        if self.layout == UNDIVIDED or not snapshot.folders or not self._has_own_layout(snapshot):
+            return set(snapshot.folders)
+        return snapshot.folders.keys() & folder_names(rows, self.layout.name, F.expr(self.layout.expression))
+
+    def _scan(self, snapshot: Snapshot, partitions: Iterable[str]) -> DataFrame:
+        folders = [f"{self._root.location}/{snapshot.folders[name]}" for name in sorted(partitions)]
         if not folders:
-            blanks = [f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in self.schema]
-            return self.spark.range(0).selectExpr(*blanks).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.location}/data")
+            return self.spark.sql(no_rows_sql(self.schema))
+        reader = self.spark.read.schema(self.schema).option("basePath", self._root.location)
         return reader.parquet(*folders).select(self.schema.names)
 
-    def _stage(self, rows: DataFrame) -> dict[str, list[str]]:
-        """Write the rows where no reader looks yet, and return the write's id under each of its partitions."""
-        write = f"w{uuid.uuid4().hex}"
+    def _placed(self, rows: DataFrame, lie_together: bool = False) -> DataFrame:
+        """Rebalancing gathers each small partition in one file, and splits a large one over many tasks."""
         checked = rows.selectExpr(*map(_checked, self.schema))
         placed = checked.withColumn(self.layout.name, F.expr(self.layout.expression))
-        if self.layout != UNDIVIDED:
-            # Gathers each small partition in one file, and splits a large one over many tasks.
-            placed = placed.hint("rebalance", self.layout.name)
-        placed.write.partitionBy(self.layout.name).parquet(self._folder(write))
-        return {partition: [write] for partition in _folder_values(Folder(self.spark, self._folder(write)))}
-
-    def _publish(self, staged: dict[str, list[str]], replaced: Iterable[str], batch: Batch | None = None) -> None:
-        before, replaced = self._manifest, set(replaced)
-        kept = {name: writes for name, writes in before["partitions"].items() if name not in replaced}
-        after = before | {
-            "version": before["version"] + 1,
-            "partitions": kept | {name: kept.get(name, []) + writes for name, writes in staged.items()},
-            "written": staged,
-            "batches": before["batches"] | ({batch.stream: batch.number} if batch else {}),
-        }
-        self._manifests.publish_text(_manifest_name(after["version"]), json.dumps(after))
-        self._manifest = after
+        return placed if lie_together or self.layout == UNDIVIDED else placed.hint("rebalance", self.layout.name)
+
+    def _publish(self, before: Snapshot, placed: DataFrame, replaced: Iterable[str], batch: Batch | None) -> None:
+        folder, note = f"_snapshot=s{uuid.uuid4().hex}", f"{before.number + 1:012d}.json"
+        placed.write.partitionBy(self.layout.name).parquet(f"{self._root.location}/{folder}")
+        written = {name: f"{folder}/{name}" for name in self._root.partitions(folder)}
+        folders = {name: path for name, path in before.folders.items() if name not in replaced} | written
+        after = Snapshot(before.number + 1, before.batches | (dict([batch]) if batch else {}), folders)
+        self._root.publish_text(note, json.dumps(after._asdict()))
+
+        self._made_here |= {note, folder, *written.values()}
+        self._in_use.append({note, *folders.values(), *(path.partition("/")[0] for path in folders.values())})
+        for name in self._made_here.difference(*self._in_use):
+            self._root.discard(name)
+            self._made_here.remove(name)
 
 
 def _checked(column: StructField) -> str:
@@ -241,18 +196,3 @@ def _checked(column: StructField) -> str:
     if not column.nullable:
         value = f"coalesce({value}, raise_error('Column {column.name} must not be null'))"
     return f"{value} AS `{column.name}`"
-
-
-def _folder_values(parent: Folder) -> list[str]:
-    return [name.partition("=")[2] for name in parent.names()]
-
-
-def _manifest_name(version: int) -> str:
-    return f"{version:012d}.json"
-
-
-def save_table(rows: DataFrame, location: str, keys: Sequence[str] = (), layout: Layout = UNDIVIDED) -> LakeTable:
-    """Store the rows as the whole content of the table at ``location``, replacing an earlier result."""
-    table = LakeTable.create(rows.sparkSession, location, rows.schema.toNullable(), keys, layout)
-    table.overwrite(rows)
-    return table

@@ -30,13 +30,14 @@ class MergeTable:
     def read(self) -> DataFrame:
         return self.spark.table(self.name).select(self.schema.names)
 
-    def upsert(self, rows: DataFrame, replaces: str = "true") -> None:
-        """Merge rows with distinct keys. ``replaces`` compares the ``stored`` row with the ``offered`` one."""
-        rows.sparkSession.sql(self.merge_statement(replaces), offered=rows.select(self.schema.names))
+    def upsert(self, rows: DataFrame, deletes: str = "false") -> None:
+        """Merge rows with distinct keys. An ``offered`` row for which ``deletes`` holds removes its key's row."""
+        rows.sparkSession.sql(self.merge_statement(deletes), offered=rows.select(self.schema.names))
 
-    def merge_statement(self, replaces: str) -> str:
+    def merge_statement(self, deletes: str) -> str:
         same_key = " AND ".join(f"stored.`{key}` IS NOT DISTINCT FROM offered.`{key}`" for key in self.keys)
         return f"""
             MERGE INTO {self.name} AS stored USING {{offered}} AS offered ON {same_key}
-            WHEN MATCHED AND ({replaces}) THEN UPDATE SET *
-            WHEN NOT MATCHED THEN INSERT *"""
+            WHEN MATCHED AND ({deletes}) THEN DELETE
+            WHEN MATCHED THEN UPDATE SET *
+            WHEN NOT MATCHED AND NOT ({deletes}) THEN INSERT *"""

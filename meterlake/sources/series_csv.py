@@ -1,9 +1,14 @@
-"""CSV exports of sensor readings: one file per sensor, with the header ``timestamp,value`` and local times."""
+"""CSV files of sensor readings in local time.
+
+The platform's own exports are one file per sensor with exactly ``timestamp,value``, and are read strictly, line by
+line. Files of any other make are read by their header.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.values import computed_once
+from meterlake.functions.values import computed_once, finite
+from meterlake.operators.skew import Lookup
 from meterlake.schemas import EXPORT_COLUMNS, HOURLY_SERIES
 from meterlake.sources.workspace import materialize
 
@@ -11,6 +16,7 @@ HEADER = ",".join(EXPORT_COLUMNS.names)
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 _TIME_FIELD = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9],"
+_ISO_TIME = r"\A *[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}| *\z)"
 _PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 _CSV_OPTIONS = {
     "header": True,
@@ -21,31 +27,83 @@ _CSV_OPTIONS = {
 }
 
 
-def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of all ``<sensor_id>.csv`` files under ``path``: ``sensor_id``, ``line_no`` from 1, and ``line``.
+def _numbered(rows: DataFrame, content: Column) -> DataFrame:
+    """Each row of a file scan as its ``file_path``, ``file_name``, ``line_no`` from 1, and ``content``.
 
-    Large files are read in parallel splits. Lines are numbered within their split, then shifted by the number
-    of lines in the file's earlier splits.
+    Large files are read in parallel splits. Rows are numbered within their split, then shifted by the number
+    of rows in the file's earlier splits.
     """
     split = ["file_path", "file_block_start"]
-    lines = materialize(
-        spark.read.text(path).select(
-            *[f"_metadata.{name}" for name in (*split, "file_name")],
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line"),
-        ),
-        "export-lines",
-    )
+    origin = [f"_metadata.{name}" for name in (*split, "file_name")]
+    position = F.monotonically_increasing_id().alias("position")
+    lines = materialize(rows.select(*origin, position, content.alias("content")), "export-lines")
     splits = lines.groupBy(split).agg(F.max("position").alias("last"), F.count("*").alias("lines"))
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
     shifts = splits.select(*split, (lines_so_far - F.col("last")).alias("shift"))
-    return lines.join(shifts, split).select(
-        F.regexp_replace("file_name", r"\.csv(\.\w+)?\z", "").alias("sensor_id"),
-        (F.col("position") + F.col("shift")).alias("line_no"),
-        "line",
+    line_no = (F.col("position") + F.col("shift")).alias("line_no")
+    return lines.join(Lookup.of(shifts).hinted, split).select("file_path", "file_name", line_no, "content")
+
+
+def _sensor_of_file() -> Column:
+    return F.regexp_replace("file_name", r"\.csv(\.\w+)?\z", "")
+
+
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all ``<sensor_id>.csv`` files under ``path``: ``sensor_id``, ``line_no`` from 1, and ``line``."""
+    lines = _numbered(spark.read.text(path), F.col("value"))
+    return lines.select(_sensor_of_file().alias("sensor_id"), "line_no", F.col("content").alias("line"))
+
+
+def read_by_header(
+    spark: SparkSession, path: str, multi_line: bool = False, max_columns: int = 32
+) -> tuple[DataFrame, DataFrame]:
+    """The readings (``sensor_id``, ``line_no``, ``ds``, ``y``) of CSV files, and the records that have no real time.
+
+    Each file's first record names its columns, in any order and case: ``timestamp``, ``value`` and any others. Without
+    ``sensor_id``, the sensor is the file's name. A header that lacks one of the two, or has more than ``max_columns``,
+    fails the job. Times are ISO, with a space or a ``T``; a zone is ignored. ``y`` is null unless the value is a finite
+    number and the record has no more fields than the header. Blank lines are not counted.
+
+    With ``multi_line``, quoted fields may hold line breaks, and each file is read by one task.
+    """
+    names = [f"field_{number}" for number in range(max_columns + 1)]
+    scan = spark.read.schema(", ".join(f"{name} STRING" for name in names))
+    records = _numbered(scan.csv(path, escape='"', multiLine=multi_line), F.array(names))
+    headers = Lookup.of(records.where("line_no = 1").select("file_path", _places(max_columns).alias("place")))
+
+    def field(name: str) -> Column:
+        return F.get("content", F.col("place")[name] - 1)
+
+    sensor = F.when(F.col("place.sensor_id") > 0, F.coalesce(field("sensor_id"), F.lit(""))).otherwise(_sensor_of_file())
+    parsed = headers.join_to(records, ["file_path"]).withColumns(
+        {
+            "sensor_id": sensor,
+            "ds": F.when(field("timestamp").rlike(_ISO_TIME), field("timestamp").try_cast("timestamp_ntz")),
+            "y": F.when(field("surplus").isNull(), finite(field("value").try_cast("double"))),
+        }
+    )
+    unreadable = parsed.where(F.isnull("ds") & ~_column_name(field("timestamp")).eqNullSafe("timestamp"))
+    return (
+        parsed.where("ds IS NOT NULL").select("sensor_id", "line_no", "ds", "y"),
+        unreadable.select("file_path", "line_no", F.array_compact("content").alias("fields")),
     )
 
 
+def _column_name(field: Column) -> Column:
+    return F.lower(F.trim(field))
+
+
+def _places(max_columns: int) -> Column:
+    """Where a header has each known column, from 1 or else 0, and where a ``surplus`` field would stand."""
+    header = F.transform("content", _column_name)
+    known = {name: F.array_position(header, name).cast("int") for name in HOURLY_SERIES.names}
+    width = F.array_max(F.transform("content", lambda name, index: F.when(name.isNotNull(), index + 1)))
+    places = F.struct(*[place.alias(name) for name, place in known.items()], (width + 1).alias("surplus"))
+    complaint = f" needs a header of at most {max_columns} columns that names timestamp and value"
+    is_usable = (known["timestamp"] > 0) & (known["value"] > 0) & (width <= max_columns)
+    return F.when(is_usable, places).otherwise(F.raise_error(F.concat("file_path", F.lit(complaint))))
+
+
 def _time() -> Column:
     text = F.substring("line", 1, len(TIME_FORMAT))
     return F.when(F.col("line").rlike(_TIME_FIELD), text.try_cast(EXPORT_COLUMNS["timestamp"].dataType))

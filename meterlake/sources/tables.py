@@ -1,7 +1,7 @@
 """Sources of the platform's tables. Jobs ask a source for a table by name and get its declared columns."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType
 
+from meterlake.periods import Period
 from meterlake.schemas import TABLES
-from meterlake.sources.lake import LakeTable
+from meterlake.sources.lake import open_table
 
-# For each declared type, the other stored types that convert to it without loss.
-_NARROWER_TYPES = {"string": {"char", "varchar"}, "double": {"float"}}
+# For each declared type, the other stored types that convert to it without loss. A date may be yyyy-MM-dd text.
+_NARROWER_TYPES = {"string": {"char", "varchar"}, "double": {"float"}, "date": {"string", "char", "varchar"}}
 
 
 class SchemaMismatch(ValueError):
@@ -26,6 +27,10 @@ def _converts(stored: DataType, declared: DataType) -> bool:
     return stored == declared or stored.typeName() in _NARROWER_TYPES.get(declared.typeName(), ())
 
 
+def _declared(table: str, columns: Sequence[str]) -> StructType:
+    return StructType([TABLES[table][name] for name in columns or TABLES[table].names])
+
+
 def conform(rows: DataFrame, declared: StructType, table: str) -> DataFrame:
     """Check the stored columns and types, then return just the declared ones. Names match in any case."""
     stored = {column.name.lower(): column for column in rows.schema}
@@ -58,9 +63,18 @@ class Source(ABC):
     def load(self, table: str) -> DataFrame:
         """The table as it is stored."""
 
-    def read(self, table: str) -> DataFrame:
-        """The table under its declared schema; raises SchemaMismatch if it does not fit."""
-        return conform(self.load(table), TABLES[table], table)
+    def read(self, table: str, columns: Sequence[str] = (), period: Period | None = None) -> DataFrame:
+        """The table under its declared schema; raises SchemaMismatch if it does not fit.
+
+        With ``columns``, only those need to be stored. A ``period`` is applied to ``date`` as it is stored, so that
+        the filter reaches the source also where dates are text.
+        """
+        stored, declared = self.load(table), _declared(table, columns)
+        rows = conform(stored, declared, table)
+        if period is None:
+            return rows
+        is_text = stored.select("date").dtypes[0][1] != "date"
+        return conform(stored.where(period.contains(as_text=is_text)), declared, table)
 
 
 @dataclass(frozen=True)
@@ -81,10 +95,12 @@ class FileSource(Source):
     def load(self, table: str) -> DataFrame:
         return self.spark.read.format(self.format).load(self.location(table))
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, columns: Sequence[str] = (), period: Period | None = None) -> DataFrame:
         if self.check:
-            return super().read(table)
-        return self.spark.read.format(self.format).schema(TABLES[table]).load(self.location(table))
+            return super().read(table, columns, period)
+        declared = _declared(table, columns)
+        rows = self.spark.read.format(self.format).schema(declared).load(self.location(table)).select(declared.names)
+        return rows if period is None else rows.where(period.contains())
 
 
 @dataclass(frozen=True)
@@ -95,7 +111,7 @@ class LakeSource(Source):
     root: str
 
     def load(self, table: str) -> DataFrame:
-        return LakeTable(self.spark, f"{self.root}/{table}").read()
+        return open_table(self.spark, f"{self.root}/{table}")
 
 
 @dataclass(frozen=True)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.clock import DAY, floor_div, micros
 from meterlake.operators.changes import MESSAGE_KEY, CapturedTable, accepted, decode_messages
-from meterlake.operators.skew import Lookup
 from meterlake.sources.lake import Batch, LakeTable, Layout
+from meterlake.sources.parquet import Ledger
+from meterlake.sources.workspace import materialize
 from meterlake.streaming.job import LiveTable, StreamJob
 
 RATES = "day DATE, op STRING, changes BIGINT, ids BIGINT, max_lag_ms BIGINT"
@@ -28,17 +29,16 @@ def live_change_rates(messages: DataFrame, location: str, table: CapturedTable =
     """The figures per UTC day of the change and operation.
 
     Neither distinct rows nor messages delivered again add up across batches. So a narrow ledger of the changes
-    is kept, and the days that a batch touches are recounted from it.
+    is kept by day, and only the days that a batch touches are read and recounted.
     """
     spark, entries = messages.sparkSession, _ledger_entries(messages, table)
-    by_month = Layout.by_month("day")
-    ledger = LakeTable.create(spark, f"{location}/ledger", entries.schema.toNullable(), layout=by_month)
-    rates = LakeTable.create(spark, f"{location}/rates", RATES, RATE_KEY)
+    ledger = Ledger(spark, f"{location}/ledger", entries.schema, "day")
+    rates = LakeTable(spark, f"{location}/rates", RATES, RATE_KEY, Layout.by_month("day"))
 
     def apply(new: DataFrame, batch: Batch) -> None:
-        ledger.append(new.distinct(), batch)
-        touched = Lookup.of(ledger.last_written().select(RATE_KEY).distinct())
-        changes = touched.join_to(ledger.read(ledger.partitions_of(touched.table)), RATE_KEY).distinct()
+        new = materialize(new.where("day IS NOT NULL").distinct(), "entries")
+        ledger.append(new)
+        changes = ledger.read(like=new).distinct()
         figures = changes.groupBy(RATE_KEY).agg(
             F.count("*").alias("changes"), F.count_distinct("row_key").alias("ids"), F.max("lag_ms").alias("max_lag_ms")
         )

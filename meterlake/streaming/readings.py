@@ -16,7 +16,7 @@ LAST_VALUES = "sensor_id STRING NOT NULL, last_reported TIMESTAMP_LTZ, last_valu
 
 def live_measurements(measurements: DataFrame, location: str) -> LiveTable:
     """The readings, stored by day. Of several copies the one received last wins, and then the greatest value."""
-    table = LakeTable.create(measurements.sparkSession, location, schemas.MEASUREMENT, READING_KEY, Layout.by_day())
+    table = LakeTable(measurements.sparkSession, location, schemas.MEASUREMENT, READING_KEY, Layout.by_day())
 
     def latest_copies(stored: DataFrame, new: DataFrame) -> DataFrame:
         return keep_greatest(stored.unionByName(new), READING_KEY, ["received_at", "value"])
@@ -48,7 +48,7 @@ def last_values(measurements: DataFrame) -> DataFrame:
 def live_last_values(measurements: DataFrame, location: str, buckets: int = 1) -> LiveTable:
     """:func:`last_values` of a stream. A late reading never replaces a newer one."""
     layout = Layout.by_hash("sensor_id", buckets)
-    table = LakeTable.create(measurements.sparkSession, location, LAST_VALUES, ["sensor_id"], layout)
+    table = LakeTable(measurements.sparkSession, location, LAST_VALUES, ["sensor_id"], layout)
     job = StreamJob(
         measurements.select("sensor_id", "timestamp", "value"),
         lambda rows, batch: table.merge(last_values(rows), lambda stored, new: _newest(stored.unionByName(new)), batch),

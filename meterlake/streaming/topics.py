@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructField, StructType
 
-from meterlake.operators.messages import from_messages
+from meterlake.operators.messages import from_messages, unusable_messages
 from meterlake.plans.mirror import Mirror
 from meterlake.streaming.job import StreamJob
 
@@ -21,6 +21,12 @@ def store_messages(messages: DataFrame, schema: StructType, location: str, check
     )
 
 
+def quarantine_messages(messages: DataFrame, schema: StructType, location: str, checkpoint: str) -> DataStreamWriter:
+    """A writer that sets aside, each exactly once, the messages that a consumer of such rows has to skip."""
+    writer = unusable_messages(messages, schema).writeStream.format("parquet")
+    return writer.options(path=location, checkpointLocation=checkpoint)
+
+
 def read_stored_messages(spark: SparkSession, schema: StructType, location: str) -> DataFrame:
     """The rows that :func:`store_messages` has committed."""
     return spark.read.schema(StructType([StructField("message_key", StringType()), *schema])).parquet(location)

@@ -8,22 +8,20 @@ from pyspark.sql.types import StructType
 
 from meterlake.functions.clock import local_midnight_ms
 from meterlake.operators.catalog import Catalog, tenant_names
-from meterlake.operators.counts import EVENT_ADDRESS, MEASUREMENT_ADDRESS, event_counter, measurement_counter
+from meterlake.operators.counts import COUNTED_EVENT, COUNTED_MEASUREMENT, event_counter, measurement_counter
 from meterlake.operators.registry import KpiSettings, measured_tenants
 from meterlake.plans.event_totals import GOLD_SCHEMA, as_gold_rows
 from meterlake.sources.lake import LakeTable
 from meterlake.streaming.job import LiveTable, StreamJob
 
 KPI_COUNTS = "kpi_name STRING, date DATE, timestamp BIGINT, value BIGINT"
-COUNTED_MEASUREMENT = (*MEASUREMENT_ADDRESS, "date")
-COUNTED_EVENT = (*EVENT_ADDRESS, "date")
 
 
 def _running_totals(facts: DataFrame, count: Callable[[DataFrame], DataFrame], schema: str, location: str) -> LiveTable:
     """Add each batch's counts to the stored ones. The last column of ``schema`` is the count."""
     columns = StructType.fromDDL(schema)
     *keys, total = columns.names
-    table = LakeTable.create(facts.sparkSession, location, columns, keys)
+    table = LakeTable(facts.sparkSession, location, columns, keys)
 
     def add(stored: DataFrame, new: DataFrame) -> DataFrame:
         return stored.unionByName(new).groupBy(keys).agg(F.sum(total).alias(total))

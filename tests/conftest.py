@@ -1,4 +1,6 @@
+import json
 import os
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -10,11 +12,23 @@ from tests.helpers import session_settings
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# Tests read only the totals of finished stages, and these events would make the log huge.
+UNLOGGED_EVENTS = [
+    *(f"SparkListener{name}" for name in ("JobStart", "StageSubmitted", "TaskStart", "TaskEnd")),
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+]
+COUNTED = {"input.recordsRead": "read", "shuffle.write.recordsWritten": "shuffled", "output.recordsWritten": "written"}
+
+
+@pytest.fixture(scope="session")
+def logs(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("logs")
+
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(tmp_path_factory, logs):
     """A session whose clocks change at midnight, far from UTC and Madrid, to expose any reliance on its zone."""
-    logs = tmp_path_factory.mktemp("logs")
     session = build_session(
         "tests",
         "local[*]",
@@ -25,6 +39,11 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.stream.error.file={logs}/derby.log",
             "spark.ui.showConsoleProgress": "false",
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(logs),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": ",".join(UNLOGGED_EVENTS),
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -32,14 +51,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -53,3 +78,24 @@ def as_if_huge(spark):
     limits = {HOT_KEY_SETTING: "40", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, limits):
         yield
+
+
+@pytest.fixture
+def work_of(spark, logs):
+    """Run an action, and count the rows that its stages ``read`` from files, ``shuffled`` and had ``written``."""
+    (log,) = logs.glob("local-*")
+
+    def logged_bytes() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return log.stat().st_size
+
+    def measure(action) -> Counter:
+        start, _, end, work = logged_bytes(), action(), logged_bytes(), Counter()
+        for line in log.read_bytes()[start:end].splitlines():
+            if line.startswith(b'{"Event":"SparkListenerStageCompleted"'):
+                for total in json.loads(line)["Stage Info"]["Accumulables"]:
+                    if name := COUNTED.get(total["Name"].removeprefix("internal.metrics.")):
+                        work[name] += total["Value"]
+        return work
+
+    return measure

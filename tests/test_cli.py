@@ -8,12 +8,15 @@ from meterlake import schemas
 from meterlake.cli import main
 from meterlake.plans.mirror import Mirror
 from meterlake.queries import all_queries, catalog_sql, events_sql, streams_sql
-from meterlake.sources.lake import LakeTable
+from meterlake.sources.lake import open_table
 from meterlake.sources.topics import FolderTopic
 from meterlake.streaming.alerts import standing_alerts
 from tests.comparison import assert_matches_sql
 from tests.helpers import envelope, frame, hour, rows_of
 
+# These message values are deliberately corrupted.
+UNUSABLE = {b'{"tenant_id": "t", "sens': "bad_json", b"": "bad_json", b"\xff": "bad_encoding", b"{}": "missing_field"}
+
 
 def run(command: str, *positional, **options) -> None:
     flags = [text for name, value in options.items() for text in (f"--{name.replace('_', '-')}", str(value))]
@@ -23,23 +26,42 @@ def run(command: str, *positional, **options) -> None:
 def test_the_catalog_is_listed_and_copied_from_a_configured_source(spark, awkward_data, tmp_path, capsys):
     source = tmp_path / "catalog.json"
     source.write_text(json.dumps({"kind": "files", "root": awkward_data}))
-    run("list-tenants", catalog=source)
+    run("list-tenants", catalog=source, output=tmp_path / "tenants")
     assert "NO_DEVICES" in capsys.readouterr().out
+    assert_matches_sql(spark.read.load(f"{tmp_path}/tenants"), catalog_sql.TENANT_LISTING, awkward_data)
     run("snapshot-catalog", catalog=source, output=tmp_path / "flat")
-    assert_matches_sql(LakeTable(spark, f"{tmp_path}/flat").read(), catalog_sql.CATALOG_SNAPSHOT_TO_LAKE, awkward_data)
+    assert_matches_sql(spark.read.load(f"{tmp_path}/flat"), catalog_sql.CATALOG_SNAPSHOT_TO_LAKE, awkward_data)
 
 
 def test_kpis_are_backfilled_into_a_lake(spark, awkward_data, tmp_path, capsys):
     places = {"catalog": awkward_data, "facts": awkward_data, "registry": tmp_path, "values": tmp_path}
     run("backfill-kpis", **places, owner="PLATFORM_OWNER", start="2023-03-06", end="2023-03-07", exclude="SAME_UUID")
     assert "TM_NO_DEVICES" in capsys.readouterr().out
-    assert [LakeTable(spark, f"{tmp_path}/{name}").read().count() for name in ("kpi", "kpi_values")] == [5, 10]
+    assert [open_table(spark, f"{tmp_path}/{name}").count() for name in ("kpi", "kpi_values")] == [5, 10]
 
     with pytest.raises(SystemExit):
         run("backfill-kpis", **places, owner="PLATFORM_OWNER", start="2023-02-30", end="2023-03-07")
     assert "not a real date" in capsys.readouterr().err
 
 
+def test_facts_need_only_their_four_key_columns_as_text(spark, awkward_data, tmp_path):
+    for table, device in {"measurements": "device_id", "sensor_events": "entity_id"}.items():
+        facts = spark.read.parquet(f"{awkward_data}/{table}.parquet")
+        keys = facts.selectExpr("string(date) AS date", "tenant_id", device, "sensor_id")
+        keys.write.parquet(f"{tmp_path}/keys/{table}.parquet")
+
+    def results(facts, folder):
+        job = {"catalog": awkward_data, "facts": facts, "start": "2023-02-01", "end": "2023-03-07"}
+        run("backfill-kpis", **job, registry=folder, values=folder, owner="PLATFORM_OWNER", output=folder / "report")
+        run("daily-report", **job, output=folder / "daily")
+        return [rows_of(open_table(spark, f"{folder}/{name}")) for name in ("report", "kpi_values", "daily")]
+
+    from_keys = results(tmp_path / "keys", tmp_path / "narrow")
+    assert from_keys == results(awkward_data, tmp_path / "wide")
+    assert [len(rows) for rows in from_keys] == [6, 6 * 35, 6 * 35]
+    assert all(any(row[column] for row in from_keys[2]) for column in (2, 3))
+
+
 def test_events_are_loaded_and_totalled_from_the_lake(spark, awkward_data, tmp_path):
     lake = tmp_path / "lake.json"
     lake.write_text(json.dumps({"kind": "lake", "root": str(tmp_path)}))
@@ -55,20 +77,33 @@ def test_a_topic_is_mirrored(spark, tmp_path):
     assert rows_of(Mirror(spark, f"{tmp_path}/mirror").read()) == [(5, "c", 1, "u", "n", "t")]
 
 
+def publish_unusable(spark, topic: Path) -> None:
+    messages = frame(spark, [(b"k", value) for value in (*UNUSABLE, None)], "key BINARY, value BINARY")
+    FolderTopic(spark, str(topic.parent), topic.name).publish(messages)
+
+
+def quarantined(spark, output: Path) -> dict[bytes, str]:
+    return dict(rows_of(spark.read.load(f"{output}/quarantine"), "value", "reason"))
+
+
 def test_published_measurements_are_ingested_and_raise_alerts(spark, awkward_data, tmp_path):
+    publish_unusable(spark, tmp_path / "readings")
     run("publish", facts=awkward_data, topic=tmp_path / "readings")
     run("ingest", topic=tmp_path / "readings", output=tmp_path / "lake")
     keys = schemas.MEASUREMENT.names[:5]
     expected = f"SELECT {', '.join(keys)} FROM ({streams_sql.STREAM_MEASUREMENT_INGEST})"
-    assert_matches_sql(LakeTable(spark, f"{tmp_path}/lake").read().select(keys), expected, awkward_data)
+    assert_matches_sql(open_table(spark, f"{tmp_path}/lake").select(keys), expected, awkward_data)
 
     run("alert", topic=tmp_path / "readings", alerts=tmp_path / "alerts", output=tmp_path / "state")
     alerts = standing_alerts(FolderTopic(spark, str(tmp_path), "alerts").read())
     assert (hour(700), hour(708)) in rows_of(alerts, "start_ts", "end_ts")
+    assert quarantined(spark, tmp_path / "lake") == quarantined(spark, tmp_path / "state") == UNUSABLE
 
 
 def test_live_tables_follow_topics(spark, awkward_data, tmp_path):
     readings, events, changes = (tmp_path / name for name in ("readings", "events", "changes"))
+    for topic in (readings, events):
+        publish_unusable(spark, topic)
     run("publish", facts=awkward_data, topic=readings)
     run("publish", facts=awkward_data, table="sensor_events", topic=events)
     spark.read.parquet(f"{awkward_data}/change_messages.parquet").write.parquet(str(changes))
@@ -83,20 +118,22 @@ def test_live_tables_follow_topics(spark, awkward_data, tmp_path):
         "last": streams_sql.STREAM_SENSOR_LAST_VALUE,
         "monitor/rates": streams_sql.STREAM_CHANGE_RATES,
     }.items():
-        assert_matches_sql(LakeTable(spark, f"{tmp_path}/{table}").read(), sql, awkward_data)
+        assert_matches_sql(open_table(spark, f"{tmp_path}/{table}"), sql, awkward_data)
+    assert all(quarantined(spark, tmp_path / name) == UNUSABLE for name in ("kpis", "totals", "last"))
 
 
-def test_anomalies_are_found_in_csv_files(spark, tmp_path):
+@pytest.mark.parametrize("flags", [["--include-open"], ["--include-open", "--strict"]])
+def test_anomalies_are_found_in_csv_files(spark, tmp_path, flags):
     lines = [f"{hour(h):%Y-%m-%d %H:%M:%S},{5 * math.sin(math.tau * h / 24) + 2 * (h >= 797):.3f}" for h in range(800)]
     (tmp_path / "home.csv").write_text("\n".join(["timestamp,value", "cut li", *lines]))
     output = tmp_path / "out"
-    run("detect-anomalies", "--include-open", exports=tmp_path / "*.csv", output=output, threshold=1, min_hours=2)
+    run("detect-anomalies", *flags, exports=tmp_path / "*.csv", output=output, threshold=1, min_hours=2)
 
     bounds = [hour(h).replace(tzinfo=None) for h in (797, 799)]
-    anomalies = LakeTable(spark, f"{output}/anomalies").read()
+    anomalies = open_table(spark, f"{output}/anomalies")
     assert rows_of(anomalies, "sensor_id", "start_ts", "end_ts") == [("home", *bounds)]
-    assert rows_of(LakeTable(spark, f"{output}/quarantine").read()) == [("home", 2, "cut li")]
-    assert LakeTable(spark, f"{output}/forecasts").read().count() == 800
+    assert rows_of(open_table(spark, f"{output}/quarantine"), "line_no") == [(2,)]
+    assert open_table(spark, f"{output}/forecasts").count() == 800
 
 
 def test_a_ready_made_query_is_stored(spark, awkward_data, tmp_path):

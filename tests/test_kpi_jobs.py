@@ -157,15 +157,16 @@ def test_late_rows_are_corrected_once(spark, source, tmp_path):
     assert rows_of(counts.table.read()) == [("north", DAYS[0], 3), ("north", DAYS[2], 1)]
 
 
-def test_loading_a_day_again_does_not_double_it(source, tmp_path):
+def test_loading_a_day_again_does_not_double_it(spark, source, tmp_path):
     load_facts(source, "measurements", str(tmp_path))
     table = load_facts(source, "measurements", str(tmp_path), Period(DAYS[1], DAYS[1]))
-    assert rows_of(table.read()) == rows_of(source.read("measurements"))
+    assert rows_of(table) == rows_of(source.read("measurements"))
+    assert rows_of(spark.read.load(str(tmp_path)), *table.columns) == rows_of(table)
 
 
 def test_repaired_last_reported_times_are_stored(spark, source, tmp_path):
-    sensors = LakeTable.create(spark, str(tmp_path), schemas.SENSOR, ["id"])
-    sensors.append(source.read("device_measurement"))
+    sensors = LakeTable(spark, str(tmp_path), schemas.SENSOR, ["id"])
+    sensors.upsert(source.read("device_measurement"))
     outcomes = rows_of(refresh_last_reported(sensors, source), "id", "outcome")
     assert outcomes == [(1, "advanced"), (2, "unchanged"), (3, "first_report"), (4, "unchanged")]
     assert rows_of(sensors.read()) == [

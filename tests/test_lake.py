@@ -4,8 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from meterlake.sources import lake
-from meterlake.sources.lake import UNDIVIDED, Batch, LakeTable, Layout, save_table
+from meterlake.sources.lake import KEPT_SNAPSHOTS, UNDIVIDED, Batch, LakeTable, Layout, open_table
+from meterlake.sources.parquet import Ledger, save_table
 from meterlake.sources.workspace import materialize, scratch_folder, scratch_scope, shared_folder
 from tests.helpers import frame, rows_of
 
@@ -14,9 +14,13 @@ MAY, JUNE = date(2023, 5, 1), date(2023, 6, 1)
 LAYOUTS = [UNDIVIDED, Layout.by_day(), Layout.by_month(), Layout.by_hash("id", 4)]
 
 
+def opened(spark, location, layout=Layout.by_day()):
+    return LakeTable(spark, str(location), COLUMNS, ["id", "date"], layout)
+
+
 def table_with(spark, location, rows, layout=Layout.by_day()):
-    table = LakeTable.create(spark, str(location), COLUMNS, ["id", "date"], layout)
-    table.append(frame(spark, rows, COLUMNS))
+    table = opened(spark, location, layout)
+    table.upsert(frame(spark, rows, COLUMNS))
     return table
 
 
@@ -24,13 +28,21 @@ def table_with(spark, location, rows, layout=Layout.by_day()):
 def test_upsert_replaces_by_key_even_a_null_one(spark, tmp_path, layout):
     table = table_with(spark, tmp_path, [(1, MAY, "old"), (None, MAY, "old"), (1, JUNE, "kept")], layout)
     table.upsert(frame(spark, [(1, MAY, "new"), (None, MAY, "new"), (2, MAY, "added")], COLUMNS))
-    reopened = LakeTable(spark, str(tmp_path))
-    assert rows_of(reopened.read()) == [(None, MAY, "new"), (1, MAY, "new"), (1, JUNE, "kept"), (2, MAY, "added")]
+    expected = [(None, MAY, "new"), (1, MAY, "new"), (1, JUNE, "kept"), (2, MAY, "added")]
+    assert rows_of(opened(spark, tmp_path, layout).read()) == expected
+    assert rows_of(open_table(spark, str(tmp_path)), "id", "date", "text") == expected
+    assert sorted(open_table(spark, str(tmp_path)).columns) == ["date", "id", "text"]
+
+
+def test_a_table_that_is_opened_with_another_layout_is_laid_out_anew(spark, tmp_path):
+    table_with(spark, tmp_path, [(id, MAY, "old") for id in range(20)], Layout.by_hash("id", 3))
+    table = table_with(spark, tmp_path, [(7, MAY, "new")], Layout.by_hash("id", 5))
+    assert rows_of(table.read()) == [(id, MAY, "new" if id == 7 else "old") for id in range(20)]
 
 
 def test_rows_without_a_partition_value_are_kept_and_merged(spark, tmp_path):
     columns = "id BIGINT, date DATE, text STRING"
-    table = LakeTable.create(spark, str(tmp_path), columns, ["id", "date"], Layout.by_month())
+    table = LakeTable(spark, str(tmp_path), columns, ["id", "date"], Layout.by_month())
     for text in ("old", "new"):
         table.upsert(frame(spark, [(1, None, text), (1, MAY, text)], columns))
     assert rows_of(table.read()) == [(1, None, "new"), (1, MAY, "new")]
@@ -43,7 +55,6 @@ def test_only_touched_partitions_are_rewritten_and_earlier_readers_keep_their_ro
 
     shared_files = set(before.inputFiles()) & set(table.read().inputFiles())
     assert [Path(file).parent.name for file in shared_files] == ["date=2023-06-01"]
-    assert [Path(folder).name for folder in table.superseded_folders()] == ["date=2023-05-01"]
     assert rows_of(before, "text") == [("kept",), ("old",)]
 
 
@@ -51,31 +62,31 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = table_with(spark, tmp_path, [(1, MAY, "old")])
     with pytest.raises(Exception, match="Column text must not be null"):
         table.upsert(frame(spark, [(1, MAY, "new"), (2, JUNE, None)], COLUMNS))
-    assert rows_of(LakeTable(spark, str(tmp_path)).read()) == [(1, MAY, "old")]
+    assert rows_of(opened(spark, tmp_path).read()) == [(1, MAY, "old")]
 
 
 def test_each_batch_of_each_stream_applies_once(spark, tmp_path):
     table = table_with(spark, tmp_path, [])
     for text, batch in [("a", Batch("x", 0)), ("b", Batch("x", 1)), ("again", Batch("x", 1)), ("c", Batch("y", 0))]:
-        LakeTable(spark, str(tmp_path)).append(frame(spark, [(1, MAY, text)], COLUMNS), batch)
+        opened(spark, tmp_path).upsert(frame(spark, [(hash(text), MAY, text)], COLUMNS), batch)
     assert rows_of(table.read(), "text") == [("a",), ("b",), ("c",)]
-    assert rows_of(table.last_written(), "text") == [("c",)]
 
 
-def test_many_appends_are_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(lake, "MAX_APPENDS", 3)
-    table = table_with(spark, tmp_path, [])
-    for number in range(7):
-        LakeTable(spark, str(tmp_path)).append(frame(spark, [(number, MAY, "")], COLUMNS))
-        assert rows_of(table.last_written(), "id") == [(number,)]
-    assert rows_of(table.read(), "id") == [(number,) for number in range(7)] and len(table.read().inputFiles()) <= 3
+def test_a_writer_keeps_few_of_its_own_snapshots_and_all_of_an_earlier_run(spark, tmp_path):
+    table_with(spark, tmp_path, [(0, MAY, "earlier run")])
+    earlier_files = set(tmp_path.rglob("*"))
+    table = table_with(spark, tmp_path, [(0, JUNE, "never touched again")])
+    for number in range(1, KEPT_SNAPSHOTS + 4):
+        table.upsert(frame(spark, [(number, MAY, "")], COLUMNS))
+    assert table.read().count() == KEPT_SNAPSHOTS + 5 and earlier_files <= set(tmp_path.rglob("*"))
+    assert len(list(tmp_path.rglob("date=2023-05-01"))) == len(list(tmp_path.rglob("*.json"))) == KEPT_SNAPSHOTS + 1
 
 
 def test_a_second_writer_is_noticed_rather_than_overwritten(spark, tmp_path):
     table = table_with(spark, tmp_path, [(1, MAY, "first")])
 
     def overtaken(stored, new):
-        LakeTable(spark, str(tmp_path)).append(frame(spark, [(2, MAY, "other")], COLUMNS))
+        table_with(spark, tmp_path, [(2, MAY, "other")])
         return new
 
     with pytest.raises(FileExistsError):
@@ -83,25 +94,26 @@ def test_a_second_writer_is_noticed_rather_than_overwritten(spark, tmp_path):
     assert rows_of(table.read(), "text") == [("first",), ("other",)]
 
 
-def test_overwriting_partitions_or_everything(spark, tmp_path):
-    table = table_with(spark, tmp_path, [(1, MAY, "old"), (2, JUNE, "kept")])
-    table.overwrite_partitions(frame(spark, [(3, MAY, "new")], COLUMNS))
-    assert rows_of(table.read(), "id") == [(2,), (3,)]
-    table.overwrite(frame(spark, [], COLUMNS))
-    assert rows_of(table.read()) == [] and table.read().columns == ["id", "date", "text"]
+def test_results_are_plain_parquet_and_never_overwrite(spark, tmp_path):
+    assert rows_of(save_table(spark.range(2), f"{tmp_path}/result")) == [(0,), (1,)]
+    with pytest.raises(Exception, match="already exists"):
+        save_table(spark.range(5, 6), f"{tmp_path}/result")
+    assert rows_of(spark.read.load(f"{tmp_path}/result")) == [(0,), (1,)]
 
 
-def test_saving_again_replaces_the_result(spark, tmp_path):
-    save_table(spark.range(3), str(tmp_path))
-    assert rows_of(save_table(spark.range(5, 6), str(tmp_path)).read()) == [(5,)]
+def test_a_ledger_reads_only_the_folders_that_are_asked_for(spark, tmp_path):
+    rows = frame(spark, [(1, MAY, "a"), (2, JUNE, "b")], COLUMNS)
+    ledger = Ledger(spark, str(tmp_path), rows.schema, "date")
+    assert rows_of(ledger.read()) == []
+    ledger.append(rows)
+    assert [Path(file).parent.name for file in ledger.read(like=rows.where("id = 2")).inputFiles()] == [f"date={JUNE}"]
+    assert rows_of(spark.read.load(str(tmp_path)), *rows.columns) == rows_of(ledger.read()) == rows_of(rows)
 
 
-def test_opening_checks_the_location(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
-        LakeTable(spark, str(tmp_path))
-    table_with(spark, tmp_path, [])
-    with pytest.raises(ValueError, match="holds struct<id"):
-        LakeTable.create(spark, str(tmp_path), "other INT")
+def test_plain_spark_never_takes_the_snapshots_together_for_the_table(spark, tmp_path):
+    table_with(spark, tmp_path, [(1, MAY, "old")]).upsert(frame(spark, [(1, MAY, "new")], COLUMNS))
+    with pytest.raises(Exception, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.load(str(tmp_path))
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

@@ -81,6 +81,29 @@ def test_seeded_rows_stay_until_changed_and_nulls_are_refused(spark, tmp_path):
         assert tasks(mirror) == [*FINAL, (8, "c", 999, "seed")]
 
 
+def test_an_ordinary_table_is_adopted_and_sql_sees_real_deletes(spark, tmp_path):
+    columns, location = schemas.TABLES["task_mirror"], f"{tmp_path}/tasks"
+    frame(spark, [(999, "c", id, "u", "seed", "t") for id in (8, 9)], columns).write.parquet(location)
+    mirror = Mirror(spark, location, buckets=3, name="adopted_tasks")
+    assert rows_of(spark.sql("SELECT id FROM adopted_tasks")) == [(8,), (9,)]
+    mirror.apply_messages(frame(spark, LOG, schemas.MESSAGE))
+    seen = spark.newSession().sql("SELECT * FROM adopted_tasks")
+    assert seen.columns == columns.names and rows_of(seen, "id") == [(1,), (2,), (3,), (8,)]
+    assert tasks(Mirror(spark, location)) == [*FINAL, (8, "c", 999, "seed")]
+    deletes = [message(100 + id, envelope("d", 1, {"id": id})) for id in range(9)]
+    mirror.apply_messages(frame(spark, deletes, schemas.MESSAGE))
+    assert rows_of(spark.sql("SELECT id FROM adopted_tasks")) == []
+
+
+def test_of_repeated_member_names_the_last_counts_in_any_session(spark, tmp_path):
+    plain = spark.newSession()
+    delete = b'{"source":{"db":1,"db":2},"payload":{"op":"u","op":"d","ts_ms":5,"before":{"id":2,"id":1}}}'
+    messages, mirror = frame(plain, [*LOG[:2], message(2, delete)], schemas.MESSAGE), Mirror(plain, str(tmp_path))
+    mirror.apply_messages(messages)
+    assert tasks(mirror) == [(2, "r", 110, "b")] and mirror.quarantined().isEmpty()
+    assert inferred_table(frame(spark.newSession(), [message(2, delete)], schemas.MESSAGE)).count() == 1
+
+
 def test_spark_resolves_the_merge_of_a_catalog_mirror_but_parquet_refuses_it(spark, tmp_path):
     mirror = CatalogMirror(spark, str(tmp_path), "mirror_without_merge", format="parquet")
     assert mirror.read().columns == schemas.TABLES["task_mirror"].names
@@ -92,17 +115,18 @@ def test_the_merge_statement_of_a_catalog_mirror_keeps_the_latest_change(spark,
     """Spark ships no format with MERGE INTO, so DuckDB runs the statement."""
     db = duckdb.connect()
 
-    def upsert_in_duckdb(table, rows, replaces):
-        db.register("batch", rows.toArrow())
+    def upsert_in_duckdb(table, rows, deletes="false"):
+        db.register("batch", rows.select(table.schema.names).toArrow())
         db.sql(f"CREATE TABLE IF NOT EXISTS {table.name} AS FROM batch LIMIT 0")
-        db.sql(table.merge_statement(replaces).format(offered="batch").replace("`", '"'))
+        db.sql(table.merge_statement(deletes).format(offered="batch").replace("`", '"'))
 
     monkeypatch.setattr(MergeTable, "upsert", upsert_in_duckdb)
     mirror = CatalogMirror(spark, str(tmp_path), "merged", format="parquet")
     mirror.seed(frame(spark, [(999, "c", 1, "u", "seed", "t")], schemas.TABLES["task_mirror"]))
     for messages in (LOG[:6], LOG[6:], LOG[:4]):
         mirror.apply_messages(frame(spark, messages, schemas.MESSAGE))
-    assert db.sql('SELECT id, op, "at", task_name FROM merged WHERE NOT _deleted ORDER BY id').fetchall() == FINAL
+    assert db.sql('SELECT id, op, "at", task_name FROM merged ORDER BY id').fetchall() == FINAL
+    assert db.table("merged").columns == schemas.TABLES["task_mirror"].names
 
 
 def test_another_table_can_be_mirrored(spark, tmp_path):

@@ -10,6 +10,7 @@ from meterlake.sources import series_csv
 from meterlake.sources.jdbc import JdbcSource, JdbcTable
 from meterlake.sources.tables import ConnectorSource, ConnectorTable, FileSource, SchemaMismatch
 from meterlake.sources.topics import FolderTopic, KafkaTopic
+from meterlake.sources.workspace import scratch_scope
 from meterlake.streaming.job import StreamJob
 from meterlake.streaming.replay import replay
 from meterlake.streaming.topics import read_stored_messages, store_messages
@@ -90,6 +91,16 @@ def test_a_restarted_consumer_neither_skips_nor_repeats(spark, tmp_path):
     assert (len(set(offsets)), len(set(partitions))) == (3, 1) and b'"value":null' in values[-1]
 
 
+def test_a_publisher_rereads_the_topic_only_after_another_has_written(spark, tmp_path, work_of):
+    first, second = (FolderTopic(spark, str(tmp_path), "numbers") for _ in range(2))
+    reads = [
+        work_of(lambda: topic.publish(to_messages(spark.range(number, number + 1), "id")))["read"]
+        for number, topic in enumerate([first, first, second, first, first])
+    ]
+    assert reads == [1, 1, 3, 4, 1]
+    assert [key for _, key in rows_of(first.read(), "offset", "key")] == [b"0", b"1", b"2", b"3", b"4"]
+
+
 def test_kafka_options_can_be_overridden_and_are_not_printed(spark):
     # The password is made up for the test.
     topic = KafkaTopic(spark, "broker:9092", "changes", {"startingOffsets": "latest", "kafka.ssl.key.password": "x9"})
@@ -102,13 +113,45 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path, files):
     rows = [(number, "u", "n") for number in range(1000)]
     frame(spark, rows, schemas.TENANT).repartition(files).write.parquet(f"{tmp_path}/tenant.parquet")
     batches = []
-    stream = replay(FileSource(spark, str(tmp_path)), "tenant", batches=4)
-    job = StreamJob(stream, lambda batch_rows, _: batches.append(rows_of(batch_rows)), f"{tmp_path}/checkpoint")
-    job.step()
+
+    def new_job() -> StreamJob:
+        with scratch_scope():
+            stream = replay(FileSource(spark, str(tmp_path)), "tenant", f"{tmp_path}/staging")
+        return StreamJob(stream, lambda batch_rows, _: batches.append(rows_of(batch_rows)), f"{tmp_path}/checkpoint")
+
+    new_job().step()
     assert len(batches) == 1
-    job.catch_up()
-    job.step()
-    assert len(batches) == 4 and sorted(sum(batches, [])) == rows
+    new_job().catch_up()
+    new_job().step()
+    assert len(batches) == 3 and sorted(sum(batches, [])) == rows
+
+
+def test_replayed_batches_are_bounded_in_bytes(spark, tmp_path):
+    table = spark.range(0, 1000, numPartitions=200).selectExpr("id", "'u' AS uuid", "'n' AS name")
+    table.write.parquet(f"{tmp_path}/tenant.parquet")
+    limit = 25 * max(file.stat().st_size for file in tmp_path.glob("tenant.parquet/part-*"))
+    stream, sizes = replay(FileSource(spark, str(tmp_path)), "tenant", f"{tmp_path}/staging", batch_bytes=limit), []
+    StreamJob(stream, lambda rows, _: sizes.append(rows.count()), f"{tmp_path}/checkpoint").catch_up()
+    assert sizes == [125] * 8
+
+
+def test_csv_files_are_read_alike_whatever_their_columns_quotes_and_time_format(spark, tmp_path):
+    # The last lines of the first file are deliberately corrupted.
+    files = {
+        "plain.csv": "timestamp,value\n2023-03-26 02:30:00,1.5\n2023-03-27 00:00:00,12,5\ntimestamp,value\n2023-02-30,1",
+        "other.csv": '\ufeffValue,note,"timestamp"\r\n"1.5","a, ""b""",2023-03-26T02:30:00Z\r\nNaN,,2023-03-27T00:00',
+        "many.csv": 'sensor_id,timestamp,value\n"x,y",2023-03-26 02:30:00.000,15e-1\n"x,y",2023-03-27,',
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    for multi_line in (False, True):
+        readings, unreadable = series_csv.read_by_header(spark, str(tmp_path), multi_line)
+        expected = [(2, datetime(2023, 3, 26, 2, 30), 1.5), (3, datetime(2023, 3, 27), None)]
+        assert rows_of(readings) == [(sensor, *row) for sensor in ("other", "plain", "x,y") for row in expected]
+        assert rows_of(unreadable, "line_no", "fields") == [(5, ["2023-02-30", "1"])]
+    (tmp_path / "wrong.csv").write_text("time,value")
+    with pytest.raises(Exception, match="wrong.csv needs a header"):
+        series_csv.read_by_header(spark, str(tmp_path))
 
 
 def test_lines_of_split_files_are_numbered_in_order(spark, tmp_path):

@@ -1,16 +1,15 @@
 """The streaming jobs under late rows, repeats, and failures between their commits."""
 
 import math
+import random
 from collections import Counter
 from contextlib import suppress
 
-import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from meterlake import schemas
 from meterlake.operators.catalog import Catalog
-from meterlake.operators.regression import ModelSettings, fit
 from meterlake.plans.mirror import Mirror
 from meterlake.queries import streams, streams_sql
 from meterlake.queries.dataset import KPI_SETTINGS
@@ -22,10 +21,9 @@ from meterlake.streaming.change_rates import live_change_rates
 from meterlake.streaming.readings import live_last_values, live_measurements
 from meterlake.streaming.topics import mirror_changes
 from meterlake.streaming.totals import live_event_totals, live_kpi_counts
-from tests import awkward_tables, brute_force
-from tests.brute_force import HOUR, TRAINING, records
+from tests import awkward_tables
 from tests.comparison import assert_matches_sql
-from tests.helpers import Feed, frame, hour, hours_of, measurement, rows_of
+from tests.helpers import Feed, envelope, frame, hour, hours_of, measurement, message, rows_of, task
 
 
 @pytest.fixture
@@ -104,39 +102,80 @@ def test_alerts_are_raised_closed_corrected_and_withdrawn(spark, tmp_path, catch
     assert after((50, None)) == []
 
 
-def weekly_forecast_alerts(series):
-    """The alerts of one series from models of the four weeks before each Monday, computed in one go."""
-    week, monday = 168 * HOUR, 96 * HOUR
-    models, diffs = {}, []
-    for ds, y in series:
-        start = ds - (ds - monday) % week
-        if start not in models:
-            times, values = brute_force.valued(series, start - TRAINING, start - 1)
-            enough = len(set(times // HOUR)) >= 336
-            models[start] = enough and fit(times, values, np.ones(len(times)), (times[0], times[-1]), ModelSettings())
-        diffs.append(y - models[start].at(np.array([ds]))[0] if models[start] and y is not None else None)
-    for first, last in brute_force.runs(diffs):
-        due = [ds for ds, _ in series[first : last + 1] if ds >= series[first][0] + 4 * HOUR]
-        if due:
-            yield series[first][0], due[0], due[-1], last + 1 < len(series), last - first + 1
+def test_runs_over_many_weeks_stay_right_as_late_rows_join_split_and_shorten_them(spark, tmp_path, as_if_huge):
+    """The first week sets every baseline to 0. After the training weeks come sparse readings, most of them far off."""
+    rng, sensors = random.Random(3), [f"s{number}" for number in range(25)]
+    history = [measurement(sensor, hour(h), 0) for sensor in sensors for h in range(168)]
+    feed = Feed(spark, tmp_path / "feed", "measurements")
+    baselines = store_baselines(frame(spark, history, schemas.MEASUREMENT), f"{tmp_path}/baselines")
+    live, delivered = live_baseline_alerts(feed.stream, baselines, f"{tmp_path}/state"), []
+    for count in (500, 40, 40):
+        values = rng.choices([9, 0, None], [5 if count > 40 else 2, 1, 1], k=count)
+        rows = [measurement(rng.choice(sensors), hour(rng.randrange(700, 3000, 20)), value) for value in values]
+        rows += [] if delivered else history
+        feed.deliver(rows)
+        delivered += rows
+        data = awkward_tables.write({"measurements": delivered}, tmp_path)
+        assert_matches_sql(live.caught_up().drop("points"), streams_sql.STREAM_ANOMALY_ALERTS, data)
+
+
+def test_a_batch_reads_and_rewrites_only_the_time_around_its_own_days(spark, tmp_path, work_of):
+    def readings(days):
+        hours = [24 * day + h for day in days for h in range(24)]
+        return [measurement(f"s{number}", hour(h), 9 * (h % 24 > 17)) for number in range(10) for h in hours]
 
+    feed = Feed(spark, tmp_path / "feed", "measurements")
+    history = frame(spark, [(*row[:5], 0.0) for row in readings(range(7))], schemas.MEASUREMENT)
+    job, alerts = live_baseline_alerts(feed.stream, store_baselines(history, f"{tmp_path}/levels"), f"{tmp_path}/state")
+    feed.deliver(readings(range(140)))
+    job.catch_up()
+    before = set(tmp_path.rglob("*.parquet"))
+    feed.deliver(readings([140]))
+    assert work_of(job.catch_up)["read"] < len(readings(range(140))) / 5
+    assert len({file.parent.name for file in set(tmp_path.rglob("_week=*/*.parquet")) - before}) == 2
+    assert alerts.read().count() == 10 * 141
 
-def test_streamed_forecast_alerts_equal_those_computed_in_one_go(spark, small_data):
-    points = brute_force.points(small_data)
-    expected = [(name, *alert) for name, series in points.items() for alert in weekly_forecast_alerts(series)]
-    found = records(streams.stream_forecast_alerts(spark, small_data).toArrow())
-    assert expected and sorted(tuple(row.values()) for row in found) == sorted(expected)
 
+def test_change_rates_recount_only_the_days_of_a_batch(spark, tmp_path, work_of):
+    def changes(offsets):
+        return [message(offset, envelope("u", offset // 100 * 86_400_000, task(offset % 7))) for offset in offsets]
+
+    feed = Feed(spark, tmp_path / "feed", "change_messages")
+    job, rates = live_change_rates(feed.stream, f"{tmp_path}/state")
+    feed.deliver(changes(range(2990)))
+    job.catch_up()
+    feed.deliver(changes(range(2980, 3000)))
+    assert work_of(job.catch_up)["read"] < 400
+    assert rows_of(rates.read(), "changes", "ids") == [(100, 7)] * 30
+
+
+def usage(sensor: str, hours, leak=range(0)) -> list[tuple]:
+    return [measurement(sensor, hour(h), 5 * math.sin(math.tau * h / 24) + 9 * (h in leak)) for h in hours]
 
-def test_late_training_weeks_refit_the_model_and_rescore_its_week(spark, tmp_path, as_if_huge):
-    def readings(hours):
-        return [measurement("home", hour(h), 5 * math.sin(math.tau * h / 24) + 9 * (700 <= h <= 730)) for h in hours]
 
+def test_one_leak_gives_one_alert_also_on_a_sensor_that_reports_seldom(spark, tmp_path):
+    hours, leak = range(1200), range(700, 761)
+    rows = usage("hourly", hours, leak) + usage("three-hourly", hours[::3], leak) + usage("dry", hours)
+    alerts = streams.stream_forecast_alerts(spark, awkward_tables.write({"measurements": rows}, tmp_path))
+    assert rows_of(alerts) == [
+        ("hourly", hour(700), hour(704), hour(760), True, 61),
+        ("three-hourly", hour(702), hour(708), hour(759), True, 20),
+    ]
+
+
+def test_streamed_forecast_alerts_equal_those_of_a_single_batch(spark, small_data, tmp_path):
     feed = Feed(spark, tmp_path / "feed", "measurements")
+    feed.deliver(rows_of(FileSource(spark, small_data).read("measurements")))
+    at_once = rows_of(live_forecast_alerts(feed.stream, f"{tmp_path}/state").caught_up())
+    assert at_once and rows_of(streams.stream_forecast_alerts(spark, small_data)) == at_once
+
+
+def test_late_training_weeks_refit_the_model_and_rescore_its_week(spark, tmp_path, as_if_huge):
+    feed, leak = Feed(spark, tmp_path / "feed", "measurements"), range(700, 731)
     live = live_forecast_alerts(feed.stream, f"{tmp_path}/state", buckets=2)
-    feed.deliver(readings(range(500, 710)))
+    feed.deliver(usage("home", range(672, 710), leak))
     assert alerts_in_hours(live.caught_up()) == []
-    feed.deliver(readings(range(500)))
+    feed.deliver(usage("home", range(672)))
     assert alerts_in_hours(live.caught_up()) == [(700, 704, 709, False)]
-    feed.deliver(readings(range(710, 800)))
+    feed.deliver(usage("home", range(710, 800), leak))
     assert alerts_in_hours(live.caught_up()) == [(700, 704, 730, True)]
