@@ -7,6 +7,7 @@ bucket lengths that need the least padding. Each bucket is then cut into batches
 import base64
 import math
 import os
+import re
 from collections.abc import Iterator, Mapping
 from pathlib import Path
 
@@ -23,6 +24,7 @@ from meterlake.llm.frames import id_and_text, stored
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How byte-level BPE vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_GAP = re.compile(r"(\s{4096})")
 
 # About how many tokens of a bucket one task numbers at a time.
 SLICE_TOKENS = 2**24
@@ -51,6 +53,14 @@ def build_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def _encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    try:
+        return encoding.encode_to_numpy(text)
+    except ValueError:
+        # The tokenizer's pattern runs out of stack on about a million blanks in a row.
+        return np.concatenate([encoding.encode_to_numpy(part) for part in LONG_GAP.split(text)])
+
+
 def token_sequences(docs: DataFrame, vocabulary: str | None = None, max_length: int = 2048) -> DataFrame:
     """Rows of ``doc_id``, ``piece``, ``n_tokens`` and ``token_ids``; only the submitting machine reads ``vocabulary``.
 
@@ -64,7 +74,7 @@ def token_sequences(docs: DataFrame, vocabulary: str | None = None, max_length:
         encoding = build_encoding(ranks.value)
         end = np.array([encoding.n_vocab], np.uint32)
         for rows, texts in document_pieces(batches):
-            tokens = [np.append(encoding.encode_to_numpy(text.decode(errors="replace")), end) for text in texts]
+            tokens = [np.append(_encode(encoding, text.decode(errors="replace")), end) for text in texts]
             sizes = np.array([len(ids) for ids in tokens])
             row, piece = expand(-(-sizes // max_length))
             lengths = np.minimum(sizes[row] - piece * max_length, max_length)
