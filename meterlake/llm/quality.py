@@ -1,7 +1,7 @@
 """Document quality by the vote of the nearest labelled documents in a latent semantic space.
 
-A text's terms are its words, their shapes, the punctuation between them, and a mark for each word that repeats the
-one before. The space is spanned by the leading singular vectors of the labelled documents' TF-IDF matrix, which
+A text's terms are its words, their shapes and the punctuation between them; a word said again at once counts only as a
+repeat. The space is spanned by the leading singular vectors of the labelled documents' TF-IDF matrix, which
 subspace iteration finds in a few passes (Halko et al., 2011). Every document is compared with every labelled vector.
 """
 
@@ -16,6 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.llm.arrays import run_starts
 from meterlake.llm.batches import document_pieces, text_function
 from meterlake.llm.training import sum_over, with_texts
 from meterlake.llm.words import WordSpans, hash_ranges
@@ -36,15 +37,19 @@ def term_counts(texts: list[bytes]) -> np.ndarray:
     capital = np.frombuffer(spans.raw, np.uint8) != np.frombuffer(spans.folded, np.uint8)
     length = np.minimum(spans.ends - spans.starts, LONGEST_SHAPE)
     shapes = 4 * length + 2 * capital[spans.starts] + capital[spans.ends - 1]
-    followed = np.flatnonzero(owners[1:] == owners[:-1])
-    gaps = hash_ranges(spans.raw, spans.ends[followed], spans.starts[followed + 1])
-    repeated = followed[words.hashes[followed] == words.hashes[followed + 1]]
+    gaps = hash_ranges(spans.raw, spans.ends[:-1], spans.starts[1:])
+    is_first = run_starts(owners)
+    is_fresh = is_first | run_starts(words.hashes)
 
     def hashed(hashes: np.ndarray) -> np.ndarray:
         return (hashes % (TERMS - REPEAT_TERM - 1)).view(np.int64) + REPEAT_TERM + 1
 
     row = owners * TERMS
-    cells = [row + shapes, row[repeated] + REPEAT_TERM, row + hashed(words.hashes), row[followed] + hashed(gaps)]
+    cells = [
+        row + np.where(is_fresh, shapes, REPEAT_TERM),
+        (row + hashed(words.hashes))[is_fresh],
+        (row[1:] + hashed(gaps))[(is_fresh & ~is_first)[1:]],
+    ]
     return np.bincount(np.concatenate(cells), minlength=len(texts) * TERMS).reshape(len(texts), TERMS)
 
 
