@@ -29,13 +29,19 @@ def expand(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return segment, np.arange(len(segment)) - bounds_of(sizes)[segment]
 
 
-def run_starts(*columns: np.ndarray) -> np.ndarray:
-    """Which rows differ from the row before in any column. The first row does."""
-    differs = np.ones(len(columns[0]), bool)
-    differs[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Which values differ from the one before. The first does."""
+    differs = np.ones(len(values), bool)
+    differs[1:] = values[1:] != values[:-1]
     return differs
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order; for hashes, much faster than ``np.unique``."""
+    ascending = np.sort(values)
+    return ascending[run_starts(ascending)]
+
+
 def bounded_slices(sizes: Sequence[int] | np.ndarray, max_total: int, max_count: int = 2**31) -> Iterator[slice]:
     """Cut a sequence into consecutive slices within both limits. An oversized element gets a slice of its own."""
     bounds, start = bounds_of(sizes), 0

@@ -19,15 +19,11 @@ from pyspark.sql import functions as F
 
 from meterlake.llm.arrays import GOLDEN, mix
 from meterlake.llm.batches import text_function, utf8
+from meterlake.llm.blocks import assign_blocks, block_contents, in_shared_buckets, jaccard_matrix, with_contents
 from meterlake.llm.components import connected_components, local_roots
 from meterlake.llm.frames import id_and_text, stored, stored_outcome
 from meterlake.llm.words import Tokens, hash_words
 
-# A block holds about this many n-grams, and about this many texts at most.
-BLOCK_SHINGLES = 2**18
-BLOCK_TEXTS = 256
-MATRIX_CELLS = 2**22
-
 DIGEST = ["high_digest", "low_digest"]
 
 
@@ -102,13 +98,14 @@ def _classes(texts: DataFrame, join: JaccardJoin) -> DataFrame:
     )
     distinct = stored(distinct, "distinct")
 
-    collisions = _band_collisions(distinct, join)
-    blocks = _blocks(collisions)
-    tiles = _with_blocks(_tiles(collisions, blocks), distinct.join(blocks, "doc_id"), "doc_id", "copies", "minhashes")
-    survivors = stored(_prune(tiles, join), "survivors")
+    collisions = in_shared_buckets(_bands(distinct, join))
+    blocks = assign_blocks(collisions, ["doc_id"])
+    minhashes = block_contents(distinct.join(blocks, "doc_id"), "doc_id", "copies", "minhashes")
+    survivors = stored(_prune(with_contents(_tiles(collisions, blocks), minhashes, minhashes), join), "survivors")
     needed = survivors.select(F.explode(F.concat("left_ids", "right_ids")).alias("doc_id")).distinct()
     needed_texts = texts.join(blocks.join(needed, "doc_id"), "doc_id").dropDuplicates(["doc_id"])
-    links = stored(_verify(_with_blocks(survivors, needed_texts, "doc_id", "text"), join), "links")
+    wording = block_contents(needed_texts, "doc_id", "text")
+    links = stored(_verify(with_contents(survivors, wording, wording), join), "links")
 
     roots = connected_components(links.where("parent < doc_id").withColumnRenamed("doc_id", "node"))
     outcomes = (
@@ -144,25 +141,11 @@ def _signatures(texts: DataFrame, join: JaccardJoin) -> DataFrame:
     return texts.select("doc_id", signature("text").alias("signature")).select("doc_id", "signature.*")
 
 
-def _band_collisions(distinct: DataFrame, join: JaccardJoin) -> DataFrame:
-    """A row for each text and ``bucket``, a band's values that it shares with others, ``count`` texts in all."""
+def _bands(distinct: DataFrame, join: JaccardJoin) -> DataFrame:
+    """A row for each text and band, with a hash of the band's values as ``bucket``."""
     width = 4 * join.band_hashes
     bands = [F.xxhash64(F.lit(band), F.substring("minhashes", band * width + 1, width)) for band in range(join.bands)]
-    entries = distinct.select("doc_id", "shingles", F.explode(F.array(bands)).alias("bucket"))
-    shared = stored(entries.groupBy("bucket").count().where("count > 1"), "buckets")
-    return stored(entries.join(shared, "bucket"), "collisions")
-
-
-def _blocks(collisions: DataFrame) -> DataFrame:
-    """Give each colliding text one ``block``: a bounded share of the texts that have the same fullest bucket."""
-    homes = collisions.groupBy("doc_id").agg(
-        F.max(F.struct("count", "bucket"))["bucket"].alias("home"),
-        F.greatest(F.max("shingles"), F.lit(BLOCK_SHINGLES // BLOCK_TEXTS)).alias("weight"),
-    )
-    homes = stored(homes, "homes")
-    shares = stored(homes.groupBy("home").agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("shares")), "shares")
-    block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "shares"))
-    return stored(homes.join(shares, "home").select("doc_id", block.alias("block")), "blocks")
+    return distinct.select("doc_id", F.col("shingles").alias("size"), F.explode(F.array(bands)).alias("bucket"))
 
 
 def _tiles(collisions: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -172,14 +155,6 @@ def _tiles(collisions: DataFrame, blocks: DataFrame) -> DataFrame:
     return meetings.where("left_block <= right_block").drop("bucket").distinct()
 
 
-def _with_blocks(tiles: DataFrame, members: DataFrame, *columns: str) -> DataFrame:
-    """Add ``left`` and ``right``: the lists of the two blocks' members."""
-    contents = stored(members.groupBy("block").agg(F.collect_list(F.struct(*columns)).alias("members")), "contents")
-    for side in ("left", "right"):
-        tiles = tiles.join(contents.toDF(f"{side}_block", side), f"{side}_block")
-    return tiles
-
-
 def promising_pairs(
     left: np.ndarray, right: np.ndarray, candidates: np.ndarray, steps: list[tuple[slice, int]]
 ) -> np.ndarray:
@@ -226,25 +201,6 @@ def _prune(tiles: DataFrame, join: JaccardJoin) -> DataFrame:
     return tiles.mapInArrow(prune, ", ".join(["pairs binary", *sides]))
 
 
-def jaccard_matrix(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """The similarity of every left set with every right one, from products of slabs of their incidence matrices."""
-    vocabulary = np.intersect1d(np.concatenate(left), np.concatenate(right))
-    width = MATRIX_CELLS // max(len(left), len(right))
-    shared = np.zeros((len(left), len(right)))
-    for start in range(0, len(vocabulary), width):
-        slab = vocabulary[start : start + width]
-        shared += _incidence(left, slab) @ _incidence(right, slab).T
-    return shared / (np.add.outer([len(one) for one in left], [len(one) for one in right]) - shared)
-
-
-def _incidence(sets: list[np.ndarray], vocabulary: np.ndarray) -> np.ndarray:
-    matrix = np.zeros((len(sets), len(vocabulary)), np.float32)
-    for row, members in zip(matrix, sets):
-        places = np.searchsorted(vocabulary[:-1], members)
-        row[places[vocabulary[places] == members]] = 1
-    return matrix
-
-
 def _verify(tiles: DataFrame, join: JaccardJoin) -> DataFrame:
     """Per tile and linked text: its ``links`` there, and as ``parent`` the least text that they connect it to."""
 
@@ -253,12 +209,10 @@ def _verify(tiles: DataFrame, join: JaccardJoin) -> DataFrame:
             columns = np.concatenate([verify_tile(tile) for tile in batch.to_struct_array()], axis=1)
             yield pa.record_batch(list(columns), names=["doc_id", "links", "parent"])
 
-    def side_of(tile: pa.StructScalar, side: str) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    def side_of(tile: pa.StructScalar, side: str) -> tuple[np.ndarray, np.ndarray, Tokens]:
         members, ids = tile[side].values, tile[f"{side}_ids"].values.to_numpy()
         text_of = dict(zip(members.field("doc_id").to_pylist(), utf8(members.field("text"))))
-        shingles = join.shingles([text_of[doc_id] for doc_id in ids])
-        sets = [np.unique(shingles.of_text(number)) for number in range(len(ids))]
-        return ids, tile[f"{side}_copies"].values.to_numpy(), sets
+        return ids, tile[f"{side}_copies"].values.to_numpy(), join.shingles([text_of[doc_id] for doc_id in ids])
 
     def verify_tile(tile: pa.StructScalar) -> np.ndarray:
         left_ids, left_copies, left_sets = side_of(tile, "left")

@@ -4,9 +4,10 @@
 2. Copies of a line collapse into the first one before anything is joined.
 3. Each prefix token's postings are probed with the filters of :mod:`line_prefixes`, up to a first candidate. One
    verified match removes a line, so this settles a crowd of similar lines in linear time.
-4. Lines that still stand are joined with all the postings that step 3 did not get to.
+4. Lines that still stand meet all the postings that step 3 did not get to. These are gathered in blocks of similar
+   lines, and a line is verified against a whole block, so a crowd just below the threshold yields no pairs either.
 
-Only hashes are shuffled to find candidates. Candidates are verified on their real words.
+Only hashes are shuffled to find candidates; a line's text is fetched only if it has any.
 """
 
 import math
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from meterlake.llm import line_prefixes
 from meterlake.llm.arrays import bounded_slices, bounds_of, expand
 from meterlake.llm.batches import PIECE_BYTES, document_pieces, utf8
+from meterlake.llm.blocks import assign_blocks, block_contents, in_shared_buckets, jaccard_matrix, with_contents
 from meterlake.llm.frames import id_and_text, let, stored, stored_outcome
 from meterlake.llm.line_prefixes import COUNTER_BITS, HASH_BITS, LEVEL_BITS, MAX_LINES, Similarity
 from meterlake.llm.words import WORD_PATTERN, Tokens, hash_words, words_of
@@ -75,15 +77,21 @@ def _original_lines(texts: DataFrame, similarity: Similarity) -> DataFrame:
     probed = stored(_probe(lines, similarity), "probed")
     sightings = probed.where(F.col("earlier_doc_id").isNotNull()).select(*LINE, *EARLIER_LINE, "size")
     unfinished = probed.where(F.col("earlier_doc_id").isNull()).select(POSTING)
+    unfinished = in_shared_buckets(unfinished.withColumnRenamed("token", "bucket"))
+    blocks = assign_blocks(unfinished, LINE)
 
     candidates = stored(_often_enough(sightings, similarity), "candidates")
-    involved = candidates.select(LINE).union(candidates.select(EARLIER_LINE)).union(unfinished.select(LINE))
+    involved = candidates.select(LINE).union(candidates.select(EARLIER_LINE)).union(blocks.select(LINE))
     wording = stored(_wording(involved, texts), "wording")
-    matched = stored(_verify(candidates, wording, similarity), "matched")
-
-    standing = stored(unfinished.join(matched, LINE, "left_anti"), "standing")
-    sightings = sightings.join(matched, LINE, "left_anti").union(_join_postings(standing, unfinished, similarity))
-    matched = matched.union(_verify(_often_enough(sightings, similarity), wording, similarity))
+    matched = stored(_verify_pairs(candidates, wording, similarity), "matched")
+
+    # A pair that needs several sightings may have got some of them in the first look already.
+    earlier_blocks = blocks.toDF(*EARLIER_LINE, "block")
+    first_look = sightings.join(matched, LINE, "left_anti").join(earlier_blocks, EARLIER_LINE).drop(*EARLIER_LINE)
+    standing = unfinished.join(matched, LINE, "left_anti")
+    second_look = _sight_blocks(standing, unfinished.join(blocks, LINE), similarity)
+    suspects = stored(_often_enough(first_look.unionByName(second_look), similarity), "suspects")
+    matched = matched.union(_verify_in_blocks(suspects, blocks, wording, similarity))
     return lines.join(matched, LINE, "left_anti").groupBy("doc_id").agg(F.collect_list("line_no").alias("kept"))
 
 
@@ -169,27 +177,28 @@ def _probe(lines: DataFrame, similarity: Similarity) -> DataFrame:
     return postings.groupBy("group").applyInArrow(probe, schema.toNullable())
 
 
-def _join_postings(later: DataFrame, earlier: DataFrame, similarity: Similarity) -> DataFrame:
-    """All sightings between two sets of postings. Adaptive execution splits the join where a token is hot."""
-    earlier = earlier.toDF(*(f"earlier_{name}" for name in earlier.columns))
-    sizes = F.col("size") + F.col("earlier_size")
-    smaller_size = F.least("size", "earlier_size")
-    overlap = F.ceil(sizes * similarity.top / (similarity.top + similarity.bottom))
-    high, low = (F.bit_count(F.col(bits).bitwiseXOR(F.col(f"earlier_{bits}"))) for bits in ("high_bits", "low_bits"))
-    conditions = [
-        F.col("token") == F.col("earlier_token"),
-        F.expr("earlier_doc_id < doc_id OR earlier_doc_id = doc_id AND earlier_line_no < line_no"),
-        F.least(smaller_size, "reach", "earlier_reach") >= overlap,
-        high + low <= sizes - 2 * overlap,
-    ]
-    return later.join(earlier, conditions).select(*LINE, *EARLIER_LINE, smaller_size.alias("size"))
+def _sight_blocks(later: DataFrame, earlier: DataFrame, similarity: Similarity) -> DataFrame:
+    """A row for each ``later`` posting and each block in which an ``earlier`` posting passes all filters with it."""
+
+    def passes(other: Column) -> Column:
+        sizes = F.col("size") + other["size"]
+        overlap = F.ceil(sizes * similarity.top / (similarity.top + similarity.bottom))
+        high, low = (F.bit_count(F.col(bits).bitwiseXOR(other[bits])) for bits in ("high_bits", "low_bits"))
+        is_earlier = F.struct(*(other[name].alias(name) for name in LINE)) < F.struct(*LINE)
+        can_overlap = F.least("size", "reach", other["size"], other["reach"]) >= overlap
+        return can_overlap & (high + low <= sizes - 2 * overlap) & is_earlier
+
+    posting = F.struct(*(name for name in POSTING if name != "token"))
+    lists = stored(earlier.groupBy("bucket", "block").agg(F.collect_list(posting).alias("others")), "lists")
+    sighted = later.join(lists, "bucket").where(F.exists("others", passes))
+    return sighted.select(*LINE, "block", F.ceil(F.col("size") * similarity.top / similarity.bottom).alias("size"))
 
 
 def _often_enough(sightings: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that share more prefix tokens than the smaller line has to spare."""
+    """What was sighted through more prefix tokens than a line of the smaller ``size`` has to spare."""
     shared = F.ceil(F.min("size") * similarity.top / similarity.bottom)
     enough = F.count("*") > F.floor(shared / line_prefixes.SHARED_WORDS_PER_SPARE)
-    return sightings.groupBy(*LINE, *EARLIER_LINE).agg(enough.alias("enough")).where("enough").drop("enough")
+    return sightings.groupBy(sightings.drop("size").columns).agg(enough.alias("enough")).where("enough").drop("enough")
 
 
 def _wording(wanted: DataFrame, texts: DataFrame) -> DataFrame:
@@ -200,7 +209,7 @@ def _wording(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     return found.select("doc_id", F.inline(F.arrays_zip("line_no", "line")))
 
 
-def _verify(candidates: DataFrame, wording: DataFrame, similarity: Similarity) -> DataFrame:
+def _verify_pairs(candidates: DataFrame, wording: DataFrame, similarity: Similarity) -> DataFrame:
     """The later lines of the candidate pairs that truly match."""
 
     @F.arrow_udf("boolean")
@@ -210,3 +219,26 @@ def _verify(candidates: DataFrame, wording: DataFrame, similarity: Similarity) -
 
     pairs = candidates.join(wording.toDF(*EARLIER_LINE, "earlier_line"), EARLIER_LINE).join(wording, LINE)
     return pairs.where(match("line", "earlier_line")).select(LINE).distinct()
+
+
+def _verify_in_blocks(suspects: DataFrame, blocks: DataFrame, wording: DataFrame, similarity: Similarity) -> DataFrame:
+    """The suspected lines that truly match an earlier line of the ``block`` that they sighted."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [matching(tile["left"].values, tile["right"].values) for tile in batch.to_struct_array()]
+            yield pa.RecordBatch.from_struct_array(pa.concat_arrays(found)).select(LINE)
+
+    def matching(later: pa.StructArray, earlier: pa.StructArray) -> pa.StructArray:
+        jaccard = jaccard_matrix(*(hash_words(utf8(side.field("line"))) for side in (later, earlier)))
+        doc, line = (later.field(name).to_numpy()[:, None] for name in LINE)
+        other_doc, other_line = (earlier.field(name).to_numpy() for name in LINE)
+        in_order = (other_doc < doc) | (other_doc == doc) & (other_line < line)
+        return later.filter((in_order & (jaccard >= similarity.top / similarity.bottom)).any(axis=1))
+
+    placed = suspects.withColumnRenamed("block", "right_block").join(blocks, LINE)
+    tiles = stored(placed.select(F.col("block").alias("left_block"), "right_block").distinct(), "tiles")
+    sighted = blocks.join(tiles.select(F.col("right_block").alias("block")), "block", "left_semi")
+    left = block_contents(blocks.join(suspects, LINE, "left_semi").join(wording, LINE), *LINE, "line")
+    right = block_contents(sighted.join(wording, LINE), *LINE, "line")
+    return with_contents(tiles, left, right).mapInArrow(verify, "doc_id long, line_no int")
