@@ -62,7 +62,7 @@ def test_a_rare_language_is_drawn_and_odd_texts_have_their_stated_languages(spar
     model = LanguageModel.fit(documents(spark, rows + unusable, LABELLED), max_rows=24, landmarks=12)
     assert model.languages == [*SYLLABLES]
     docs = documents(spark, list(enumerate([*WORDLESS, "12 €", "ЩЕДА", "1 " * 300_000 + invented(rng, "bb", 50)])))
-    predicted = rows_of(docs.select("doc_id", model.predict(F.col("text")).alias("p")), "doc_id", "p.lang_pred", "p.score")
+    predicted = rows_of(docs.withColumn("prediction", model.predict(F.col("text"))), "doc_id", "prediction.*")
     assert [row[1:] for row in predicted[:5]] == [("und", 0.0)] * 5
     assert [row[1] for row in predicted[5:]] == ["cc", "bb"] and all(0.5 < row[2] <= 1 for row in predicted[5:])
     kept = keep_identified(docs, model)
@@ -74,7 +74,7 @@ def test_held_out_quality_is_predicted_and_its_labels_never_read(spark, medium_d
     labels = dict(rows_of(read_table(spark, medium_data, "labels"), "doc_id", "quality"))
     scored = rows_of(queries.document_quality(spark, medium_data))
     for quality in (0, 1):
-        predictions = [predicted for doc_id, held_out, _, predicted in scored if held_out and labels.get(doc_id) == quality]
+        predictions = [guess for doc_id, held_out, _, guess in scored if held_out and labels.get(doc_id) == quality]
         assert len(predictions) > 8 and predictions.count(quality) / len(predictions) > 0.9
     flipped = [(doc_id, labels[doc_id] ^ held_out) for doc_id, held_out, _, _ in scored if doc_id in labels]
     falsified = write_tables(tmp_path, documents=rows_of(read_table(spark, medium_data, "documents")), labels=flipped)

@@ -34,8 +34,8 @@ def hit_words(text: str | None, items: list[tuple], window: int) -> set[tuple[in
 def test_spans_cover_exactly_the_shared_windows(spark, window, shard_bytes):
     """With two or three different words, near misses, overlaps and repeats are everywhere."""
     rng = random.Random(window)
-    lengths = [*range(1, 14), 30, 60, 90]
-    items = list(enumerate([prose(rng, length, 3 if length > 5 else 9) for length in lengths] + WORDLESS + ["Wé1 " * 50]))
+    wordings = [prose(rng, length, 3 if length > 5 else 9) for length in [*range(1, 14), 30, 60, 90]]
+    items = list(enumerate([*wordings, *WORDLESS, "Wé1 " * 50]))
     rows = list(enumerate([prose(rng, rng.randrange(60), rng.choice([2, 3, 9])) for _ in range(300)] + WORDLESS))
     found = shared_passages(documents(spark, rows), frame(spark, items, SCHEMAS["benchmark"]), window, shard_bytes)
     for (doc_id, text), result in zip(rows, sorted(found.collect()), strict=True):

@@ -16,7 +16,7 @@ def labels_of(spark, texts: list[str]) -> list[set[str]]:
 
 def test_phrases_are_found_wherever_their_words_stand_in_a_row(spark, medium_data, tmp_path):
     rng = random.Random(5)
-    parts = ["under the", "MIT license", "under", "Apache License,", "version 2.0", "version 20", "CC BY", "nc", "cc", "É"]
+    parts = "under the|MIT license|under|Apache License,|version 2.0|version 20|CC BY|nc|cc|É".split("|")
     texts = [rng.choice(" -\n").join(rng.choices(parts, k=rng.randrange(12))) for _ in range(400)] + WORDLESS
     jumbled = write_tables(tmp_path, documents=[(i, text, None, None, None) for i, text in enumerate(texts)])
     for data in (medium_data, jumbled):

@@ -43,7 +43,8 @@ def test_fingerprints_are_the_signs_of_weighted_votes(spark):
 def test_a_small_edit_changes_few_bits_and_no_python_runs(spark, capsys):
     rng = random.Random(9)
     text = prose(rng, 2000, 10**9)
-    prints = simhash.fingerprints(documents(spark, [(0, text), (1, edited(rng, text, 5)), (2, prose(rng, 2000, 10**9))]))
+    rows = [(0, text), (1, edited(rng, text, 5)), (2, prose(rng, 2000, 10**9))]
+    prints = simhash.fingerprints(documents(spark, rows))
     original, near, unrelated = (fingerprint for _, fingerprint in rows_of(prints))
     assert distance(original, near) <= 3 and distance(original, unrelated) >= 16
     prints.explain()
@@ -51,7 +52,7 @@ def test_a_small_edit_changes_few_bits_and_no_python_runs(spark, capsys):
 
 
 @pytest.mark.parametrize("radius, key_blocks, cell", [(3, 3, 1024), (5, 1, 8), (0, 1, 1024)])
-def test_the_tables_find_exactly_the_fingerprints_within_the_radius(spark, as_if_huge, monkeypatch, radius, key_blocks, cell):
+def test_the_tables_find_all_and_only_near_fingerprints(spark, as_if_huge, monkeypatch, radius, key_blocks, cell):
     monkeypatch.setattr(simhash, "CELL_FINGERPRINTS", cell)
     rng = random.Random(radius)
     centres = [0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(10))]

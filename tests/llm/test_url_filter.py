@@ -42,9 +42,14 @@ def test_rules_match_their_sql(spark, medium_data, tmp_path):
 def test_the_model_is_a_logistic_regression_that_tells_unseen_urls_apart(spark, capsys):
     rng = random.Random(7)
     # These addresses and their verdicts are made up for the test.
-    patterns = {"casino{}.test/a/{}": BLOCK, "shop{}.test/pills/{}": BLOCK, "wiki{}.test/a/{}": ALLOW, "shop{}.test/books/{}": ALLOW}
-    drawn = rng.choices(list(patterns.items()), k=400)
-    rows = [("http://" + pattern.format(rng.randrange(99), number), verdict) for number, (pattern, verdict) in enumerate(drawn)]
+    patterns = [
+        ("http://casino{}.test/a/{}", BLOCK),
+        ("http://shop{}.test/pills/{}", BLOCK),
+        ("http://wiki{}.test/a/{}", ALLOW),
+        ("http://shop{}.test/books/{}", ALLOW),
+    ]
+    drawn = enumerate(rng.choices(patterns, k=400))
+    rows = [(pattern.format(rng.randrange(99), number), verdict) for number, (pattern, verdict) in drawn]
     training = rows[:200] * 2 + [(None, BLOCK), ("http://wiki.test/", None)]
     model = UrlModel.fit(frame(spark, training, LABELLED), features=256, steps=30, penalty=0.02)
 

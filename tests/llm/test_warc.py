@@ -62,7 +62,8 @@ def test_small_payloads_may_be_left_as_responses_and_no_pages_give_no_records(sp
 
 def test_damage_is_reported(spark, tmp_path):
     # These archives are deliberately corrupted for the test.
-    record = format_record({"WARC-Type": "response", "WARC-Payload-Digest": f"sha1:{'A' * 32}"}, b"HTTP/1.1 200\r\n\r\nx")
+    headers = {"WARC-Type": "response", "WARC-Payload-Digest": f"sha1:{'A' * 32}"}
+    record = format_record(headers, b"HTTP/1.1 200\r\n\r\nx")
     for damaged in (record[:-5], b"junk" + record, gzip.compress(record)[:-9]):
         with pytest.raises((ValueError, EOFError)):
             list(parse_records(damaged))
