@@ -1,6 +1,5 @@
 """Results that are written once or only added to: ordinary Parquet folders, which any reader can open."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -74,10 +74,10 @@ def read_by_header(
     def field(name: str) -> Column:
         return F.get("content", F.col("place")[name] - 1)
 
-    sensor = F.when(F.col("place.sensor_id") > 0, F.coalesce(field("sensor_id"), F.lit(""))).otherwise(_sensor_of_file())
+    named_sensor = F.when(F.col("place.sensor_id") > 0, F.coalesce(field("sensor_id"), F.lit("")))
     parsed = headers.join_to(records, ["file_path"]).withColumns(
         {
-            "sensor_id": sensor,
+            "sensor_id": F.coalesce(named_sensor, _sensor_of_file()),
             "ds": F.when(field("timestamp").rlike(_ISO_TIME), field("timestamp").try_cast("timestamp_ntz")),
             "y": F.when(field("surplus").isNull(), finite(field("value").try_cast("double"))),
         }

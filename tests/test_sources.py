@@ -138,7 +138,7 @@ def test_replayed_batches_are_bounded_in_bytes(spark, tmp_path):
 def test_csv_files_are_read_alike_whatever_their_columns_quotes_and_time_format(spark, tmp_path):
     # The last lines of the first file are deliberately corrupted.
     files = {
-        "plain.csv": "timestamp,value\n2023-03-26 02:30:00,1.5\n2023-03-27 00:00:00,12,5\ntimestamp,value\n2023-02-30,1",
+        "plain.csv": "timestamp,value\n2023-03-26 02:30:00,1.5\n2023-03-27 00:00,12,5\ntimestamp,value\n2023-02-30,1",
         "other.csv": '\ufeffValue,note,"timestamp"\r\n"1.5","a, ""b""",2023-03-26T02:30:00Z\r\nNaN,,2023-03-27T00:00',
         "many.csv": 'sensor_id,timestamp,value\n"x,y",2023-03-26 02:30:00.000,15e-1\n"x,y",2023-03-27,',
     }
