@@ -133,7 +133,7 @@ def mirror(spark: SparkSession, args: Namespace) -> None:
         target = CatalogMirror(spark, args.output, args.catalog_table, args.catalog_format, table, args.buckets)
     else:
         target = Mirror(spark, args.output, table, args.buckets, args.view)
-    _follow(mirror_changes(open_topic(spark, args.topic).subscribe(), target, f"{args.output}/checkpoint"), args)
+    _follow(mirror_changes(open_topic(spark, args.topic).subscribe(), target, f"{target.state}/checkpoint"), args)
 
 
 def detect_anomalies(spark: SparkSession, args: Namespace) -> None:

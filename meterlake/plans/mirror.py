@@ -31,7 +31,8 @@ class Mirror:
 
     It holds just the source's columns with ``at`` and ``op``, and a deleted row is gone. An ordinary Parquet table
     that is found at the location is adopted: its rows are taken over, and its own files are left as they were. With a
-    ``name``, a view of that name shows the present rows to SQL.
+    ``name``, a view of that name shows the present rows to SQL. Other files, such as a stream's checkpoint, belong
+    elsewhere or in the folder ``state``.
 
     A second table keeps the log position of each key's last change. A change takes effect only if none is later. So
     changes may arrive in any order, in any batches and any number of times, and none can revive a deleted row.

@@ -52,7 +52,7 @@ def catch_up_despite_failures(monkeypatch):
 
 def _mirror(stream, catalog, location):
     mirror = Mirror(stream.sparkSession, location, buckets=2)
-    return mirror_changes(stream, mirror, f"{location}/checkpoint"), mirror
+    return mirror_changes(stream, mirror, f"{mirror.state}/checkpoint"), mirror
 
 
 JOBS = {
