@@ -2,9 +2,9 @@
 
 1. All words are counted, which orders them by rarity.
 2. Copies of a line collapse into the first one before anything is joined.
-3. Each prefix token's postings are probed with the filters of :mod:`line_prefixes`, up to a first candidate. One
+3. Each prefix token's postings are probed with the filters of :mod:`line_prefixes`, for a first candidate each. One
    verified match removes a line, so this settles a crowd of similar lines in linear time.
-4. Lines that still stand meet all the postings that step 3 did not get to. These are gathered in blocks of similar
+4. Lines that still stand meet all the postings that step 3 left unfinished. These are gathered in blocks of similar
    lines, and a line is verified against a whole block, so a crowd just below the threshold yields no pairs either.
 
 Only hashes are shuffled to find candidates; a line's text is fetched only if it has any.

@@ -27,6 +27,8 @@ COUNTER_BITS = 21
 
 SHARED_WORDS_PER_SPARE = 48
 PAIRS_AT_ONCE = 2**19
+# A posting with this many candidates is in a crowd, and leaves the rest of its search to the second look.
+CROWD = 64
 
 
 @dataclass(frozen=True)
@@ -92,11 +94,11 @@ def summarize(lines: Tokens, levels: np.ndarray, similarity: Similarity) -> dict
 
 
 def first_candidates(postings: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Probe the postings of some tokens, sorted by token and size, until each has a candidate or has none left.
+    """Find each posting's first candidate among the postings of some tokens, which are sorted by token and size.
 
     A posting's ``reach`` is the most words that its line can share with a line that this token helps to find.
-    Stopping early keeps a crowd of similar lines from yielding all its pairs. Returns the rows of the candidate
-    pairs' two sides, and a mask of the rows that belong to a pair that was not looked at.
+    Returns the rows of the candidate pairs' two sides, and a mask of the *unfinished* rows: those that belong to a
+    further candidate pair, or to a pair that was not looked at. So a crowd of similar lines never yields all its pairs.
     """
     size, reach = postings["size"].to_numpy(), postings["reach"].to_numpy()
     bitmaps = [postings[name].to_numpy().view(np.uint64) for name in ("high_bits", "low_bits")]
@@ -110,7 +112,7 @@ def first_candidates(postings: pa.Table, similarity: Similarity) -> tuple[np.nda
     high = np.minimum(high, np.searchsorted(indexed, np.arange(len(size))))
 
     pairs, width = [np.zeros((2, 0), np.int64)], 1
-    satisfied, probing = np.zeros(len(size), bool), np.flatnonzero(high > low)
+    found, unfinished, probing = np.zeros(len(size), np.int64), np.zeros(len(size), bool), np.flatnonzero(high > low)
     while len(probing):
         taken = np.minimum(high[probing] - low[probing], max(1, min(width, PAIRS_AT_ONCE // len(probing))))
         owner, step = expand(taken)
@@ -119,13 +121,16 @@ def first_candidates(postings: pa.Table, similarity: Similarity) -> tuple[np.nda
         overlap = similarity.overlap(size[probe], size[other])
         differing = sum(np.bitwise_count(bits[probe] ^ bits[other]) for bits in bitmaps)
         passed = (reach[other] >= overlap) & (differing <= size[probe] + size[other] - 2 * overlap)
-        pairs.append(np.stack([probe[passed], other[passed]]))
-        satisfied[probe[passed]] = True
+        probe, other = probe[passed], other[passed]
+        is_first = run_starts(probe) & (found[probe] == 0)
+        pairs.append(np.stack([probe[is_first], other[is_first]]))
+        unfinished[probe[~is_first]] = unfinished[other[~is_first]] = True
+        np.add.at(found, probe, 1)
         high[probing] -= taken
-        probing, width = probing[(high[probing] > low[probing]) & ~satisfied[probing]], 2 * width
+        probing, width = probing[(high[probing] > low[probing]) & (found[probing] < CROWD)], 2 * width
 
-    unfinished = high > low
-    opened, closed = (np.bincount(ends[unfinished], minlength=len(indexed) + 1) for ends in (low, high))
+    stopped = high > low
+    opened, closed = (np.bincount(ends[stopped], minlength=len(indexed) + 1) for ends in (low, high))
     unfinished[indexed[np.cumsum(opened - closed)[:-1] > 0]] = True
     probes, others = np.concatenate(pairs, axis=1)
-    return probes, others, unfinished
+    return probes, others, unfinished | stopped
