@@ -71,8 +71,9 @@ def decode_messages(messages: DataFrame, table: CapturedTable = CapturedTable(),
         .when(F.col("row")[table.key].isNull(), "bad_key")
         .when((F.col("op") != DELETE) & F.array_contains(F.array(F.lit(False), *required), True), "missing_field")
     )
-    old_row = F.when(payload["before"].isNotNull(), row_of(payload["before"])).alias("before")
-    outcome = F.struct("at", "op", "row", reason.alias("reason"), *([old_row] if before else []))
+    outcome = F.struct("at", "op", "row", reason.alias("reason"))
+    if before:
+        outcome = outcome.withField("before", F.when(payload["before"].isNotNull(), row_of(payload["before"])))
     return (
         parsed.withColumns({"at": typed(payload["ts_ms"], LongType()), "op": typed(payload["op"], StringType())})
         .withColumn("row", row_of(image))

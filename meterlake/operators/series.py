@@ -70,9 +70,12 @@ class SeriesSet:
       into slices of equally many points.
 
     A job that needs only the first ``span`` of each series can say so, and later readings may then be left out.
+    Readings that are a narrow ``stored`` table already are not copied for repeated passes.
     """
 
-    def __init__(self, readings: DataFrame, key: str = "sensor_id", span: timedelta | None = None):
+    def __init__(
+        self, readings: DataFrame, key: str = "sensor_id", span: timedelta | None = None, stored: bool = False
+    ):
         self.key, self.hot_rows = key, hot_key_rows(readings.sparkSession)
         self._columns = ["series", *[name for name in readings.columns if name != key]]
         self._census, self._totals = _take_census(readings, key, self.hot_rows)
@@ -87,7 +90,7 @@ class SeriesSet:
             placed = readings.withColumnRenamed(key, "series").join(few_hot, "series", "left").fillna({"hot": False})
         if span is not None:
             placed = placed.where(F.isnull("first_ds") | in_training(span))
-        self._placed, self._is_stored = placed.select(*self._columns, "first_ds", "last_ds", "hot"), False
+        self._placed, self._is_stored = placed.select(*self._columns, "first_ds", "last_ds", "hot"), stored
         self._sizes = self._by_series.select("series", "count")
         if self._totals["hot_series"]:
             self.store()

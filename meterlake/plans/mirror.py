@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterlake.functions.clock import utc_date
 from meterlake.operators.changes import (
     DELETE,
     LOG_ORDER,
@@ -21,7 +22,7 @@ from meterlake.sources.merge_table import MergeTable
 from meterlake.sources.parquet import Ledger
 from meterlake.sources.workspace import cached
 
-QUARANTINE = "partition INT, offset BIGINT, reason STRING, value BINARY"
+QUARANTINE = "partition INT, offset BIGINT, reason STRING, value BINARY, set_aside_on DATE"
 # The job's own files. Spark skips a folder of this name when it reads the table around it.
 STATE = "_state"
 
@@ -50,7 +51,7 @@ class Mirror:
         layout = Layout.by_hash(table.key, buckets)
         positions = StructType([table.row_schema[table.key], *(MESSAGE[column] for column in LOG_ORDER)])
         self._positions = LakeTable(spark, f"{self.state}/positions", positions, [table.key], layout)
-        self._quarantine = Ledger(spark, f"{self.state}/quarantine", StructType.fromDDL(QUARANTINE), "reason")
+        self._quarantine = Ledger(spark, f"{self.state}/quarantine", StructType.fromDDL(QUARANTINE), "set_aside_on")
         self._open_rows(location, layout)
 
     def read(self) -> DataFrame:
@@ -59,7 +60,7 @@ class Mirror:
 
     def quarantined(self) -> DataFrame:
         """The messages that could not be applied, with the reason and the original bytes."""
-        return self._quarantine.read().dropDuplicates(MESSAGE_KEY)
+        return self._quarantine.read().drop("set_aside_on").dropDuplicates(MESSAGE_KEY)
 
     def seed(self, rows: DataFrame) -> None:
         """Take over rows that predate the log, such as those an earlier consumer left. Any change overrides them."""
@@ -84,8 +85,12 @@ class Mirror:
 
     def apply_messages(self, messages: DataFrame, batch: Batch | None = None) -> None:
         """Merge the changes in raw messages, skip null values, and quarantine whatever else is unusable."""
-        with cached(decode_messages(messages, self.captured)) as decoded:
-            self._quarantine.append(rejected(decoded))
+        self.apply_decoded(decode_messages(messages, self.captured), batch)
+
+    def apply_decoded(self, decoded: DataFrame, batch: Batch | None = None) -> None:
+        """:meth:`apply_messages` for messages that have been through :func:`decode_messages`."""
+        with cached(decoded):
+            self._quarantine.append(rejected(decoded).withColumn("set_aside_on", utc_date(F.current_timestamp())))
             self.merge(accepted(decoded), batch)
 
     def _open_rows(self, location: str, layout: Layout) -> None:

@@ -53,7 +53,7 @@ def _detect(readings: DataFrame, output: str, rule: AnomalyRule) -> AnomalyTable
     So it is modelled as it stands, with 24 hours to every day, and readings at the same time stay apart, in the order
     of their lines.
     """
-    series = SeriesSet(readings.withColumn("ds", wall_clock_as_utc(F.col("ds"))))
+    series = SeriesSet(readings.withColumn("ds", wall_clock_as_utc(F.col("ds"))), stored=True)
     rows, anomalies = Forecaster(series, tie_break="line_no").detect(rule)
     bounds = {name: utc_wall_clock(name) for name in ("start_ts", "end_ts")}
     forecasts = rows.withColumns({"ds": utc_wall_clock("ds"), **bounds}).select(*READING, "yhat", *bounds)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructField, StructType
 
+from meterlake.operators.changes import decode_messages
 from meterlake.operators.messages import from_messages, unusable_messages
 from meterlake.plans.mirror import Mirror
 from meterlake.streaming.job import StreamJob
@@ -11,7 +12,7 @@ from meterlake.streaming.job import StreamJob
 
 def mirror_changes(messages: DataFrame, mirror: Mirror, checkpoint: str) -> StreamJob:
     """The job that applies a stream of change messages to a mirror, with one merge per micro-batch."""
-    return StreamJob(messages.drop("key"), mirror.apply_messages, checkpoint)
+    return StreamJob(decode_messages(messages, mirror.captured), mirror.apply_decoded, checkpoint)
 
 
 def store_messages(messages: DataFrame, schema: StructType, location: str, checkpoint: str) -> DataStreamWriter:
