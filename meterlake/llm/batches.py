@@ -21,18 +21,20 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
-def text_pieces(texts: pa.Array, max_rows: int = PIECE_ROWS) -> Iterator[tuple[slice, list[bytes]]]:
-    """Consecutive rows with about ``PIECE_BYTES`` of text, and their bytes. A text is never cut."""
-    for rows in bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), PIECE_BYTES, max_rows):
+def text_pieces(
+    texts: pa.Array, max_rows: int = PIECE_ROWS, max_bytes: int = PIECE_BYTES
+) -> Iterator[tuple[slice, list[bytes]]]:
+    """Consecutive rows with about ``max_bytes`` of text, and their bytes. A text is never cut."""
+    for rows in bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes, max_rows):
         yield rows, utf8(texts[rows])
 
 
 def document_pieces(
-    batches: Iterator[pa.RecordBatch], max_rows: int = PIECE_ROWS
+    batches: Iterator[pa.RecordBatch], max_rows: int = PIECE_ROWS, max_bytes: int = PIECE_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Like :func:`text_pieces`, for whole rows with a ``text`` column."""
     for batch in batches:
-        for rows, texts in text_pieces(batch["text"], max_rows):
+        for rows, texts in text_pieces(batch["text"], max_rows, max_bytes):
             yield batch[rows], texts
 
 

@@ -4,28 +4,22 @@ All sequences of a bucket are padded to its length. Dynamic programming over the
 bucket lengths that need the least padding. Each bucket is then cut into batches that fit a token budget.
 """
 
-import base64
 import math
-import os
-import re
 from collections.abc import Iterator, Mapping
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.llm.arrays import bounds_of, expand
 from meterlake.llm.batches import document_pieces, ragged
 from meterlake.llm.frames import id_and_text, stored
+from meterlake.llm.tokenizer import Tokenizer, read_ranks
 
-DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
-# How byte-level BPE vocabularies split a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LONG_GAP = re.compile(r"(\s{4096})")
-
+# How much text is tokenized together.
+TEXTS_AT_ONCE = 2**16
+BYTES_AT_ONCE = 2**22
 # About how many tokens of a bucket one task numbers at a time.
 SLICE_TOKENS = 2**24
 
@@ -43,24 +37,6 @@ def pack(
     return bucketed_batches(stored(token_sequences(docs, vocabulary, max_length), "sequences"), buckets, batch_tokens)
 
 
-def read_ranks(vocabulary: str | None = None) -> dict[bytes, int]:
-    """The tokens of a ``.tiktoken`` file, by default of ``DEFAULT_VOCABULARY`` in the folder ``$TOKENIZER_DIR``."""
-    path = Path(vocabulary) if vocabulary else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, path.read_bytes().splitlines())}
-
-
-def build_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-
-def _encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
-    try:
-        return encoding.encode_to_numpy(text)
-    except ValueError:
-        # The tokenizer's pattern runs out of stack on about a million blanks in a row.
-        return np.concatenate([encoding.encode_to_numpy(part) for part in LONG_GAP.split(text)])
-
-
 def token_sequences(docs: DataFrame, vocabulary: str | None = None, max_length: int = 2048) -> DataFrame:
     """Rows of ``doc_id``, ``piece``, ``n_tokens`` and ``token_ids``; only the submitting machine reads ``vocabulary``.
 
@@ -68,21 +44,18 @@ def token_sequences(docs: DataFrame, vocabulary: str | None = None, max_length:
     ``max_length``, numbered from 0. Nothing is truncated. A null or empty text is just the end token. Every row is
     a document, also a repeated one or one without ``doc_id``.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
+    tokenizer = docs.sparkSession.sparkContext.broadcast(Tokenizer(read_ranks(vocabulary)))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = build_encoding(ranks.value)
-        end = np.array([encoding.n_vocab], np.uint32)
-        for rows, texts in document_pieces(batches):
-            tokens = [np.append(_encode(encoding, text.decode(errors="replace")), end) for text in texts]
-            sizes = np.array([len(ids) for ids in tokens])
+        for rows, texts in document_pieces(batches, TEXTS_AT_ONCE, BYTES_AT_ONCE):
+            ids, sizes = tokenizer.value.encode(texts)
             row, piece = expand(-(-sizes // max_length))
             lengths = np.minimum(sizes[row] - piece * max_length, max_length)
             sequences = {
                 "doc_id": rows["doc_id"].take(row),
                 "piece": piece.astype(np.int32),
                 "n_tokens": lengths.astype(np.int32),
-                "token_ids": ragged(bounds_of(lengths), np.concatenate(tokens).view(np.int32)),
+                "token_ids": ragged(bounds_of(lengths), ids),
             }
             yield pa.record_batch(sequences)
 

@@ -8,7 +8,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from meterlake.llm.packing import build_encoding, optimal_bucket_lengths, pack, read_ranks
+from meterlake.llm.packing import optimal_bucket_lengths, pack
+from meterlake.llm.tokenizer import build_encoding, read_ranks
 from tests.helpers import rows_of, session_settings
 from tests.llm.corpora import WORDLESS, documents, prose
 
