@@ -57,3 +57,15 @@ def text_function(
 def ragged(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """A list column whose row ``i`` holds ``values[bounds[i]:bounds[i + 1]]``."""
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
+
+
+def packed(bounds: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
+    """Like :func:`ragged`, as raw bytes. Spark moves these whole, where it would convert a list value by value."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.view(np.uint8))]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def unpacked(column: pa.Array | pa.ChunkedArray, dtype: np.dtype | type) -> np.ndarray:
+    """The values of all rows of a :func:`packed` column, end to end."""
+    return np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), dtype)

@@ -7,7 +7,7 @@
 4. Lines that still stand meet all the postings that step 3 left unfinished. These are gathered in blocks of similar
    lines, and a line is verified against a whole block, so a crowd just below the threshold yields no pairs either.
 
-Only hashes are shuffled to find candidates; a line's text is fetched only if it has any.
+Only hashes are shuffled to find candidates, in one parcel per destination; a line's text is fetched only if it has any.
 """
 
 import math
@@ -19,21 +19,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm import line_prefixes
-from meterlake.llm.arrays import bounded_slices, bounds_of, expand
-from meterlake.llm.batches import PIECE_BYTES, document_pieces, utf8
+from meterlake.llm.arrays import GOLDEN, bounded_slices, bounds_of, expand, mix, run_starts
+from meterlake.llm.batches import PIECE_BYTES, document_pieces, packed, unpacked, utf8
 from meterlake.llm.blocks import assign_blocks, block_contents, in_shared_buckets, jaccard_matrix, with_contents
 from meterlake.llm.frames import id_and_text, let, stored, stored_outcome
-from meterlake.llm.line_prefixes import COUNTER_BITS, HASH_BITS, LEVEL_BITS, MAX_LINES, Similarity
+from meterlake.llm.line_prefixes import COUNTER_BITS, HASH_BITS, LEVEL_BITS, MAX_LINES, POSTING_RECORD, Similarity
 from meterlake.llm.words import WORD_PATTERN, Tokens, hash_words, words_of
 
 LEVELS_PER_DOUBLING = 1.5
+# The word counters are added up in stripes of this many, each by one task.
+STRIPE = 512
 # About how many postings a task holds at once, and the most occurrences of a word whose postings stay together.
 GROUP_POSTINGS = 100_000
 LIST_POSTINGS = 50_000
 
 LINE = ["doc_id", "line_no"]
 EARLIER_LINE = ["earlier_doc_id", "earlier_line_no"]
-POSTING = [*LINE, "token", "size", "reach", "high_bits", "low_bits"]
+POSTING = list(POSTING_RECORD.names)
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -103,14 +105,26 @@ def _frequency_levels(texts: DataFrame) -> np.ndarray:
         for _, piece in document_pieces(batches):
             np.add.at(counts, line_prefixes.counter_of(hash_words(piece).hashes), 1)
         used = np.flatnonzero(counts)
-        yield pa.record_batch({"counter": used.astype(np.int32), "count": counts[used]})
+        stripes, starts = np.unique(used // STRIPE, return_index=True)
+        bounds = np.append(starts, len(used))
+        tallies = {"counters": packed(bounds, used.astype(np.int32)), "counts": packed(bounds, counts[used])}
+        yield pa.record_batch({"stripe": stripes} | tallies)
 
-    level = F.least(F.ceil(F.log2(F.sum("count")) * LEVELS_PER_DOUBLING), F.lit(2**LEVEL_BITS - 1))
-    counts = texts.select("text").mapInArrow(count, "counter int, count long")
-    counters = counts.groupBy("counter").agg(level.cast("byte").alias("level")).toArrow()
-    levels = np.zeros(2**COUNTER_BITS, np.uint8)
-    levels[counters["counter"].to_numpy()] = counters["level"].to_numpy()
-    return levels
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(2**COUNTER_BITS, np.int64)
+        for batch in batches:
+            np.add.at(counts, unpacked(batch["counters"], np.int32), unpacked(batch["counts"], np.int64))
+        counts = counts.reshape(-1, STRIPE)
+        stripes = np.flatnonzero(counts.any(axis=1))
+        levels = np.ceil(np.log2(np.maximum(counts[stripes].ravel(), 1)) * LEVELS_PER_DOUBLING)
+        levels = np.minimum(levels, 2**LEVEL_BITS - 1).astype(np.uint8)
+        yield pa.record_batch({"stripe": stripes, "levels": packed(np.arange(len(stripes) + 1) * STRIPE, levels)})
+
+    counted = texts.select("text").mapInArrow(count, "stripe long, counters binary, counts binary")
+    totals = counted.repartition("stripe").mapInArrow(add_up, "stripe long, levels binary").toArrow()
+    levels = np.zeros((2**COUNTER_BITS // STRIPE, STRIPE), np.uint8)
+    levels[totals["stripe"].to_numpy()] = unpacked(totals["levels"], np.uint8).reshape(-1, STRIPE)
+    return levels.ravel()
 
 
 def _distinct_lines(texts: DataFrame, levels: np.ndarray, similarity: Similarity) -> DataFrame:
@@ -136,7 +150,7 @@ def _distinct_lines(texts: DataFrame, levels: np.ndarray, similarity: Similarity
     lines = texts.mapInArrow(
         summarize,
         "high_digest long, low_digest long, doc_id long, line_no int,"
-        "size long, spare long, high_bits long, low_bits long, prefix array<long>",
+        "size long, spare long, high_bits long, low_bits long, prefix binary",
     )
     digest, summary = lines.columns[:2], lines.columns[2:]
     return lines.groupBy(digest).agg(F.min(F.struct(summary)).alias("first")).select("first.*")
@@ -148,8 +162,24 @@ def _probe(lines: DataFrame, similarity: Similarity) -> DataFrame:
     A sighting is the later line's posting, with the earlier line and the smaller ``size``. The postings of a
     frequent word are dealt out over several groups, so all of them need a second look.
     """
-
-    def probe(postings: pa.Table) -> pa.Table:
+    total = (lines.agg(F.sum(F.octet_length("prefix"))).first()[0] or 0) // line_prefixes.TOKEN_BYTES
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = max(math.ceil(total / GROUP_POSTINGS), 8 * tasks)
+    lanes = np.ceil(2 ** (np.arange(2**LEVEL_BITS) / LEVELS_PER_DOUBLING) / LIST_POSTINGS).astype(np.uint64)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for postings in line_prefixes.postings_of(batches):
+            doc, line, token = (postings[name].astype(np.uint64) for name in (*LINE, "token"))
+            lane = mix(doc * GOLDEN + line) % lanes[token >> HASH_BITS]
+            group = (mix(token + lane * GOLDEN) % groups).view(np.int64)
+            order = np.argsort(group)
+            starts = np.flatnonzero(run_starts(group[order]))
+            parcels = packed(np.append(starts, len(order)), postings.take(order))
+            yield pa.record_batch({"group": group[order[starts]], "parcel": parcels})
+
+    def probe(parcels: pa.Table) -> pa.Table:
+        records = unpacked(parcels["parcel"], POSTING_RECORD)
+        postings = pa.table({name: records[name].astype("i4" if name == "line_no" else "i8") for name in POSTING})
         postings = postings.sort_by([(name, "ascending") for name in ("token", "size", *LINE)])
         larger, smaller, unfinished = line_prefixes.first_candidates(postings, similarity)
         doc, line = (postings[name].to_numpy() for name in LINE)
@@ -157,24 +187,15 @@ def _probe(lines: DataFrame, similarity: Similarity) -> DataFrame:
         earlier, later = np.where(in_order, smaller, larger), np.where(in_order, larger, smaller)
         sightings = {name: postings[name].take(smaller if name == "size" else later) for name in POSTING}
         sightings |= {"earlier_doc_id": doc[earlier], "earlier_line_no": line[earlier]}
-        left = postings.select(POSTING).filter(unfinished | postings["dealt_out"].to_numpy())
+        left = postings.filter(unfinished | (lanes[postings["token"].to_numpy() >> HASH_BITS] > 1))
         return pa.concat_tables([pa.table(sightings), left], promote_options="default")
 
-    total = lines.agg(F.sum(F.array_size("prefix"))).first()[0] or 0
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    groups = max(math.ceil(total / GROUP_POSTINGS), 8 * tasks)
-    lanes = F.ceil(F.pow(2.0, F.shiftright("token", HASH_BITS) / LEVELS_PER_DOUBLING) / LIST_POSTINGS)
-    postings = (
-        lines.select("*", F.posexplode("prefix").alias("position", "token"))
-        .withColumn("reach", F.col("size") - F.col("position") + F.col("spare"))
-        .select(
-            *POSTING,
-            (lanes > 1).alias("dealt_out"),
-            F.pmod(F.xxhash64("token", F.pmod(F.xxhash64(*LINE), lanes)), F.lit(groups)).alias("group"),
-        )
+    dealt = lines.mapInArrow(deal, "group long, parcel binary")
+    return dealt.groupBy("group").applyInArrow(
+        probe,
+        "doc_id long, line_no int, token long, size long, reach long, high_bits long, low_bits long,"
+        "earlier_doc_id long, earlier_line_no int",
     )
-    schema = postings.select(POSTING).schema.add("earlier_doc_id", "long").add("earlier_line_no", "integer")
-    return postings.groupBy("group").applyInArrow(probe, schema.toNullable())
 
 
 def _sight_blocks(later: DataFrame, earlier: DataFrame, similarity: Similarity) -> DataFrame:

@@ -8,14 +8,16 @@ they must share several words (Wang et al., SIGMOD 2012). No filter ever rejects
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from meterlake.llm.arrays import bounds_of, expand, run_starts
-from meterlake.llm.batches import ragged
+from meterlake.llm.arrays import bounded_slices, bounds_of, expand, run_starts
+from meterlake.llm.batches import packed, unpacked
 from meterlake.llm.words import Tokens
 
 # A token is a word's frequency level above some bits of its hash, so that ascending tokens are rarest first.
@@ -30,6 +32,15 @@ PAIRS_AT_ONCE = 2**19
 # A posting with this many candidates is in a crowd, and leaves the rest of its search to the second look.
 CROWD = 64
 
+TOKEN_BYTES = 8
+POSTINGS_AT_ONCE = 2**19
+POSTING_RECORD = np.dtype(
+    {
+        "names": ["doc_id", "line_no", "token", "size", "reach", "high_bits", "low_bits"],
+        "formats": ["i8", "i4", "i8", "i4", "i4", "i8", "i8"],
+    }
+)
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -89,10 +100,30 @@ def summarize(lines: Tokens, levels: np.ndarray, similarity: Similarity) -> dict
         "spare": spare,
         "high_bits": high_bits.view(np.int64),
         "low_bits": low_bits.view(np.int64),
-        "prefix": ragged(bounds_of(prefix_size), prefix),
+        "prefix": packed(bounds_of(prefix_size), prefix),
     }
 
 
+def postings_of(summaries: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """A ``POSTING_RECORD`` for each prefix token of the summarized lines, about ``POSTINGS_AT_ONCE`` at a time."""
+    held = []
+    for batch in summaries:
+        prefix_sizes = pc.binary_length(batch["prefix"]).to_numpy() // TOKEN_BYTES
+        for rows in bounded_slices(prefix_sizes, POSTINGS_AT_ONCE):
+            lines, (line, position) = batch[rows], expand(prefix_sizes[rows])
+            postings = np.empty(len(line), POSTING_RECORD)
+            for name in ("doc_id", "line_no", "size", "high_bits", "low_bits"):
+                postings[name] = lines[name].to_numpy()[line]
+            postings["token"] = unpacked(lines["prefix"], np.int64)
+            postings["reach"] = (lines["size"].to_numpy() + lines["spare"].to_numpy())[line] - position
+            held.append(postings)
+            if sum(map(len, held)) >= POSTINGS_AT_ONCE:
+                yield np.concatenate(held)
+                held = []
+    if held:
+        yield np.concatenate(held)
+
+
 def first_candidates(postings: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Find each posting's first candidate among the postings of some tokens, which are sorted by token and size.
 
