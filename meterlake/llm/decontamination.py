@@ -4,21 +4,22 @@ Of the k-grams in every window of words, only the one with the least hash is kep
 keep the same k-gram at the same offset, so joining the fingerprints of both sides finds every shared window while
 looking up only a fraction of the k-grams. Each hit is then extended word by word.
 
-The documents are never shuffled. The benchmark's fingerprints go to them, in shards of a bounded size.
+The benchmark is measured. A small one goes to the documents, which are then read once and never shuffled. A larger
+one stays on the executors, and both sides' fingerprints meet in a join. The results are the same.
 """
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.llm.arrays import GOLDEN, SortedKeys, bounded_slices, expand, run_starts
-from meterlake.llm.batches import ragged, text_function, utf8
-from meterlake.llm.frames import id_and_text
-from meterlake.llm.words import Tokens, hash_words
+from meterlake.llm.arrays import GOLDEN, SortedKeys, bounded_slices, distinct, expand, run_starts
+from meterlake.llm.batches import document_pieces, ragged, text_function, utf8
+from meterlake.llm.frames import id_and_text, stored
+from meterlake.llm.words import WORD_PATTERN, Tokens, hash_words
+from meterlake.operators.skew import Lookup
 
 HITS_AT_ONCE = 2**18
 
@@ -35,6 +36,17 @@ def winnow(grams: np.ndarray, width: int) -> np.ndarray:
     return places[run_starts(places)]
 
 
+def gram_words(window: int) -> int:
+    return (window + 1) // 2
+
+
+def fingerprints(texts: Tokens, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places and hashes of the k-grams that winnowing keeps for windows of so many words."""
+    grams = texts.grams(gram_words(window))
+    places = winnow(grams, window - gram_words(window) + 1)
+    return places, grams[places]
+
+
 def merge_spans(spans: np.ndarray) -> np.ndarray:
     """Unite the overlapping spans of each item. The three rows of ``spans`` are item, start and end."""
     item, start, end = spans[:, np.lexsort(spans[1::-1])]
@@ -47,8 +59,8 @@ class WindowIndex:
     """The fingerprints of the ``chosen`` items, whose windows are ``window`` words long."""
 
     def __init__(self, items: Tokens, chosen: np.ndarray, window: int):
-        self._items, self._window, self._gram = items, window, (window + 1) // 2
-        places, hashes = self._fingerprints(items)
+        self._items, self._window, self._gram = items, window, gram_words(window)
+        places, hashes = fingerprints(items, window)
         owners = items.owners_of(places)
         wanted = np.flatnonzero(chosen[owners] & (places + self._gram <= items.bounds[owners + 1]))
         # A repetitive item has many fingerprints with the same words around them, and one of them is enough.
@@ -56,11 +68,6 @@ class WindowIndex:
         wanted = wanted[np.argsort(hashes[wanted])]
         self._keys, self._places, self._owners = SortedKeys(hashes[wanted]), places[wanted], owners[wanted]
 
-    def _fingerprints(self, texts: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        grams = texts.grams(self._gram)
-        places = winnow(grams, self._window - self._gram + 1)
-        return places, grams[places]
-
     def _surroundings(self, places: np.ndarray, owners: np.ndarray) -> np.ndarray:
         digest = owners.astype(np.uint64)
         for offset in range(self._gram - self._window, self._window):
@@ -70,7 +77,7 @@ class WindowIndex:
 
     def shared_spans(self, docs: Tokens) -> Iterator[np.ndarray]:
         """Spans that together cover exactly the occurrences of the items' windows, as places in ``docs.hashes``."""
-        places, hashes = self._fingerprints(docs)
+        places, hashes = fingerprints(docs, self._window)
         found, first, counts = self._keys.find(hashes)
         for part in bounded_slices(counts, HITS_AT_ONCE):
             hit, step = expand(counts[part])
@@ -96,13 +103,15 @@ def _word_at(texts: Tokens, places: np.ndarray, owners: np.ndarray) -> tuple[np.
     return texts.hashes.take(places, mode="clip"), inside
 
 
-def _spans_of_shard(text: Column, shard: pa.Table, id_type: str, window: int) -> Column:
-    items, item_ids = hash_words(utf8(shard["text"])), shard["item_id"].combine_chunks()
+def _search_by_broadcast(texts: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    """Each row's ``n_words`` and ``spans``, from an index of the benchmark that every task holds."""
+    table, id_type = benchmark.toArrow(), benchmark.schema["item_id"].dataType.simpleString()
+    items, item_ids = hash_words(utf8(table["text"])), table["item_id"].combine_chunks()
     windows = np.minimum(items.sizes, window)
     indexes = [WindowIndex(items, windows == size, int(size)) for size in np.unique(windows[windows > 0])]
 
-    def search(texts: list[bytes]) -> dict:
-        docs = hash_words(texts)
+    def search(piece: list[bytes]) -> dict:
+        docs = hash_words(piece)
         found = [spans for index in indexes for spans in index.shared_spans(docs)]
         spans = merge_spans(np.concatenate([np.zeros((3, 0), np.int64), *found], axis=1))
         item, start, end = spans[:, np.argsort(spans[1])]
@@ -111,32 +120,100 @@ def _spans_of_shard(text: Column, shard: pa.Table, id_type: str, window: int) ->
         return {"n_words": docs.sizes, "spans": ragged(np.searchsorted(start, docs.bounds), fields.to_struct_array())}
 
     schema = f"n_words long, spans array<struct<start: long, end: long, item_id: {id_type}>>"
-    return text_function(search, schema)(text)
-
-
-def shared_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, shard_bytes: int = 2**23) -> DataFrame:
+    return texts.select("doc_id", text_function(search, schema)("text").alias("found")).select("doc_id", "found.*")
+
+
+def _search_by_join(texts: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    """Rows with a document's ``n_words`` or one of its ``spans``. Both joins salt passages that are frequent."""
+    items = stored(_described(benchmark, window), "items")
+    sizes = [size for (size,) in items.select("size").distinct().collect()]
+    known = Lookup.of(items.select("size", F.explode("fingerprints").alias("fingerprint")).distinct())
+    hits = known.join_to(_fingerprint_rows(texts, sizes), ["size", "fingerprint"])
+    windows = Lookup.of(items.select("item", "item_id", "size", F.explode("windows").alias("window")))
+    shared = windows.join_to(stored(_windows_around(hits, texts), "windows"), ["size", "window"])
+
+    in_order = Window.partitionBy("doc_id", "item").orderBy("start")
+    shared = shared.withColumn("end", F.col("start") + F.col("size"))
+    shared = shared.withColumn("opens", F.col("start") >= F.lag("end").over(in_order))
+    spans = shared.withColumn("span", F.count_if("opens").over(in_order)).groupBy("doc_id", "item", "item_id", "span")
+    spans = spans.agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    spans = spans.select("doc_id", F.array(F.struct("start", "end", "item_id")).alias("spans"))
+    n_words = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
+    return texts.select("doc_id", n_words.alias("n_words")).unionByName(spans, allowMissingColumns=True)
+
+
+def _described(benchmark: DataFrame, window: int) -> DataFrame:
+    """Each ``item`` with the ``size`` of its windows, their hashes, and its fingerprints."""
+
+    def describe(piece: list[bytes]) -> dict:
+        sized = [(item, min(len(item.hashes), window)) for item in hash_words(piece).each_text()]
+        return {
+            "size": [size for _, size in sized],
+            "fingerprints": [distinct(fingerprints(item, size)[1]).view(np.int64) for item, size in sized],
+            "windows": [distinct(item.grams(size)).view(np.int64) for item, size in sized],
+        }
+
+    hashes = text_function(describe, "size long, fingerprints array<long>, windows array<long>")("text")
+    described = benchmark.select(F.xxhash64("item_id", "text").alias("item"), "item_id", hashes.alias("hashes"))
+    return described.select("item", "item_id", "hashes.*")
+
+
+def _fingerprint_rows(texts: DataFrame, sizes: list[int]) -> DataFrame:
+    """Every document's fingerprints for each ``size`` of window, with their ``place`` in words from 0."""
+
+    def winnow_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, piece in document_pieces(batches):
+            docs = hash_words(piece)
+            for size in sizes:
+                places, hashes = fingerprints(docs, size)
+                owners = docs.owners_of(places)
+                keys = {"size": np.full(len(places), size), "fingerprint": hashes.view(np.int64)}
+                origins = {"doc_id": rows["doc_id"].take(owners), "place": places - docs.bounds[owners]}
+                yield pa.record_batch(keys | origins)
+
+    return texts.mapInArrow(winnow_all, "size long, fingerprint long, doc_id long, place long")
+
+
+def _windows_around(hits: DataFrame, texts: DataFrame) -> DataFrame:
+    """Extend each hit to the windows of its document that hold it: their ``start``, and a hash as ``window``."""
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, piece in document_pieces(batches):
+            found = {"start": [], "window": []}
+            for doc, size, places in zip(hash_words(piece).each_text(), rows["size"].to_pylist(), rows["places"]):
+                windows = doc.grams(size).view(np.int64)
+                starts = np.subtract.outer(places.values.to_numpy(), np.arange(size - gram_words(size) + 1))
+                starts = distinct(starts[(starts >= 0) & (starts < len(windows))])
+                found["start"].append(starts)
+                found["window"].append(windows[starts])
+            lists = {name: pa.array(values, pa.list_(pa.int64())) for name, values in found.items()}
+            yield pa.record_batch({"doc_id": rows["doc_id"], "size": rows["size"]} | lists)
+
+    places = hits.groupBy(F.col("doc_id").alias("hit_id"), "size").agg(F.collect_set("place").alias("places"))
+    hit_texts = texts.join(places, F.col("doc_id").eqNullSafe(F.col("hit_id")))
+    extended = hit_texts.mapInArrow(extend, "doc_id long, size long, start array<long>, window array<long>")
+    return extended.select("doc_id", "size", F.inline(F.arrays_zip("start", "window")))
+
+
+def shared_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, broadcast_bytes: int = 2**23) -> DataFrame:
     """One row per document: ``doc_id``, ``n_words``, ``spans`` and ``n_hit``, the words inside any span.
 
     A window is ``window`` consecutive words of an item (``item_id``, ``text``), or all words of a shorter item.
     A span (``start``, ``end``, ``item_id``) is a stretch of overlapping occurrences of one item's windows, in words
-    from 0, without its end. The benchmark is measured, and the documents are read once per ``shard_bytes`` of it.
+    from 0, without its end. Only a benchmark of at most ``broadcast_bytes`` is sent whole to the tasks.
 
     Null texts have no words, and items without words match nothing. An item without an id still hits. Rows with
     the same ``doc_id``, null included, count as one document, and repeated items as one item.
     """
     if window < 1:
         raise ValueError("A window must have at least one word")
-    items = benchmark.select("item_id", F.col("text").cast("string")).where("text != ''").distinct()
-    shards = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes + 1
-    id_type = items.schema["item_id"].dataType.simpleString()
-    texts, searches = id_and_text(docs), []
-    for number in range(shards):
-        shard = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == number)
-        found = _spans_of_shard(F.col("text"), shard.toArrow(), id_type, window)
-        searches.append(texts.select("doc_id", found.alias("found")))
-    spans = F.array_sort(F.array_distinct(F.flatten(F.collect_set("found.spans"))))
-    gathered = reduce(DataFrame.union, searches).groupBy("doc_id")
-    passages = gathered.agg(F.max("found.n_words").alias("n_words"), spans.alias("spans"))
+    items = benchmark.select("item_id", F.col("text").cast("string"))
+    items = items.where(F.col("text").rlike(WORD_PATTERN)).distinct()
+    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
+    search = _search_by_broadcast if size <= broadcast_bytes else _search_by_join
+    spans = F.array_sort(F.array_distinct(F.flatten(F.collect_set("spans"))))
+    found = search(id_and_text(docs), items, window)
+    passages = found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), spans.alias("spans"))
     return passages.withColumn("n_hit", _covered_words(F.col("spans")))
 
 

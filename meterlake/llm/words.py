@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,6 +44,9 @@ class Tokens:
     def of_text(self, number: int) -> np.ndarray:
         return self.hashes[self.bounds[number] : self.bounds[number + 1]]
 
+    def each_text(self) -> Iterator[Tokens]:
+        return (Tokens(self.of_text(number), np.array([0, size])) for number, size in enumerate(self.sizes))
+
     def grams(self, size: int) -> np.ndarray:
         """A hash of the ``size`` tokens from every place on, also where they run into the next text."""
         count = max(len(self.hashes) - size + 1, 0)

@@ -30,14 +30,14 @@ def hit_words(text: str | None, items: list[tuple], window: int) -> set[tuple[in
     return hits
 
 
-@pytest.mark.parametrize("window, shard_bytes", [(10, 2**23), (7, 1500), (1, 2**23)])
-def test_spans_cover_exactly_the_shared_windows(spark, window, shard_bytes):
+@pytest.mark.parametrize("window, broadcast_bytes", [(10, 2**23), (10, 0), (7, 2**23), (7, 1500), (1, 2**23), (1, 0)])
+def test_spans_cover_exactly_the_shared_windows(spark, window, broadcast_bytes):
     """With two or three different words, near misses, overlaps and repeats are everywhere."""
     rng = random.Random(window)
     wordings = [prose(rng, length, 3 if length > 5 else 9) for length in [*range(1, 14), 30, 60, 90]]
     items = list(enumerate([*wordings, *WORDLESS, "Wé1 " * 50]))
     rows = list(enumerate([prose(rng, rng.randrange(60), rng.choice([2, 3, 9])) for _ in range(300)] + WORDLESS))
-    found = shared_passages(documents(spark, rows), frame(spark, items, SCHEMAS["benchmark"]), window, shard_bytes)
+    found = shared_passages(documents(spark, rows), frame(spark, items, SCHEMAS["benchmark"]), window, broadcast_bytes)
     for (doc_id, text), result in zip(rows, sorted(found.collect()), strict=True):
         hits = hit_words(text, items, window)
         assert {(span.item_id, place) for span in result.spans for place in range(span.start, span.end)} == hits
@@ -57,6 +57,20 @@ def test_odd_rows_have_their_stated_results(spark):
     assert shared_passages(documents(spark, []), benchmark).count() == 0
 
 
+def test_a_large_benchmark_is_joined_to_the_same_result(spark, as_if_huge):
+    """A third of the documents quote one item, so both joins have hot keys."""
+    rng = random.Random(3)
+    quoted, short = prose(rng, 40), "Rare pair"
+    items = [("x", quoted), ("x", quoted), ("x", f"{quoted} more"), (None, short), ("y", None), ("z", "?!")]
+    texts = [f"{prose(rng, 30)} {quoted * (number % 3 == 0)} {prose(rng, 5)}" for number in range(300)]
+    rows = [*enumerate([*texts, *WORDLESS, f"{prose(rng, 50_000)} {short} {short}"]), (0, texts[0]), (None, quoted)]
+    docs, benchmark = documents(spark, rows), frame(spark, items, "item_id string, text string")
+    joined = shared_passages(docs, benchmark, broadcast_bytes=0).sort("doc_id").collect()
+    assert joined == shared_passages(docs, benchmark).sort("doc_id").collect()
+    assert sum(row.n_hit > 0 for row in joined) == 102
+    assert shared_passages(documents(spark, []), benchmark, broadcast_bytes=0).count() == 0
+
+
 def test_the_report_matches_its_sql(spark, medium_data, tmp_path):
     items = [(2, "a b"), (10, "b c"), (10, "x"), (None, "c d"), (3, None)]
     texts = [(doc_id, text, None, None, None) for doc_id, text in enumerate(["A b c d x", "c d", *WORDLESS])]
