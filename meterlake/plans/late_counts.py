@@ -1,6 +1,8 @@
 """Correct published daily counts for measurements that arrived after their day had ended."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import local_midnight
@@ -8,6 +10,7 @@ from meterlake.functions.values import or_zero
 from meterlake.operators.catalog import Catalog, tenant_names
 from meterlake.operators.counts import measurement_counter
 from meterlake.operators.registry import KpiSettings
+from meterlake.operators.skew import Lookup
 from meterlake.sources.lake import LakeTable
 from meterlake.sources.workspace import materialize
 
@@ -26,21 +29,26 @@ class PublishedCounts:
 
     def publish_on_time(self, measurements: DataFrame) -> None:
         """Store each day's count as it stood when the day ended. Rows without an arrival time were on time."""
-        arrived = F.col("received_at")
-        day_end = local_midnight(F.date_add("date", 1), self._zone)
-        self.table.upsert(self._count(measurements.where(arrived.isNull() | (arrived < day_end))))
+        self.table.upsert(self._count(measurements.where(~self._is_late())))
 
-    def refresh(self, measurements: DataFrame) -> DataFrame:
-        """Recount the days in ``measurements``, and store and return those whose count differs.
+    def refresh(self, measurements: DataFrame, since: datetime | None = None) -> DataFrame:
+        """Recount the days that have late rows, and store and return those whose count differs.
 
-        Days are recounted rather than added to, so refreshing again finds nothing.
+        Days are recounted rather than added to, so refreshing again finds nothing. Give the time of the last refresh
+        as ``since``, and files of earlier arrivals are not searched for late rows.
         """
+        arrivals = measurements if since is None else measurements.where(F.col("received_at") >= since)
+        late_days = Lookup.of(arrivals.where(self._is_late()).select("date").distinct())
         published = self.table.read().withColumnRenamed("total", "published")
-        compared = self._count(measurements).join(published, KEY, "left")
+        compared = self._count(measurements.join(late_days.hinted, "date")).join(published, KEY, "left")
         counts = compared.select(*KEY, or_zero("published").alias("old_count"), F.col("total").alias("new_count"))
         corrections = materialize(counts.where("old_count <> new_count"), "corrections")
         self.table.upsert(corrections.withColumnRenamed("new_count", "total"))
         return corrections
 
+    def _is_late(self) -> Column:
+        arrived = F.col("received_at")
+        return arrived.isNotNull() & (arrived >= local_midnight(F.date_add("date", 1), self._zone))
+
     def _count(self, measurements: DataFrame) -> DataFrame:
         return self._counter.totals(measurements).join(self._tenants, "tenant_key")

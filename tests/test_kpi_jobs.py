@@ -157,6 +157,14 @@ def test_late_rows_are_corrected_once(spark, source, tmp_path):
     assert rows_of(counts.table.read()) == [("north", DAYS[0], 3), ("north", DAYS[2], 1)]
 
 
+def test_only_days_with_late_rows_are_recounted(spark, source, tmp_path):
+    """Nothing is published, so every recounted day shows. This sensor's third day has only a punctual row."""
+    counts = PublishedCounts(Catalog(source), SETTINGS, str(tmp_path))
+    measurements = source.read("measurements").where("tenant_id = 't1' AND device_id = 'd1' AND sensor_id = 's1'")
+    assert rows_of(counts.refresh(measurements, since=hour(10_000))) == []
+    assert rows_of(counts.refresh(measurements, since=hour(9999))) == [("north", DAYS[0], 0, 2)]
+
+
 def test_loading_a_day_again_does_not_double_it(spark, source, tmp_path):
     load_facts(source, "measurements", str(tmp_path))
     table = load_facts(source, "measurements", str(tmp_path), Period(DAYS[1], DAYS[1]))
