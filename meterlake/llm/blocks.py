@@ -26,8 +26,8 @@ def in_shared_buckets(entries: DataFrame) -> DataFrame:
     return stored(entries.join(shared, "bucket"), "collisions")
 
 
-def assign_blocks(collisions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each set one ``block``: a bounded share of the sets that have the same fullest bucket.
+def assign_shares(collisions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each set its fullest bucket as ``home``, and put it in one ``share`` of that home's bounded ``shares``.
 
     ``collisions`` comes from :func:`in_shared_buckets`, and has the ``keys`` and the ``size`` of a set.
     """
@@ -37,8 +37,13 @@ def assign_blocks(collisions: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     homes = stored(homes, "homes")
     shares = stored(homes.groupBy("home").agg(F.ceil(F.sum("weight") / BLOCK_TOKENS).alias("shares")), "shares")
-    block = F.xxhash64("home", F.pmod(F.xxhash64(*keys), "shares"))
-    return stored(homes.join(shares, "home").select(*keys, block.alias("block")), "blocks")
+    share = F.pmod(F.xxhash64(*keys), "shares")
+    return stored(homes.join(shares, "home").select(*keys, "home", "shares", share.alias("share")), "placed")
+
+
+def assign_blocks(collisions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each set one ``block``, which stands for its share of :func:`assign_shares`."""
+    return assign_shares(collisions, keys).select(*keys, F.xxhash64("home", "share").alias("block"))
 
 
 def block_contents(members: DataFrame, *columns: str) -> DataFrame:

@@ -6,6 +6,7 @@ n-grams themselves (BayesLSH-Lite; Satuluri and Parthasarathy, VLDB 2012).
 
 Pairs never become rows. Copies collapse first. Texts that share bands are gathered in blocks of bounded size, a
 task compares two blocks at a time as matrices, and only each text's link count and a spanning edge leave the task.
+Near copies that fill several blocks are not compared with each other where :mod:`cliques` proves all their links.
 """
 
 import math
@@ -19,12 +20,14 @@ from pyspark.sql import functions as F
 
 from meterlake.llm.arrays import GOLDEN, mix
 from meterlake.llm.batches import text_function, utf8
-from meterlake.llm.blocks import assign_blocks, block_contents, in_shared_buckets, jaccard_matrix, with_contents
+from meterlake.llm.blocks import assign_shares, block_contents, in_shared_buckets, jaccard_matrix, with_contents
+from meterlake.llm.cliques import find_cliques, links_in_cliques
 from meterlake.llm.components import connected_components, local_roots
 from meterlake.llm.frames import id_and_text, stored, stored_outcome
 from meterlake.llm.words import Tokens, hash_words
 
 DIGEST = ["high_digest", "low_digest"]
+NO_CLIQUE = ""
 
 
 @dataclass(frozen=True)
@@ -99,13 +102,18 @@ def _classes(texts: DataFrame, join: JaccardJoin) -> DataFrame:
     distinct = stored(distinct, "distinct")
 
     collisions = in_shared_buckets(_bands(distinct, join))
-    blocks = assign_blocks(collisions, ["doc_id"])
+    placed = assign_shares(collisions, ["doc_id"])
+    cliques = find_cliques(texts.join(placed.where("shares > 1"), "doc_id"), join.shingles, join.threshold)
+    placed = placed.join(cliques, "doc_id", "left").fillna({"clique": NO_CLIQUE})
+    blocks = stored(placed.select("doc_id", "clique", F.xxhash64("home", "share", "clique").alias("block")), "blocks")
+
     minhashes = block_contents(distinct.join(blocks, "doc_id"), "doc_id", "copies", "minhashes")
     survivors = stored(_prune(with_contents(_tiles(collisions, blocks), minhashes, minhashes), join), "survivors")
     needed = survivors.select(F.explode(F.concat("left_ids", "right_ids")).alias("doc_id")).distinct()
     needed_texts = texts.join(blocks.join(needed, "doc_id"), "doc_id").dropDuplicates(["doc_id"])
     wording = block_contents(needed_texts, "doc_id", "text")
-    links = stored(_verify(with_contents(survivors, wording, wording), join), "links")
+    verified = _verify(with_contents(survivors, wording, wording), join)
+    links = stored(verified.unionByName(links_in_cliques(cliques.join(distinct, "doc_id"))), "links")
 
     roots = connected_components(links.where("parent < doc_id").withColumnRenamed("doc_id", "node"))
     outcomes = (
@@ -149,10 +157,16 @@ def _bands(distinct: DataFrame, join: JaccardJoin) -> DataFrame:
 
 
 def _tiles(collisions: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The pairs of blocks that meet in a bucket, each once. Every candidate pair lies in exactly one of them."""
-    present = stored(collisions.join(blocks, "doc_id").select("bucket", "block").distinct(), "present")
-    meetings = present.toDF("bucket", "left_block").join(present.toDF("bucket", "right_block"), "bucket")
-    return meetings.where("left_block <= right_block").drop("bucket").distinct()
+    """The pairs of blocks that meet in a bucket, each once. Every candidate pair lies in one, or within a clique.
+
+    A block first meets the cliques of its buckets, and only then their blocks, so its own clique's are never listed.
+    """
+    present = stored(collisions.join(blocks, "doc_id").select("bucket", "clique", "block").distinct(), "present")
+    parties = stored(present.select("bucket", "clique").distinct(), "parties")
+    rivals = present.toDF("bucket", "own", "left_block").join(parties, "bucket")
+    rivals = rivals.where((F.col("own") != F.col("clique")) | (F.col("own") == NO_CLIQUE))
+    meetings = rivals.join(present.withColumnRenamed("block", "right_block"), ["bucket", "clique"])
+    return meetings.where("left_block <= right_block").select("left_block", "right_block").distinct()
 
 
 def promising_pairs(
