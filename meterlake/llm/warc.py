@@ -8,8 +8,9 @@ import gzip
 import math
 import string
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -22,13 +23,21 @@ from pyspark.sql.types import StructType
 from meterlake.llm.arrays import bounded_slices
 from meterlake.llm.batches import PIECE_BYTES, PIECE_ROWS
 from meterlake.llm.frames import stored
-from meterlake.llm.warc_format import BLANK_LINE, REVISIT_PROFILE, digest_of, format_record, parse_records
+from meterlake.llm.warc_format import (
+    BLANK_LINE,
+    HTTP_RESPONSE,
+    digest_of,
+    format_record,
+    parse_records,
+    revisit_headers,
+)
 from meterlake.sources.files import Folder
 
 RECORD_SCHEMA = (
     "page_id long, url string, record_type string, record_id string, date string, refers_to_record string,"
-    "payload_digest string, payload_bytes long, payload binary, archive string"
+    "payload_digest string, payload_bytes long, http_headers binary, payload binary, archive string"
 )
+CONTENT = ("http_headers", "payload")
 NO_URL = "about:blank"
 GZIP_LEVEL = 3
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
@@ -62,7 +71,8 @@ def write_archives(
     original = F.when(F.col("revisit.digest") == F.col("digest"), F.col("revisit.original"))
     records = captures.repartition(files, "page_id").join(revisits, "page_id", "left")
     records = records.select("page_id", "url", "payload", original.alias("original"))
-    _write_members(_gzip_members(records, (written_at or datetime.now(UTC)).astimezone(UTC)), folder)
+    date = (written_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    write_records(records, partial(_record, date=date), folder)
 
 
 def _revisits(headers: DataFrame) -> DataFrame:
@@ -92,32 +102,25 @@ def _record(page: dict, date: str) -> bytes:
         "WARC-Target-URI": uri(page),
         "WARC-Page-ID": page["page_id"],
         "WARC-Payload-Digest": f"sha1:{digest}",
-        "Content-Type": "application/http;msgtype=response",
+        "Content-Type": HTTP_RESPONSE,
     }
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     if not original:
         return format_record(headers, http + payload)
-    reference = {
-        "WARC-Profile": REVISIT_PROFILE,
-        "WARC-Refers-To": record_id(original),
-        "WARC-Refers-To-Target-URI": uri(original),
-        "WARC-Refers-To-Date": date,
-        "WARC-Truncated": "length",
-    }
-    return format_record(headers | reference, http)
+    return format_record(headers | revisit_headers(record_id(original), uri(original), date), http)
 
 
-def _gzip_members(records: DataFrame, written_at: datetime) -> DataFrame:
-    """Each record compressed on its own, as readers that seek to a record expect."""
-    date = written_at.strftime("%Y-%m-%dT%H:%M:%SZ")
+def write_records(records: DataFrame, to_record: Callable[[dict], bytes], folder: str) -> None:
+    """Write rows with a ``payload`` as records, each compressed on its own, as readers that seek to one expect."""
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in bounded_slices(pc.binary_length(batch["payload"]).to_numpy(), PIECE_BYTES, PIECE_ROWS):
-                members = [gzip.compress(_record(page, date), GZIP_LEVEL, mtime=0) for page in batch[rows].to_pylist()]
+            sizes = pc.binary_length(batch["payload"]).fill_null(0).to_numpy()
+            for rows in bounded_slices(sizes, PIECE_BYTES, PIECE_ROWS):
+                members = [gzip.compress(to_record(row), GZIP_LEVEL, mtime=0) for row in batch[rows].to_pylist()]
                 yield pa.record_batch({"member": members})
 
-    return records.mapInArrow(compress, "member binary")
+    _write_members(records.mapInArrow(compress, "member binary"), folder)
 
 
 def _write_members(members: DataFrame, folder: str) -> None:
@@ -139,9 +142,10 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     """The response and revisit records of a folder's archives, as ``RECORD_SCHEMA``; one task reads one file.
 
     A response's digest and size are those of the bytes that were read, and a digest that disagrees with its header
-    raises an error. A revisit has only the digest that it states. Without ``payloads``, that column is left out.
+    raises an error. A revisit has only the digest that it states. Without ``payloads``, ``CONTENT`` is left out.
     """
-    schema = StructType([field for field in StructType.fromDDL(RECORD_SCHEMA) if payloads or field.name != "payload"])
+    fields = StructType.fromDDL(RECORD_SCHEMA)
+    schema = StructType([field for field in fields if payloads or field.name not in CONTENT])
     arrow_schema = to_arrow_schema(schema)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,6 +167,7 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
 
 def _row(headers: dict[str, str], block: bytes) -> dict:
     algorithm, _, stated = headers.get("warc-payload-digest", "").partition(":")
+    http_headers, blank_line, payload = block.partition(BLANK_LINE)
     row = {
         "page_id": int(headers["warc-page-id"]) if "warc-page-id" in headers else None,
         "url": headers.get("warc-target-uri"),
@@ -171,10 +176,10 @@ def _row(headers: dict[str, str], block: bytes) -> dict:
         "date": headers.get("warc-date"),
         "refers_to_record": headers.get("warc-refers-to"),
         "payload_digest": stated if algorithm == "sha1" else None,
+        "http_headers": http_headers + blank_line,
     }
     if row["record_type"] == "revisit":
         return row
-    payload = block.partition(BLANK_LINE)[2]
     digest = digest_of(payload)
     if row["payload_digest"] not in (None, digest):
         raise ValueError(f"The payload of {row['record_id']} does not have its stated digest")

@@ -7,6 +7,7 @@ import io
 from collections.abc import Iterator, Mapping
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+HTTP_RESPONSE = "application/http;msgtype=response"
 BLANK_LINE = b"\r\n\r\n"
 GZIP_MAGIC = b"\x1f\x8b"
 
@@ -16,6 +17,17 @@ def digest_of(content: bytes) -> str:
     return base64.b32encode(hashlib.sha1(content).digest()).decode()
 
 
+def revisit_headers(record_id: str | None, url: str | None, date: str | None) -> dict[str, str | None]:
+    """What a revisit record says about the response that holds its payload."""
+    return {
+        "WARC-Profile": REVISIT_PROFILE,
+        "WARC-Refers-To": record_id,
+        "WARC-Refers-To-Target-URI": url,
+        "WARC-Refers-To-Date": date,
+        "WARC-Truncated": "length",
+    }
+
+
 def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
     """A record with these headers, except those that are None, and with its block's digest and length."""
     headers = {**headers, "WARC-Block-Digest": f"sha1:{digest_of(block)}", "Content-Length": len(block)}
