@@ -9,6 +9,8 @@ task compares two blocks at a time as matrices, and only each text's link count
 Near copies that fill several blocks are not compared with each other where :mod:`cliques` proves all their links.
 """
 
+from __future__ import annotations
+
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -49,6 +51,17 @@ class JaccardJoin:
         if not 0 < self.threshold <= 1:
             raise ValueError(f"The threshold must be above 0 and at most 1, not {self.threshold}")
 
+    @classmethod
+    def for_threshold(cls, threshold: float) -> JaccardJoin:
+        """Settings whose bands miss a pair at ``threshold`` no more often than the default ones miss one at theirs."""
+        default = cls(threshold)
+        if threshold >= cls.threshold:
+            return default
+        default_chance = cls.threshold**cls.band_hashes
+        band_hashes = max(round(math.log(default_chance, threshold)), 2)
+        bands = math.ceil(cls.bands * math.log1p(-default_chance) / math.log1p(-(threshold**band_hashes)))
+        return cls(threshold, bands=bands, band_hashes=band_hashes)
+
     @property
     def hashes(self) -> int:
         return self.bands * self.band_hashes
