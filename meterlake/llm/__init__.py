@@ -13,8 +13,10 @@ A word is a run of ASCII letters, digits and non-ASCII characters, with A-Z lowe
 ``licenses``         Licence notices, found through a positional index of their rarest words.
 ``url_filter``       Allow and block rules for URLs, and a logistic regression for the URLs that no rule covers.
 ``warc``             Web archives in which a repeated payload is stored once.
+``warc_rewrite``     Deduplication of existing web archives.
 ``packing``          Token sequences in batches, with the length buckets that need the least padding.
 ``queries``          Ready-made runs over a folder of Parquet tables.
+``cli``              Each operator as a job of ``python -m meterlake.llm``.
 ==================== ==========================================================================================
 """
 

@@ -9,17 +9,17 @@ small system of normal equations (Popescu and Ionescu, 2013; Williams and Seeger
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlake.llm.arrays import GOLDEN, bounds_of
 from meterlake.llm.batches import document_pieces, text_function
 from meterlake.llm.frames import stored
-from meterlake.llm.training import sum_over, with_texts
+from meterlake.llm.training import load_arrays, save_arrays, sum_over, with_texts
 from meterlake.llm.words import FOLD
 
 UNDETERMINED = "und"
@@ -108,6 +108,15 @@ class LanguageModel:
         coefficients = np.linalg.solve(system, sums[:, count:]).astype(np.float32)
         return cls(kernel, languages, basis.T @ coefficients)
 
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Keep the model in a new folder, to apply it later to texts that have no ``lang``."""
+        save_arrays(spark, location, kernel=astuple(self.kernel), languages=self.languages, weights=self.weights)
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> LanguageModel:
+        kernel, languages, weights = load_arrays(spark, location, "kernel", "languages", "weights")
+        return cls(SpectrumKernel(*kernel.tolist()), languages.tolist(), weights)
+
     def predict(self, text: Column) -> Column:
         """A struct of ``lang_pred`` and ``score``, the winner's share of all positive decision values.
 

@@ -13,12 +13,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.llm.arrays import run_starts
 from meterlake.llm.batches import document_pieces, text_function
-from meterlake.llm.training import sum_over, with_texts
+from meterlake.llm.training import load_arrays, save_arrays, sum_over, with_texts
 from meterlake.llm.words import WordSpans, hash_ranges
 
 TERMS = 2**13
@@ -130,6 +130,16 @@ class QualityModel:
         vectors = np.frombuffer(b"".join(row.vector for row in rows), np.float32).reshape(-1, dimensions)
         return cls(space, docs.sparkSession.sparkContext.broadcast((vectors, np.array([row.label for row in rows]))))
 
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Keep the space and the examples' vectors in a new folder. Their texts are not needed again."""
+        vectors, labels = self.examples.value
+        save_arrays(spark, location, idf=self.space.idf, basis=self.space.basis, vectors=vectors, labels=labels)
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> QualityModel:
+        idf, basis, vectors, labels = load_arrays(spark, location, "idf", "basis", "vectors", "labels")
+        return cls(LatentSpace(idf, basis), spark.sparkContext.broadcast((vectors, labels)))
+
     def score(self, text: Column, neighbours: int = 9) -> Column:
         """From 0 to 1: the weighted share of the nearest examples that are labelled 1.
 

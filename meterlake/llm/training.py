@@ -1,10 +1,11 @@
-"""Bounded training samples, and sums of matrices over them."""
+"""Bounded training samples, sums of matrices over them, and the files in which fitted models are kept."""
 
+import io
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.llm.frames import id_and_text, stored
@@ -32,3 +33,22 @@ def sum_over(
 
     partial_sums = sample.coalesce(MAX_TRAINING_TASKS).mapInArrow(partial_sum, "total binary").collect()
     return sum((np.frombuffer(row.total).reshape(shape) for row in partial_sums), np.zeros(shape))
+
+
+def save_arrays(spark: SparkSession, location: str, **arrays) -> None:
+    """Write a model's arrays to a new Parquet table, one row in NumPy's own format for each."""
+
+    def encoded(values) -> bytes:
+        np.save(buffer := io.BytesIO(), np.asarray(values), allow_pickle=False)
+        return buffer.getvalue()
+
+    table = pa.table({"name": list(arrays), "content": [encoded(values) for values in arrays.values()]})
+    spark.createDataFrame(table).write.parquet(location)
+
+
+def load_arrays(spark: SparkSession, location: str, *names: str) -> list[np.ndarray]:
+    """The named arrays of :func:`save_arrays`. Loading runs no code from the file."""
+    contents = dict(spark.read.schema("name string, content binary").parquet(location).dropna().collect())
+    if contents.keys() != set(names):
+        raise ValueError(f"{location} holds no model of this kind")
+    return [np.load(io.BytesIO(contents[name]), allow_pickle=False) for name in names]

@@ -10,7 +10,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.llm.frames import ascii_lower, let, stored
@@ -78,9 +78,13 @@ def url_features(url: Column, size: int) -> Column:
     return F.array_distinct(F.concat(F.array(F.lit(INTERCEPT)), host, path))
 
 
+def _literal(weights: Sequence[float]) -> Column:
+    return F.from_json(F.lit(json.dumps(weights)), "array<double>")
+
+
 def _probability(features: Column, weights: Sequence[float]) -> Column:
     """The logistic of the weights' dot product with the features, taken as a vector of length 1."""
-    table = F.from_json(F.lit(json.dumps(weights)), "array<double>")
+    table = _literal(weights)
     total = F.aggregate(features, F.lit(0.0), lambda so_far, feature: so_far + table[feature])
     return 1 / (1 + F.exp(-total / F.sqrt(F.array_size(features))))
 
@@ -120,6 +124,14 @@ class UrlModel:
             weights = moved
         return cls(tuple(weights))
 
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Keep the weights in a new folder, as a Parquet table of one row."""
+        spark.range(1).select(_literal(self.weights).alias("url_weights")).write.parquet(location)
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> UrlModel:
+        return cls(tuple(spark.read.parquet(location).select("url_weights").first()[0]))
+
     def block_probability(self, url: Column) -> Column:
         return let(url_features(url, len(self.weights)), lambda features: _probability(features, self.weights))
 
