@@ -33,6 +33,7 @@ from meterlake.streaming.alerts import live_forecast_alerts
 from meterlake.streaming.change_rates import live_change_rates
 from meterlake.streaming.job import LiveTable, StreamJob
 from meterlake.streaming.readings import live_last_values, live_measurements
+from meterlake.streaming.silences import SilenceRule, live_silence_alerts
 from meterlake.streaming.topics import mirror_changes, quarantine_messages
 from meterlake.streaming.totals import live_event_totals, live_kpi_counts
 
@@ -184,6 +185,13 @@ def alert(spark: SparkSession, args: Namespace) -> None:
     _follow_facts(spark, args, "measurements", partial(live_forecast_alerts, location=args.output, **settings))
 
 
+def alert_silences(spark: SparkSession, args: Namespace) -> None:
+    """Watch a topic of measurements, and publish when a regular sensor falls silent or reports again."""
+    rule, topic = SilenceRule(args.silent_hours * HOUR), open_topic(spark, args.alerts)
+    watch = partial(live_silence_alerts, location=args.output, topic=topic, rule=rule, buckets=args.buckets)
+    _follow_facts(spark, args, "measurements", watch)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables, and show or store its result."""
     _report(all_queries()[args.name](spark, args.data_dir), args.output)
@@ -219,6 +227,7 @@ OPTIONS = {
     "format": {"default": "parquet", "help": "format of the gold table"},
     "threshold": {"type": float, "default": AnomalyRule.threshold, "help": "distance from the forecast"},
     "min-hours": {"type": float, "default": AnomalyRule.min_duration / HOUR, "help": "how long a run must last"},
+    "silent-hours": {"type": float, "default": SilenceRule.silence / HOUR, "help": "how long a silence must last"},
     "include-open": {"action": "store_true", "help": "also report runs that have not ended"},
     "columns": {"help": "the source table's columns as DDL; by default the task table's"},
     "key": {"default": "id", "help": "the source table's key column"},
@@ -242,6 +251,7 @@ COMMANDS = {
     mirror: ("topic output", "columns key view catalog-table catalog-format buckets every"),
     ingest: ("topic output", "every"),
     alert: ("topic alerts output", "threshold min-hours buckets every"),
+    alert_silences: ("topic alerts output", "silent-hours buckets every"),
     follow_kpis: ("topic catalog output", "exclude zone every"),
     follow_events: ("topic catalog output", "every"),
     follow_last_values: ("topic output", "buckets every"),

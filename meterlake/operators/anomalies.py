@@ -47,6 +47,14 @@ def baseline_anomalies(series: SeriesSet, rule: AnomalyRule = AnomalyRule()) ->
     return series.named(scored_points(series, lambda scored: sustained_anomalies(scored, rule)))
 
 
+def beyond_thresholds(scored: DataFrame, min_duration: timedelta) -> DataFrame:
+    """:func:`sustained_anomalies` for rows that carry their series' own ``threshold``, which the result repeats."""
+    rows = scored.withColumn("peak", F.abs("diff"))
+    flagged = F.coalesce(F.col("peak") > F.col("threshold") + THRESHOLD_MARGIN, F.lit(False))
+    runs = find_runs(rows.withColumn("flagged", flagged), ["series"], measures={"peak": F.max, "threshold": F.max})
+    return runs.where(AnomalyRule(min_duration=min_duration).reports()).drop("closed")
+
+
 def own_threshold_anomalies(
     series: SeriesSet, factor: float = 5.0, min_duration: timedelta = AnomalyRule.min_duration
 ) -> DataFrame:
@@ -57,10 +65,7 @@ def own_threshold_anomalies(
     later_distance = F.when(~in_training(), F.abs("diff"))
 
     def detect(scored: DataFrame) -> DataFrame:
-        rows = scored.withColumns({"peak": F.abs("diff"), "threshold": factor * F.col("median")})
-        flagged = F.coalesce(F.col("peak") > F.col("threshold") + THRESHOLD_MARGIN, F.lit(False))
-        runs = find_runs(rows.withColumn("flagged", flagged), ["series"], measures={"peak": F.max, "threshold": F.max})
-        return runs.where(AnomalyRule(min_duration=min_duration).reports()).drop("closed")
+        return beyond_thresholds(scored.withColumn("threshold", factor * F.col("median")), min_duration)
 
     def by_window(scored: DataFrame) -> DataFrame:
         median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY distance) OVER (PARTITION BY series)")

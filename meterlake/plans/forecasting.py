@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.clock import DAY, HOUR, elapsed, floor_div, micros
 from meterlake.functions.values import finite, or_zero
 from meterlake.operators import drill, forecast
-from meterlake.operators.anomalies import label_rows, sustained_anomalies
+from meterlake.operators.anomalies import beyond_thresholds, label_rows, sustained_anomalies
 from meterlake.operators.regression import ModelSettings
 from meterlake.operators.runs import AnomalyRule
 from meterlake.operators.series import TRAINING_SPAN, SeriesSet, Transform, in_training, to_points
@@ -78,6 +78,19 @@ class Forecaster:
             self.series.named(anomalies.drop("first_row", "last_row")),
         )
 
+    def detect_by_own_error(
+        self, factor: float = 3.0, least: float = 0.25, min_duration: timedelta = AnomalyRule.min_duration
+    ) -> DataFrame:
+        """The anomalies after training under each model's ``threshold``: ``factor`` times its training error.
+
+        No threshold is below ``least``, as a constant series has no error. Every point within the horizon is scored,
+        also off the hourly steps. A run that lasts to the last of them has not ended, and is not reported.
+        """
+        later = self._with_models(self._held_out, "train_end", "train_rmse").where(self._within_horizon())
+        threshold = F.greatest(factor * F.col("train_rmse"), F.lit(least))
+        scored = forecast.predict(later.withColumn("threshold", threshold), self.settings)
+        return self.series.named(beyond_thresholds(scored.withColumn("diff", F.col("y") - F.col("yhat")), min_duration))
+
     def backtest(self) -> DataFrame:
         """Each model's mean absolute error on the hourly steps after training, beside that of the training mean."""
         later = self._with_models(self._held_out, "train_end", "train_mean")
@@ -91,8 +104,7 @@ class Forecaster:
 
     def drill(self, rule: AnomalyRule = AnomalyRule(), faults: drill.Faults = drill.FAULTS) -> DataFrame:
         """Plant each fault in each forecast day of each series, and tell at which hour the rule raises an alert."""
-        within_horizon = elapsed("train_end", "ds") <= self.horizon_hours * micros(HOUR)
-        later = self._with_models(self._held_out, "train_end").where(within_horizon)
+        later = self._with_models(self._held_out, "train_end").where(self._within_horizon())
         tested = forecast.on_future_grid(self.horizon_hours) & F.isnotnull("y")
         return self.series.named(drill.trials(forecast.predict(later, self.settings, tested), rule, faults))
 
@@ -152,6 +164,9 @@ class Forecaster:
     def _in_training(self) -> Column:
         return in_training(self.training_span)
 
+    def _within_horizon(self) -> Column:
+        return elapsed("train_end", "ds") <= self.horizon_hours * micros(HOUR)
+
     def _points(self, readings: DataFrame) -> DataFrame:
         return readings if self.tie_break else to_points(readings)
 

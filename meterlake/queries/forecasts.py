@@ -85,6 +85,11 @@ def forecast_anomalies_all_sensors(spark: SparkSession, data_dir: str) -> DataFr
     return points.select("sensor_id", "ds", "y", "yhat", "diff", "in_anomaly")
 
 
+def forecast_anomalies_own_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which a sensor stays further from its forecast than three times its model's training error."""
+    return Forecaster(Dataset(spark, data_dir).series(FORECAST_SPAN)).detect_by_own_error()
+
+
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's forecast error on the two weeks after training, beside that of its training mean."""
     return Forecaster(Dataset(spark, data_dir).series(FORECAST_SPAN)).backtest()

@@ -48,3 +48,9 @@ WITH {ANOMALIES}
 SELECT sensor_id, start_ts, min(ds) AS alert_ts, end_ts, closed
 FROM runs JOIN numbered USING (sensor_id, run)
 WHERE epoch_us(ds) - epoch_us(start_ts) >= 4 * 3600000000 GROUP BY ALL"""
+
+STREAM_SILENCE_ALERTS = """
+SELECT tenant_id, sensor_id, max(timestamp) AS silent_since
+FROM measurements GROUP BY tenant_id, sensor_id
+QUALIFY count(*) >= 24 AND epoch_us(silent_since) - epoch_us(min(timestamp)) <= (count(*) - 1) * 6 * 3600000000
+    AND epoch_us(max(max(timestamp)) OVER (PARTITION BY tenant_id)) - epoch_us(silent_since) >= 24 * 3600000000"""

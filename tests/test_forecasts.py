@@ -287,3 +287,18 @@ def test_refitted_models_have_nothing_new_to_drop_and_forecast_better(spark, med
             at, actual = valued(series, steps[0], steps[-1])
             accuracy.add(times, values, zip(at, actual, evaluate(model, at)))
     assert np.median(accuracy.model) < np.median(accuracy.straight)
+
+
+@pytest.mark.parametrize("hot_rows", ["100000", "200"])
+def test_a_small_leak_is_found_only_where_it_exceeds_the_sensors_own_noise(spark, hot_rows):
+    rng, leak = np.random.default_rng(3), range(800, 812)
+    rows = [
+        measurement(sensor, hour(h + 0.25 * (h > 700)), 10 + noise * rng.uniform(-1, 1) + (h in leak))
+        for sensor, noise in {"constant": 0.0, "quiet": 0.2, "noisy": 4.0}.items()
+        for h in range(1000)
+    ]
+    with session_settings(spark, {HOT_KEY_SETTING: hot_rows}):
+        found = Forecaster(SeriesSet(to_readings(frame(spark, rows, schemas.MEASUREMENT)))).detect_by_own_error()
+        found = rows_of(found, "sensor_id", "start_ts", "end_ts", "points", "threshold")
+    period = hour(800.25), hour(811.25), len(leak)
+    assert found == [("constant", *period, 0.25), ("quiet", *period, pytest.approx(0.2 * 3**0.5, rel=0.1))]

@@ -19,6 +19,7 @@ from meterlake.sources.topics import FolderTopic
 from meterlake.streaming.alerts import live_baseline_alerts, live_forecast_alerts, standing_alerts, store_baselines
 from meterlake.streaming.change_rates import live_change_rates
 from meterlake.streaming.readings import live_last_values, live_measurements
+from meterlake.streaming.silences import live_silence_alerts, standing_silences
 from meterlake.streaming.topics import mirror_changes
 from meterlake.streaming.totals import live_event_totals, live_kpi_counts
 from tests import awkward_tables
@@ -179,3 +180,21 @@ def test_late_training_weeks_refit_the_model_and_rescore_its_week(spark, tmp_pat
     assert alerts_in_hours(live.caught_up()) == [(700, 704, 709, False)]
     feed.deliver(usage("home", range(710, 800), leak))
     assert alerts_in_hours(live.caught_up()) == [(700, 704, 730, True)]
+
+
+def test_a_silence_is_raised_moved_and_withdrawn_despite_failures(spark, tmp_path, catch_up_despite_failures):
+    feed, topic = Feed(spark, tmp_path / "feed", "measurements"), FolderTopic(spark, str(tmp_path), "alerts")
+
+    def readings(sensor, hours, tenant="t"):
+        return [(tenant, *measurement(sensor, hour(number), 1.0)[1:]) for number in hours]
+
+    def silent_after(*parts):
+        feed.deliver([row for part in parts for row in part])
+        catch_up_despite_failures(live_silence_alerts(feed.stream, f"{tmp_path}/state", topic).job)
+        return [(sensor, hours_of(since)) for _, sensor, since in rows_of(standing_silences(topic.read()))]
+
+    regular = readings("stops", range(30)), readings("pauses", range(31)), readings("goes on", range(54))
+    never_alerted = readings("rare", range(-300, 0, 10)), readings("new", [1, 2]), readings("alone", range(24), "quiet")
+    assert silent_after(*regular, *never_alerted) == [("stops", 29)]
+    assert silent_after(readings("goes on", [60]), readings("stops", [33])) == [("pauses", 30), ("stops", 33)]
+    assert silent_after(readings("pauses", [59])) == [("stops", 33)]
