@@ -41,7 +41,7 @@ def deduplicate_archives(
 
 
 def _references(headers: DataFrame, min_payload_bytes: int) -> DataFrame:
-    """Each ``capture`` that becomes or stays a revisit of a known response, with that one's capture, address and date."""
+    """Each ``capture`` that becomes or stays a revisit of a known response, with that one's identity."""
     moment = F.try_to_timestamp("date")
     seniority = F.struct(moment.isNull(), F.unix_micros(moment), "record_id", "capture", "url", "date")
     earliest = F.min(F.when(F.col("record_type") == "response", seniority))
