@@ -123,7 +123,8 @@ def _classes(texts: DataFrame, join: JaccardJoin) -> DataFrame:
     minhashes = block_contents(distinct.join(blocks, "doc_id"), "doc_id", "copies", "minhashes")
     survivors = stored(_prune(with_contents(_tiles(collisions, blocks), minhashes, minhashes), join), "survivors")
     needed = survivors.select(F.explode(F.concat("left_ids", "right_ids")).alias("doc_id")).distinct()
-    needed_texts = texts.join(blocks.join(needed, "doc_id"), "doc_id").dropDuplicates(["doc_id"])
+    needed = stored(blocks.join(needed, "doc_id").select("doc_id", "block"), "needed")
+    needed_texts = texts.join(needed, "doc_id").dropDuplicates(["doc_id"])
     wording = block_contents(needed_texts, "doc_id", "text")
     verified = _verify(with_contents(survivors, wording, wording), join)
     links = stored(verified.unionByName(links_in_cliques(cliques.join(distinct, "doc_id"))), "links")
