@@ -112,6 +112,9 @@ def test_live_tables_follow_topics(spark, awkward_data, tmp_path):
     run("follow-events", topic=events, catalog=awkward_data, output=tmp_path / "totals")
     run("follow-last-values", topic=readings, output=tmp_path / "last")
     run("follow-change-rates", topic=changes, output=tmp_path / "monitor")
+    run("alert-silences", topic=readings, alerts=tmp_path / "alerts", output=tmp_path / "watch")
+    silent = open_table(spark, f"{tmp_path}/watch/alerts").where("silent_since IS NOT NULL")
+    assert_matches_sql(silent, streams_sql.STREAM_SILENCE_ALERTS, awkward_data)
     for table, sql in {
         "kpis": streams_sql.STREAM_KPI_DAILY_COUNTS,
         "totals": streams_sql.STREAM_EVENT_TOTALS,
