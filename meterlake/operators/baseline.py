@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import hour_of_week, weekday_and_hour
-from meterlake.operators.series import SeriesSet, Transform, in_training, to_points, training_points
-from meterlake.operators.skew import Lookup, split_hot
+from meterlake.operators.series import SeriesSet, in_training, to_points, training_points
+from meterlake.operators.skew import Lookup, Transform, split_hot
 from meterlake.sources.workspace import materialize
 
 SLOT = ["series", "week_hour"]

@@ -15,8 +15,8 @@ from meterlake.operators import drill, forecast
 from meterlake.operators.anomalies import beyond_thresholds, label_rows, sustained_anomalies
 from meterlake.operators.regression import ModelSettings
 from meterlake.operators.runs import AnomalyRule
-from meterlake.operators.series import TRAINING_SPAN, SeriesSet, Transform, in_training, to_points
-from meterlake.operators.skew import Lookup
+from meterlake.operators.series import TRAINING_SPAN, SeriesSet, in_training, to_points
+from meterlake.operators.skew import Lookup, Transform
 from meterlake.operators.training import fit_models, fit_without_anomalies
 from meterlake.sources.workspace import materialize
 
