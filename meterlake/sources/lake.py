@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from meterlake.operators.skew import Lookup
+from meterlake.operators.skew import Lookup, Transform, tasks_for
 from meterlake.sources.files import Folder
 from meterlake.sources.parquet import folder_names, no_rows_sql
+from meterlake.sources.workspace import compact_writer
 
 BUCKET_BYTES = 256 * 2**20
 MAX_BUCKETS = 4096
@@ -72,6 +73,9 @@ class Snapshot(NamedTuple):
         notes = root.names()
         return cls(**json.loads(root.read_text(notes[-1]))) if notes else cls(0, {}, {})
 
+    def has_taken(self, batch: Batch | None) -> bool:
+        return batch is not None and batch.number <= self.batches.get(batch.stream, -1)
+
 
 def buckets_for(table_bytes: int) -> int:
     """A fitting number of hash buckets for a table of this size. It limits rewrites, not parallelism."""
@@ -139,7 +143,7 @@ class LakeTable:
         Nulls in keys equal each other. If ``rows`` are few enough to broadcast, no other stored row is shuffled.
         """
         before = Snapshot.latest(self._root)
-        if batch and batch.number <= before.batches.get(batch.stream, -1):
+        if before.has_taken(batch):
             return
         if not before.folders:
             merged = combine(self._scan(before, ()), rows.table if isinstance(rows, Lookup) else rows)
@@ -154,6 +158,25 @@ class LakeTable:
         carried = self._placed(stored.join(keys, same_key, "left_anti"), lie_together)
         self._publish(before, carried.unionByName(merged), touched, batch)
 
+    def merge_copies(self, rows: DataFrame, choose: Transform, batch: Batch | None = None) -> None:
+        """A :meth:`merge` in which ``choose`` keeps one of all the stored and new rows of each key.
+
+        Many rows need no join for that. They are shuffled once with the partitions that they touch, into ranges of
+        partition and key, and are chosen and written from there. Sorted rows also compress far better.
+        """
+        before = Snapshot.latest(self._root)
+        if before.has_taken(batch):
+            return
+        new = Lookup.of(rows)
+        if new.is_small:
+            self.merge(new, lambda stored, few: choose(stored.unionByName(few)), batch)
+            return
+        touched = self._touched(before, new.table)
+        copies = self._scan(before, touched).unionByName(new.table)
+        tasks = tasks_for(self.spark, copies.count())
+        chosen = choose(copies.repartitionByRange(tasks, F.expr(self.layout.expression), *self.keys))
+        self._publish(before, self._placed(chosen, lie_together=True), touched, batch)
+
     def _has_own_layout(self, snapshot: Snapshot) -> bool:
         return all(name.startswith(f"{self.layout.name}=") for name in snapshot.folders)
 
@@ -177,7 +200,7 @@ class LakeTable:
 
     def _publish(self, before: Snapshot, placed: DataFrame, replaced: Iterable[str], batch: Batch | None) -> None:
         folder, note = f"_snapshot=s{uuid.uuid4().hex}", f"{before.number + 1:012d}.json"
-        placed.write.partitionBy(self.layout.name).parquet(f"{self._root.location}/{folder}")
+        compact_writer(placed).partitionBy(self.layout.name).parquet(f"{self._root.location}/{folder}")
         written = {name: f"{folder}/{name}" for name in self._root.partitions(folder)}
         folders = {name: path for name, path in before.folders.items() if name not in replaced} | written
         after = Snapshot(before.number + 1, before.batches | (dict([batch]) if batch else {}), folders)

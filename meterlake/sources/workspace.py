@@ -5,11 +5,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from meterlake.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CODEC_SETTING = "spark.sql.parquet.compression.codec"
 
 _scoped_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders")
 
@@ -46,11 +47,16 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def compact_writer(rows: DataFrame) -> DataFrameWriter:
+    """A Parquet writer that uses Zstandard unless the session names a codec, as Snappy hardly shrinks ids and times."""
+    return rows.write.option("compression", rows.sparkSession.conf.get(CODEC_SETTING, None) or "zstd")
+
+
 def materialize(rows: DataFrame, label: str, folder_per: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which cuts their lineage and tells Spark their true size."""
     spark = rows.sparkSession
     location = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(location, partitionBy=folder_per)
+    compact_writer(rows).parquet(location, partitionBy=folder_per)
     return spark.read.schema(rows.schema).parquet(location)
 
 

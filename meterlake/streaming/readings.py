@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from meterlake import schemas
 from meterlake.functions.values import finite
 from meterlake.operators.skew import keep_greatest
-from meterlake.sources.lake import LakeTable, Layout
+from meterlake.sources.lake import Batch, LakeTable, Layout
 from meterlake.streaming.job import LiveTable, StreamJob
 
-# The timestamp leads because it tells most readings apart, which makes sorting by this key cheap.
-READING_KEY = ("timestamp", "sensor_id", "device_id", "tenant_id", "date")
+# Sorting by this key keeps a sensor's readings together, so that its three ids are stored and shuffled about once.
+READING_KEY = ("sensor_id", "timestamp", "device_id", "tenant_id", "date")
 LAST_VALUES = "sensor_id STRING NOT NULL, last_reported TIMESTAMP_LTZ, last_value_ts TIMESTAMP_LTZ, last_value DOUBLE"
 
 
@@ -18,11 +18,10 @@ def live_measurements(measurements: DataFrame, location: str) -> LiveTable:
     """The readings, stored by day. Of several copies the one received last wins, and then the greatest value."""
     table = LakeTable(measurements.sparkSession, location, schemas.MEASUREMENT, READING_KEY, Layout.by_day())
 
-    def latest_copies(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return keep_greatest(stored.unionByName(new), READING_KEY, ["received_at", "value"])
+    def apply(rows: DataFrame, batch: Batch) -> None:
+        table.merge_copies(rows, lambda copies: keep_greatest(copies, READING_KEY, ["received_at", "value"]), batch)
 
-    job = StreamJob(measurements, lambda rows, batch: table.merge(rows, latest_copies, batch), f"{location}/checkpoint")
-    return LiveTable(job, table)
+    return LiveTable(StreamJob(measurements, apply, f"{location}/checkpoint"), table)
 
 
 def _newest(states: DataFrame) -> DataFrame:
