@@ -11,9 +11,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from meterlake.functions.clock import DAY, HOUR, elapsed, micros, slice_number, utc_wall_clock
+from meterlake.functions.clock import DAY, HOUR, WEEK, elapsed, micros, slice_number, utc_wall_clock
 from meterlake.functions.values import finite
-from meterlake.operators.skew import MAX_HOT_KEYS, Lookup, Transform, hot_key_rows, in_slices, tasks_for
+from meterlake.operators.skew import MAX_HOT_KEYS, Lookup, Transform, hot_key_rows, in_slices, per_key, tasks_for
 from meterlake.sources.workspace import materialize
 
 TRAINING_SPAN = 28 * DAY
@@ -155,7 +155,13 @@ def training_points(readings: DataFrame) -> DataFrame:
 
 def hourly_means(measurements: DataFrame) -> DataFrame:
     """Each sensor's mean per UTC clock hour, which puts irregular readings on the hourly forecast grid."""
-    points = to_points(to_readings(measurements).where("y IS NOT NULL"))
-    means = points.groupBy("sensor_id", slice_number("ds", HOUR).alias("hour")).agg(F.avg("y").alias("value"))
+
+    def average(readings: DataFrame) -> DataFrame:
+        hours = to_points(readings).groupBy("sensor_id", "week", slice_number("ds", HOUR).alias("hour"))
+        # Every later copy or shuffle of the export is several times smaller if a sensor's hours lie together.
+        return hours.agg(F.avg("y").alias("value")).sortWithinPartitions("sensor_id", "hour")
+
+    valued = to_readings(measurements).where("y IS NOT NULL")
+    means = per_key(valued.withColumn("week", slice_number("ds", WEEK)), ["sensor_id", "week"], average)
     hour_start = utc_wall_clock(F.timestamp_micros(F.col("hour") * micros(HOUR)))
     return means.select("sensor_id", hour_start.alias("timestamp"), "value")
