@@ -70,11 +70,17 @@ class Forecaster:
         scorable = (F.col("ds") <= F.col("train_end")) | forecast.on_future_grid(self.horizon_hours)
         with_models = self._with_models(self._points, "train_end", how="left")
         predicted = forecast.predict(with_models, self.settings, scorable)
-        scored = materialize(predicted.drop("first_ds", "train_end"), "scored")
-        scored = scored.withColumn("diff", F.col("y") - F.col("yhat"))
-        anomalies = materialize(sustained_anomalies(scored, rule, self.tie_break), "anomalies")
+        diff, order = F.col("y") - F.col("yhat"), ["ds", self.tie_break] if self.tie_break else ["ds"]
+        flagged = predicted.withColumn("diff", diff).withColumn("flagged", rule.flags())
+        # Of several calm rows in a row, the first is enough to end a run, so the others are not shuffled again.
+        after_flagged = F.lag("flagged", default=True).over(Window.partitionBy("series", "slice").orderBy(order))
+        marked = flagged.withColumn("telling", F.col("flagged") | after_flagged)
+        scored = materialize(marked.drop("first_ds", "train_end", "diff"), "scored").withColumn("diff", diff)
+        anomalies = materialize(sustained_anomalies(scored.where("telling"), rule, self.tie_break), "anomalies")
+        labelled = label_rows(scored.where("flagged"), anomalies, self.tie_break).drop("first_row", "last_row")
+        calm = scored.where("NOT flagged").withColumn("in_anomaly", F.lit(False))
         return Detection(
-            self.series.named(label_rows(scored, anomalies, self.tie_break).drop("slice", "first_row", "last_row")),
+            self.series.named(labelled.unionByName(calm, allowMissingColumns=True).drop("slice", "flagged", "telling")),
             self.series.named(anomalies.drop("first_row", "last_row")),
         )
 

@@ -15,7 +15,7 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 def save_table(rows: DataFrame, location: str) -> DataFrame:
     """Write the rows to a folder that must not exist yet, and return them as read back."""
-    rows.write.parquet(location)
+    compact_writer(rows).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
