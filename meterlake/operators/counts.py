@@ -21,6 +21,8 @@ EVENT_ADDRESS = ("tenant_id", "entity_id", "sensor_id")
 # All that counting reads of a fact.
 COUNTED_MEASUREMENT = (*MEASUREMENT_ADDRESS, "date")
 COUNTED_EVENT = (*EVENT_ADDRESS, "date")
+# A sensor's counts for this many days share a row, as its three UUIDs weigh far more than a count.
+DAYS_PER_ROW = 16
 
 
 def addressed_as(sensors: DataFrame, address: Sequence[str]) -> DataFrame:
@@ -42,14 +44,15 @@ class FactCounter:
 
     def totals(self, facts: DataFrame) -> DataFrame:
         """``tenant_key``, ``date`` and ``total`` for the days that have facts."""
-        if self._sensors.is_small:
-            counted = facts.select(*self._address, "date", F.lit(1).alias("count"))
-            matched = self._sensors.join_to(counted, self._address)
-        else:
-            # Reduced to one row per day, even the busiest sensor is no burden to the shuffle join.
-            counted = facts.groupBy(*self._address, "date").count()
-            matched = counted.join(self._sensors.table, list(self._address))
-        return matched.groupBy("tenant_key", "date").agg(F.sum(F.col("count") * F.col("sensors")).alias("total"))
+        place = F.coalesce(F.pmod(F.unix_date(F.col("date").cast("date")), F.lit(DAYS_PER_ROW)), F.lit(0))
+        placed = facts.select(*self._address, F.date_sub("date", place).alias("first_day"), place.alias("place"))
+        counts = F.array([F.count_if(F.col("place") == day) for day in range(DAYS_PER_ROW)])
+        # Reduced to these rows, even the busiest sensor is no burden to a shuffle join.
+        counted = placed.groupBy(*self._address, "first_day").agg(counts.alias("counts"))
+        matched = counted.join(self._sensors.hinted, list(self._address))
+        days = matched.select("tenant_key", "sensors", "first_day", F.posexplode("counts").alias("place", "count"))
+        by_day = days.where("count > 0").groupBy("tenant_key", F.date_add("first_day", "place").alias("date"))
+        return by_day.agg(F.sum(F.col("count") * F.col("sensors")).alias("total"))
 
     def daily_totals(self, facts: DataFrame, tenants: DataFrame, period: Period) -> DataFrame:
         """Each row of ``tenants`` once for every ``date`` of the period, with its ``total``, 0 if nothing counts."""
