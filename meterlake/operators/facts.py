@@ -19,6 +19,7 @@ from meterlake.functions.clock import (
 from meterlake.functions.values import finite
 from meterlake.operators.catalog import Catalog, with_owners
 from meterlake.operators.counts import MEASUREMENT_ADDRESS, addressed_as
+from meterlake.operators.skew import per_key
 from meterlake.sources.workspace import materialize
 
 
@@ -34,11 +35,16 @@ def control_totals(facts: DataFrame) -> DataFrame:
 
 def sensor_day_counts(measurements: DataFrame) -> DataFrame:
     """Each sensor's rows per stored date, with their distinct times and the rows that have no finite value."""
-    return measurements.groupBy(*MEASUREMENT_ADDRESS, "date").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("timestamp").alias("distinct_times"),
-        F.count_if(finite("value").isNull()).alias("unusable"),
-    )
+
+    def count(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*MEASUREMENT_ADDRESS, "date").agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("timestamp").alias("distinct_times"),
+            F.count_if("unusable").alias("unusable"),
+        )
+
+    narrow = measurements.select(*MEASUREMENT_ADDRESS, "date", "timestamp", finite("value").isNull().alias("unusable"))
+    return per_key(narrow, ["sensor_id", "date"], count)
 
 
 def audit_stored_dates(facts: DataFrame, zone: str = PLATFORM_ZONE) -> DataFrame:
