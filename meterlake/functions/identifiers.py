@@ -22,3 +22,17 @@ def derived_uuid(text: Column) -> Column:
     """A name-based (version 3) UUID. Unlike a random one, it is the same when Spark retries a task."""
     versioned = F.overlay(F.md5(text), F.lit("3"), 13)
     return _hyphenate(F.overlay(versioned, F.lit("8"), 17))
+
+
+def _packed_id(text: Column) -> Column:
+    is_uuid = text.rlike(r"\A[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z")
+    as_bytes = F.concat(F.lit(b"u"), F.unhex(F.replace(text, F.lit("-"))))
+    return F.when(is_uuid, as_bytes).otherwise(F.concat(F.octet_length(text), F.lit(":"), text).cast("binary"))
+
+
+def packed_ids(*columns: str) -> Column:
+    """Several ids as one binary key, null if any is. Two keys are equal exactly if all their ids are.
+
+    A UUID in canonical form shrinks to its 16 bytes and a tag. Any other text is kept whole, behind its length.
+    """
+    return F.concat(*(_packed_id(F.col(name)) for name in columns))

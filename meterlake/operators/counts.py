@@ -4,11 +4,13 @@ A fact counts for a sensor only if it is filed under that sensor's present tenan
 its stored ``date``, whatever its timestamp.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions.identifiers import packed_ids
 from meterlake.functions.values import or_zero
 from meterlake.operators.catalog import Catalog, reporting_sensors, tenant_names, triggered_sensors
 from meterlake.operators.skew import Lookup
@@ -21,8 +23,8 @@ EVENT_ADDRESS = ("tenant_id", "entity_id", "sensor_id")
 # All that counting reads of a fact.
 COUNTED_MEASUREMENT = (*MEASUREMENT_ADDRESS, "date")
 COUNTED_EVENT = (*EVENT_ADDRESS, "date")
-# A sensor's counts for this many days share a row, as its three UUIDs weigh far more than a count.
-DAYS_PER_ROW = 16
+# A task passes its counts on once it holds this many, which bounds its memory.
+HELD_COUNTS = 500_000
 
 
 def addressed_as(sensors: DataFrame, address: Sequence[str]) -> DataFrame:
@@ -30,29 +32,55 @@ def addressed_as(sensors: DataFrame, address: Sequence[str]) -> DataFrame:
     return sensors.withColumnsRenamed(dict(zip(CATALOG_ADDRESS, address)))
 
 
+def _tallies(facts: DataFrame, address: Sequence[str]) -> DataFrame:
+    """Each task's facts as one row per address, with parallel arrays ``date`` and ``count``. Nothing is shuffled.
+
+    An address may have several such rows, which add up. A ``groupBy`` would shuffle its ids, which weigh far more than
+    the counts, only to merge them.
+    """
+    ids, day = list(address), [*address, "date"]
+
+    def merged(held: list[pa.Table]) -> list[pa.RecordBatch]:
+        days = pa.concat_tables(held).group_by(day, use_threads=False).aggregate([("count_all", "sum")])
+        rows = days.group_by(ids, use_threads=False).aggregate([("date", "list"), ("count_all_sum", "list")])
+        return rows.select([*ids, "date_list", "count_all_sum_list"]).rename_columns([*day, "count"]).to_batches()
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(pa.table(batch).group_by(day, use_threads=False).aggregate([([], "count_all")]))
+            size += held[-1].num_rows
+            if size >= HELD_COUNTS:
+                yield from merged(held)
+                held, size = [], 0
+        if size:
+            yield from merged(held)
+
+    schema = ", ".join([*(f"{name} string" for name in ids), "date array<date>", "count array<bigint>"])
+    return facts.select(*ids, F.col("date").cast("date")).mapInArrow(tally, schema)
+
+
 class FactCounter:
     """Resolves a job's sensors once, and then counts any number of fact batches against them."""
 
     def __init__(self, sensors: DataFrame, address: Sequence[str]):
         self._address = address
         # Catalog rows may share an address. Each of them counts the facts, so they become a weight.
-        weighted = addressed_as(sensors, address).groupBy("tenant_key", *address).agg(F.count("*").alias("sensors"))
-        self._sensors = Lookup.of(weighted)
+        by_address = sensors.groupBy("tenant_key", packed_ids(*CATALOG_ADDRESS).alias("address"))
+        self._sensors = Lookup.of(by_address.agg(F.count("*").alias("sensors")))
 
     def sensors_per_tenant(self) -> DataFrame:
         return self._sensors.table.groupBy("tenant_key").agg(F.sum("sensors").alias("sensors"))
 
     def totals(self, facts: DataFrame) -> DataFrame:
         """``tenant_key``, ``date`` and ``total`` for the days that have facts."""
-        place = F.coalesce(F.pmod(F.unix_date(F.col("date").cast("date")), F.lit(DAYS_PER_ROW)), F.lit(0))
-        placed = facts.select(*self._address, F.date_sub("date", place).alias("first_day"), place.alias("place"))
-        counts = F.array([F.count_if(F.col("place") == day) for day in range(DAYS_PER_ROW)])
+        # No sensor has the empty key. If the key could be null, the join's test for that would pack it a second time.
+        address = F.coalesce(packed_ids(*self._address), F.lit(b"")).alias("address")
         # Reduced to these rows, even the busiest sensor is no burden to a shuffle join.
-        counted = placed.groupBy(*self._address, "first_day").agg(counts.alias("counts"))
-        matched = counted.join(self._sensors.hinted, list(self._address))
-        days = matched.select("tenant_key", "sensors", "first_day", F.posexplode("counts").alias("place", "count"))
-        by_day = days.where("count > 0").groupBy("tenant_key", F.date_add("first_day", "place").alias("date"))
-        return by_day.agg(F.sum(F.col("count") * F.col("sensors")).alias("total"))
+        counted = _tallies(facts, self._address).select(address, "date", "count")
+        matched = counted.join(self._sensors.hinted, "address")
+        days = matched.select("tenant_key", "sensors", F.inline(F.arrays_zip("date", "count")))
+        return days.groupBy("tenant_key", "date").agg(F.sum(F.col("count") * F.col("sensors")).alias("total"))
 
     def daily_totals(self, facts: DataFrame, tenants: DataFrame, period: Period) -> DataFrame:
         """Each row of ``tenants`` once for every ``date`` of the period, with its ``total``, 0 if nothing counts."""
