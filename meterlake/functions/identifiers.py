@@ -36,3 +36,12 @@ def packed_ids(*columns: str) -> Column:
     A UUID in canonical form shrinks to its 16 bytes and a tag. Any other text is kept whole, behind its length.
     """
     return F.concat(*(_packed_id(F.col(name)) for name in columns))
+
+
+def unpacked_id(column: str) -> Column:
+    """The text of a single id, exactly as it was before :func:`packed_ids`."""
+    packed = F.col(column)
+    groups = (F.hex(F.substring(packed, start, size)) for start, size in ((2, 4), (6, 2), (8, 2), (10, 2), (12, 6)))
+    uuid = F.lower(F.concat_ws("-", *groups))
+    other = F.substr(packed, F.instr(packed.cast("string"), ":") + 1).cast("string")
+    return F.when(F.substring(packed, 1, 1) == F.lit(b"u"), uuid).otherwise(other)

@@ -4,11 +4,12 @@ A fact counts for a sensor only if it is filed under that sensor's present tenan
 its stored ``date``, whatever its timestamp.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterlake.functions.identifiers import packed_ids
 from meterlake.functions.values import or_zero
@@ -32,23 +33,21 @@ def addressed_as(sensors: DataFrame, address: Sequence[str]) -> DataFrame:
     return sensors.withColumnsRenamed(dict(zip(CATALOG_ADDRESS, address)))
 
 
-def _tallies(facts: DataFrame, address: Sequence[str]) -> DataFrame:
-    """Each task's facts as one row per address, with parallel arrays ``date`` and ``count``. Nothing is shuffled.
+def task_counts(rows: DataFrame, finish: Callable[[pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
+    """What ``finish`` makes of each task's distinct rows and their ``count``. Nothing is shuffled.
 
-    An address may have several such rows, which add up. A ``groupBy`` would shuffle its ids, which weigh far more than
-    the counts, only to merge them.
+    A task with more than ``HELD_COUNTS`` of them passes on several tables, whose counts add up.
     """
-    ids, day = list(address), [*address, "date"]
+    columns = rows.columns
 
     def merged(held: list[pa.Table]) -> list[pa.RecordBatch]:
-        days = pa.concat_tables(held).group_by(day, use_threads=False).aggregate([("count_all", "sum")])
-        rows = days.group_by(ids, use_threads=False).aggregate([("date", "list"), ("count_all_sum", "list")])
-        return rows.select([*ids, "date_list", "count_all_sum_list"]).rename_columns([*day, "count"]).to_batches()
+        sums = pa.concat_tables(held).group_by(columns, use_threads=False).aggregate([("count_all", "sum")])
+        return finish(sums.select([*columns, "count_all_sum"]).rename_columns([*columns, "count"])).to_batches()
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            held.append(pa.table(batch).group_by(day, use_threads=False).aggregate([([], "count_all")]))
+            held.append(pa.table(batch).group_by(columns, use_threads=False).aggregate([([], "count_all")]))
             size += held[-1].num_rows
             if size >= HELD_COUNTS:
                 yield from merged(held)
@@ -56,8 +55,23 @@ def _tallies(facts: DataFrame, address: Sequence[str]) -> DataFrame:
         if size:
             yield from merged(held)
 
+    return rows.mapInArrow(tally, schema)
+
+
+def _tallies(facts: DataFrame, address: Sequence[str]) -> DataFrame:
+    """Each task's facts as one row per address, with parallel arrays ``date`` and ``count``. Nothing is shuffled.
+
+    An address may have several such rows, which add up. A ``groupBy`` would shuffle its ids, which weigh far more than
+    the counts, only to merge them.
+    """
+    ids = list(address)
+
+    def per_address(days: pa.Table) -> pa.Table:
+        rows = days.group_by(ids, use_threads=False).aggregate([("date", "list"), ("count", "list")])
+        return rows.select([*ids, "date_list", "count_list"]).rename_columns([*ids, "date", "count"])
+
     schema = ", ".join([*(f"{name} string" for name in ids), "date array<date>", "count array<bigint>"])
-    return facts.select(*ids, F.col("date").cast("date")).mapInArrow(tally, schema)
+    return task_counts(facts.select(*ids, F.col("date").cast("date")), per_address, schema)
 
 
 class FactCounter:
